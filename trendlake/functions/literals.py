@@ -1,0 +1,14 @@
+"""Python values as Spark SQL literals."""
+
+from collections.abc import Iterable
+
+
+def text(value: str) -> str:
+    """A string literal."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+def text_array(values: Iterable[str]) -> str:
+    """An array of string literals."""
+    return f"array({', '.join(map(text, values))})"

@@ -1,0 +1,117 @@
+"""Connected components and PageRank of undirected graphs, as joins and aggregations."""
+
+import itertools
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trendlake.operators.joins import lookup
+from trendlake.operators.sizing import fits_broadcast
+from trendlake.scratch import materialize
+from trendlake.session import rows_per_task
+
+_STEPS_BETWEEN_CHECKS = 6
+_MAX_CHECKS = 50
+
+
+def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
+    """Each edge ``(a, b)`` once in either direction."""
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *kept)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``vertex`` of the edges ``(a, b)`` with one member of its ``component``.
+
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): each vertex merges into the member
+    of its neighbourhood with the smallest hash, under a new hash in every step. The graph shrinks
+    by a constant factor each time, so even a long chain needs only logarithmically many steps.
+    """
+    edges = materialize(both_ways(edges), "edges")
+    labels = None
+    for step in itertools.count():
+        lowest = f"min(least((xxhash64({step}, a), a AS v), (xxhash64({step}, b), b AS v))).v"
+        leaders = materialize(edges.groupBy("a").agg(F.expr(f"{lowest} AS leader")), "leaders")
+        if labels is None:
+            labels = leaders.toDF("vertex", "component")
+        else:
+            labels = _relabel(labels, "component", leaders)
+            if not fits_broadcast(leaders):
+                labels = materialize(labels, "labels")
+        contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders, key_source=edges)
+        edges = materialize(contracted.where("a != b").distinct(), "edges")
+        if edges.isEmpty():
+            return labels
+
+
+def _relabel(
+    rows: DataFrame, column: str, leaders: DataFrame, key_source: DataFrame | None = None
+) -> DataFrame:
+    joined = lookup(rows, leaders.toDF(column, "_leader"), [column], key_source=key_source)
+    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """``links`` and weighted PageRank ``score`` per ``vertex`` of the edges ``(a, b, weight)``.
+
+    An undirected graph has a real spectrum, so Chebyshev acceleration applies and needs about a
+    third of the steps of power iteration. Once no residual exceeds ``tolerance`` times the teleport
+    term, every single score is provably within that relative distance of the solution.
+    """
+    arcs = both_ways(materialize(edges, "edges"), "weight")
+    degrees = arcs.groupBy("a").agg(
+        F.expr("count(*) AS links"),
+        F.expr("sum(weight) AS strength"),
+        F.expr(f"int(ceil(count(*) / {rows_per_task(edges.sparkSession)})) AS salts"),
+    )
+    vertices = materialize(degrees, "vertices")
+    size = max(vertices.count(), 1)
+    teleport = (1 - damping) / size
+    routes = _salted_routes(arcs, vertices)
+    small = fits_broadcast(vertices)
+
+    state = vertices.selectExpr("*", f"1D / {size} AS score", "0D AS previous")
+    momentum = _chebyshev_weights(damping)
+    for _ in range(_MAX_CHECKS):
+        for weight in itertools.islice(momentum, _STEPS_BETWEEN_CHECKS):
+            plain = f"({teleport}D + {damping}D * inflow)"
+            state = _pass_scores(routes, state, small).selectExpr(
+                *vertices.columns,
+                f"previous + {weight}D * ({plain} - previous) AS score",
+                "score AS previous",
+                f"abs({plain} - score) AS residual",
+            )
+        state = materialize(state, "scores")
+        if state.where(f"residual > {tolerance * teleport}D").isEmpty():
+            return state.selectExpr("a AS vertex", "links", "previous AS score")
+    raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
+
+
+def _salted_routes(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """The arcs, those of hubs salted, plus a weightless loop that hands each vertex its own state."""
+    salted = lookup(arcs, vertices, ["a"]).selectExpr("a", "b", "weight", "pmod(hash(b), salts) AS salt")
+    loops = vertices.selectExpr("a", "a AS b", "0 AS weight", "0 AS salt")
+    return materialize(salted.unionByName(loops), "routes")
+
+
+def _pass_scores(routes: DataFrame, state: DataFrame, small: bool) -> DataFrame:
+    """Each vertex's state next to the ``inflow`` of score from its neighbours."""
+    copies = state.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    own = ["links", "strength", "salts", "score", "previous"]
+    return (
+        routes.join(copies.hint("broadcast") if small else copies, ["a", "salt"])
+        .groupBy("b")
+        .agg(
+            F.expr("sum(weight * score / strength) AS inflow"),
+            *[F.expr(f"max(if(a = b, {name}, NULL)) AS {name}") for name in own],
+        )
+        .withColumnRenamed("b", "a")
+    )
+
+
+def _chebyshev_weights(radius: float) -> Iterator[float]:
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - radius**2 * weight / 4)
+        yield weight
