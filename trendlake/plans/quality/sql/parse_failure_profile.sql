@@ -1,5 +1,5 @@
 WITH cells AS (
-    SELECT region, unnest([
+    SELECT landed_region AS region, unnest([
         {field: 'views', text: raw.views, ok: views IS NOT NULL},
         ('likes', raw.likes, likes IS NOT NULL),
         ('dislikes', raw.dislikes, dislikes IS NOT NULL),

@@ -63,7 +63,7 @@ tag_links AS (
 
 -- Every landed record: its text as the struct "raw", and its parsed values.
 parsed_records AS (
-    SELECT raw, raw.video_id, raw.region, raw.ingestion_date,
+    SELECT raw, landed.region AS landed_region, raw.video_id, raw.region, raw.ingestion_date,
            trim(raw.title, ' ') AS title,
            trim(raw.channel_title, ' ') AS channel_title,
            coalesce(trim(raw.description, ' '), '') AS description,
@@ -77,7 +77,8 @@ parsed_records AS (
            if(regexp_full_match(COLUMNS('^(views|likes|dislikes|comment_count)$'), ' *[+-]?[0-9]+ *'),
               TRY_CAST(COLUMNS('^(views|likes|dislikes|comment_count)$') AS BIGINT), NULL) AS '\0',
            MAP {'true': true, 'false': false}[lower(COLUMNS('^.*_(disabled|removed)$'))] AS '\0'
-    FROM (SELECT nullif(COLUMNS(*), '') FROM landed_videos) raw
+    FROM (SELECT landed FROM landed_videos landed),
+         LATERAL (SELECT nullif(COLUMNS(*), '') FROM (SELECT unnest(landed))) raw
 ),
 
 valid_records AS (

@@ -110,6 +110,7 @@ def run_clean_job(records: DataFrame, facts: ParquetTable) -> dict[str, int]:
     """Rebuild the fact partitions that the landed records cover, so a rerun adds no duplicates."""
     raw = Observation()
     cleaned = facts.replace_partitions(clean_records(records.observe(raw, F.expr("count(*) AS rows"))))
-    counts = {"raw_rows": raw.get["rows"], "cleaned_rows": cleaned}
+    # When no row survives, Spark discards the scan's stage together with its observed count.
+    counts = {"raw_rows": raw.get["rows"] if cleaned else records.count(), "cleaned_rows": cleaned}
     log.info("Cleaned %(raw_rows)d landed records into %(cleaned_rows)d fact rows", counts)
     return counts

@@ -30,7 +30,8 @@ class ParquetTable:
     """A folder of snappy Parquet files with one writer at a time.
 
     Every write returns its number of rows. Unless it is given a ``layout`` that deals the rows to
-    tasks, it lets Spark merge small partitions into one task and split large ones over many.
+    tasks, it lets Spark merge small partitions into one task and split large ones over many. With a
+    ``schema``, the table reads as empty until it is first written.
     """
 
     def __init__(
@@ -174,6 +175,8 @@ class ParquetTable:
         return rows.replace(old, new, textual) if textual else rows
 
 
-def scratch_table(spark: SparkSession, name: str, partition_by: Sequence[str] = ()) -> ParquetTable:
+def scratch_table(
+    spark: SparkSession, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None
+) -> ParquetTable:
     """A table called ``name`` in a fresh scratch folder."""
-    return ParquetTable(spark, f"{scratch_path(spark, 'tables')}/{name}", partition_by)
+    return ParquetTable(spark, f"{scratch_path(spark, 'tables')}/{name}", partition_by, schema)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.plans.chart_rows import read_categories
+from trendlake.plans.warehouse.clean import stamped, typed_records
 from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS, MONTH_PARTITIONS
 from trendlake.scratch import scratch_path
 from trendlake.sources.inputs import read_input
@@ -29,8 +30,8 @@ def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_upsert_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the landed files batch by batch, and return the duplicate-free fact table."""
-    table = scratch_table(spark, "trending_videos", FACT_PARTITIONS)
     landed = read_input(spark, tables_dir, "landed_videos")
+    table = scratch_table(spark, "trending_videos", FACT_PARTITIONS, stamped(typed_records(landed)).schema)
     replay_landed_records(landed, lambda stream: records.upsert_facts(stream, table))
     return table.read().select(*ENTRY_KEY, "delivered.ingestion_date", "title", "channel_title", "views", "likes")
 
