@@ -1,6 +1,4 @@
-"""Row-level expressions.
+"""Column expressions built from Spark's own functions.
 
-They are built from Spark's own functions and handed out as Spark SQL text, so they nest inside
-lambdas and fit ``selectExpr``, ``where`` and ``F.expr`` alike. None depends on the session's time
-zone, and none fails on malformed input when ANSI mode is on.
+None depends on the session's time zone, and none fails on malformed input when ANSI mode is on.
 """

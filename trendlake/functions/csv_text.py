@@ -5,39 +5,47 @@ Fields are separated by commas and records by LF or CRLF; a quoted field keeps b
 its own quotes. All quantifiers are possessive, so matching is linear and needs no stack.
 """
 
-from trendlake.functions.literals import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _LINE_END = r"(?:\r?\n|\z)"
 
 
-def first_record(document: str) -> str:
+def first_record(document: Column | str) -> Column:
     """The first record without its line end."""
-    return f"regexp_extract({document}, {text(_RECORD)}, 0)"
+    return F.regexp_extract(document, _RECORD, 0)
 
 
-def blocks(document: str, records_per_block: int) -> str:
+def blocks(document: Column | str, records_per_block: int) -> Column:
     """The document cut between records, so that the pieces can be parsed in different tasks."""
     pattern = rf"(?:(?!\z){_RECORD}{_LINE_END}){{1,{records_per_block}}}+"
-    return f"regexp_extract_all({document}, {text(pattern)}, 0)"
+    return F.regexp_extract_all(document, F.lit(pattern), 0)
 
 
-def records(document: str) -> str:
+def records(document: Column | str) -> Column:
     """All records without their line ends; blank lines are skipped."""
-    found = f"regexp_extract_all({document}, {text(f'({_RECORD}){_LINE_END}')}, 1)"
-    return f"array_remove({found}, '')"
+    return F.array_remove(F.regexp_extract_all(document, F.lit(f"({_RECORD}){_LINE_END}"), 1), "")
 
 
-def fields(record: str) -> str:
+def fields(record: Column) -> Column:
     """The values of one record with their quoting removed; a blank record has none."""
-    raw = f"regexp_extract_all(concat(',', {record}), {text(f',({_FIELD})')}, 1)"
-    is_quoted = """startswith(raw, '"') AND endswith(raw, '"')"""
-    inner = """replace(substr(raw, 2, length(raw) - 2), '""', '"')"""
-    return f"if({record} = '', array(), transform({raw}, raw -> if({is_quoted}, {inner}, raw)))"
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record == "", F.array()).otherwise(F.transform(raw, _unquoted))
 
 
-def line(values: str) -> str:
-    """An array of values as one record ending in LF; null and empty values are left blank."""
-    quoted = """if(value != '', concat('"', replace(value, '"', '""'), '"'), '')"""
-    return rf"concat(array_join(transform({values}, value -> {quoted}), ','), '\n')"
+def quoted(value: Column) -> Column:
+    """One value as a field; null and empty values are left blank."""
+    doubled = F.replace(value, F.lit('"'), F.lit('""'))
+    return F.when(value != "", F.concat(F.lit('"'), doubled, F.lit('"'))).otherwise("")
+
+
+def line(*quoted_fields: Column) -> Column:
+    """Fields, or arrays of fields, as one record ending in LF."""
+    return F.concat(F.concat_ws(",", *quoted_fields), F.lit("\n"))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -1,8 +1,10 @@
 """Everything that is derived from a single chart row."""
 
+import functools
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.functions.utc import utc_date, utc_hour
 
@@ -13,62 +15,72 @@ ENGAGEMENT_TIERS = {"viral": 10, "high": 5, "medium": 2}
 CONTENT_TYPES = {"long_form": 1000, "standard": 200}
 
 
-def classify(value: str, borders: Mapping[str, int], rest: str, strict: bool) -> str:
+def classify(value: Column, borders: Mapping[str, int], rest: str, strict: bool) -> Column:
     """The first class whose border ``value`` reaches, or exceeds if ``strict``; else ``rest``."""
-    operator = ">" if strict else ">="
-    cases = " ".join(f"WHEN {value} {operator} {at} THEN '{name}'" for name, at in borders.items())
-    return f"CASE {cases} ELSE '{rest}' END"
+    reached = [
+        F.when(value > border if strict else value >= border, name)
+        for name, border in borders.items()
+    ]
+    return F.coalesce(*reached, F.lit(rest))
 
 
-def engagement_tier(rate: str, strict: bool = False) -> str:
+def engagement_tier(rate: Column, strict: bool = False) -> Column:
     """The tier of an engagement rate; an unknown rate is low."""
     return classify(rate, ENGAGEMENT_TIERS, "low", strict)
 
 
-# Counts are added as doubles, so that huge delivered values cannot overflow and stop a job.
-_VOTES = "(double(likes) + dislikes)"
-
-# Stored with the fact table.
-FACT_MEASURES = {
-    "tag_count": "array_size(tags_array)",
-    "title_length": "length(title)",
-    "description_length": "length(description)",
-    "engagement_rate": f"if(views > 0, ({_VOTES} + comment_count) / views * 100, 0D)",
-    "like_ratio": f"if({_VOTES} > 0, likes / {_VOTES} * 100, 0D)",
-    "year": "year(trending_date)",
-    "month": "month(trending_date)",
-}
-
-_DAYS_TO_TREND = f"datediff(trending_date, {utc_date('published_at')})"
-
-# Added by enrichment, on top of the fact measures.
-ENRICHED_MEASURES = {
-    "days_to_trend": _DAYS_TO_TREND,
-    "publish_hour": utc_hour("published_at"),
-    "publish_day_of_week": f"dayofweek({utc_date('published_at')})",
-    "views_per_day": f"views / greatest({_DAYS_TO_TREND}, 1)",
-    "engagement_tier": engagement_tier("engagement_rate"),
-    "content_type": classify("description_length", CONTENT_TYPES, "minimal", strict=True),
-}
-
-
 def with_month(rows: DataFrame) -> DataFrame:
     """Add the ``year`` and ``month`` of the chart day."""
-    return _with_missing(rows, {name: FACT_MEASURES[name] for name in ("year", "month")})
+    return _with_missing(rows, _month_parts())
 
 
 def with_fact_measures(rows: DataFrame) -> DataFrame:
-    """Add lengths, engagement rate, like ratio, year and month to typed chart rows."""
-    return _with_missing(rows, FACT_MEASURES)
+    """Add what the fact table stores: lengths, engagement rate, like ratio, year and month."""
+    return _with_missing(rows, _fact_measures())
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
-    """Add all row-level measures. Those a query does not use are pruned and cost nothing."""
-    return _with_missing(with_fact_measures(rows), ENRICHED_MEASURES)
+    """Add the fact measures and those of enrichment. Any that a query does not use are pruned."""
+    return _with_missing(with_fact_measures(rows), _enriched_measures())
 
 
-def _with_missing(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+def _with_missing(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     """Stored measures are kept, so filters on ``year`` and ``month`` still prune partitions."""
     present = set(rows.columns)
-    missing = [f"{value} AS {name}" for name, value in measures.items() if name not in present]
-    return rows.selectExpr("*", *missing) if missing else rows
+    missing = {name: value for name, value in measures.items() if name not in present}
+    return rows.withColumns(missing) if missing else rows
+
+
+def _month_parts() -> dict[str, Column]:
+    return {"year": F.year("trending_date"), "month": F.month("trending_date")}
+
+
+@functools.cache
+def _fact_measures() -> dict[str, Column]:
+    views, likes = F.col("views"), F.col("likes")
+    # Counts are added as doubles, so that huge delivered values cannot overflow and stop a job.
+    votes = likes.cast("double") + F.col("dislikes")
+    reactions = votes + F.col("comment_count")
+    return {
+        "tag_count": F.array_size("tags_array"),
+        "title_length": F.length("title"),
+        "description_length": F.length("description"),
+        "engagement_rate": F.when(views > 0, reactions / views * 100).otherwise(0.0),
+        "like_ratio": F.when(votes > 0, likes / votes * 100).otherwise(0.0),
+        **_month_parts(),
+    }
+
+
+@functools.cache
+def _enriched_measures() -> dict[str, Column]:
+    publish_day = utc_date("published_at")
+    days_to_trend = F.datediff("trending_date", publish_day)
+    description_length = F.col("description_length")
+    return {
+        "days_to_trend": days_to_trend,
+        "publish_hour": utc_hour("published_at"),
+        "publish_day_of_week": F.dayofweek(publish_day),
+        "views_per_day": F.col("views") / F.greatest(days_to_trend, F.lit(1)),
+        "engagement_tier": engagement_tier(F.col("engagement_rate")),
+        "content_type": classify(description_length, CONTENT_TYPES, "minimal", strict=True),
+    }

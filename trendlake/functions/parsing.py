@@ -1,61 +1,72 @@
-"""Strict parsers for the text of chart files. Anything malformed becomes null.
+"""Strict parsers for the text of delivered files. Anything malformed becomes null.
 
 Spark's casts accept more than the formats allow (tabs around numbers, ``yes`` as a flag, dates
 without a time), so each parser checks the shape first and lets the cast check the range.
 """
 
-from trendlake.functions.literals import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _CHART_DAY = r"\A\d\d\.\d\d\.\d\d\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
+_FLAG = r"(?i)\A(?:true|false)\z"
+_STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
 
 # What a chart file holds in place of tags when a video has none.
 NO_TAGS = "[none]"
 
 
-def integer(column: str, sql_type: str = "bigint") -> str:
+def integer(text: Column, sql_type: str = "bigint") -> Column:
     """An optional sign and ASCII digits, outer spaces allowed, that fit ``sql_type``."""
-    return _if_shaped(column, _INTEGER, f"try_cast({column} AS {sql_type})")
+    return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
 
 
-def chart_day(column: str) -> str:
+def chart_day(text: Column) -> Column:
     """A date written ``yy.dd.MM`` in this century: ``24.15.03`` is 15 March 2024."""
-    return _if_shaped(column, _CHART_DAY, f"try_to_date({column}, 'yy.dd.MM')")
+    return F.when(text.rlike(_CHART_DAY), F.try_to_date(text, "yy.dd.MM"))
 
 
-def instant(column: str) -> str:
+def instant(text: Column) -> Column:
     """A UTC instant written like ``2024-03-07T10:50:46.000Z``."""
-    return _if_shaped(column, _INSTANT, f"try_cast({column} AS timestamp)")
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
-def flag(column: str) -> str:
+def flag(text: Column) -> Column:
     """``true`` or ``false`` in any case."""
-    return _if_shaped(column, r"(?i)\A(?:true|false)\z", f"try_cast({column} AS boolean)")
+    return F.when(text.rlike(_FLAG), text.try_cast("boolean"))
 
 
-def tag_list(column: str) -> str:
+def tag_list(text: Column) -> Column:
     """The pieces between ``|`` as delivered, with their quotes and the empty ones."""
-    return f"if({column} = {text(NO_TAGS)}, array(), split({column}, '[|]'))"
+    return F.when(text == NO_TAGS, F.array()).otherwise(F.split(text, r"\|"))
 
 
-def json_document(body: str, schema: str) -> str:
-    """``body`` as a struct of ``schema``; null unless it is one complete JSON object.
+def json_document(body: Column, fields: str) -> Column:
+    """``body`` as a struct of the declared ``fields``; null unless it is one complete JSON object.
 
     On its own ``from_json`` keeps what it read of a cut-off document and ignores text after the
     end. Inside an envelope both faults keep the parser from reaching the closing field.
     """
-    envelope = f"""concat('{{"documents":[', {body}, '],"complete":true}}')"""
-    envelope_schema = text(f"documents array<struct<{schema}>>, complete boolean")
-    parsed = f"from_json({envelope}, {envelope_schema}, map('allowSingleQuotes', 'false'))"
-    only_document = "if(e.complete AND array_size(e.documents) = 1, get(e.documents, 0), NULL)"
-    return f"transform(array({parsed}), e -> {only_document})[0]"
+    envelope = F.from_json(
+        F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}')),
+        f"documents array<struct<{fields}>>, complete boolean",
+        {"allowSingleQuotes": "false"},
+    )
 
+    def only_document(parsed: Column) -> Column:
+        documents = parsed["documents"]
+        return F.when(parsed["complete"] & (F.array_size(documents) == 1), F.get(documents, 0))
 
-def url_decoded(column: str) -> str:
+    # Bound to a lambda's argument, the text is parsed once however many fields are read.
+    return F.transform(F.array(envelope), only_document)[0]
+
+
+def url_decoded(text: Column) -> Column:
     """Decode ``+`` and ``%XX`` once; a ``%`` that starts no escape stays."""
-    return f"url_decode(regexp_replace({column}, '%(?![0-9A-Fa-f]{{2}})', '%25'))"
+    return F.url_decode(F.regexp_replace(text, _STRAY_PERCENT, "%25"))
 
 
-def _if_shaped(column: str, pattern: str, value: str) -> str:
-    return f"if({column} RLIKE {text(pattern)}, {value}, NULL)"
+def path_decoded(text: Column) -> Column:
+    """Decode the ``%XX`` of a file's address, in which ``+`` is an ordinary character."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,17 +1,21 @@
 """Tags and words in the form in which they are compared and counted."""
 
-from trendlake.functions.literals import text
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # Letters, digits and combining marks of any script.
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 
-def distinct_tags(tags: str = "tags_array") -> str:
+def distinct_tags(tags: Column | str = "tags_array") -> Column:
     """The distinct non-empty tags, stripped of outer spaces and quotes and lower-cased."""
-    normalised = f"""transform({tags}, tag -> coalesce(lower(btrim(tag, ' "')), ''))"""
-    return f"array_remove(array_distinct({normalised}), '')"
 
+    def normalise(tag: Column) -> Column:
+        return F.coalesce(F.lower(F.btrim(tag, F.lit(' "'))), F.lit(""))
 
-def distinct_words(prose: str) -> str:
+    return F.array_remove(F.array_distinct(F.transform(tags, normalise)), "")
+
+
+def distinct_words(prose: Column | str) -> Column:
     """The distinct lower-cased words of a whole text."""
-    return f"array_distinct(regexp_extract_all(lower({prose}), {text(_WORD)}, 0))"
+    return F.array_distinct(F.regexp_extract_all(F.lower(prose), F.lit(_WORD), 0))

@@ -1,11 +1,17 @@
 """Calendar parts of a timestamp in UTC, whatever zone the session runs in."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def utc_date(timestamp: str) -> str:
+_HOUR_SECONDS = 3600
+_DAY_SECONDS = 24 * _HOUR_SECONDS
+
+
+def utc_date(timestamp: Column | str) -> Column:
     """The UTC date."""
-    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _DAY_SECONDS).cast("int"))
 
 
-def utc_hour(timestamp: str) -> str:
+def utc_hour(timestamp: Column | str) -> Column:
     """The UTC hour, 0 to 23."""
-    return f"int(pmod(unix_seconds({timestamp}), 86400) div 3600)"
+    return (F.pmod(F.unix_seconds(timestamp), _DAY_SECONDS) / _HOUR_SECONDS).cast("int")

@@ -4,14 +4,14 @@ Both operators take stored, distinct ``(basket, item)`` rows. They first drop th
 too rare to be part of any answer, and neither limits how many items a basket may have.
 """
 
-import functools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import lookup
+from trendlake.operators.joins import lookup, union_all
+from trendlake.operators.sizing import group_sizes
 from trendlake.operators.top import top_n
 from trendlake.scratch import materialize
+from trendlake.session import concurrently
 
 # The most items that are combined with each other from within one row.
 _BLOCK_ITEMS = 200
@@ -20,65 +20,84 @@ _BLOCK_ITEMS = 200
 def frequent_pairs(members: DataFrame, min_baskets: int, block: int = _BLOCK_ITEMS) -> DataFrame:
     """The pairs ``a < b`` in at least ``min_baskets`` baskets.
 
-    ``shared`` counts those baskets; ``baskets_a`` and ``baskets_b`` count all baskets of each item.
-    Baskets of up to ``block`` items are expanded in place and summed before the shuffle. Longer
-    ones are never expanded whole; see :func:`_add_long_baskets`.
+    ``shared`` counts those baskets, ``baskets_a`` and ``baskets_b`` all baskets of each item, and
+    ``lift`` is how many times more often the two meet than they would by chance. Baskets of up to
+    ``block`` items are expanded in place and summed before the shuffle. Longer ones are never
+    expanded whole; see :func:`_add_long_baskets`.
     """
-    supports = _frequent_items(members, min_baskets)
+    supports, sizes = concurrently(
+        members.sparkSession,
+        lambda: _frequent_items(members, min_baskets),
+        lambda: group_sizes(members, ["basket"]),
+    )
     members = lookup(members, supports, ["item"], "left_semi")
-    long_baskets = members.groupBy("basket").agg(F.expr("count(*) AS size")).where(f"size > {block}")
-    if long_baskets.isEmpty():
+    if sizes.largest <= block:
         counts = _count_short_baskets(members)
     else:
+        long_baskets = members.groupBy("basket").count().where(F.col("count") > block)
         sized = lookup(members, materialize(long_baskets, "long-baskets"), ["basket"])
-        counts = materialize(_count_short_baskets(sized.where("size IS NULL")), "pairs")
-        long_members = materialize(sized.where("size IS NOT NULL"), "long-members")
+        counts = materialize(_count_short_baskets(sized.where("count IS NULL")), "pairs")
+        long_members = materialize(sized.where("count IS NOT NULL"), "long-members")
         counts = _add_long_baskets(counts, long_members, min_baskets, block)
-    pairs = counts.where(f"shared >= {min_baskets}")
+
+    pairs = materialize(counts.where(F.col("shared") >= min_baskets), "pairs")
     with_a = lookup(pairs, supports.toDF("a", "baskets_a"), ["a"])
-    return lookup(with_a, supports.toDF("b", "baskets_b"), ["b"], key_source=pairs)
+    with_both = lookup(with_a, supports.toDF("b", "baskets_b"), ["b"], key_source=pairs)
+    by_chance = F.col("baskets_a") / max(sizes.groups, 1) * F.col("baskets_b")
+    return with_both.withColumn("lift", F.col("shared") / by_chance)
 
 
-def frequent_sets(members: DataFrame, values: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+def frequent_sets(
+    members: DataFrame, values: DataFrame, min_baskets: int, max_size: int
+) -> DataFrame:
     """The sorted ``items`` of every set of 2 to ``max_size`` in at least ``min_baskets`` baskets.
 
     ``baskets`` counts those baskets and ``value`` sums what ``values`` holds for each. Sets grow by
     one item at a time, and only with items that were frequent after the same prefix (Apriori).
     """
     members = lookup(members, _frequent_items(members, min_baskets), ["item"], "left_semi")
-    contents = members.groupBy("basket").agg(F.expr("sort_array(collect_list(item)) AS rest"))
-    alike = contents.where("size(rest) > 1").join(values, "basket").groupBy("rest")
-    baskets = alike.agg(F.expr("count(*) AS baskets"), F.expr("sum(value) AS value"))
+    alike = _contents(members).where(F.size("rest") > 1).join(values, "basket").groupBy("rest")
+    baskets = alike.agg(F.count("*").alias("baskets"), F.sum("value").alias("value"))
 
-    prefixes = materialize(baskets, "baskets").selectExpr("slice(rest, 1, 0) AS prefix", "*")
+    prefixes = materialize(baskets, "baskets").withColumn("prefix", F.slice("rest", 1, 0))
     levels = []
     for size in range(2, max_size + 1):
         prefixes = _extend_prefixes(prefixes)
         level = (
-            prefixes.selectExpr("prefix", "explode(rest) AS item", "baskets", "value")
+            prefixes.withColumn("item", F.explode("rest"))
             .groupBy("prefix", "item")
-            .agg(F.expr("sum(baskets) AS baskets"), F.expr("sum(value) AS value"))
-            .where(f"baskets >= {min_baskets}")
+            .agg(F.sum("baskets").alias("baskets"), F.sum("value").alias("value"))
+            .where(F.col("baskets") >= min_baskets)
         )
         if size < max_size:
             level = materialize(level, "sets")
             prefixes = _keep_frequent_followers(prefixes, level)
-        levels.append(level.selectExpr("array_append(prefix, item) AS items", "baskets", "value"))
-    return functools.reduce(DataFrame.unionByName, levels)
+        levels.append(level)
+    items = F.array_append("prefix", F.col("item"))
+    return union_all(*levels).select(items.alias("items"), "baskets", "value")
 
 
 def _frequent_items(members: DataFrame, min_baskets: int) -> DataFrame:
-    return materialize(members.groupBy("item").count().where(f"count >= {min_baskets}"), "items")
+    counts = members.groupBy("item").count()
+    return materialize(counts.where(F.col("count") >= min_baskets), "items")
+
+
+def _contents(members: DataFrame) -> DataFrame:
+    return members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("rest"))
+
+
+def _after(position: str) -> Column:
+    """The items of ``rest`` that follow the one at ``position``, which counts from 0."""
+    return F.slice("rest", F.col(position) + 2, F.size("rest"))
 
 
 def _count_short_baskets(members: DataFrame) -> DataFrame:
     return (
-        members.groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
-        .selectExpr("items", "posexplode(items) AS (position, a)")
-        .selectExpr("a", "explode(slice(items, position + 2, size(items))) AS b")
+        _contents(members)
+        .select("rest", F.posexplode("rest").alias("position", "a"))
+        .select("a", F.explode(_after("position")).alias("b"))
         .groupBy("a", "b")
-        .agg(F.expr("count(*) AS shared"))
+        .agg(F.count("*").alias("shared"))
     )
 
 
@@ -92,41 +111,46 @@ def _add_long_baskets(
     the candidates of others, so a few giant baskets cost next to nothing. The remaining ones
     propose pairs block against block, spread over the cluster.
     """
-    longest = top_n(long_members, ["item"], "size DESC, basket", min_baskets - 1, "_rank")
+    longest = top_n(long_members, ["item"], [F.desc("count"), "basket"], min_baskets - 1, "_rank")
     blocks = (
         long_members.join(longest, ["basket", "item"], "left_anti")
-        .selectExpr("basket", "item", f"int(ceil(size / {block})) AS blocks")
-        .groupBy("basket", "blocks", F.expr("pmod(hash(item), blocks) AS block"))
-        .agg(F.expr("collect_list(item) AS items"))
-        .selectExpr("basket", "block", "explode(sequence(0, blocks - 1)) AS other", "items")
+        .withColumn("blocks", F.ceil(F.col("count") / block).cast("int"))
+        .groupBy("basket", "blocks", (F.pmod(F.hash("item"), "blocks") + 1).alias("block"))
+        .agg(F.collect_list("item").alias("items"))
+        .select("basket", "block", F.explode(F.sequence(F.lit(1), "blocks")), "items")
     )
     proposed = (
         blocks.toDF("basket", "i", "j", "firsts")
         .repartition("basket", "i", "j")
         .join(blocks.toDF("basket", "j", "i", "seconds"), ["basket", "i", "j"])
-        .selectExpr("explode(firsts) AS a", "seconds")
-        .selectExpr("a", "explode(filter(seconds, item -> item > a)) AS b")
+        .select(F.explode("firsts").alias("a"), "seconds")
+        .select("a", F.explode("seconds").alias("b"))
+        .where("a < b")
     )
-    candidates = counts.select("a", "b").unionByName(proposed).distinct()
+    memberships = long_members.select("basket", "item")
     confirmed = (
-        candidates.join(long_members.selectExpr("basket", "item AS a"), "a")
-        .join(long_members.selectExpr("basket", "item AS b"), ["basket", "b"], "left_semi")
-        .selectExpr("a", "b", "1L AS shared")
+        counts.select("a", "b")
+        .unionByName(proposed)
+        .distinct()
+        .join(memberships.toDF("basket", "a"), "a")
+        .join(memberships.toDF("basket", "b"), ["basket", "b"], "left_semi")
+        .select("a", "b", F.lit(1).alias("shared"))
     )
-    return counts.unionByName(confirmed).groupBy("a", "b").agg(F.expr("sum(shared) AS shared"))
+    return counts.unionByName(confirmed).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
 def _extend_prefixes(prefixes: DataFrame) -> DataFrame:
     """Move each remaining item in turn onto the prefix; the items after it remain."""
-    return prefixes.selectExpr("*", "posexplode(rest) AS (position, item)").selectExpr(
-        "array_append(prefix, item) AS prefix",
-        "slice(rest, position + 2, size(rest)) AS rest",
+    return prefixes.select("*", F.posexplode("rest").alias("position", "item")).select(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        _after("position").alias("rest"),
         "baskets",
         "value",
     )
 
 
 def _keep_frequent_followers(prefixes: DataFrame, level: DataFrame) -> DataFrame:
-    followers = level.groupBy("prefix").agg(F.expr("collect_list(item) AS followers"))
-    joined = lookup(prefixes, materialize(followers, "followers"), ["prefix"], "inner")
-    return joined.withColumn("rest", F.expr("sort_array(array_intersect(rest, followers))")).drop("followers")
+    followers = level.groupBy("prefix").agg(F.collect_list("item").alias("followers"))
+    still_frequent = F.sort_array(F.array_intersect("rest", "followers"))
+    joined = lookup(prefixes, followers, ["prefix"], "inner")
+    return joined.withColumn("rest", still_frequent).drop("followers")

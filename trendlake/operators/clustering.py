@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_GRID_CELLS = 64_000
@@ -14,47 +14,49 @@ _MAX_STEPS = 50
 _SETTLED = 0.02
 
 
-def with_cluster(rows: DataFrame, features: Sequence[str], k: int, name: str) -> DataFrame:
-    """Number each row's k-means cluster from 0, over the standardised SQL ``features``.
+def with_cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
+    """Number each row's k-means cluster from 0, over the standardised ``features``.
 
     Lloyd's algorithm runs as one aggregation per step. It is only as good as its start, and trying
-    many starts on all rows would cost hundreds of scans. They are tried on the rows' totals per cell
-    of a grid of fixed size instead. ``rows`` is read several times, so it should be a scan.
+    many starts on all rows would cost hundreds of scans. They are tried on the rows' totals per
+    cell of a grid of fixed size instead. ``rows`` is read several times, so it should be a scan.
     """
-    spreads = [f"struct(avg({f}), stddev_pop({f}), min({f}), max({f}))" for f in features]
-    count, *statistics = rows.selectExpr("count(*)", *spreads).first()
+    spreads = [F.struct(F.avg(f), F.stddev_pop(f), F.min(f), F.max(f)) for f in features]
+    count, *statistics = rows.agg(F.count("*"), *spreads).first()
     if count == 0:
         return rows.withColumn(name, F.lit(0))
 
     bins = int(_MAX_GRID_CELLS ** (1 / len(features)))
-    coordinates, cell = [], []
+    axes, cell = [], []
     for feature, (mean, deviation, low, high) in zip(features, statistics, strict=True):
-        coordinates.append(f"(({feature} - {mean}D) / {deviation}D)" if low < high else "0D")
-        cell.append(f"width_bucket({feature}, {low}D, {high}D, {bins})")
+        axes.append((feature - mean) / deviation if low < high else F.lit(0.0))
+        cell.append(F.width_bucket(feature, F.lit(low), F.lit(high), bins))
 
-    centres = _best_start(*_centroids(rows, f"array({', '.join(cell)})", coordinates), k)
+    centres = _best_start(*_centroids(rows, F.array(cell), axes), k)
     for _ in range(_MAX_STEPS):
         previous = centres
-        centres, _ = _centroids(rows, _nearest(centres, coordinates), coordinates)
+        centres, _ = _centroids(rows, _nearest(centres, axes), axes)
         if centres.shape == previous.shape and np.abs(centres - previous).max() <= _SETTLED:
             break
-    return rows.withColumn(name, F.expr(_nearest(centres, coordinates)))
+    return rows.withColumn(name, _nearest(centres, axes))
 
 
-def _centroids(rows: DataFrame, group: str, coordinates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of rows of each group, in the order of the groups."""
-    means = F.expr(f"array({', '.join(f'avg({axis})' for axis in coordinates)})")
-    groups = sorted(rows.groupBy(F.expr(f"{group} AS id")).agg(means, F.expr("count(*)")).collect())
-    return np.array([mean for _, mean, _ in groups]), np.array([count for *_, count in groups], float)
+def _centroids(
+    rows: DataFrame, group: Column, axes: Sequence[Column]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of rows of each grid cell or cluster, in their order."""
+    means = F.array([F.avg(axis) for axis in axes])
+    groups = sorted(rows.groupBy(group.alias("id")).agg(means, F.count("*")).collect())
+    _, points, counts = zip(*groups, strict=True)
+    return np.array(points), np.array(counts, float)
 
 
-def _nearest(centres: np.ndarray, coordinates: Sequence[str]) -> str:
-    distances = [
-        " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(coordinates, centre, strict=True))
-        for centre in centres.tolist()
-    ]
-    candidates = [f"struct({distance} AS distance, {i} AS id)" for i, distance in enumerate(distances)]
-    return f"array_min(array({', '.join(candidates)})).id"
+def _nearest(centres: np.ndarray, axes: Sequence[Column]) -> Column:
+    def distance(centre: list[float]) -> Column:
+        return sum(F.pow(axis - at, 2) for axis, at in zip(axes, centre, strict=True))
+
+    candidates = [F.struct(distance(centre), F.lit(i)) for i, centre in enumerate(centres.tolist())]
+    return F.array_min(F.array(candidates)).cast("struct<distance: double, id: int>")["id"]
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
@@ -65,7 +67,9 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
     return min(starts, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
 
 
-def _seed(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _seed(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> np.ndarray:
     """k-means++: draw each further centre in proportion to the cost of its point so far."""
     chosen, odds = [], weights
     for _ in range(k):

@@ -1,49 +1,56 @@
 """Connected components and PageRank of undirected graphs, as joins and aggregations."""
 
 import itertools
+import math
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup
 from trendlake.operators.sizing import fits_broadcast
 from trendlake.scratch import materialize
-from trendlake.session import rows_per_task
+from trendlake.session import rows_per_task, session_with
 
-_STEPS_BETWEEN_CHECKS = 6
+_STEPS_BETWEEN_CHECKS = 8
 _MAX_CHECKS = 50
 
+# What a vertex carries from one step of PageRank to the next.
+_STATE = ["salts", "score", "previous"]
+
 
 def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
     """Each edge ``(a, b)`` once in either direction."""
-    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *kept)
+    return edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), *kept)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``vertex`` of the edges ``(a, b)`` with one member of its ``component``.
+    """Label every ``vertex`` of the stored edges ``(a, b)`` with one member of its ``component``.
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): each vertex merges into the member
     of its neighbourhood with the smallest hash, under a new hash in every step. The graph shrinks
     by a constant factor each time, so even a long chain needs only logarithmically many steps.
     """
-    edges = materialize(both_ways(edges), "edges")
-    labels = None
+    arcs, labels = both_ways(edges), None
     for step in itertools.count():
-        lowest = f"min(least((xxhash64({step}, a), a AS v), (xxhash64({step}, b), b AS v))).v"
-        leaders = materialize(edges.groupBy("a").agg(F.expr(f"{lowest} AS leader")), "leaders")
+        lowest = F.min(F.least(_hashed("a", step), _hashed("b", step)))["vertex"]
+        leaders = materialize(arcs.groupBy("a").agg(lowest.alias("leader")), "leaders")
         if labels is None:
             labels = leaders.toDF("vertex", "component")
         else:
             labels = _relabel(labels, "component", leaders)
             if not fits_broadcast(leaders):
                 labels = materialize(labels, "labels")
-        contracted = _relabel(_relabel(edges, "a", leaders), "b", leaders, key_source=edges)
-        edges = materialize(contracted.where("a != b").distinct(), "edges")
-        if edges.isEmpty():
+        contracted = _relabel(_relabel(arcs, "a", leaders), "b", leaders, key_source=arcs)
+        arcs = materialize(contracted.where("a != b").distinct(), "arcs")
+        if arcs.isEmpty():
             return labels
 
 
+def _hashed(vertex: str, step: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(step), vertex).alias("hash"), F.col(vertex).alias("vertex"))
+
+
 def _relabel(
     rows: DataFrame, column: str, leaders: DataFrame, key_source: DataFrame | None = None
 ) -> DataFrame:
@@ -52,60 +59,74 @@ def _relabel(
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """``links`` and weighted PageRank ``score`` per ``vertex`` of the edges ``(a, b, weight)``.
+    """``links`` and weighted PageRank ``score`` per ``vertex`` of stored edges ``(a, b, weight)``.
 
     An undirected graph has a real spectrum, so Chebyshev acceleration applies and needs about a
     third of the steps of power iteration. Once no residual exceeds ``tolerance`` times the teleport
     term, every single score is provably within that relative distance of the solution.
     """
-    arcs = both_ways(materialize(edges, "edges"), "weight")
+    spark, arcs = edges.sparkSession, both_ways(edges, "weight")
     degrees = arcs.groupBy("a").agg(
-        F.expr("count(*) AS links"),
-        F.expr("sum(weight) AS strength"),
-        F.expr(f"int(ceil(count(*) / {rows_per_task(edges.sparkSession)})) AS salts"),
+        F.count("*").alias("links"),
+        F.sum("weight").alias("strength"),
+        F.ceil(F.count("*") / rows_per_task(spark)).cast("int").alias("salts"),
     )
     vertices = materialize(degrees, "vertices")
-    size = max(vertices.count(), 1)
-    teleport = (1 - damping) / size
-    routes = _salted_routes(arcs, vertices)
-    small = fits_broadcast(vertices)
-
-    state = vertices.selectExpr("*", f"1D / {size} AS score", "0D AS previous")
+    size, arc_count, salts = vertices.agg(F.count("*"), F.sum("links"), F.max("salts")).first()
+    if size == 0:
+        return vertices.select(F.col("a").alias("vertex"), "links", F.lit(0.0).alias("score"))
+
+    routes = materialize(_routes(arcs, vertices), "routes", _iteration_session(spark, arc_count))
+    teleport, previous = (1 - damping) / size, F.col("previous")
+    state = vertices.withColumns({"score": F.lit(1 / size), "previous": F.lit(0.0)})
+    target = teleport + damping * F.col("inflow")
+    carried = {"previous": F.col("score"), "residual": F.abs(target - F.col("score"))}
     momentum = _chebyshev_weights(damping)
     for _ in range(_MAX_CHECKS):
         for weight in itertools.islice(momentum, _STEPS_BETWEEN_CHECKS):
-            plain = f"({teleport}D + {damping}D * inflow)"
-            state = _pass_scores(routes, state, small).selectExpr(
-                *vertices.columns,
-                f"previous + {weight}D * ({plain} - previous) AS score",
-                "score AS previous",
-                f"abs({plain} - score) AS residual",
-            )
-        state = materialize(state, "scores")
-        if state.where(f"residual > {tolerance * teleport}D").isEmpty():
-            return state.selectExpr("a AS vertex", "links", "previous AS score")
+            arrived = _pass_scores(routes, state, has_hubs=salts > 1)
+            state = arrived.withColumns({"score": previous + weight * (target - previous), **carried})
+        state = materialize(state, "scores", spark)
+        if state.where(F.col("residual") > tolerance * teleport).isEmpty():
+            settled = vertices.join(state, "a").select("a", "links", "previous")
+            return settled.toDF("vertex", "links", "score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 
-def _salted_routes(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
-    """The arcs, those of hubs salted, plus a weightless loop that hands each vertex its own state."""
-    salted = lookup(arcs, vertices, ["a"]).selectExpr("a", "b", "weight", "pmod(hash(b), salts) AS salt")
-    loops = vertices.selectExpr("a", "a AS b", "0 AS weight", "0 AS salt")
-    return materialize(salted.unionByName(loops), "routes")
+def _iteration_session(spark: SparkSession, arc_count: int) -> SparkSession:
+    """Sizes are known and hubs salted, so several steps can run as one job, never planned anew."""
+    needed = math.ceil(arc_count / rows_per_task(spark))
+    settings = {
+        "spark.sql.shuffle.partitions": max(needed, spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    return session_with(spark, settings)
+
+
+def _routes(arcs: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Each arc's ``share`` of its source, hubs salted, and a loop that hands on a vertex's state."""
+    shares = lookup(arcs, vertices, ["a"]).select(
+        "a",
+        "b",
+        (F.col("weight") / F.col("strength")).alias("share"),
+        (F.pmod(F.hash("b"), "salts") + 1).alias("salt"),
+    )
+    return shares.union(vertices.select("a", "a", F.lit(0.0), F.lit(1)))
 
 
-def _pass_scores(routes: DataFrame, state: DataFrame, small: bool) -> DataFrame:
+def _pass_scores(routes: DataFrame, state: DataFrame, has_hubs: bool) -> DataFrame:
     """Each vertex's state next to the ``inflow`` of score from its neighbours."""
-    copies = state.selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
-    own = ["links", "strength", "salts", "score", "previous"]
+    if has_hubs:
+        state = state.withColumn("salt", F.explode(F.sequence(F.lit(1), "salts")))
+    is_loop = F.col("share") == 0
     return (
-        routes.join(copies.hint("broadcast") if small else copies, ["a", "salt"])
-        .groupBy("b")
+        routes.join(state.hint("shuffle_hash"), ["a", "salt"] if has_hubs else ["a"])
+        .groupBy(F.col("b").alias("a"))
         .agg(
-            F.expr("sum(weight * score / strength) AS inflow"),
-            *[F.expr(f"max(if(a = b, {name}, NULL)) AS {name}") for name in own],
+            F.sum(F.col("share") * F.col("score")).alias("inflow"),
+            *[F.max(F.when(is_loop, F.col(name))).alias(name) for name in _STATE],
         )
-        .withColumnRenamed("b", "a")
     )
 
 

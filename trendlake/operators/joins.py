@@ -1,25 +1,24 @@
 """Joins on keys that may be null or hot."""
 
+import functools
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.sizing import fits_broadcast
+from trendlake.operators.sizing import broadcast_if_small, fits_broadcast
 from trendlake.scratch import materialize
 from trendlake.session import rows_per_task
 
-# At most this many keys are treated as hot, which bounds their broadcast. Each remaining key then
-# holds less than this fraction of the rows and goes through the ordinary shuffle join.
-_MAX_HOT_KEYS = 50_000
-
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join in which null keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    matches = [F.equal_null(key, other) for key, other in renamed.items()]
+    condition = functools.reduce(operator.and_, matches)
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -37,20 +36,28 @@ def lookup(
     keys takes a pass over the keys of ``rows``, or of ``key_source`` where that is cheaper.
     """
     if fits_broadcast(table):
-        return null_safe_join(rows, table.hint("broadcast"), keys, how)
-    hot = _hot_keys(rows if key_source is None else key_source, keys).hint("broadcast")
+        return null_safe_join(rows, F.broadcast(table), keys, how)
+    hot = _hot_keys(rows if key_source is None else key_source, keys)
+    if hot.isEmpty():
+        return null_safe_join(rows, table, keys, how)
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        return null_safe_join(side, broadcast_if_small(hot), keys, "left").fillna({"_salts": 1})
+
     # The partition number also separates identical rows, and is the same when a task is retried.
-    salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    every_salt = F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))")
-    salted = null_safe_join(rows, hot, keys, "left").withColumn("_salt", salt)
-    copies = null_safe_join(table, hot, keys, "left").withColumn("_salt", every_salt)
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts") + 1)
+    copies = with_salts(table).withColumn("_salt", F.explode(F.sequence(F.lit(1), "_salts")))
     joined = null_safe_join(salted.drop("_salts"), copies.drop("_salts"), [*keys, "_salt"], how)
     return joined.drop("_salt")
 
 
+def union_all(*parts: DataFrame) -> DataFrame:
+    """The rows of all parts, matched by column name; a column that a part lacks is null there."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should take, and how many tasks each needs."""
-    limit = rows_per_task(rows.sparkSession)
-    crowded = rows.select(*keys).groupBy(*keys).count().where(f"count > {limit}")
-    hottest = crowded.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS)
-    return materialize(hottest.selectExpr(*keys, f"int(ceil(count / {limit})) AS _salts"), "hot")
+    tasks = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
+    crowded = rows.groupBy(*keys).agg(tasks.alias("_salts")).where("_salts > 1")
+    return materialize(crowded, "hot-keys")

@@ -1,8 +1,8 @@
-"""Exact quantiles without holding a group's values in one task."""
+"""Exact quantiles without holding a large group's values in one task."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup
@@ -25,31 +25,40 @@ def exact_quantiles(
     """Per group with a non-null ``value``: ``row_count`` and one column for each named fraction.
 
     The quantile for fraction p lies at position p * (n - 1) of the n sorted values, numbered from
-    0 and interpolated linearly. ``rows`` is read more than once, so it should be a scan.
+    0 and interpolated linearly. Spark's ``percentile`` keeps a whole group in memory, so it is used
+    only when every group has been measured to fit a task. ``rows`` is read more than once, so it
+    should be a scan.
     """
-    values = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, f"double({value}) AS _value")
-    sizes = group_sizes(values, keys)
-    if sizes.largest <= rows_per_task(rows.sparkSession):
-        ordered = OrderedGroups(_histogram(values, keys), keys, ["_value"], sizes)
-    else:
-        near = _merge_distant_values(values, keys, fractions.values())
-        ordered = OrderedGroups(materialize(_histogram(near, keys), "histogram"), keys, ["_value"])
-    cumulative = ordered.running_total("_reached", "count").total("_size", "count").result()
+    values = rows.dropna(subset=value).select(*keys, F.col(value).cast("double").alias("_value"))
+    if group_sizes(values, keys).largest <= rows_per_task(rows.sparkSession):
+        return values.groupBy(*keys).agg(
+            F.count("*").alias("row_count"),
+            *[F.percentile("_value", p).alias(name) for name, p in fractions.items()],
+        )
+
+    near = _merge_distant_values(values, keys, fractions.values())
+    histogram = materialize(near.groupBy(*keys, "_value").count(), "histogram")
+    cumulative = (
+        OrderedGroups(histogram, keys, ["_value"])
+        .running_total("_reached", "count")
+        .total("_size", "count")
+        .result()
+    )
     return cumulative.groupBy(*keys).agg(
-        F.expr("max(_size) AS row_count"),
-        *[F.expr(f"{_interpolated(fraction)} AS {name}") for name, fraction in fractions.items()],
+        F.max("_size").alias("row_count"),
+        *[_interpolated(p).alias(name) for name, p in fractions.items()],
     )
 
 
-def _histogram(values: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, "_value").count()
+def _interpolated(fraction: float) -> Column:
+    """The quantile as an aggregate over a group's cumulative histogram."""
+    position = fraction * (F.col("_size") - 1)
 
+    def value_at(index: Column) -> Column:
+        return F.min(F.when(F.col("_reached") > index, F.col("_value")))
 
-def _interpolated(fraction: float) -> str:
-    position = f"({fraction}D * (_size - 1))"
-    below = f"min(_value) FILTER (WHERE _reached > floor({position}))"
-    above = f"min(_value) FILTER (WHERE _reached > ceil({position}))"
-    return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
 
 
 def _merge_distant_values(
@@ -61,20 +70,21 @@ def _merge_distant_values(
     the bracket below them, or to minus infinity. Order and counts are preserved, so the quantiles
     are unchanged, and nearly all rows now merge before the shuffle.
     """
-    fractions = list(fractions)
-    edges = [max(p - _BRACKET_REACH, 0) for p in fractions]
-    edges += [min(p + _BRACKET_REACH, 1) for p in fractions]
-    sketch = F.percentile_approx("_value", [float(edge) for edge in edges], _SKETCH_ACCURACY)
+    reaches = [(max(p - _BRACKET_REACH, 0.0), min(p + _BRACKET_REACH, 1.0)) for p in fractions]
+    ends = [end for reach in reaches for end in reach]
     brackets = (
         values.groupBy(*keys)
-        .agg(sketch.alias("_edges"), F.expr("count(*) AS _size"))
-        .where(f"_size >= {_MIN_ROWS_TO_BRACKET}")
+        .agg(
+            F.percentile_approx("_value", ends, _SKETCH_ACCURACY).alias("_ends"),
+            F.count("*").alias("_size"),
+        )
+        .where(F.col("_size") >= _MIN_ROWS_TO_BRACKET)
         .drop("_size")
     )
+    value, found = F.col("_value"), F.col("_ends")
     clamped = [
-        f"if(_value >= _edges[{i}], least(_value, _edges[{i + len(fractions)}]), NULL)"
-        for i in range(len(fractions))
+        F.when(value >= found[2 * i], F.least(value, found[2 * i + 1])) for i in range(len(reaches))
     ]
-    merged = f"if(_edges IS NULL, _value, greatest(double('-inf'), {', '.join(clamped)}))"
+    merged = F.when(found.isNull(), value).otherwise(F.greatest(F.lit(float("-inf")), *clamped))
     bracketed = lookup(values, materialize(brackets, "brackets"), keys)
-    return bracketed.selectExpr(*keys, f"{merged} AS _value")
+    return bracketed.select(*keys, merged.alias("_value"))

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from trendlake.operators.joins import union_all
 from trendlake.operators.sizing import GroupSizes, group_sizes
 from trendlake.scratch import materialize
 from trendlake.session import rows_per_task
@@ -39,7 +40,7 @@ class OrderedGroups:
         self._keys, self._order = list(keys), list(order)
         self._sliced = sizes.largest > rows_per_task(rows.sparkSession)
         self._rows = self._slice(rows, sizes.total) if self._sliced else rows
-        self._rows = self._rows.selectExpr("*", "1 AS _row")
+        self._rows = self._rows.withColumn("_row", F.lit(1))
         self._columns: dict[str, Column] = {}
         self._carries: dict[str, DataFrame] = {}
 
@@ -77,19 +78,18 @@ class OrderedGroups:
 
     def result(self) -> DataFrame:
         """The rows with the requested columns."""
-        rows = self._rows
-        for carry in self._carries.values():
-            rows = rows.unionByName(carry, allowMissingColumns=True)
+        rows = union_all(self._rows, *self._carries.values())
         real_rows = rows.withColumns(self._columns).where("_row IS NOT NULL")
         return real_rows.drop("_row", "_slice", *self._carries)
 
     def _slice(self, rows: DataFrame, total: int) -> DataFrame:
-        """Give each row its slice, and store the outcome because the borders come from a sample."""
+        """Give each row its slice, and store that because the borders come from a sample."""
         spark = rows.sparkSession
         slices = max(math.ceil(total / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
         order = [*self._keys, *self._order]
         # Numbering lets a border fall between copies; sorting first makes it safe to retry.
-        numbered = rows.sortWithinPartitions(*order).withColumn("_copy", F.monotonically_increasing_id())
+        in_order = rows.sortWithinPartitions(*order)
+        numbered = in_order.withColumn("_copy", F.monotonically_increasing_id())
         ranged = numbered.repartitionByRange(slices, *order, "_copy").drop("_copy")
         return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Directions in which the standardised terms vary less than this are treated as redundant.
 _RANK_TOLERANCE = 1e-11
@@ -19,11 +20,10 @@ class LinearFit:
     slopes: dict[str, float]
     rows: int
 
-    @property
-    def prediction(self) -> str:
-        """The fitted value as an SQL expression over the terms."""
-        products = [f"{slope}D * {term}" for term, slope in self.slopes.items()]
-        return " + ".join([f"{self.intercept}D", *products])
+    def prediction(self) -> Column:
+        """The fitted value of a row that has the terms as columns."""
+        products = (slope * F.col(term) for term, slope in self.slopes.items())
+        return sum(products, F.lit(self.intercept))
 
 
 def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> LinearFit:
@@ -34,11 +34,11 @@ def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> LinearF
     """
     names = [*terms, target]
     cells = list(itertools.combinations_with_replacement(range(len(names)), 2))
-    count, means, varies, moments = rows.selectExpr(
-        "count(*)",
-        f"array({', '.join(f'avg({name})' for name in names)})",
-        f"array({', '.join(f'min({name}) < max({name})' for name in terms)})",
-        f"array({', '.join(f'covar_pop({names[i]}, {names[j]})' for i, j in cells)})",
+    count, means, varies, moments = rows.agg(
+        F.count("*"),
+        F.array([F.avg(name) for name in names]),
+        F.array([F.min(name) < F.max(name) for name in terms]),
+        F.array([F.covar_pop(names[i], names[j]) for i, j in cells]),
     ).first()
     if count == 0:
         return LinearFit(0.0, dict.fromkeys(terms, 0.0), 0)
@@ -49,7 +49,8 @@ def least_squares(rows: DataFrame, terms: Sequence[str], target: str) -> LinearF
     used = np.flatnonzero(varies)
     scale = np.sqrt(np.diag(covariance)[used])
     correlation = covariance[np.ix_(used, used)] / np.outer(scale, scale)
+    standardised, *_ = np.linalg.lstsq(correlation, covariance[used, -1] / scale, _RANK_TOLERANCE)
     slopes = np.zeros(len(terms))
-    slopes[used] = np.linalg.lstsq(correlation, covariance[used, -1] / scale, _RANK_TOLERANCE)[0] / scale
+    slopes[used] = standardised / scale
     intercept = means[-1] - float(slopes @ means[:-1])
     return LinearFit(intercept, dict(zip(terms, slopes.tolist(), strict=True)), count)

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.session import broadcast_bytes
 
@@ -12,21 +13,22 @@ _SCAN_BYTES_PER_CORE = 32 << 20
 
 
 class GroupSizes(NamedTuple):
-    """The number of rows in all groups and in the largest."""
+    """The number of rows in all groups and in the largest, and the number of groups."""
 
     total: int
     largest: int
+    groups: int
 
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Measure the groups with one pre-aggregated pass over the key columns."""
     counts = rows.select(*keys).groupBy(*keys).count()
-    total, largest = counts.selectExpr("sum(count)", "max(count)").first()
-    return GroupSizes(total or 0, largest or 0)
+    total, largest, groups = counts.agg(F.sum("count"), F.max("count"), F.count("*")).first()
+    return GroupSizes(total or 0, largest or 0, groups)
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a scan, or behind a filter or projection of one.
+    """The size of the files behind a scan, or behind a filter, projection or aggregate of one.
 
     No job runs: Spark knows the size from listing the files.
     """
@@ -41,10 +43,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if it fits; beyond that the join shuffles."""
-    return table.hint("broadcast") if fits_broadcast(table) else table
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def spread_small_scan(table: DataFrame) -> DataFrame:
     """Deal a small table out to all cores before costly per-row work; large ones already are."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if stored_bytes(table) < cores * _SCAN_BYTES_PER_CORE else table
+    is_small = stored_bytes(table) < cores * _SCAN_BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table

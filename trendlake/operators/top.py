@@ -6,15 +6,18 @@ shuffle, so the size of a group does not matter.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+Order = Sequence[Column | str]
 
-def top_n(rows: DataFrame, keys: Sequence[str], order: str, n: int, rank: str) -> DataFrame:
-    """The first ``n`` rows per group under an SQL ``order``, numbered from 1 in ``rank``."""
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}) AS {rank}"
-    return rows.selectExpr("*", number).where(f"{rank} <= {n}")
 
+def top_n(rows: DataFrame, keys: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
+    """The first ``n`` rows per group, numbered from 1 in the column ``rank``."""
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(rank, number).where(F.col(rank) <= n)
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """One row per group: the first under an SQL ``order``."""
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
     return top_n(rows, keys, order, 1, "_position").drop("_position")

@@ -5,7 +5,7 @@
 * A *debut* is a video's very first row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trendlake.functions.measures import with_measures
@@ -38,7 +38,7 @@ def with_category_title(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def blank_region_to_null(rows: DataFrame) -> DataFrame:
     """File rows with an empty region under the unknown region."""
-    return rows.withColumn("region", F.expr("nullif(region, '')"))
+    return rows.replace("", None, "region")
 
 
 def on_a_chart(rows: DataFrame) -> DataFrame:
@@ -46,18 +46,22 @@ def on_a_chart(rows: DataFrame) -> DataFrame:
     return rows.where("region IS NOT NULL AND trending_date IS NOT NULL")
 
 
-def latest_entries(rows: DataFrame) -> DataFrame:
-    """One row per video, region and day: the version stored last.
+def latest_entries(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per video, region and day, with the ``columns`` of the version stored last.
 
-    Rows that tie on ``processed_at`` are copies, so each column can be picked separately. That
-    lets Spark drop the unused ones and merge versions before the shuffle.
+    Rows that tie on ``processed_at`` are copies, so each column can be picked separately, in an
+    aggregation that merges versions before the shuffle.
     """
-    values = [name for name in rows.columns if name not in ENTRY_KEY]
-    latest = [F.expr(f"max_by({name}, processed_at) AS {name}") for name in values]
+    latest = [F.max_by(name, "processed_at").alias(name) for name in columns]
     return on_a_chart(rows).groupBy(*ENTRY_KEY).agg(*latest)
 
 
 def debuts(rows: DataFrame) -> DataFrame:
     """One row per video: its first by chart day, then region, then time of storing."""
-    dated = rows.where("trending_date IS NOT NULL")
-    return keep_first(dated, ["video_id"], "trending_date, region NULLS LAST, processed_at")
+    order = ["trending_date", F.asc_nulls_last("region"), "processed_at"]
+    return keep_first(rows.where("trending_date IS NOT NULL"), ["video_id"], order)
+
+
+def day_by_day(*within: str) -> WindowSpec:
+    """One video's entries in one region in date order; the calendar bounds their number."""
+    return Window.partitionBy("video_id", "region", *within).orderBy("trending_date")

@@ -1,69 +1,92 @@
 """Validate staged category JSON files and land the sound ones as flat documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
 from trendlake.operators.sizing import spread_small_scan
 from trendlake.plans.ingest.staging import FILE_COLUMNS, regional_files
 from trendlake.scratch import materialize
-from trendlake.sources.landing import LandingZone
+from trendlake.sources.landing import LandingZone, document_path
+from trendlake.sources.text_files import write_text_files
 
 # The snippet is read as a map because an absent key and a JSON null mean different things.
-_STAGED_SCHEMA = "items: array<struct<id: string, snippet: map<string, string>>>"
-
-_CATEGORIES = f"""
-    transform(document.items, item -> named_struct(
-        'category_id', {parsing.integer("item.id", "int")},
-        'category_title', item.snippet['title'],
-        'assignable', if(
-            map_contains_key(item.snippet, 'assignable'),
-            {parsing.flag("item.snippet['assignable']")},
-            false),
-        'region', region))"""
-
-_ERROR = """
-    CASE WHEN NOT is_valid_utf8(text) THEN 'not valid UTF-8'
-         WHEN document IS NULL THEN 'not a single JSON object'
-         WHEN document.items IS NULL THEN 'no array of items'
-         WHEN exists(categories, category -> category.category_id IS NULL)
-         THEN 'an item has no integer id'
-         WHEN exists(document.items, item -> map_contains_key(item.snippet, 'title') IS NOT TRUE)
-         THEN 'an item has no title' END"""
+_STAGED_FIELDS = "items: array<struct<id: string, snippet: map<string, string>>>"
+
+_LANDED_FORMAT = {"pretty": "true", "ignoreNullFields": "false"}
 
 
 def parse(staged: DataFrame) -> DataFrame:
     """One stored row per file, with its flattened ``categories`` and its ``error``, if any."""
+    items = F.col("document.items")
+    lacks_id = F.exists("categories", lambda category: category["category_id"].isNull())
+    error = (
+        F.when(~F.is_valid_utf8("text"), "not valid UTF-8")
+        .when(F.isnull("document"), "not a single JSON object")
+        .when(items.isNull(), "no array of items")
+        .when(lacks_id, "an item has no integer id")
+        .when(F.exists(items, _lacks_title), "an item has no title")
+    )
     files = (
         spread_small_scan(regional_files(staged, "json"))
-        .selectExpr(*FILE_COLUMNS, "string(content) AS text")
-        .selectExpr("*", f"{parsing.json_document('text', _STAGED_SCHEMA)} AS document")
-        .selectExpr("*", f"{_CATEGORIES} AS categories")
-        .selectExpr(*FILE_COLUMNS, "categories", f"{_ERROR} AS error")
+        .withColumn("text", F.col("content").cast("string"))
+        .withColumn("document", parsing.json_document(F.col("text"), _STAGED_FIELDS))
+        .withColumn("categories", F.transform(items, _flat_category))
+        .select(
+            *FILE_COLUMNS,
+            F.array_size("categories").alias("category_count"),
+            "categories",
+            error.alias("error"),
+        )
     )
     return materialize(files, "category-files")
 
 
 def verdicts(files: DataFrame) -> DataFrame:
     """Per file, its number of categories as ``row_count`` and the ``error`` that rejects it."""
-    row_count = "bigint(array_size(categories)) AS row_count"
-    return files.selectExpr(*FILE_COLUMNS, "'json' AS file_type", row_count, "error")
-
-
-def land(files: DataFrame, zone: LandingZone) -> DataFrame:
-    """Write the accepted files under ``json/{region}/{date}/`` and return their categories."""
-    accepted = files.where("error IS NULL").selectExpr("*", "size(categories) AS category_count")
-    path = "concat('json/', region, '/', ingestion_date, '/', region, '_category_id-', file_id, '.json')"
-    document = """to_json(
-        struct(region, category_count, categories),
-        map('pretty', 'true', 'ignoreNullFields', 'false'))"""
-    zone.write_files(accepted.selectExpr(f"{path} AS path", "'' AS header", f"{document} AS text"))
-    return accepted.selectExpr("*", "posexplode(categories) AS (offset, category)").selectExpr(
+    row_count = F.col("category_count").cast("long").alias("row_count")
+    return files.select(*FILE_COLUMNS, F.lit("json").alias("file_type"), row_count, "error")
+
+
+def accepted(files: DataFrame) -> DataFrame:
+    """The files that passed."""
+    return files.where("error IS NULL")
+
+
+def land(accepted_files: DataFrame, zone: LandingZone) -> None:
+    """Write each file as one document under ``json/{region}/{date}/``."""
+    write_text_files(
+        accepted_files,
+        zone.root,
+        path=document_path(F.col("region"), F.col("ingestion_date"), F.col("file_id")),
+        text=F.to_json(F.struct("region", "category_count", "categories"), _LANDED_FORMAT),
+    )
+
+
+def landed_categories(accepted_files: DataFrame) -> DataFrame:
+    """One row per listed category, with its ``position`` in its file from 1."""
+    return accepted_files.select("*", F.posexplode("categories").alias("offset", "item")).select(
         "file_id",
-        "offset + 1 AS position",
+        (F.col("offset") + 1).alias("position"),
         "region",
         "ingestion_date",
-        "category.category_id",
-        "category.category_title",
-        "category.assignable",
+        "item.category_id",
+        "item.category_title",
+        "item.assignable",
         "category_count",
     )
+
+
+def _flat_category(item: Column) -> Column:
+    snippet = item["snippet"]
+    is_stated = F.map_contains_key(snippet, "assignable")
+    return F.struct(
+        parsing.integer(item["id"], "int").alias("category_id"),
+        snippet["title"].alias("category_title"),
+        F.when(is_stated, parsing.flag(snippet["assignable"])).otherwise(False).alias("assignable"),
+        "region",
+    )
+
+
+def _lacks_title(item: Column) -> Column:
+    return item["snippet"].isNull() | ~F.map_contains_key(item["snippet"], "title")

@@ -6,108 +6,130 @@ each part as a file of its own also keeps later jobs parallel, because CSV with
 cannot be split when it is read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions import csv_text
-from trendlake.functions.literals import text_array
 from trendlake.operators.joins import lookup
 from trendlake.plans.ingest.staging import FILE_COLUMNS, regional_files
 from trendlake.schemas import CHART_FIELDS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.scratch import materialize
-from trendlake.sources.landing import LandingZone
+from trendlake.sources.landing import LandingZone, column_positions
+from trendlake.sources.text_files import write_text_files
 
 RECORDS_PER_PART = 20_000
 
-# Invalid bytes become U+FFFD. A byte-order mark is kept and so spoils the first column's name.
-_TEXT = "make_valid_utf8(string(content))"
-_EXPECTED, _REQUIRED = text_array(CHART_FIELDS), text_array(REQUIRED_FIELDS)
+_PART_PATH = "csv/%s/%s/%svideos-%d-%d.csv"
 
 
 def parse(staged: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
-    """One stored row per ``part`` of a file, with the header's ``names`` and the parsed ``records``."""
+    """One stored row per ``part`` of a file, with the header's ``names`` and parsed ``records``."""
     blocks = (
         regional_files(staged, "csv")
-        .selectExpr(*FILE_COLUMNS, f"{_TEXT} AS text")
-        .selectExpr("*", f"{csv_text.first_record('text')} AS header")
-        .selectExpr(
+        .select(*FILE_COLUMNS, _decoded_content().alias("text"))
+        .withColumn("header", csv_text.first_record("text"))
+        .select(
             *FILE_COLUMNS,
             "header",
-            f"posexplode_outer({csv_text.blocks('text', records_per_part)}) AS (part, block)",
+            F.posexplode_outer(csv_text.blocks("text", records_per_part)).alias("part", "block"),
         )
         .fillna({"part": 0, "block": ""})
         .repartition("file_id", "part")
     )
-    below_header = "if(part = 0, slice(lines, 2, size(lines)), lines)"
-    parts = blocks.selectExpr("*", f"{csv_text.records('block')} AS lines").selectExpr(
+    first_line = F.when(F.col("part") == 0, 2).otherwise(1)
+    below_header = F.slice("lines", first_line, F.size("lines"))
+    parts = blocks.withColumn("lines", csv_text.records("block")).select(
         *FILE_COLUMNS,
         "part",
-        f"{csv_text.fields('header')} AS names",
-        f"transform({below_header}, line -> {csv_text.fields('line')}) AS records",
+        csv_text.fields(F.col("header")).alias("names"),
+        F.transform(below_header, csv_text.fields).alias("records"),
     )
-    measured = parts.selectExpr(
-        "*",
-        "size(records) AS row_count",
-        "array_max(transform(records, record -> size(record))) AS widest",
-        f"transform({_EXPECTED}, name -> int(array_position(names, name)) - 1) AS positions",
-    )
-    return materialize(measured, "chart-parts")
+    measures = {"row_count": F.size("records"), "widest": F.array_max(F.transform("records", F.size))}
+    return materialize(parts.withColumns(measures), "chart-parts")
 
 
 def verdicts(parts: DataFrame) -> DataFrame:
     """Per file, its ``row_count`` and the ``error`` that rejects it, if any."""
     files = parts.groupBy(*FILE_COLUMNS, "names").agg(
-        F.expr("sum(row_count) AS row_count"), F.expr("max(widest) AS widest")
+        F.sum("row_count").alias("row_count"), F.max("widest").alias("widest")
+    )
+    missing, width = F.array_except(F.lit(REQUIRED_FIELDS), "names"), F.size("names")
+    incomplete = F.format_string("missing required columns: %s", F.array_join(missing, ", "))
+    too_wide = F.format_string("a record has %d fields, the header %d", "widest", width)
+    error = F.when(F.size(missing) > 0, incomplete).when(F.col("widest") > width, too_wide)
+    return files.select(
+        *FILE_COLUMNS, F.lit("csv").alias("file_type"), "row_count", error.alias("error")
     )
-    missing = f"array_except({_REQUIRED}, names)"
-    error = f"""
-        CASE WHEN size({missing}) > 0 THEN 'missing required columns: ' || array_join({missing}, ', ')
-             WHEN widest > size(names)
-             THEN concat('a record has ', widest, ' fields, the header ', size(names)) END"""
-    return files.selectExpr(*FILE_COLUMNS, "'csv' AS file_type", "row_count", f"{error} AS error")
 
 
-def land(parts: DataFrame, file_verdicts: DataFrame, zone: LandingZone) -> DataFrame:
-    """Write the accepted files under ``csv/{region}/{date}/`` and return their records.
+def accepted(parts: DataFrame, file_verdicts: DataFrame) -> DataFrame:
+    """The parts of the files that passed."""
+    passed = file_verdicts.where("error IS NULL").select("file_id")
+    return lookup(parts, passed, ["file_id"], "left_semi").withColumn(
+        "positions", column_positions(F.lit(CHART_FIELDS), F.col("names"))
+    )
+
+
+def land(accepted_parts: DataFrame, zone: LandingZone) -> None:
+    """Write each part under ``csv/{region}/{date}/``.
 
     The declared columns come first and in the declared order, then any others the file has.
     """
-    accepted_files = file_verdicts.where("error IS NULL").select("file_id")
-    accepted = lookup(parts, accepted_files, ["file_id"], "left_semi")
-    declared = text_array(LANDED_FIELDS)
-    extras = f"array_compact(transform(names, (name, i) -> if(array_contains({declared}, name), NULL, i)))"
-    header = f"concat({declared}, transform(extras, i -> names[i]))"
-    values = """concat(
-        transform(positions, i -> get(record, i)),
-        array(region, string(ingestion_date)),
-        transform(extras, i -> get(record, i)))"""
-    path = "concat('csv/', region, '/', ingestion_date, '/', region, 'videos-', file_id, '-', part, '.csv')"
-    zone.write_files(
-        accepted.selectExpr("*", f"{extras} AS extras").selectExpr(
-            f"{path} AS path",
-            f"{csv_text.line(header)} AS header",
-            f"array_join(transform(records, record -> {csv_text.line(values)}), '') AS text",
-        )
+    declared, day = F.lit(LANDED_FIELDS), F.col("ingestion_date").cast("string")
+    extra_names = F.array_except("names", declared)
+
+    def line(*values: Column) -> Column:
+        return csv_text.line(F.transform(F.concat(*values), csv_text.quoted))
+
+    def landed_line(record: Column) -> Column:
+        def cells_at(positions: str) -> Column:
+            return F.transform(positions, lambda position: F.get(record, position))
+
+        return line(cells_at("positions"), F.array("region", day), cells_at("extra_positions"))
+
+    body = F.array_join(F.transform("records", landed_line), "")
+    write_text_files(
+        accepted_parts.withColumn("extra_positions", column_positions(extra_names, F.col("names"))),
+        zone.root,
+        path=F.format_string(_PART_PATH, "region", day, "region", "file_id", "part"),
+        text=F.concat(line(declared, extra_names), body),
     )
-    by_name = [f"nullif(get(record, positions[{i}]), '') AS {name}" for i, name in enumerate(CHART_FIELDS)]
+
+
+def landed_records(accepted_parts: DataFrame) -> DataFrame:
+    """Each record with its origin and the chart fields by name; empty and absent ones are null."""
     origin = ["file_id", "region", "ingestion_date"]
-    return accepted.selectExpr(*origin, "positions", "explode(records) AS record").selectExpr(*origin, *by_name)
+    by_name = [
+        F.nullif(F.get("record", F.get("positions", i)), F.lit("")).alias(name)
+        for i, name in enumerate(CHART_FIELDS)
+    ]
+    records = accepted_parts.select(*origin, "positions", F.explode("records").alias("record"))
+    return records.select(*origin, *by_name)
 
 
 def header_audit(staged: DataFrame) -> DataFrame:
     """How the header of every CSV file, whatever its name, deviates from the expected one."""
-    headers = staged.where("endswith(file_name, '.csv')").selectExpr(
-        "file_id", f"{csv_text.first_record(_TEXT)} AS header"
+    names, expected, required = F.col("names"), F.lit(CHART_FIELDS), F.lit(REQUIRED_FIELDS)
+
+    def lacking(wanted: Column, present: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_except(wanted, present)), ",")
+
+    reordered = F.array_intersect(names, expected) != F.array_intersect(expected, names)
+    return (
+        staged.where(F.col("file_name").endswith(".csv"))
+        .select("file_id", csv_text.first_record(_decoded_content()).alias("header"))
+        .withColumn("names", csv_text.fields(F.col("header")))
+        .select(
+            "file_id",
+            F.size(names).alias("column_count"),
+            lacking(required, names).alias("missing_required"),
+            lacking(F.array_except(expected, required), names).alias("missing_optional"),
+            lacking(names, expected).alias("unexpected"),
+            reordered.alias("reordered"),
+        )
     )
 
-    def lacking(wanted: str, present: str) -> str:
-        return f"array_join(sort_array(array_except({wanted}, {present})), ',')"
 
-    return headers.selectExpr("file_id", f"{csv_text.fields('header')} AS names").selectExpr(
-        "file_id",
-        "size(names) AS column_count",
-        f"{lacking(_REQUIRED, 'names')} AS missing_required",
-        f"{lacking(f'array_except({_EXPECTED}, {_REQUIRED})', 'names')} AS missing_optional",
-        f"{lacking('names', _EXPECTED)} AS unexpected",
-        f"array_intersect(names, {_EXPECTED}) != array_intersect({_EXPECTED}, names) AS reordered",
-    )
+def _decoded_content() -> Column:
+    """Invalid bytes become U+FFFD. A byte-order mark stays and spoils the first column's name."""
+    return F.make_valid_utf8(F.col("content").cast("string"))

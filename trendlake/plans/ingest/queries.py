@@ -30,7 +30,8 @@ def ingest_run_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_file_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request the right job for each announced file, and show how every file was routed."""
     routes = routing.route_events(read_input(spark, tables_dir, "file_events"))
-    routing.dispatch(routes, scratch_table(spark, "job_requests"), scratch_table(spark, "skipped_files"))
+    requests, skipped = scratch_table(spark, "job_requests"), scratch_table(spark, "skipped_files")
+    routing.dispatch(routes, requests, skipped)
     return routes.drop("sent_at")
 
 

@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
 from trendlake.session import concurrently
@@ -13,8 +14,6 @@ log = logging.getLogger(__name__)
 # The job that handles each type of landed file.
 JOBS = {"csv": "clean", "json": "categories"}
 
-_IS_ROUTED = f"route IN {tuple(JOBS)}"
-
 
 def route_events(events: DataFrame) -> DataFrame:
     """One row per announced file, with its ``route``: csv, json, empty or unsupported.
@@ -22,41 +21,37 @@ def route_events(events: DataFrame) -> DataFrame:
     A file is routed if it lies under the folder of its type and has that extension. Its region and
     date are then taken from ``{type}/{region}/{date}/{name}``, as far as the key has those folders.
     """
-    files = events.selectExpr("message_id", "sent_at", "posexplode(records) AS (offset, record)").selectExpr(
+    key, pieces = F.col("object_key"), F.split("object_key", "/")
+    route = F.when(F.col("size") == 0, "empty")
+    for kind in JOBS:
+        route = route.when(key.startswith(f"{kind}/") & key.endswith(f".{kind}"), kind)
+
+    def folder(depth: int) -> Column:
+        name = F.when(F.size(pieces) > depth + 1, F.get(pieces, depth)).otherwise("unknown")
+        return F.when(_is_routed(), name)
+
+    files = events.select("*", F.posexplode("records").alias("offset", "record")).select(
         "message_id",
         "sent_at",
-        "offset + 1 AS position",
-        "record.s3.bucket.name AS bucket",
-        f"{parsing.url_decoded('record.s3.object.key')} AS object_key",
-        "coalesce(record.s3.object.size, 0) AS size",
-    )
-    supported = " ".join(
-        f"WHEN startswith(object_key, '{kind}/') AND endswith(object_key, '.{kind}') THEN '{kind}'"
-        for kind in JOBS
-    )
-    routed = files.selectExpr(
-        "*",
-        f"CASE WHEN size = 0 THEN 'empty' {supported} ELSE 'unsupported' END AS route",
-        "split(object_key, '/') AS pieces",
+        (F.col("offset") + 1).alias("position"),
+        F.col("record.s3.bucket.name").alias("bucket"),
+        parsing.url_decoded(F.col("record.s3.object.key")).alias("object_key"),
+        F.zeroifnull("record.s3.object.size").alias("size"),
     )
-
-    def folder(depth: int) -> str:
-        return f"if({_IS_ROUTED}, if(size(pieces) > {depth + 1}, pieces[{depth}], 'unknown'), NULL)"
-
-    return routed.selectExpr(
-        "* EXCEPT (pieces)",
-        f"{folder(1)} AS region",
-        f"{folder(2)} AS file_date",
-        "lower(substring_index(object_key, '.', -1)) AS extension",
+    return files.withColumn("route", route.otherwise("unsupported")).withColumns(
+        {
+            "region": folder(1),
+            "file_date": folder(2),
+            "extension": F.lower(F.substring_index(key, ".", -1)),
+        }
     )
 
 
 def job_requests(routes: DataFrame) -> DataFrame:
     """One request per routed file, naming the ``job`` to run on it."""
-    job = " ".join(f"WHEN '{kind}' THEN '{name}'" for kind, name in JOBS.items())
-    return routes.where(_IS_ROUTED).selectExpr(
-        f"CASE route {job} END AS job", "route AS file_type", "* EXCEPT (route, extension)"
-    )
+    job = F.coalesce(*[F.when(F.col("route") == kind, name) for kind, name in JOBS.items()])
+    requests = routes.where(_is_routed()).withColumn("job", job)
+    return requests.withColumnRenamed("route", "file_type").drop("extension")
 
 
 def dispatch(routes: DataFrame, requests: ParquetTable, skipped: ParquetTable) -> None:
@@ -64,6 +59,10 @@ def dispatch(routes: DataFrame, requests: ParquetTable, skipped: ParquetTable) -
     counts = concurrently(
         routes.sparkSession,
         lambda: requests.append(job_requests(routes)),
-        lambda: skipped.append(routes.where(f"NOT {_IS_ROUTED}").drop("region", "file_date")),
+        lambda: skipped.append(routes.where(~_is_routed()).drop("region", "file_date")),
     )
     log.info("Requested %d jobs and skipped %d files", *counts)
+
+
+def _is_routed() -> Column:
+    return F.col("route").isin(*JOBS)

@@ -1,9 +1,8 @@
 """The ingest jobs. A faulty file is logged with its reason and never stops another region."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.literals import text_array
 from trendlake.functions.utc import utc_date
 from trendlake.operators.joins import lookup
 from trendlake.plans.ingest import category_files, chart_files
@@ -12,8 +11,10 @@ from trendlake.scratch import materialize
 from trendlake.session import concurrently
 from trendlake.sources.landing import LandingZone
 from trendlake.sources.table import ParquetTable
+from trendlake.sources.text_files import write_text_files
 
 _RUN_AND_REGION = ["run_at", "region"]
+_MANIFEST_PATH = "manifests/%s/ingestion_manifest-%d.json"
 
 
 def ingest_log(zone: LandingZone) -> ParquetTable:
@@ -25,17 +26,19 @@ def ingest_chart_files(staged: DataFrame, zone: LandingZone) -> DataFrame:
     """Land the sound chart files, log all of them, and return the landed records."""
     parts = chart_files.parse(staged)
     verdicts = materialize(chart_files.verdicts(parts), "verdicts")
-    records = chart_files.land(parts, verdicts, zone)
+    accepted = chart_files.accepted(parts, verdicts)
+    chart_files.land(accepted, zone)
     _log_files(verdicts, zone)
-    return records
+    return chart_files.landed_records(accepted)
 
 
 def ingest_category_files(staged: DataFrame, zone: LandingZone) -> DataFrame:
     """Land the sound category files, log all of them, and return the landed categories."""
     files = category_files.parse(staged)
-    categories = category_files.land(files, zone)
+    accepted = category_files.accepted(files)
+    category_files.land(accepted, zone)
     _log_files(category_files.verdicts(files), zone)
-    return categories
+    return category_files.landed_categories(accepted)
 
 
 def ingest_runs(staged: DataFrame, zone: LandingZone) -> DataFrame:
@@ -48,25 +51,27 @@ def ingest_runs(staged: DataFrame, zone: LandingZone) -> DataFrame:
         zone.spark, lambda: chart_files.parse(staged), lambda: category_files.parse(staged)
     )
     chart_verdicts = materialize(chart_files.verdicts(parts), "verdicts")
-    failed = chart_verdicts.where("error IS NOT NULL").select(*_RUN_AND_REGION).distinct()
+    failed = chart_verdicts.where("error IS NOT NULL").select(*_RUN_AND_REGION)
     tried = lookup(documents, failed, _RUN_AND_REGION, "left_anti")
-    concurrently(
-        zone.spark,
-        lambda: chart_files.land(parts, chart_verdicts, zone),
-        lambda: category_files.land(tried, zone),
-    )
-
     verdicts = chart_verdicts.unionByName(category_files.verdicts(tried))
-    manifests, _ = concurrently(
+
+    manifests, *_ = concurrently(
         zone.spark,
         lambda: materialize(_manifests(staged, verdicts), "manifests"),
-        lambda: _log_files(verdicts, zone),
+        lambda: chart_files.land(chart_files.accepted(parts, chart_verdicts), zone),
+        lambda: category_files.land(category_files.accepted(tried), zone),
+    )
+    concurrently(
+        zone.spark, lambda: _log_files(verdicts, zone), lambda: _write_manifests(manifests, zone)
     )
-    _write_manifests(manifests, zone)
-    return manifests.selectExpr(
-        "* EXCEPT (details)",
-        "array_join(transform(details.processed, file -> file.region || ':' || file.type), ',') AS processed",
-        "array_join(array_distinct(details.errors.region), ',') AS failed_regions",
+    processed = F.transform("details.processed", lambda f: F.concat_ws(":", f["region"], f["type"]))
+    return manifests.select(
+        "run_at",
+        "ingestion_date",
+        "regions_processed",
+        "errors",
+        F.array_join(processed, ",").alias("processed"),
+        F.array_join("details.errors.region", ",").alias("failed_regions"),
     )
 
 
@@ -75,41 +80,41 @@ def _log_files(verdicts: DataFrame, zone: LandingZone) -> None:
 
 
 def _manifests(staged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """A manifest for every run, also one in which nothing was tried; lists are in trial order."""
-    trials = verdicts.groupBy(*_RUN_AND_REGION, "file_type").agg(
-        F.expr("count_if(error IS NULL) AS passed"),
-        F.expr("sum(row_count) FILTER (WHERE error IS NULL) AS row_count"),
-        F.expr("min(error) AS error"),
-    )
-    turn = f"array_position({text_array(REGIONS)}, region) AS turn"
-    runs = trials.groupBy("run_at").agg(
-        F.expr("sum(passed) AS passed"),
-        F.expr(f"sort_array(collect_list(struct({turn}, region, file_type AS type, row_count, error))) AS trials"),
+    """A manifest for every run, also one in which nothing was tried.
+
+    Its lists are in trial order and hold at most one entry per region and kind of file.
+    """
+    passed = F.isnull("error")
+    trials = verdicts.groupBy(*_RUN_AND_REGION, F.col("file_type").alias("type")).agg(
+        F.sum(F.when(passed, F.col("row_count"))).alias("row_count"), F.min("error").alias("error")
     )
-    details = """named_struct(
-        'processed', transform(
-            filter(trials, t -> t.row_count IS NOT NULL),
-            t -> named_struct('region', t.region, 'type', t.type, 'row_count', t.row_count)),
-        'errors', transform(
-            filter(trials, t -> t.error IS NOT NULL),
-            t -> named_struct('region', t.region, 'type', t.type, 'error', t.error)))"""
+    turn = F.array_position(F.lit(REGIONS), F.col("region"))
+
+    def listing(outcome: str) -> Column:
+        entry = F.struct(turn, F.struct("region", "type", outcome).alias("file"))
+        return F.sort_array(F.collect_list(F.when(F.isnotnull(outcome), entry)))["file"]
+
     return (
         staged.select("run_at")
         .distinct()
-        .join(runs, "run_at", "left")
-        .withColumn("trials", F.expr("coalesce(trials, array())"))
-        .withColumn("details", F.expr(details))
-        .selectExpr(
+        .unionByName(trials, allowMissingColumns=True)
+        .groupBy("run_at")
+        .agg(listing("row_count").alias("processed"), listing("error").alias("errors"))
+        .select(
             "run_at",
-            f"{utc_date('run_at')} AS ingestion_date",
-            "int(coalesce(passed, 0)) AS regions_processed",
-            "size(array_distinct(details.errors.region)) AS errors",
-            "details",
+            utc_date("run_at").alias("ingestion_date"),
+            F.size("processed").alias("regions_processed"),
+            F.size("errors").alias("errors"),
+            F.struct("processed", "errors").alias("details"),
         )
     )
 
 
 def _write_manifests(manifests: DataFrame, zone: LandingZone) -> None:
-    path = "concat('manifests/', ingestion_date, '/ingestion_manifest-', unix_micros(run_at), '.json')"
-    document = "to_json(struct(*), map('pretty', 'true', 'timeZone', 'UTC'))"
-    zone.write_files(manifests.selectExpr(f"{path} AS path", "'' AS header", f"{document} AS text"))
+    day = F.col("ingestion_date").cast("string")
+    write_text_files(
+        manifests,
+        zone.root,
+        path=F.format_string(_MANIFEST_PATH, day, F.unix_micros("run_at")),
+        text=F.to_json(F.struct("*"), {"pretty": "true", "timeZone": "UTC"}),
+    )

@@ -1,9 +1,8 @@
 """Which staged files belong to which region, and what the runs have delivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.functions.literals import text_array
 from trendlake.functions.utc import utc_date
 from trendlake.schemas import REGIONS
 
@@ -17,47 +16,54 @@ FILE_COLUMNS = ["file_id", "run_at", "region", "ingestion_date"]
 def regional_files(staged: DataFrame, file_type: str) -> DataFrame:
     """The files of one kind that are named exactly after an ingested region."""
     ending = NAME_ENDINGS[file_type]
-    return staged.where(F.col("file_name").isin([region + ending for region in REGIONS])).selectExpr(
+    return staged.where(F.col("file_name").isin([region + ending for region in REGIONS])).select(
         "file_id",
         "run_at",
-        f"replace(file_name, '{ending}') AS region",
-        f"{utc_date('run_at')} AS ingestion_date",
+        F.replace("file_name", F.lit(ending)).alias("region"),
+        utc_date("run_at").alias("ingestion_date"),
         "content",
     )
 
 
 def inventory(staged: DataFrame) -> DataFrame:
     """Per run and ingested region, the size of its two files and which of them came."""
-    sizes = [
-        F.expr(f"max(if(file_name = region || '{ending}', bytes, NULL)) AS {file_type}_bytes")
-        for file_type, ending in NAME_ENDINGS.items()
-    ]
-    status = """
-        CASE WHEN csv_bytes IS NOT NULL AND json_bytes IS NOT NULL THEN 'both'
-             WHEN csv_bytes IS NOT NULL THEN 'csv_only'
-             WHEN json_bytes IS NOT NULL THEN 'json_only'
-             ELSE 'none' END"""
+
+    def size_of(file_type: str) -> Column:
+        is_the_file = F.col("file_name") == _staged_name(file_type)
+        return F.max(F.when(is_the_file, F.col("bytes"))).alias(f"{file_type}_bytes")
+
+    has_csv, has_json = F.isnotnull("csv_bytes"), F.isnotnull("json_bytes")
+    status = (
+        F.when(has_csv & has_json, "both")
+        .when(has_csv, "csv_only")
+        .when(has_json, "json_only")
+        .otherwise("none")
+    )
     return (
-        staged.selectExpr("run_at", "file_name", "bigint(octet_length(content)) AS bytes")
-        .selectExpr("*", f"explode({text_array(REGIONS)}) AS region")
+        staged.select("run_at", "file_name", F.octet_length("content").cast("long").alias("bytes"))
+        .withColumn("region", F.explode(F.lit(REGIONS)))
         .groupBy("run_at", "region")
-        .agg(*sizes)
-        .withColumn("status", F.expr(status))
+        .agg(size_of("csv"), size_of("json"))
+        .withColumn("status", status)
     )
 
 
 def staging_keys(files: DataFrame) -> DataFrame:
     """The region that each CSV or JSON file's name implies, and the key to stage it under."""
-    named = files.where("endswith(file_name, '.csv') OR endswith(file_name, '.json')").selectExpr(
-        "file_id",
-        "file_name",
-        "substring_index(file_name, '.', -1) AS file_type",
-        r"regexp_replace(file_name, r'\.(?:csv|json)\z', '') AS stem",
+    name, is_csv = F.col("file_name"), F.col("file_type") == "csv"
+    stem = F.regexp_replace(name, r"\.(?:csv|json)\z", "")
+    region = F.when(is_csv, F.replace(stem, F.lit("videos"))).otherwise(
+        F.substring_index(stem, "_", 1)
     )
-    region = "if(file_type = 'csv', replace(stem, 'videos'), substring_index(stem, '_', 1))"
-    staged_name = f"if(file_type = 'csv', region || '{NAME_ENDINGS['csv']}', file_name)"
-    return named.selectExpr("* EXCEPT (stem)", f"{region} AS region").selectExpr(
-        "*",
-        f"'staging/' || {staged_name} AS staging_key",
-        f"array_contains({text_array(REGIONS)}, region) AS is_known",
+    staged_name = F.when(is_csv, _staged_name("csv")).otherwise(name)
+    return (
+        files.where(name.endswith(".csv") | name.endswith(".json"))
+        .select("file_id", "file_name", F.substring_index(name, ".", -1).alias("file_type"))
+        .withColumn("region", region)
+        .withColumn("staging_key", F.concat(F.lit("staging/"), staged_name))
+        .withColumn("is_known", F.col("region").isin(REGIONS))
     )
+
+
+def _staged_name(file_type: str) -> Column:
+    return F.concat("region", F.lit(NAME_ENDINGS[file_type]))

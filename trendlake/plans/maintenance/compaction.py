@@ -27,17 +27,17 @@ def compact(
     """
     table.recover()
     keys = table.partition_by
-    wanted = f"least(ceil(sum(length) / {target_bytes}), {max_files or 'NULL'})"
-    sizes = table.files().groupBy(*keys).agg(F.expr("count(*) AS now"), F.expr(f"{wanted} AS _files"))
-    plan = materialize(sizes.where("_files < now").drop("now"), "compaction")
+    wanted = F.least(F.ceil(F.sum("length") / target_bytes), F.lit(max_files))
+    files = table.files().groupBy(*keys).agg(F.count("*").alias("now"), wanted.alias("_files"))
+    plan = materialize(files.where("_files < now").drop("now"), "compaction")
     if plan.isEmpty():
         return 0
 
     def layout(rows: DataFrame) -> DataFrame:
         # These rows come straight from a file scan, so a retried task numbers them the same way.
-        numbered = rows.withColumn("_number", F.monotonically_increasing_id())
-        file_number = F.expr("pmod(hash(_number), _files)")
-        return lookup(numbered, plan, keys).repartition(*keys, file_number).drop("_number", "_files")
+        numbered = lookup(rows.withColumn("_number", F.monotonically_increasing_id()), plan, keys)
+        dealt = numbered.repartition(*keys, F.pmod(F.hash("_number"), "_files"))
+        return dealt.drop("_number", "_files")
 
     count = table.rewrite_partitions(table.read_partitions_of(plan), layout)
     log.info("Compacted %d rows", count)
@@ -46,11 +46,11 @@ def compact(
 
 def partition_profile(table: ParquetTable) -> DataFrame:
     """The rows, distinct videos, views and data files in each partition of a fact table."""
-    keys = table.partition_by
-    contents = table.read().groupBy(*keys).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT video_id) AS videos"),
-        F.expr("sum(views) AS total_views"),
+    keys, rows = table.partition_by, table.read()
+    contents = rows.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("video_id").alias("videos"),
+        F.sum("views").alias("total_views"),
     )
-    files = table.files().groupBy(*keys).agg(F.expr("int(count(*)) AS file_count"))
+    files = table.files().groupBy(*keys).agg(F.count("*").cast("int").alias("file_count"))
     return null_safe_join(contents, files, keys)

@@ -1,17 +1,15 @@
 """Change the category dimension without losing what it said before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import lookup
+from trendlake.operators.joins import lookup, union_all
 from trendlake.plans.chart_rows import latest_entries, on_a_chart
 from trendlake.plans.warehouse.categories import MAPPING_COLUMNS, category_elements, latest_mapping
-from trendlake.schemas import CATEGORY_KEY, ENTRY_KEY
+from trendlake.schemas import CATEGORY_KEY
 from trendlake.scratch import materialize
 from trendlake.sources.table import ParquetTable
 
-_PER_CATEGORY = "PARTITION BY region, category_id"
-
 
 def merge_mapping(stored: DataFrame, documents: DataFrame, table: ParquetTable) -> DataFrame:
     """Write the ``stored`` dimension with the documents merged in, and return what changed.
@@ -19,22 +17,31 @@ def merge_mapping(stored: DataFrame, documents: DataFrame, table: ParquetTable)
     Nothing is deleted, and only inserted and updated rows get a new stamp. ``stored`` may be a
     scan of ``table`` itself.
     """
-    values = "struct(category_title, is_assignable)"
-    old = stored.selectExpr(*CATEGORY_KEY, f"{values} AS old", "processed_at")
-    new = latest_mapping(documents).selectExpr(*CATEGORY_KEY, f"{values} AS new")
-    paired = old.unionByName(new, allowMissingColumns=True).groupBy(*CATEGORY_KEY).agg(
-        *[F.expr(f"max({name}) AS {name}") for name in ("old", "new", "processed_at")]
+    values = F.struct("category_title", "is_assignable")
+    sides = union_all(
+        stored.select(*CATEGORY_KEY, values.alias("old"), "processed_at"),
+        latest_mapping(documents).select(*CATEGORY_KEY, values.alias("new")),
+    )
+    paired = sides.groupBy(*CATEGORY_KEY).agg(
+        *[F.max(name).alias(name) for name in ("old", "new", "processed_at")]
     )
-    merged = paired.selectExpr(
+    old, final = F.col("old"), F.coalesce("new", "old")
+    action = (
+        F.when(old.isNull(), "inserted")
+        .when(F.isnull("new"), "kept")
+        .when(final == old, "unchanged")
+        .otherwise("updated")
+    )
+    stamp = F.when(final == old, F.col("processed_at")).otherwise(F.current_timestamp())
+    changes = paired.select(
         *CATEGORY_KEY,
-        "coalesce(new, old).category_title AS category_title",
-        "coalesce(new, old).is_assignable AS is_assignable",
-        "old.category_title AS previous_title",
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-                WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS action""",
-        "if(coalesce(new, old) <=> old, processed_at, current_timestamp()) AS processed_at",
+        final["category_title"].alias("category_title"),
+        final["is_assignable"].alias("is_assignable"),
+        old["category_title"].alias("previous_title"),
+        action.alias("action"),
+        stamp.alias("processed_at"),
     )
-    merged = materialize(merged, "dimension")
+    merged = materialize(changes, "dimension")
     table.rewrite_partitions(merged.select(*MAPPING_COLUMNS, "processed_at"))
     return merged.drop("processed_at")
 
@@ -42,20 +49,24 @@ def merge_mapping(stored: DataFrame, documents: DataFrame, table: ParquetTable)
 def observed_titles(documents: DataFrame) -> DataFrame:
     """The title of each regional category on each day it was delivered; the smallest if several."""
     named = category_elements(documents).dropna(subset=[*CATEGORY_KEY, "category_title"])
-    days = named.groupBy(*CATEGORY_KEY, F.expr("ingestion_date AS title_date"))
-    return days.agg(F.expr("min(category_title) AS category_title"))
+    days = named.groupBy(*CATEGORY_KEY, F.col("ingestion_date").alias("title_date"))
+    return days.agg(F.min("category_title").alias("category_title"))
 
 
 def title_history(documents: DataFrame) -> DataFrame:
-    """Each category's titles as numbered periods; ``valid_to`` is exclusive and null while current."""
-    in_time = f"OVER ({_PER_CATEGORY} ORDER BY title_date)"
-    changes = observed_titles(documents).selectExpr("*", f"lag(category_title) {in_time} AS before")
-    return changes.where("category_title IS DISTINCT FROM before").selectExpr(
-        *CATEGORY_KEY,
-        f"row_number() {in_time} AS version",
-        "category_title",
-        "title_date AS valid_from",
-        f"lead(title_date) {in_time} AS valid_to",
+    """Each category's titles as numbered periods; ``valid_to`` is exclusive, null while current."""
+    in_time = Window.partitionBy(*CATEGORY_KEY).orderBy("title_date")
+    return (
+        observed_titles(documents)
+        .withColumn("before", F.lag("category_title").over(in_time))
+        .where(~F.equal_null("category_title", "before"))
+        .select(
+            *CATEGORY_KEY,
+            F.row_number().over(in_time).alias("version"),
+            "category_title",
+            F.col("title_date").alias("valid_from"),
+            F.lead("title_date").over(in_time).alias("valid_to"),
+        )
     )
 
 
@@ -67,13 +78,12 @@ def titles_as_of(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """
     day_key = [*CATEGORY_KEY, "trending_date"]
     asked = on_a_chart(rows).select(*day_key).distinct()
-    observed = observed_titles(documents).selectExpr("*", "title_date AS trending_date")
-    so_far = f"OVER ({_PER_CATEGORY} ORDER BY trending_date)"
-    timeline = asked.unionByName(observed, allowMissingColumns=True).selectExpr(
+    observed = observed_titles(documents).withColumn("trending_date", F.col("title_date"))
+    so_far = Window.partitionBy(*CATEGORY_KEY).orderBy("trending_date")
+    timeline = union_all(asked, observed).select(
         *day_key,
-        f"last_value(category_title, true) {so_far} AS category_title",
-        f"max(title_date) {so_far} AS title_date",
+        F.last("category_title", ignorenulls=True).over(so_far).alias("category_title"),
+        F.max("title_date").over(so_far).alias("title_date"),
     )
     in_force = materialize(timeline.distinct(), "titles")
-    entries = latest_entries(rows).select(*ENTRY_KEY, "category_id")
-    return lookup(entries, in_force, day_key, key_source=rows)
+    return lookup(latest_entries(rows, "category_id"), in_force, day_key, key_source=rows)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.measures import with_fact_measures, with_month
 from trendlake.operators.joins import null_safe_join
-from trendlake.plans.chart_rows import blank_region_to_null, read_categories
+from trendlake.plans.chart_rows import blank_region_to_null, read_categories, read_rows
 from trendlake.plans.maintenance import dimension, facts, refresh
 from trendlake.plans.warehouse import clean, enrich
-from trendlake.schemas import CHART_KEY, ENTRY_KEY, FACT_PARTITIONS
+from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS
 from trendlake.scratch import materialize
 from trendlake.session import concurrently
 from trendlake.sources.inputs import read_input
@@ -22,7 +22,7 @@ REFRESH_CUTOFF = datetime(2024, 3, 1, tzinfo=UTC)
 def upsert_landed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed records into the fact table, and tell for each key what happened."""
     stored = facts.without_repeats(read_input(spark, tables_dir, "chart_entries"))
-    table, incoming = _fact_table_and_delivery(stored, read_input(spark, tables_dir, "landed_videos"))
+    table, incoming = _table_and_delivery(stored, read_input(spark, tables_dir, "landed_videos"))
     actions = facts.upsert(table, incoming)
     merged = table.read().select(*ENTRY_KEY, "title", "views", "likes")
     return null_safe_join(merged, actions, ENTRY_KEY, "left").fillna({"action": "kept"})
@@ -31,45 +31,46 @@ def upsert_landed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replace_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill the fact partitions that the landed records cover, and count all partitions."""
     stored = blank_region_to_null(read_input(spark, tables_dir, "chart_entries"))
-    table, delivery = _fact_table_and_delivery(stored, read_input(spark, tables_dir, "landed_videos"))
+    table, delivery = _table_and_delivery(stored, read_input(spark, tables_dir, "landed_videos"))
     states = facts.backfill(table, delivery)
     partitions = table.read().groupBy(*FACT_PARTITIONS)
-    counts = partitions.agg(F.expr("count(*) AS row_count"), F.expr("sum(views) AS total_views"))
+    counts = partitions.agg(F.count("*").alias("row_count"), F.sum("views").alias("total_views"))
     return null_safe_join(counts, states, FACT_PARTITIONS, "left").fillna({"state": "untouched"})
 
 
 def repair_appended_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the chart rows with one version per key, and tell how often each had been stored."""
     table = scratch_table(spark, "trending_videos", FACT_PARTITIONS)
-    repeats = facts.repair_into(with_month(read_input(spark, tables_dir, "chart_entries")), table)
-    repaired = table.read().select(*ENTRY_KEY, "title", "views", "likes", "processed_at")
-    return null_safe_join(repaired, repeats, ENTRY_KEY, "left").selectExpr(
-        *repaired.columns,
-        "coalesce(first_processed_at, processed_at) AS first_processed_at",
-        "coalesce(stored_rows, 1) AS stored_rows",
+    repaired = facts.repair_into(with_month(read_input(spark, tables_dir, "chart_entries")), table)
+    return repaired.select(
+        *ENTRY_KEY, "title", "views", "likes", "processed_at", "first_processed_at", "stored_rows"
     )
 
 
 def refresh_enriched_ranks(
     spark: SparkSession, tables_dir: str, cutoff: datetime = REFRESH_CUTOFF
 ) -> DataFrame:
-    """Enrich the rows stored before a cutoff, refresh with the rest, and show how ranks moved."""
-    rows = read_input(spark, tables_dir, "chart_entries")
-    categories = read_categories(spark, tables_dir)
+    """Enrich the rows stored before a cutoff, refresh with the rest, and show how ranks moved.
+
+    A grown channel count rewrites old partitions too, so this table keeps the measures of the
+    description and the tags but not their bulky text.
+    """
+    rows = read_rows(spark, tables_dir).drop("description", "tags_array")
     is_early = F.col("processed_at") < F.lit(cutoff)
     table = scratch_table(spark, "enriched_trending", FACT_PARTITIONS)
-    early = enrich.enrich(rows.where(is_early), categories)
-    table.overwrite(refresh.tracking_ranks(early), enrich.few_files())
-    refresh.refresh_enriched(table, rows.where(~is_early), categories)
-    return table.read().select(
-        *CHART_KEY,
-        "trending_rank",
+    enrich.write_ranked(rows.where(is_early), table)
+    moves = refresh.refresh_enriched(table, rows.where(~is_early))
+
+    marked = moves.withColumn("was_reranked", F.lit(True))
+    rank_before = F.nvl2("was_reranked", "previous_rank", "trending_rank")
+    return null_safe_join(table.read(), marked, refresh.RANK_KEY, "left").select(
+        *refresh.RANK_KEY,
         "video_id",
         "processed_at",
         "views",
         "views_percentile",
         "channel_trending_count",
-        "previous_rank",
+        rank_before.alias("previous_rank"),
     )
 
 
@@ -97,7 +98,7 @@ def category_title_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _fact_table_and_delivery(stored: DataFrame, records: DataFrame) -> tuple[ParquetTable, DataFrame]:
+def _table_and_delivery(stored: DataFrame, records: DataFrame) -> tuple[ParquetTable, DataFrame]:
     """Copy the stored rows to a fact table while the landed records are cleaned."""
     table = scratch_table(stored.sparkSession, "trending_videos", FACT_PARTITIONS)
     _, delivery = concurrently(

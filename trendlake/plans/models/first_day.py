@@ -1,8 +1,10 @@
 """What the way a video is published says about its first day on the charts."""
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.measures import engagement_tier
@@ -11,16 +13,6 @@ from trendlake.operators.regression import least_squares
 from trendlake.plans.models import HOLDOUT_FROM
 from trendlake.scratch import materialize
 
-# The hour is a point on a circle, so that 23:00 lies next to midnight. Rounding makes the sines of
-# mirrored hours exactly equal.
-_PUBLISHING_TERMS = {
-    "title_length": "title_length",
-    "tag_count": "tag_count",
-    "hour_sin": "round(sin(2 * pi() * publish_hour / 24), 14)",
-    "hour_cos": "round(cos(2 * pi() * publish_hour / 24), 14)",
-    "weekend": "int(publish_day_of_week IN (1, 7))",
-}
-
 # The groups that shift a video's engagement, and how many average videos are added to each so that
 # a small group counts for little.
 _GROUP_SHRINKAGE = {"category_id": 3, "region": 30, "channel_title": 2}
@@ -28,15 +20,19 @@ _GROUP_SHRINKAGE = {"category_id": 3, "region": 30, "channel_title": 2}
 # Keeps the logarithm of a rate of 0 finite.
 _RATE_OFFSET = 0.1
 
+_SUNDAY, _SATURDAY = 1, 7
+
 
 def views_regression(debuts: DataFrame) -> DataFrame:
     """The least-squares coefficients of log first-day views on the publishing terms."""
-    terms = [f"{value} AS {name}" for name, value in _PUBLISHING_TERMS.items()]
-    samples = debuts.where("views >= 0").selectExpr(*terms, "log1p(views) AS log_views").dropna()
-    fit = least_squares(samples, list(_PUBLISHING_TERMS), "log_views")
-    coefficients = {"intercept": fit.intercept, **fit.slopes}
-    values = ", ".join(f"('{term}', {value}D, {fit.rows}L)" for term, value in coefficients.items())
-    return debuts.sparkSession.sql(f"VALUES {values} AS fit(term, coefficient, videos)")
+    terms = _publishing_terms()
+    samples = debuts.where("views >= 0").withColumns({**terms, "log_views": F.log1p("views")})
+    fit = least_squares(samples.dropna(subset=list(terms)), list(terms), "log_views")
+    coefficients = [
+        {"term": term, "coefficient": value, "videos": fit.rows}
+        for term, value in {"intercept": fit.intercept, **fit.slopes}.items()
+    ]
+    return debuts.sparkSession.createDataFrame(pa.Table.from_pylist(coefficients))
 
 
 def predict_tiers(debuts: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -46,21 +42,37 @@ def predict_tiers(debuts: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataF
     each for category, region and channel. Effects are tables, not model coefficients, so any number
     of channels is fine; an unseen one has no effect.
     """
-    videos = debuts.where("views > 0 AND engagement_rate IS NOT NULL").selectExpr(
+    terms = _publishing_terms()
+    videos = debuts.where("views > 0 AND engagement_rate IS NOT NULL").select(
         "video_id",
-        "engagement_tier AS actual_tier",
-        f"trending_date < DATE '{holdout_from}' AS is_training",
-        f"ln(greatest(engagement_rate, 0) + {_RATE_OFFSET}) AS log_rate",
+        F.col("engagement_tier").alias("actual_tier"),
+        (F.col("trending_date") < holdout_from).alias("is_training"),
+        F.ln(F.greatest("engagement_rate", F.lit(0)) + _RATE_OFFSET).alias("log_rate"),
         *_GROUP_SHRINKAGE,
-        *[f"coalesce({value}, 0) AS {name}" for name, value in _PUBLISHING_TERMS.items()],
+        *[F.zeroifnull(value).alias(name) for name, value in terms.items()],
     )
     videos = materialize(videos, "debuts")
-    fit = least_squares(videos.where("is_training"), list(_PUBLISHING_TERMS), "log_rate")
-    fitted = videos.selectExpr("*", f"{fit.prediction} AS fitted")
+    fit = least_squares(videos.where("is_training"), list(terms), "log_rate")
+    scored, fitted = videos.withColumn("fitted", fit.prediction()), F.col("fitted")
     for group, shrinkage in _GROUP_SHRINKAGE.items():
-        effect = F.expr(f"sum(log_rate - fitted) / (count(*) + {shrinkage}) AS effect")
-        effects = materialize(fitted.where("is_training").groupBy(group).agg(effect), "effects")
-        shifted = lookup(fitted, effects, [group], key_source=videos)
-        fitted = shifted.withColumn("fitted", F.expr("fitted + coalesce(effect, 0)")).drop("effect")
-    tier = engagement_tier(f"exp(fitted) - {_RATE_OFFSET}")
-    return fitted.where("NOT is_training").selectExpr("video_id", "actual_tier", f"{tier} AS predicted_tier")
+        effect = F.sum(F.col("log_rate") - fitted) / (F.count("*") + shrinkage)
+        effects = scored.where("is_training").groupBy(group).agg(effect.alias("effect"))
+        shifted = lookup(scored, materialize(effects, "effects"), [group], key_source=videos)
+        scored = shifted.withColumn("fitted", fitted + F.zeroifnull("effect")).drop("effect")
+    tier = engagement_tier(F.exp(fitted) - _RATE_OFFSET).alias("predicted_tier")
+    return scored.where("NOT is_training").select("video_id", "actual_tier", tier)
+
+
+def _publishing_terms() -> dict[str, Column]:
+    """The hour is a point on a circle, so that 23:00 lies next to midnight.
+
+    Rounding makes the sines of mirrored hours exactly equal.
+    """
+    angle = F.col("publish_hour") * (math.tau / 24)
+    return {
+        "title_length": F.col("title_length"),
+        "tag_count": F.col("tag_count"),
+        "hour_sin": F.round(F.sin(angle), 14),
+        "hour_cos": F.round(F.cos(angle), 14),
+        "weekend": F.col("publish_day_of_week").isin(_SATURDAY, _SUNDAY).cast("int"),
+    }

@@ -1,13 +1,15 @@
 """Where a video that is on the charts goes next."""
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup
+from trendlake.plans.chart_rows import day_by_day, latest_entries
 from trendlake.plans.models import HOLDOUT_FROM
 from trendlake.scratch import materialize
 
@@ -17,81 +19,104 @@ _OLDEST_AGE = 20
 # An age's own growth is trusted half once this many pairs of days were seen at that age.
 _PAIRS_FOR_HALF_TRUST = 3
 
+_MEDIAN_ACCURACY = 1_000
+
 BREAKOUT_DAYS = 7
+_BREAKOUT_SIGNALS = ["views", "likes", "comment_count"]
 
 
-def forecast_views(entries: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def forecast_views(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Each entry from ``holdout_from`` on with the views predicted for it the day before.
 
     Growth slows with age, so the forecast applies the median log growth that was seen at the
-    video's age; the median is what minimises the absolute log error. Where the publishing time is
-    unusable, the days on the chart stand in for the age. A count of 0 is taken for a reporting gap
-    and replaced by the highest count so far.
+    video's age; the median is what minimises the absolute log error.
     """
-    day_by_day = "OVER (PARTITION BY video_id, region ORDER BY trending_date)"
-    age = f"if(days_to_trend BETWEEN 0 AND {_OLDEST_AGE}, days_to_trend, -least(row_number() {day_by_day}, {_OLDEST_AGE}))"
-    days = entries.selectExpr(
+    pairs = materialize(_consecutive_days(rows), "pairs")
+    is_training = F.col("trending_date") < holdout_from
+    training, holdout = pairs.where(is_training), pairs.where(~is_training)
+
+    median = F.percentile_approx(F.log1p("views") - F.col("log_base"), 0.5, _MEDIAN_ACCURACY)
+    [usual] = training.agg(F.zeroifnull(median)).first()
+    trust = F.count("*") / (F.count("*") + _PAIRS_FOR_HALF_TRUST)
+    growth = training.groupBy("age").agg((usual + (median - usual) * trust).alias("growth"))
+
+    predicted = F.expm1(F.col("log_base") + F.coalesce("growth", F.lit(usual)))
+    return lookup(holdout, materialize(growth, "growth"), ["age"]).select(
         "video_id",
         "region",
-        f"lead(trending_date) {day_by_day} AS next_date",
-        "views AS previous_views",
-        f"lead(views) {day_by_day} AS next_views",
-        f"log1p(if(views > 0, views, max(views) {day_by_day})) AS log_base",
-        f"{age} AS age",
         "trending_date",
-    )
-    consecutive = days.where("next_date = trending_date + 1 AND previous_views >= 0 AND next_views >= 0")
-    pairs = materialize(consecutive.drop("trending_date"), "pairs")
-
-    is_training = f"next_date < DATE '{holdout_from}'"
-    median = "percentile_approx(log1p(next_views) - log_base, 0.5, 1000)"
-    [usual] = pairs.where(is_training).selectExpr(f"coalesce({median}, 0D)").first()
-    blended = f"{usual}D + ({median} - {usual}D) * count(*) / (count(*) + {_PAIRS_FOR_HALF_TRUST})"
-    growth = pairs.where(is_training).groupBy("age").agg(F.expr(f"{blended} AS growth"))
-    return lookup(pairs.where(f"NOT {is_training}"), materialize(growth, "growth"), ["age"]).selectExpr(
-        "video_id",
-        "region",
-        "next_date AS trending_date",
         "previous_views",
-        "next_views AS views",
-        f"greatest(expm1(log_base + coalesce(growth, {usual}D)), 0D) AS predicted_views",
+        "views",
+        F.greatest(predicted, F.lit(0.0)).alias("predicted_views"),
     )
 
 
-def predict_breakouts(entries: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
+def predict_breakouts(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """For videos from ``holdout_from`` on: the chance of reaching a new region within a week.
 
     A logistic regression sees only the first chart day. It learns from videos whose whole week lies
     before the cutoff, and videos whose week is not over yet are left out.
     """
-    counts = ["views", "likes", "comment_count"]
-    arrivals = entries.groupBy("video_id", "region").agg(
-        F.expr("min(trending_date) AS day"),
-        F.expr("max(trending_date) AS last_day"),
-        *[F.expr(f"min_by({name}, trending_date) AS {name}") for name in counts],
+    videos, first_date = materialize(_first_days(rows), "first-days"), F.col("first_date")
+    training = videos.where(first_date < holdout_from - timedelta(days=BREAKOUT_DAYS))
+    week_is_over = first_date + BREAKOUT_DAYS <= videos.agg(F.max("last_day")).scalar()
+    holdout = videos.where((first_date >= holdout_from) & week_is_over)
+    probability = 1 / (1 + F.exp(-_log_odds(training)))
+    return holdout.select("video_id", "first_date", "spread", probability.alias("probability"))
+
+
+def _consecutive_days(rows: DataFrame) -> DataFrame:
+    """Each entry that follows one of the day before, with what was known on that earlier day.
+
+    Where the publishing time is unusable, minus the days on the chart stand in for the ``age``. A
+    count of 0 is taken for a reporting gap, and ``log_base`` then uses the highest count so far.
+    """
+    timeline, views, days_old = day_by_day(), F.col("views"), F.col("days_to_trend")
+    days_on_chart = F.least(F.row_number().over(timeline), F.lit(_OLDEST_AGE))
+    days = latest_entries(rows, "views", "days_to_trend").select(
+        "video_id",
+        "region",
+        F.col("trending_date").alias("previous_date"),
+        F.lead("trending_date").over(timeline).alias("trending_date"),
+        views.alias("previous_views"),
+        F.lead(views).over(timeline).alias("views"),
+        F.log1p(F.when(views > 0, views).otherwise(F.max(views).over(timeline))).alias("log_base"),
+        F.when(days_old.between(0, _OLDEST_AGE), days_old).otherwise(-days_on_chart).alias("age"),
     )
-    delays = arrivals.selectExpr("*", "datediff(day, min(day) OVER (PARTITION BY video_id)) AS delay")
-    signals = [f"log1p(greatest(max({name}) FILTER (WHERE delay = 0), 0))" for name in counts]
-    videos = delays.groupBy("video_id").agg(
-        F.expr("min(day) AS first_date"),
-        F.expr("max(last_day) AS last_day"),
-        F.expr(f"bool_or(delay BETWEEN 1 AND {BREAKOUT_DAYS}) AS spread"),
-        F.expr(f"array(ln(count_if(delay = 0)), {', '.join(signals)}) AS signals"),
+    return days.where("trending_date = previous_date + 1 AND previous_views >= 0 AND views >= 0")
+
+
+def _first_days(rows: DataFrame) -> DataFrame:
+    """Per video, the ``signals`` of its first chart day and whether it then ``spread``."""
+    arrivals = (
+        latest_entries(rows, *_BREAKOUT_SIGNALS)
+        .groupBy("video_id", "region")
+        .agg(
+            F.min("trending_date").alias("day"),
+            F.max("trending_date").alias("last_day"),
+            *[F.min_by(name, "trending_date").alias(name) for name in _BREAKOUT_SIGNALS],
+        )
+        .withColumn("delay", F.datediff("day", F.min("day").over(Window.partitionBy("video_id"))))
+    )
+    on_first_day = F.col("delay") == 0
+    counts = [F.max(F.when(on_first_day, F.col(name))) for name in _BREAKOUT_SIGNALS]
+    log_counts = [F.log1p(F.greatest(count, F.lit(0))) for count in counts]
+    return arrivals.groupBy("video_id").agg(
+        F.min("day").alias("first_date"),
+        F.max("last_day").alias("last_day"),
+        F.bool_or(F.col("delay").between(1, BREAKOUT_DAYS)).alias("spread"),
+        F.array(F.ln(F.count_if(on_first_day)), *log_counts).alias("signals"),
+    )
+
+
+def _log_odds(training: DataFrame) -> Column:
+    """Fit ``spread`` to ``signals``; without both outcomes to learn from, use the base rate."""
+    spread, total = training.agg(F.count_if("spread"), F.count("*")).first()
+    if not 0 < spread < total:
+        return F.lit(math.log((spread + 1) / (total - spread + 1)))
+    samples = training.select(
+        array_to_vector("signals").alias("features"), F.col("spread").cast("double").alias("label")
     )
-    videos = materialize(videos, "first-days")
-    training = videos.where(f"first_date < DATE '{holdout_from - timedelta(days=BREAKOUT_DAYS)}'")
-    week_is_over = F.expr(f"first_date + {BREAKOUT_DAYS}") <= videos.selectExpr("max(last_day)").scalar()
-    holdout = videos.where(f"first_date >= DATE '{holdout_from}'").where(week_is_over)
-    probability = f"1 / (1 + exp(-({_log_odds(training)})))"
-    return holdout.selectExpr("video_id", "first_date", "spread", f"{probability} AS probability")
-
-
-def _log_odds(training: DataFrame) -> str:
-    """Fit ``spread`` to ``signals``; the model comes back as SQL so that scoring is generated code."""
-    spread, stayed = training.selectExpr("count_if(spread)", "count_if(NOT spread)").first()
-    if not (spread and stayed):
-        return f"ln({spread + 1} / {stayed + 1})"
-    samples = training.select(array_to_vector("signals").alias("features"), F.expr("double(spread) AS label"))
     model = LogisticRegression(regParam=0.01, maxIter=20, tol=1e-4).fit(samples)
-    products = [f"{weight}D * signals[{i}]" for i, weight in enumerate(model.coefficients.tolist())]
-    return " + ".join([f"{model.intercept}D", *products])
+    terms = (weight * F.get("signals", i) for i, weight in enumerate(model.coefficients.tolist()))
+    return sum(terms, F.lit(model.intercept))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.plans.chart_rows import debuts, latest_entries, read_rows
+from trendlake.plans.chart_rows import debuts, read_rows
 from trendlake.plans.models import first_day, outlook, segments, text, themes
 
 
@@ -23,17 +23,17 @@ def category_from_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_day_views_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predict each recent entry's views from the days before it."""
-    return outlook.forecast_views(latest_entries(read_rows(spark, tables_dir)))
+    return outlook.forecast_views(read_rows(spark, tables_dir))
 
 
 def region_breakout_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate on its first day how likely each recent video is to chart in further regions."""
-    return outlook.predict_breakouts(latest_entries(read_rows(spark, tables_dir)))
+    return outlook.predict_breakouts(read_rows(spark, tables_dir))
 
 
 def channel_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort the channels into five segments by output, reach and engagement."""
-    return segments.channel_segments(latest_entries(read_rows(spark, tables_dir)))
+    return segments.channel_segments(read_rows(spark, tables_dir))
 
 
 def content_themes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,20 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.clustering import with_cluster
+from trendlake.plans.chart_rows import latest_entries
+from trendlake.schemas import COUNT_FIELDS
 from trendlake.scratch import materialize
 
-_FIGURES = {
-    "videos": "count(DISTINCT video_id)",
-    "avg_views": "avg(views)",
-    "avg_engagement_rate": "avg(engagement_rate)",
-}
 
-
-def channel_segments(entries: DataFrame, segments: int = 5) -> DataFrame:
-    """Cluster channels by their number of videos, mean views and mean engagement, on a log scale."""
-    counted = entries.where(
-        "channel_title IS NOT NULL AND views > 0 AND likes >= 0 AND dislikes >= 0 AND comment_count >= 0"
+def channel_segments(rows: DataFrame, segments: int = 5) -> DataFrame:
+    """Cluster channels by number of videos, mean views and mean engagement, on a log scale."""
+    figures = {
+        "videos": F.count_distinct("video_id"),
+        "avg_views": F.avg("views"),
+        "avg_engagement_rate": F.avg("engagement_rate"),
+    }
+    channels = (
+        latest_entries(rows, "channel_title", "engagement_rate", *COUNT_FIELDS)
+        .where("channel_title IS NOT NULL")
+        .where("views > 0 AND likes >= 0 AND dislikes >= 0 AND comment_count >= 0")
+        .groupBy("channel_title")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
     )
-    channels = counted.groupBy("channel_title").agg(*[F.expr(f"{how} AS {name}") for name, how in _FIGURES.items()])
-    features = [f"log1p({name})" for name in _FIGURES]
+    features = [F.log1p(name) for name in figures]
     return with_cluster(materialize(channels, "channels"), features, segments, "segment")

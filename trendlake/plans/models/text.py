@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.terms import distinct_tags, distinct_words
@@ -14,27 +14,36 @@ from trendlake.scratch import materialize
 # What a term must tell about the category, in nats per use, to be worth listening to.
 MIN_GAIN = 0.3
 
-_TERMS_BY_FIELD = {
-    "tag": distinct_tags(),
-    "title": distinct_words("title"),
-    "text": distinct_words("description"),
-}
-
 
 def video_terms(debuts: DataFrame) -> DataFrame:
     """Each video's day, category and ``terms``: its tags and words, each marked with its field."""
-    marked = [
-        f"transform(coalesce({terms}, array()), term -> '{field}:' || term)"
-        for field, terms in _TERMS_BY_FIELD.items()
-    ]
-    videos = debuts.selectExpr("video_id", "trending_date", "category_id", f"concat({', '.join(marked)}) AS terms")
+
+    def marked(field: str, terms: Column) -> Column:
+        return F.transform(F.coalesce(terms, F.array()), lambda t: F.concat(F.lit(f"{field}:"), t))
+
+    terms = F.concat(
+        marked("tag", distinct_tags()),
+        marked("title", distinct_words("title")),
+        marked("text", distinct_words("description")),
+    )
+    videos = debuts.select("video_id", "trending_date", "category_id", terms.alias("terms"))
     return materialize(videos, "video-terms")
 
 
+def per_term(videos: DataFrame) -> DataFrame:
+    """Each video and its category once for every ``term``."""
+    return videos.select("video_id", "category_id", F.explode("terms").alias("term"))
+
+
+def highest(score: Column) -> Column:
+    """An order by descending score that the sequence in which it was summed cannot upset."""
+    return F.round(score, 9).desc()
+
+
 def category_priors(labelled: DataFrame) -> DataFrame:
     """Each category's share of the labelled videos."""
     counts = labelled.groupBy("category_id").count()
-    share = F.col("count") / counts.selectExpr("sum(count)").scalar()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
     return materialize(counts.select("category_id", share.alias("prior")), "priors")
 
 
@@ -44,13 +53,16 @@ def telling_terms(labelled: DataFrame, priors: DataFrame) -> DataFrame:
     The gain is how much better a term's other uses predict the category of each use than the priors
     do (leave-one-out). Filler words of any language and one-off words gain nothing and drop out.
     """
-    uses = labelled.selectExpr("category_id", "explode(terms) AS term").groupBy("term", "category_id").count()
-    terms = lookup(uses, priors, ["category_id"], "inner").groupBy("term").agg(
-        F.expr("sum(count) AS videos"),
-        F.expr("sum(count * log1p((count - 1) / prior)) / sum(count) - ln(sum(count)) AS gain"),
-        F.expr("collect_list(struct(category_id, log1p(count / prior) AS weight)) AS votes"),
+    uses = per_term(labelled).groupBy("term", "category_id").count()
+    count, prior, videos = F.col("count"), F.col("prior"), F.sum("count")
+    gain = F.sum(count * F.log1p((count - 1) / prior)) / videos - F.ln(videos)
+    vote = F.struct("category_id", F.log1p(count / prior).alias("weight"))
+    terms = (
+        lookup(uses, priors, ["category_id"], "inner")
+        .groupBy("term")
+        .agg(videos.alias("videos"), gain.alias("gain"), F.collect_list(vote).alias("votes"))
     )
-    return materialize(terms.where(f"gain > {MIN_GAIN}"), "terms")
+    return materialize(terms.where(F.col("gain") > MIN_GAIN), "terms")
 
 
 def suggest_categories(debuts: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
@@ -60,20 +72,20 @@ def suggest_categories(debuts: DataFrame, holdout_from: date = HOLDOUT_FROM) ->
     telling term gets the commonest category.
     """
     videos = video_terms(debuts)
-    is_training = f"(category_id IS NOT NULL AND trending_date < DATE '{holdout_from}')"
-    training, holdout = videos.where(is_training), videos.where(f"NOT {is_training}")
+    is_training = F.isnotnull("category_id") & (F.col("trending_date") < holdout_from)
+    training, holdout = videos.where(is_training), videos.where(~is_training)
     priors = category_priors(training)
 
-    uses = holdout.selectExpr("video_id", "explode(terms) AS term")
     evidence = (
-        lookup(uses, telling_terms(training, priors), ["term"], "inner")
-        .selectExpr("video_id", "gain", "inline(votes)")
+        lookup(per_term(holdout), telling_terms(training, priors), ["term"], "inner")
+        .select("video_id", "gain", F.inline("votes"))
         .groupBy("video_id", "category_id")
-        .agg(F.expr("sum(gain * weight) AS evidence"))
-    )
-    scored = lookup(evidence, priors, ["category_id"], "inner")
-    winners = keep_first(scored, ["video_id"], "round(evidence + ln(prior), 9) DESC, category_id")
-    commonest = priors.selectExpr("min_by(category_id, struct(-prior, category_id))").scalar()
-    return holdout.join(winners.selectExpr("video_id", "category_id AS winner"), "video_id", "left").select(
-        "video_id", "category_id", F.coalesce("winner", commonest).alias("predicted_category_id")
+        .agg(F.sum(F.col("gain") * F.col("weight")).alias("evidence"))
     )
+    likeliest_first = [highest(F.col("evidence") + F.ln("prior")), "category_id"]
+    winners = keep_first(lookup(evidence, priors, ["category_id"]), ["video_id"], likeliest_first)
+    commonest = priors.agg(F.min_by("category_id", F.struct(-F.col("prior"), "category_id")))
+    suggestion = F.coalesce("winner", commonest.scalar()).alias("predicted_category_id")
+    return holdout.join(
+        winners.select("video_id", F.col("category_id").alias("winner")), "video_id", "left"
+    ).select("video_id", "category_id", suggestion)

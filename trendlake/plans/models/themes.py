@@ -1,8 +1,9 @@
 """Themes: groups of videos that share telling tags and words, finer than the categories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import percent
 from trendlake.operators.joins import lookup
 from trendlake.operators.top import keep_first, top_n
 from trendlake.plans.chart_rows import debuts, on_a_chart
@@ -12,6 +13,7 @@ from trendlake.session import concurrently
 
 _PASSES = 2
 _KEYWORDS = 5
+_REGION_MONTH = ["region", "month_start"]
 
 
 def theme_trends(rows: DataFrame, min_videos: int = 3) -> DataFrame:
@@ -22,30 +24,30 @@ def theme_trends(rows: DataFrame, min_videos: int = 3) -> DataFrame:
     so the shares of a region and month add up to 100.
     """
     members, themes = discover(text.video_terms(debuts(rows)), min_videos)
-    months = on_a_chart(rows).selectExpr("video_id", "region", "trunc(trending_date, 'month') AS month_start")
     counts = (
-        months.distinct()
+        on_a_chart(rows)
+        .select("video_id", "region", F.trunc("trending_date", "month").alias("month_start"))
+        .distinct()
         .join(members, "video_id", "left")
-        .groupBy("theme", "region", "month_start")
-        .agg(F.expr("count(*) AS videos"))
+        .groupBy("theme", *_REGION_MONTH)
+        .agg(F.count("*").alias("videos"))
     )
     counts = materialize(counts, "theme-months")
-
-    def month_before(value: str, series: str) -> str:
-        in_time = f"OVER (PARTITION BY {series} ORDER BY month_start)"
-        return f"if(lag(month_start) {in_time} = add_months(month_start, -1), lag({value}) {in_time}, NULL)"
-
-    totals = counts.groupBy("region", "month_start").agg(F.expr("sum(videos) AS total"))
-    totals = totals.selectExpr("*", f"{month_before('total', 'region')} AS previous_total")
-    history = counts.selectExpr("*", f"coalesce({month_before('videos', 'theme, region')}, 0) AS previous_videos")
-    described = lookup(lookup(history, totals, ["region", "month_start"]), themes, ["theme"], key_source=counts)
-    return described.selectExpr(
+    totals = (
+        counts.groupBy(*_REGION_MONTH)
+        .agg(F.sum("videos").alias("total"))
+        .withColumn("previous_total", _month_before("total", ["region"]))
+    )
+    history = counts.withColumn("previous_videos", _month_before("videos", ["theme", "region"]))
+    described = lookup(lookup(history, totals, _REGION_MONTH), themes, ["theme"], key_source=counts)
+    share = percent("videos", "total")
+    previous_share = percent(F.zeroifnull("previous_videos"), "previous_total")
+    return described.select(
         *themes.columns,
-        "region",
-        "month_start",
+        *_REGION_MONTH,
         "videos",
-        "100 * videos / total AS share_pct",
-        "100 * videos / total - 100 * previous_videos / previous_total AS share_change_pct",
+        share.alias("share_pct"),
+        (share - previous_share).alias("share_change_pct"),
     )
 
 
@@ -58,41 +60,57 @@ def discover(videos: DataFrame, min_videos: int) -> tuple[DataFrame, DataFrame]:
     """
     labelled = videos.where("category_id IS NOT NULL")
     terms = text.telling_terms(labelled, text.category_priors(labelled)).drop("votes")
-    uses = lookup(videos.selectExpr("video_id", "category_id", "explode(terms) AS term"), terms, ["term"], "inner")
-    uses = materialize(uses, "term-uses")
+    uses = materialize(lookup(text.per_term(videos), terms, ["term"], "inner"), "term-uses")
 
-    members = keep_first(uses, ["video_id"], "round(gain * ln(videos), 9) DESC, term").selectExpr("video_id", "term AS theme")
+    gain = F.col("gain")
+    members = keep_first(uses, ["video_id"], [text.highest(gain * F.ln("videos")), "term"])
+    members = members.withColumnRenamed("term", "theme")
+    # A term supports its theme by how telling, how faithful to that theme and how common it is.
+    support = gain * F.pow(F.col("count") / F.col("videos"), 2) * F.log1p("count")
     for _ in range(_PASSES):
         leanings = _term_leanings(uses, members)
-        support = lookup(uses, leanings, ["term"], "inner").groupBy("video_id", "category_id", "theme").agg(
-            F.expr("round(sum(gain * pow(count / videos, 2) * ln(1 + count)), 9) AS support")
+        options = (
+            lookup(uses, leanings, ["term"], "inner")
+            .groupBy("video_id", "category_id", "theme")
+            .agg(F.sum(support).alias("support"))
         )
-        members = keep_first(support, ["video_id"], "support DESC, theme")
+        members = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme"])
     members = materialize(members, "theme-members")
 
     sizes, keywords = concurrently(
         videos.sparkSession,
-        lambda: materialize(_sizes(members).where(f"theme_videos >= {min_videos}"), "themes"),
+        lambda: materialize(_sizes(members).where(F.col("theme_videos") >= min_videos), "themes"),
         lambda: materialize(_keywords(leanings), "keywords"),
     )
-    themes = lookup(sizes, keywords, ["theme"]).select("theme", "keywords", "category_id", "theme_videos")
-    return lookup(members, sizes, ["theme"], "left_semi").select("video_id", "theme"), themes
+    themes = lookup(sizes, keywords, ["theme"])
+    return (
+        lookup(members, sizes, ["theme"], "left_semi").select("video_id", "theme"),
+        themes.select("theme", "keywords", "category_id", "theme_videos"),
+    )
+
+
+def _month_before(value: str, series: list[str]) -> Column:
+    """The value that the same series had in the calendar month before; null if it had none."""
+    month = F.year("month_start") * 12 + F.month("month_start")
+    return F.max(value).over(Window.partitionBy(*series).orderBy(month).rangeBetween(-1, -1))
 
 
 def _term_leanings(uses: DataFrame, members: DataFrame) -> DataFrame:
     """The theme that most of each term's videos have, and the ``count`` of those videos."""
-    themed = uses.join(members.select("video_id", "theme"), "video_id").groupBy("term", "theme").count()
-    return materialize(keep_first(themed, ["term"], "count DESC, theme"), "term-themes")
+    themed = uses.join(members.select("video_id", "theme"), "video_id").groupBy("term", "theme")
+    leanings = keep_first(themed.count(), ["term"], [F.desc("count"), "theme"])
+    return materialize(leanings, "term-themes")
 
 
 def _sizes(members: DataFrame) -> DataFrame:
-    return members.groupBy("theme", "category_id").count().groupBy("theme").agg(
-        F.expr("max_by(category_id, struct(count, category_id)) AS category_id"),
-        F.expr("sum(count) AS theme_videos"),
+    categories = members.groupBy("theme", "category_id").count()
+    return categories.groupBy("theme").agg(
+        F.max_by("category_id", F.struct("count", "category_id")).alias("category_id"),
+        F.sum("count").alias("theme_videos"),
     )
 
 
 def _keywords(leanings: DataFrame) -> DataFrame:
-    leading = top_n(leanings, ["theme"], "count DESC, term", _KEYWORDS, "place")
-    in_order = "sort_array(collect_list(struct(place, term))).term"
-    return leading.groupBy("theme").agg(F.expr(f"array_join({in_order}, ', ') AS keywords"))
+    leading = top_n(leanings, ["theme"], [F.desc("count"), "term"], _KEYWORDS, "place")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))

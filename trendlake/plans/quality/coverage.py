@@ -1,42 +1,42 @@
 """Holes in the stored data: categories without a title and days without a chart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.literals import text_array
 from trendlake.operators.joins import lookup
 from trendlake.operators.top import keep_first
 from trendlake.schemas import CATEGORY_KEY, CHART_KEY, REGIONS
 
 
 def unmatched_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """The categories a region's rows use but its dimension lacks, with their usual title elsewhere."""
-    known = categories.select(*CATEGORY_KEY).dropna()
-    usage = lookup(rows, known, CATEGORY_KEY, "left_anti").groupBy(*CATEGORY_KEY).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT video_id) AS videos"),
-        F.expr("sum(views) AS total_views"),
+    """The categories a region's rows use but its dimension lacks, with their title elsewhere."""
+    unmatched = lookup(rows, categories.select(*CATEGORY_KEY).dropna(), CATEGORY_KEY, "left_anti")
+    usage = unmatched.groupBy(*CATEGORY_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("video_id").alias("videos"),
+        F.sum("views").alias("total_views"),
     )
-    titles = categories.selectExpr("category_id", "category_title AS suggested_title").dropna()
-    votes = titles.groupBy(*titles.columns).count()
-    suggestions = keep_first(votes, ["category_id"], "count DESC, suggested_title")
+    titles = categories.select("category_id", F.col("category_title").alias("suggested_title"))
+    votes = titles.dropna().groupBy(*titles.columns).count()
+    suggestions = keep_first(votes, ["category_id"], [F.desc("count"), "suggested_title"])
     return usage.join(suggestions, "category_id", "left").select(*usage.columns, "suggested_title")
 
 
 def missing_days(rows: DataFrame) -> DataFrame:
     """The stretches of the overall calendar in which an ingested region has no chart."""
-    charts = rows.where("trending_date IS NOT NULL").select(*CHART_KEY).distinct()
-    regions = text_array(REGIONS)
+    day = F.col("trending_date")
+    charts = rows.where(day.isNotNull()).select(*CHART_KEY).distinct()
     # A day just outside either end turns leading and trailing gaps into ordinary ones.
     fences = (
-        charts.selectExpr("array(min(trending_date) - 1, max(trending_date) + 1) AS ends")
-        .selectExpr(f"explode({regions}) AS region", "ends")
-        .selectExpr("region", "explode(ends) AS trending_date")
+        charts.agg(F.array(F.min(day) - 1, F.max(day) + 1).alias("ends"))
+        .withColumn("region", F.explode(F.lit(REGIONS)))
+        .select("region", F.explode("ends").alias("trending_date"))
     )
-    days = charts.unionByName(fences).where(f"array_contains({regions}, region)")
-    between = days.selectExpr(
-        "region",
-        "lag(trending_date) OVER (PARTITION BY region ORDER BY trending_date) + 1 AS gap_start",
-        "trending_date - 1 AS gap_end",
+    day_before = F.lag(day).over(Window.partitionBy("region").orderBy(day))
+    return (
+        charts.where(F.col("region").isin(REGIONS))
+        .unionByName(fences)
+        .select("region", (day_before + 1).alias("gap_start"), (day - 1).alias("gap_end"))
+        .withColumn("days", F.datediff("gap_end", "gap_start") + 1)
+        .where("days > 0")
     )
-    return between.selectExpr("*", "datediff(gap_end, gap_start) + 1 AS days").where("days > 0")

@@ -3,64 +3,90 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import null_safe_join
-from trendlake.plans.warehouse.clean import PARSED_FIELDS, REJECTION_REASON, typed_records
-from trendlake.schemas import ENTRY_KEY
+from trendlake.operators.joins import union_all
+from trendlake.plans.warehouse.clean import PARSERS, parsed, rejection_reason, valid_records
+from trendlake.schemas import CHART_FIELDS, ENTRY_KEY
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that cleaning drops, unchanged, each with its ``reason``."""
-    return records.selectExpr("*", f"{REJECTION_REASON} AS reason").where("reason IS NOT NULL")
+    return records.withColumn("reason", rejection_reason()).where("reason IS NOT NULL")
 
 
 def parse_failures(records: DataFrame) -> DataFrame:
     """Per region and typed field, how many values are missing, malformed and well-formed."""
     tallies = [
-        f"named_struct('field', '{name}', 'present', count(nullif({name}, '')), 'parsed', count({parsed}))"
-        for name, parsed in PARSED_FIELDS.items()
+        F.struct(
+            F.lit(field).alias("field"),
+            F.count_if(F.col(field) != "").alias("present"),
+            F.count(parsed(field)).alias("parsed"),
+        )
+        for field in PARSERS
     ]
-    regions = records.groupBy("region").agg(
-        F.expr("count(*) AS records"), F.expr(f"array({', '.join(tallies)}) AS tallies")
-    )
-    return regions.selectExpr("region", "records", "inline(tallies)").selectExpr(
-        "region", "field", "records - present AS missing", "present - parsed AS malformed", "parsed"
+    return (
+        records.groupBy("region")
+        .agg(F.count("*").alias("records"), F.array(tallies).alias("tallies"))
+        .select("region", "records", F.inline("tallies"))
+        .select(
+            "region",
+            "field",
+            (F.col("records") - F.col("present")).alias("missing"),
+            (F.col("present") - F.col("parsed")).alias("malformed"),
+            "parsed",
+        )
     )
 
 
 def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Split each region's records into invalid, duplicate, already stored and new ones."""
-    keyed = records.selectExpr(
+    landed = records.select(
         "video_id",
-        f"{PARSED_FIELDS['trending_date']} AS trending_date",
-        "nullif(region, '') AS region",
-        f"{REJECTION_REASON} IS NULL AS is_valid",
+        parsed("trending_date").alias("trending_date"),
+        F.nullif("region", F.lit("")).alias("region"),
+        rejection_reason().isNull().alias("is_valid"),
+    )
+    known = stored.select(*ENTRY_KEY, F.lit(True).alias("is_stored"))
+    keys = (
+        union_all(landed, known)
+        .groupBy(*ENTRY_KEY)
+        .agg(
+            F.count("is_valid").alias("raw"),
+            F.count_if("is_valid").alias("valid"),
+            F.bool_or("is_stored").alias("is_stored"),
+        )
+        .where("raw > 0")
     )
-    keys = keyed.groupBy(*ENTRY_KEY).agg(F.expr("count(*) AS raw"), F.expr("count_if(is_valid) AS valid"))
-    known = stored.select(*ENTRY_KEY).distinct().selectExpr("*", "true AS is_stored")
-    return null_safe_join(keys, known, ENTRY_KEY, "left").groupBy("region").agg(
-        F.expr("sum(raw) AS raw_rows"),
-        F.expr("sum(raw - valid) AS invalid_rows"),
-        F.expr("sum(greatest(valid - 1, 0)) AS duplicate_rows"),
-        F.expr("count_if(valid > 0) AS clean_rows"),
-        F.expr("count_if(valid > 0 AND is_stored) AS stored_keys"),
-        F.expr("count_if(valid > 0 AND is_stored IS NULL) AS new_keys"),
+    survives = F.col("valid") > 0
+    clean_rows, stored_keys = F.count_if(survives), F.count_if(survives & F.col("is_stored"))
+    return keys.groupBy("region").agg(
+        F.sum("raw").alias("raw_rows"),
+        (F.sum("raw") - F.sum("valid")).alias("invalid_rows"),
+        (F.sum("valid") - clean_rows).alias("duplicate_rows"),
+        clean_rows.alias("clean_rows"),
+        stored_keys.alias("stored_keys"),
+        (clean_rows - stored_keys).alias("new_keys"),
     )
 
 
 def conflicting_keys(records: DataFrame) -> DataFrame:
-    """The keys delivered in several versions; a record merely sent again is no conflict."""
-    content = F.col("delivered").dropFields("ingestion_date")
-    versions = typed_records(records).groupBy(*ENTRY_KEY, "views", content.alias("content")).agg(
-        F.expr("count(*) AS copies"),
-        F.expr("min(delivered.ingestion_date) AS first_ingestion"),
-        F.expr("max(delivered.ingestion_date) AS last_ingestion"),
+    """The keys delivered in several versions; a record merely sent again is no conflict.
+
+    Versions are told apart by a SHA-256 of their text, so the text itself is never shuffled.
+    """
+    deliveries = valid_records(records).select(
+        "video_id",
+        parsed("trending_date").alias("trending_date"),
+        "region",
+        parsed("views").alias("views"),
+        "ingestion_date",
+        F.unhex(F.sha2(F.to_json(F.array(CHART_FIELDS)), 256)).alias("content"),
     )
-    keys = versions.groupBy(*ENTRY_KEY).agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("count(*) AS versions"),
-        F.expr("min(views) AS min_views"),
-        F.expr("max(views) AS max_views"),
-        F.expr("min(first_ingestion) AS first_ingestion"),
-        F.expr("max(last_ingestion) AS last_ingestion"),
+    keys = deliveries.groupBy(*ENTRY_KEY).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("content").alias("versions"),
+        F.min("views").alias("min_views"),
+        F.max("views").alias("max_views"),
+        F.min("ingestion_date").alias("first_ingestion"),
+        F.max("ingestion_date").alias("last_ingestion"),
     )
     return keys.where("versions > 1")

@@ -1,30 +1,34 @@
 """Which categories lead where, and how that changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import percent, sum_if
+from trendlake.functions.measures import with_month
 from trendlake.operators.top import top_n
-from trendlake.plans.chart_rows import on_a_chart
+from trendlake.plans.chart_rows import day_by_day, latest_entries, on_a_chart
 from trendlake.schemas import REGIONS
 
 _REGION_MONTH = ["region", "year", "month"]
+_WEEK_DAYS = 7
 
 
 def dominant(titled: DataFrame) -> DataFrame:
     """Each region's most frequent category, its share of all rows and its lead over the next."""
-    counts = titled.where("region IS NOT NULL").groupBy("region", "category_title").agg(
-        F.expr("count(*) AS row_count"), F.expr("sum(views) AS total_views")
-    )
-    share = "100 * row_count / sum(row_count) OVER (PARTITION BY region)"
-    by_size = "OVER (PARTITION BY region ORDER BY row_count DESC, category_title)"
+    in_region = Window.partitionBy("region")
+    by_size = in_region.orderBy(F.desc("row_count"), "category_title")
     return (
-        counts.selectExpr("*", f"{share} AS share_pct")
+        titled.where("region IS NOT NULL")
+        .groupBy("region", "category_title")
+        .agg(F.count("*").alias("row_count"), F.sum("views").alias("total_views"))
+        .withColumn("share_pct", percent("row_count", F.sum("row_count").over(in_region)))
         .where("category_title IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"lead(category_title) {by_size} AS runner_up",
-            f"row_count - lead(row_count) {by_size} AS lead_rows",
-            f"row_number() {by_size} AS place",
+        .withColumns(
+            {
+                "runner_up": F.lead("category_title").over(by_size),
+                "lead_rows": F.col("row_count") - F.lead("row_count").over(by_size),
+                "place": F.row_number().over(by_size),
+            }
         )
         .where("place = 1")
         .drop("place")
@@ -36,15 +40,15 @@ def leading_across_regions(titled: DataFrame, leaders: int = 5, min_regions: int
     named = on_a_chart(titled).where("category_title IS NOT NULL")
     counts = named.groupBy(*_REGION_MONTH, "category_title").count()
     return (
-        top_n(counts, _REGION_MONTH, "count DESC, category_title", leaders, "place")
+        top_n(counts, _REGION_MONTH, [F.desc("count"), "category_title"], leaders, "place")
         .groupBy("year", "month", "category_title")
         .agg(
-            F.expr("int(count(*)) AS region_count"),
-            F.expr("array_join(sort_array(collect_list(region)), ',') AS regions"),
-            F.expr("min(place) AS best_rank"),
-            F.expr("sum(count) AS row_count"),
+            F.count("*").cast("int").alias("region_count"),
+            F.array_join(F.sort_array(F.collect_list("region")), ",").alias("regions"),
+            F.min("place").alias("best_rank"),
+            F.sum("count").alias("row_count"),
         )
-        .where(f"region_count >= {min_regions}")
+        .where(F.col("region_count") >= min_regions)
     )
 
 
@@ -54,76 +58,86 @@ def region_matrix(titled: DataFrame) -> DataFrame:
     A share is 0 where the category does not occur, and null where the region has no rows at all.
     """
     counts = titled.where(F.col("region").isin(REGIONS)).groupBy("category_title", "region").count()
-    totals = counts.groupBy("region").agg(F.expr("sum(count) AS total"))
-    total_of = totals.selectExpr("map_from_entries(collect_list(struct(region, total)))").scalar()
     table = counts.groupBy("category_title").pivot("region", REGIONS).sum("count").fillna(0)
-    return table.withColumn("total_of", total_of).selectExpr(
+    totals = table.agg(F.struct([F.sum(region).alias(region) for region in REGIONS])).scalar()
+    return table.withColumn("totals", totals).select(
         "category_title",
-        f"{' + '.join(f'`{region}`' for region in REGIONS)} AS row_count",
-        *[f"100 * `{region}` / total_of['{region}'] AS {region.lower()}_pct" for region in REGIONS],
+        sum(F.col(region) for region in REGIONS).alias("row_count"),
+        *[percent(region, f"totals.{region}").alias(f"{region.lower()}_pct") for region in REGIONS],
     )
 
 
-def share_shift(titled_entries: DataFrame) -> DataFrame:
+def share_shift(titled: DataFrame) -> DataFrame:
     """Each category's share of a region's entries next to its share in the month before."""
-    month = F.expr("trunc(trending_date, 'month') AS start")
-    counts = titled_entries.groupBy("region", month, "category_title").count()
-    now_and_next = "stack(2, start, count, 0L, add_months(start, 1), 0L, count) AS (start, now, before)"
-    paired = counts.selectExpr("region", "category_title", now_and_next).groupBy(
-        "region", "start", "category_title"
-    ).agg(F.expr("sum(now) AS entries"), F.expr("sum(before) AS previous_entries"))
-    in_month = "OVER (PARTITION BY region, start)"
-    totalled = paired.selectExpr(
-        "*", f"sum(entries) {in_month} AS total", f"sum(previous_entries) {in_month} AS previous_total"
+    month = F.trunc("trending_date", "month").alias("start")
+    counts = latest_entries(titled, "category_title").groupBy("region", month, "category_title")
+    none = F.lit(0).cast("long")
+    now_and_next = F.stack(F.lit(2), "start", "count", none, F.add_months("start", 1), none, "count")
+    in_month = Window.partitionBy("region", "start")
+    paired = (
+        counts.count()
+        .select("region", "category_title", now_and_next.alias("start", "now", "before"))
+        .groupBy("region", "start", "category_title")
+        .agg(F.sum("now").alias("entries"), F.sum("before").alias("previous_entries"))
+        .withColumn("total", F.sum("entries").over(in_month))
+        .withColumn("previous_total", F.sum("previous_entries").over(in_month))
+        .where("total > 0 AND previous_total > 0")
     )
     # Shares are compared by cross-multiplying, which is exact.
-    gain = """CAST(entries AS decimal(18)) * previous_total - CAST(previous_entries AS decimal(18)) * total"""
-    return totalled.where("total > 0 AND previous_total > 0").selectExpr(
+    now = F.col("entries").cast("decimal(18)") * F.col("previous_total")
+    before = F.col("previous_entries").cast("decimal(18)") * F.col("total")
+    return paired.select(
         "region",
-        "year(start) AS year",
-        "month(start) AS month",
+        F.year("start").alias("year"),
+        F.month("start").alias("month"),
         "category_title",
         "entries",
         "previous_entries",
-        "100 * entries / total AS share_pct",
-        "100 * previous_entries / previous_total AS previous_share_pct",
-        f"CASE sign({gain}) WHEN 1 THEN 'up' WHEN -1 THEN 'down' ELSE 'same' END AS direction",
+        percent("entries", "total").alias("share_pct"),
+        percent("previous_entries", "previous_total").alias("previous_share_pct"),
+        F.when(now > before, "up").when(now < before, "down").otherwise("same").alias("direction"),
     )
 
 
-def trailing_week(titled_entries: DataFrame) -> DataFrame:
+def trailing_week(titled: DataFrame) -> DataFrame:
     """Per region, category and chart day: entries, distinct videos and mean views of seven days.
 
     An entry stands for its video until the video's next entry, for a week at most. Distinct videos
     thereby become a sum, and only daily totals, not entries, are spread over the seven days.
     """
-    series = ["region", "category_title"]
-    next_day = "lead(trending_date) OVER (PARTITION BY video_id, region, category_title ORDER BY trending_date)"
+    series, age = ["region", "category_title"], F.col("age")
+    next_day = F.lead("trending_date").over(day_by_day("category_title"))
     daily = (
-        titled_entries.selectExpr("*", f"least(datediff({next_day}, trending_date), 7) AS stands_for")
+        latest_entries(titled, "category_title", "views")
+        .withColumn("stands_for", F.least(F.datediff(next_day, "trending_date"), F.lit(_WEEK_DAYS)))
         .groupBy(*series, "trending_date", "stands_for")
-        .agg(F.expr("count(*) AS count"), F.expr("sum(double(views)) AS views"))
+        .agg(F.count("*").alias("count"), F.sum(F.col("views").cast("double")).alias("views"))
     )
     return (
-        daily.selectExpr("*", "explode(sequence(0, 6)) AS age")
-        .groupBy(*series, F.expr("trending_date + age AS trending_date"))
+        daily.withColumn("age", F.explode(F.lit(list(range(_WEEK_DAYS)))))
+        .groupBy(*series, F.date_add("trending_date", age).alias("trending_date"))
         .agg(
-            F.expr("sum(if(age = 0, count, 0)) AS entries"),
-            F.expr("sum(count) AS entries_7d"),
-            F.expr("sum(if(age < stands_for, count, 0)) AS videos_7d"),
-            F.expr("sum(views) / sum(count) AS avg_views_7d"),
+            sum_if(age == 0, "count").alias("entries"),
+            F.sum("count").alias("entries_7d"),
+            sum_if(age < F.col("stands_for"), "count").alias("videos_7d"),
+            (F.sum("views") / F.sum("count")).alias("avg_views_7d"),
         )
         .where("entries > 0")
     )
 
 
-def top_videos(titled_entries: DataFrame, places: int = 3) -> DataFrame:
+def top_videos(titled: DataFrame, places: int = 3) -> DataFrame:
     """The videos with the highest peak of views per region, month and category."""
     group = [*_REGION_MONTH, "category_title"]
-    peaks = titled_entries.groupBy(*group, "video_id").agg(
-        F.expr("max(views) AS peak_views"),
-        F.expr("max_by(trending_date, struct(views, -unix_date(trending_date))) AS peak_date"),
-        F.expr("int(count(*)) AS chart_days"),
+    entries = with_month(latest_entries(titled, "category_title", "views"))
+    peaks = entries.groupBy(*group, "video_id").agg(
+        F.max("views").alias("peak_views"),
+        F.max_by("trending_date", _most_views_then_earliest()).alias("peak_date"),
+        F.count("*").cast("int").alias("chart_days"),
     )
-    best = top_n(peaks, group, "peak_views DESC, video_id", places, "category_rank")
+    best = top_n(peaks, group, [F.desc("peak_views"), "video_id"], places, "category_rank")
     return best.select(*group, "category_rank", "video_id", "peak_views", "peak_date", "chart_days")
+
+
+def _most_views_then_earliest() -> Column:
+    return F.struct("views", -F.unix_date("trending_date"))

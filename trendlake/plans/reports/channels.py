@@ -4,52 +4,65 @@ Channels are never sorted. The rankings order the distinct entry counts instead,
 with n entries has fewer than the square root of 2n.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import sum_if
+from trendlake.functions.measures import with_month
 from trendlake.operators.graph import connected_components
 from trendlake.operators.joins import lookup
+from trendlake.plans.chart_rows import latest_entries
 from trendlake.schemas import CHANNEL_KEY
 from trendlake.scratch import materialize
 
+_LEADING_CHANNELS = 10
 
-def leaderboard(entries: DataFrame) -> DataFrame:
-    """All channels of each region ranked by entries. A video's running views count once, at their peak."""
+
+def leaderboard(rows: DataFrame) -> DataFrame:
+    """All channels of each region ranked by entries; a video's running views count at their peak."""
     per_video, per_day = [*CHANNEL_KEY, "video_id"], [*CHANNEL_KEY, "trending_date"]
-    details = (
-        entries.where("channel_title IS NOT NULL")
+    is_video = F.isnull("trending_date")
+    channels = (
+        _channel_entries(rows, "views")
         .groupingSets([per_video, per_day], *per_video, "trending_date")
-        .agg(F.expr("count(*) AS entries"), F.expr("max(views) AS peak"))
-    )
-    channels = details.groupBy(*CHANNEL_KEY).agg(
-        F.expr("sum(entries) FILTER (WHERE trending_date IS NULL) AS entries"),
-        F.expr("count(video_id) AS videos"),
-        F.expr("int(count(trending_date)) AS chart_days"),
-        F.expr("sum(peak) FILTER (WHERE trending_date IS NULL) AS total_peak_views"),
+        .agg(F.count("*").alias("entries"), F.max("views").alias("peak"))
+        .groupBy(*CHANNEL_KEY)
+        .agg(
+            sum_if(is_video, "entries").alias("entries"),
+            F.count("video_id").alias("videos"),
+            F.count("trending_date").cast("int").alias("chart_days"),
+            sum_if(is_video, "peak").alias("total_peak_views"),
+        )
     )
     channels = materialize(channels, "channels")
-    ahead = "sum(count) OVER (PARTITION BY region ORDER BY entries DESC) - count"
     levels = channels.groupBy("region", "entries").count()
-    ranks = levels.selectExpr("region", "entries", f"int({ahead} + 1) AS channel_rank")
+    rank = (_larger_channels(["region"], "entries") + 1).cast("int")
+    ranks = levels.select("region", "entries", rank.alias("channel_rank"))
     return lookup(channels, materialize(ranks, "ranks"), ["region", "entries"])
 
 
-def concentration(entries: DataFrame) -> DataFrame:
+def concentration(rows: DataFrame) -> DataFrame:
     """Per region and month: the ten largest channels' share, the Herfindahl index and Gini."""
     month = ["region", "year", "month"]
-    named = entries.where("channel_title IS NOT NULL")
-    sizes = named.groupBy(*month, "channel_title").agg(F.expr("count(*) AS size"))
-    larger = f"sum(count) OVER (PARTITION BY {', '.join(month)} ORDER BY size DESC) - count"
-    levels = sizes.groupBy(*month, "size").count().selectExpr("*", f"{larger} AS larger")
-    total = "sum(count * size)"
-    # Each channel exceeds the smaller ones and falls short of the larger: n - count - 2 * larger.
-    differences = f"double(sum(count)) * {total} - sum(double(count) * size * (count + 2 * larger))"
+    levels = (
+        with_month(_channel_entries(rows))
+        .groupBy(*month, "channel_title")
+        .agg(F.count("*").alias("size"))
+        .groupBy(*month, "size")
+        .count()
+        .withColumn("larger", _larger_channels(month, "size"))
+    )
+    count, size, larger = F.col("count"), F.col("size"), F.col("larger")
+    entries, channels = F.sum(count * size), F.sum(count)
+    leading = F.least(count, F.greatest(_LEADING_CHANNELS - larger, F.lit(0)))
+    # One minus the area under the Lorenz curve's steps, counted from the largest channel down.
+    gini = 1 - F.sum(count.cast("double") * size * (count + 2 * larger)) / channels / entries
     return levels.groupBy(*month).agg(
-        F.expr(f"{total} AS entries"),
-        F.expr("sum(count) AS channels"),
-        F.expr(f"sum(size * least(count, greatest(10 - larger, 0))) / {total} AS top10_share"),
-        F.expr(f"sum(count * pow(size, 2)) / pow({total}, 2) AS hhi"),
-        F.expr(f"({differences}) / sum(count) / {total} AS gini"),
+        entries.alias("entries"),
+        channels.alias("channels"),
+        (F.sum(leading * size) / entries).alias("top10_share"),
+        (F.sum(count * F.pow(size, 2)) / F.pow(entries, 2)).alias("hhi"),
+        gini.alias("gini"),
     )
 
 
@@ -61,20 +74,33 @@ def identity_groups(rows: DataFrame) -> DataFrame:
     """
     named = rows.where("channel_title IS NOT NULL").select("video_id", "channel_title").distinct()
     named = materialize(named, "video-titles")
-    smallest = named.groupBy("video_id").agg(F.expr("min(channel_title) AS smallest"))
+    smallest = named.groupBy("video_id").agg(F.min("channel_title").alias("smallest"))
     links = lookup(named, smallest, ["video_id"]).groupBy("channel_title", "smallest").count()
     links = materialize(links.toDF("a", "b", "videos"), "links")
 
     # A video is counted once, under its smallest title.
-    titles = links.groupBy(F.expr("a AS vertex")).agg(F.expr("sum(if(a = b, videos, 0)) AS videos"))
-    components = connected_components(links.where("a != b").select("a", "b"))
-    labelled = titles.join(components, "vertex", "left").selectExpr(
-        "vertex AS channel_title", "coalesce(component, vertex) AS component", "videos"
+    is_smallest = F.col("a") == F.col("b")
+    titles = (
+        links.groupBy(F.col("a").alias("vertex"))
+        .agg(sum_if(is_smallest, "videos").alias("videos"))
+        .join(connected_components(links.where(~is_smallest)), "vertex", "left")
+        .withColumn("component", F.coalesce("component", "vertex"))
+        .withColumnRenamed("vertex", "channel_title")
     )
-    labelled = materialize(labelled, "titles")
-    groups = labelled.groupBy("component").agg(
-        F.expr("min(channel_title) AS group_title"),
-        F.expr("count(*) AS group_titles"),
-        F.expr("sum(videos) AS group_videos"),
+    titles = materialize(titles, "titles")
+    groups = titles.groupBy("component").agg(
+        F.min("channel_title").alias("group_title"),
+        F.count("*").alias("group_titles"),
+        F.sum("videos").alias("group_videos"),
     )
-    return lookup(labelled, groups, ["component"]).drop("component", "videos")
+    return lookup(titles, groups, ["component"]).drop("component", "videos")
+
+
+def _channel_entries(rows: DataFrame, *columns: str) -> DataFrame:
+    return latest_entries(rows, "channel_title", *columns).where("channel_title IS NOT NULL")
+
+
+def _larger_channels(group: list[str], size: str) -> Column:
+    """How many channels of the group are larger, where ``count`` channels have each size."""
+    largest_first = Window.partitionBy(*group).orderBy(F.desc(size))
+    return F.sum("count").over(largest_first) - F.col("count")

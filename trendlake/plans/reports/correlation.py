@@ -2,10 +2,11 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlake.functions.literals import text_array
+from trendlake.functions.aggregates import overall_and_by_region
+from trendlake.operators.joins import union_all
 from trendlake.operators.ranking import OrderedGroups
 from trendlake.operators.sizing import group_sizes
 from trendlake.scratch import materialize
@@ -21,32 +22,37 @@ def pearson(rows: DataFrame) -> DataFrame:
 
     The rows are aggregated once, per region; the overall figures pool the regions' moments.
     """
-    regions = _observations(rows, "region").groupBy("region", "pair").agg(
-        F.expr("count(x) AS n"),
-        F.expr("avg(x) AS mean_x"),
-        F.expr("avg(y) AS mean_y"),
-        F.expr("var_pop(x) AS var_x"),
-        F.expr("var_pop(y) AS var_y"),
-        F.expr("covar_pop(x, y) AS covariance"),
-        *[F.expr(f"{end}({side}) AS {end}_{side}") for side in "xy" for end in ("min", "max")],
+    moments = {"mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
+    regions = (
+        _observations(rows, "region")
+        .groupBy("region", "pair")
+        .agg(
+            F.count("x").alias("n"),
+            F.covar_pop("x", "y").alias("covariance"),
+            *[of(side).alias(f"{name}_{side}") for name, of in moments.items() for side in "xy"],
+        )
     )
-    scoped = regions.selectExpr("stack(2, 'all', NULL, 'region', region) AS (scope, region)", "* EXCEPT (region)")
-    pool = "OVER (PARTITION BY scope, region, pair)"
-    shifts = [f"mean_{v} - try_divide(sum(n * mean_{v}) {pool}, sum(n) {pool}) AS d{v}" for v in "xy"]
+    scoped = regions.select(overall_and_by_region(), *regions.drop("region").columns)
+    group, n = ["scope", "region", "pair"], F.col("n")
+    pool = Window.partitionBy(*group)
+
+    def off_centre(mean: Column) -> Column:
+        return mean - F.try_divide(F.sum(n * mean).over(pool), F.sum(n).over(pool))
+
+    def pooled(moment: str, first: str, second: str) -> Column:
+        return F.sum(n * (F.col(moment) + F.col(first) * F.col(second)))
+
+    spread = F.sqrt(pooled("var_x", "dx", "dx") * pooled("var_y", "dy", "dy"))
     # Constants are told by their range, because rounding can leave them a tiny variance.
-    coefficient = """if(
-        min(min_x) < max(max_x) AND min(min_y) < max(max_y),
-        try_divide(
-            sum(n * (covariance + dx * dy)),
-            sqrt(sum(n * (var_x + dx * dx)) * sum(n * (var_y + dy * dy)))),
-        NULL)"""
-    pooled = (
-        scoped.unionByName(_every_pair(rows).selectExpr("'all' AS scope", "*"), allowMissingColumns=True)
-        .selectExpr("*", *shifts)
-        .groupBy("scope", "region", "pair")
-        .agg(F.expr("sum(n) AS pairs"), F.expr(f"{coefficient} AS correlation"))
+    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    coefficient = F.when(both_vary, F.try_divide(pooled("covariance", "dx", "dy"), spread))
+    return (
+        union_all(scoped, _every_pair(rows).withColumn("scope", F.lit("all")))
+        .withColumns({"dx": off_centre(F.col("mean_x")), "dy": off_centre(F.col("mean_y"))})
+        .groupBy(*group)
+        .agg(F.sum(n).alias("pairs"), coefficient.alias("correlation"))
+        .select("scope", "region", *_pair_names(), "pairs", "correlation")
     )
-    return pooled.selectExpr("scope", "region", *_pair_names(), "pairs", "correlation")
 
 
 def spearman(debuts: DataFrame) -> DataFrame:
@@ -55,55 +61,59 @@ def spearman(debuts: DataFrame) -> DataFrame:
     Only distinct values are ranked. A metric can have as many as there are videos, so its ranks are
     computed in slices; a feature is an hour or a length and has few.
     """
-    measures = materialize(debuts.select(*FEATURES, *METRICS), "debuts")
-    observed = _observations(measures).where("x IS NOT NULL")
-    metric_values = observed.groupBy("pair", "y").agg(F.expr("count(*) AS n"))
+    observed = _observations(debuts).where("x IS NOT NULL")
+    cells = materialize(observed.groupBy("pair", "x", "y").count(), "value-pairs")
+    metric_values = cells.groupBy("pair", "y").agg(F.sum("count").alias("n"))
     metric_ranks = (
-        OrderedGroups(metric_values, ["pair"], ["y"], group_sizes(observed, ["pair"]))
+        OrderedGroups(metric_values, ["pair"], ["y"], group_sizes(cells, ["pair"]))
         .running_total("reached", "n")
         .total("size", "n")
         .result()
-        .selectExpr("pair", "y", f"{_centred_rank('reached', 'size')} AS rank_y")
+        .select("pair", "y", _centred_rank(F.col("reached"), F.col("size")).alias("rank_y"))
     )
+    count, rank_x, rank_y = F.col("count"), F.col("rank_x"), F.col("rank_y")
+    in_pair = Window.partitionBy("pair")
+    reached, size = F.sum("n").over(in_pair.orderBy("x")), F.sum("n").over(in_pair)
     feature_values = (
-        observed.groupBy("pair", "x", "y")
-        .count()
-        .join(metric_ranks, ["pair", "y"])
+        cells.join(metric_ranks, ["pair", "y"])
         .groupBy("pair", "x")
         .agg(
-            F.expr("sum(count) AS n"),
-            F.expr("sum(count * rank_y) AS sum_y"),
-            F.expr("sum(count * rank_y * rank_y) AS squares_y"),
+            F.sum(count).alias("n"),
+            F.sum(count * rank_y).alias("sum_y"),
+            F.sum(count * rank_y * rank_y).alias("squares_y"),
         )
+        .withColumn("rank_x", _centred_rank(reached, size))
     )
-    rank_x = _centred_rank("sum(n) OVER (PARTITION BY pair ORDER BY x)", "sum(n) OVER (PARTITION BY pair)")
-    coefficient = "try_divide(sum(rank_x * sum_y), sqrt(sum(n * rank_x * rank_x) * sum(squares_y)))"
+    spread = F.sqrt(F.sum(F.col("n") * rank_x * rank_x) * F.sum("squares_y"))
+    coefficient = F.try_divide(F.sum(rank_x * F.col("sum_y")), spread)
     return (
-        feature_values.selectExpr("*", f"{rank_x} AS rank_x")
-        .unionByName(_every_pair(debuts), allowMissingColumns=True)
+        union_all(feature_values, _every_pair(debuts))
         .groupBy("pair")
-        .agg(F.expr("sum(n) AS videos"), F.expr(f"{coefficient} AS correlation"))
-        .selectExpr(*_pair_names(), "videos", "correlation")
+        .agg(F.sum("n").alias("videos"), coefficient.alias("correlation"))
+        .select(*_pair_names(), "videos", "correlation")
     )
 
 
 def _observations(rows: DataFrame, *kept: str) -> DataFrame:
     """A row per ``pair`` with its feature ``x`` and metric ``y``, both null if either is."""
-    cells = [f"{i}, double({feature}), double({metric})" for i, (feature, metric) in enumerate(_PAIRS)]
-    stacked = rows.selectExpr(*kept, f"stack({len(_PAIRS)}, {', '.join(cells)}) AS (pair, x, y)")
-    return stacked.selectExpr(*kept, "pair", "if(y IS NULL, NULL, x) AS x", "if(x IS NULL, NULL, y) AS y")
+    numbers = {name: F.col(name).cast("double") for name in [*FEATURES, *METRICS]}
+    cells = [cell for i, (x, y) in enumerate(_PAIRS) for cell in (F.lit(i), numbers[x], numbers[y])]
+    stacked = rows.select(*kept, F.stack(F.lit(len(_PAIRS)), *cells).alias("pair", "x", "y"))
+    both = F.isnotnull("x") & F.isnotnull("y")
+    return stacked.withColumns({side: F.when(both, F.col(side)) for side in "xy"})
 
 
 def _every_pair(rows: DataFrame) -> DataFrame:
     """A weightless row per pair, so that a pair without observations is still reported."""
-    return rows.sparkSession.range(len(_PAIRS), numPartitions=1).selectExpr("int(id) AS pair", "0L AS n")
+    numbers = rows.sparkSession.range(len(_PAIRS), numPartitions=1)
+    return numbers.select(F.col("id").cast("int").alias("pair"), F.lit(0).alias("n"))
 
 
-def _pair_names() -> list[str]:
-    features, metrics = zip(*_PAIRS, strict=True)
-    return [f"{text_array(features)}[pair] AS feature", f"{text_array(metrics)}[pair] AS metric"]
+def _pair_names() -> list[Column]:
+    features, metrics = (F.lit(list(names)) for names in zip(*_PAIRS, strict=True))
+    return [F.get(features, "pair").alias("feature"), F.get(metrics, "pair").alias("metric")]
 
 
-def _centred_rank(reached: str, size: str) -> str:
+def _centred_rank(reached: Column, size: Column) -> Column:
     """The mean rank of ``n`` tied values, less the mean rank of all values."""
-    return f"({reached} - (n + {size}) / 2)"
+    return reached - (F.col("n") + size) / 2

@@ -1,16 +1,23 @@
 """Totals that dashboards can look up instead of scanning the charts."""
 
-import functools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions.measures import with_month
+from trendlake.operators.joins import union_all
 from trendlake.plans.chart_rows import on_a_chart
 from trendlake.schemas import CHART_KEY
+from trendlake.scratch import materialize
 
 # The dimensions of the cube, and the flag that marks each as left out.
-_DIMENSIONS = {"region": "all_regions", "month_start": "all_months", "category_title": "all_categories"}
+_DIMENSIONS = {
+    "region": "all_regions",
+    "month_start": "all_months",
+    "category_title": "all_categories",
+}
+
+# What is counted once however often it occurs, and the column that identifies it.
+_MEMBERS = {"channels": "channel_title", "videos": "video_id"}
 
 # A sketch of 2^14 registers takes at most 16 KB and has a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -19,53 +26,56 @@ _SKETCH_BITS = 14
 def cube(titled: DataFrame) -> DataFrame:
     """Totals for all eight ways of keeping or leaving out region, month and category.
 
-    One cube with two distinct counts would copy each row 24 times. Instead the sums, the videos
-    and the channels are each reduced as far as they can be before they are cubed.
+    One cube with two distinct counts would copy each row 24 times. Instead a video's days are
+    merged first, and then the sums, the videos and the channels are each reduced as far as they
+    can be before they are cubed.
     """
-    rows = titled.selectExpr("*", "trunc(trending_date, 'month') AS month_start")
-    flags = [F.expr(f"grouping({name}) = 1 AS {flag}") for name, flag in _DIMENSIONS.items()]
-
-    def distinct_count(column: str, name: str) -> DataFrame:
-        members = rows.select(*_DIMENSIONS, column).distinct()
-        return members.cube(*_DIMENSIONS).agg(*flags, F.expr(f"count(DISTINCT {column}) AS {name}"))
-
     additive = {
-        "row_count": "count(*)",
-        "total_views": "sum(views)",
-        "rate_sum": "sum(engagement_rate)",
-        "rated_rows": "count(engagement_rate)",
+        "row_count": F.count("*"),
+        "total_views": F.sum("views"),
+        "rate_sum": F.sum("engagement_rate"),
+        "rated_rows": F.count("engagement_rate"),
     }
-    cells = rows.groupBy(*_DIMENSIONS).agg(*[F.expr(f"{how} AS {name}") for name, how in additive.items()])
-    sums = cells.cube(*_DIMENSIONS).agg(*flags, *[F.expr(f"sum({name}) AS {name}") for name in additive])
-
-    parts = [sums, distinct_count("video_id", "videos"), distinct_count("channel_title", "channels")]
-    stacked = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.groupBy(*_DIMENSIONS.values(), *_DIMENSIONS).agg(
-        *[F.expr(f"max({name}) AS {name}") for name in ("row_count", "videos", "channels", "total_views")],
-        F.expr("try_divide(max(rate_sum), max(rated_rows)) AS avg_engagement_rate"),
+    cells = (
+        titled.withColumn("month_start", F.trunc("trending_date", "month"))
+        .groupBy(*_DIMENSIONS, *_MEMBERS.values())
+        .agg(*[total.alias(name) for name, total in additive.items()])
+    )
+    cells = materialize(cells, "cube-cells")
+    flags = [(F.grouping(name) == 1).alias(flag) for name, flag in _DIMENSIONS.items()]
+    totals = [F.sum(name).alias(name) for name in additive]
+
+    def distinct_count(name: str, column: str) -> DataFrame:
+        members = cells.select(*_DIMENSIONS, column).distinct()
+        return members.cube(*_DIMENSIONS).agg(*flags, F.count_distinct(column).alias(name))
+
+    sums = cells.groupBy(*_DIMENSIONS).agg(*totals).cube(*_DIMENSIONS).agg(*flags, *totals)
+    parts = union_all(sums, *[distinct_count(*member) for member in _MEMBERS.items()])
+    return parts.groupBy(*_DIMENSIONS.values(), *_DIMENSIONS).agg(
+        *[F.max(name).alias(name) for name in ("row_count", "videos", "channels", "total_views")],
+        F.try_divide(F.max("rate_sum"), F.max("rated_rows")).alias("avg_engagement_rate"),
     )
 
 
 def daily_sketches(rows: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the channels and one of the videos of each region and day."""
 
-    def sketch(column: str) -> str:
+    def sketch(column: str) -> Column:
         # Sketches skip empty text, so the values are hashed first.
-        return f"hll_sketch_agg(if({column} IS NULL, NULL, xxhash64({column})), {_SKETCH_BITS})"
+        return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _SKETCH_BITS)
 
-    charts = on_a_chart(rows).groupBy(*CHART_KEY)
-    return with_month(
-        charts.agg(F.expr(f"{sketch('channel_title')} AS channels"), F.expr(f"{sketch('video_id')} AS videos"))
-    )
+    sketches = [sketch(column).alias(name) for name, column in _MEMBERS.items()]
+    return with_month(on_a_chart(rows).groupBy(*CHART_KEY).agg(*sketches))
 
 
 def unique_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct channels and videos per region and month, per region and overall, from sketches."""
-    names = ("channels", "videos")
-    unions = [F.expr(f"hll_union_agg({name}) AS {name}") for name in names]
+    unions = [F.hll_union_agg(name).alias(name) for name in _MEMBERS]
     months = sketches.groupBy("region", "year", "month").agg(*unions)
-    scopes = {"month": months, "region": months.groupBy("region").agg(*unions), "all": months.agg(*unions)}
-    labelled = [merged.selectExpr(f"'{scope}' AS scope", "*") for scope, merged in scopes.items()]
-    stacked = functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
-    estimates = [f"hll_sketch_estimate({name}) AS unique_{name}" for name in names]
-    return stacked.selectExpr("scope", "region", "year", "month", *estimates)
+    scopes = union_all(
+        months.withColumn("scope", F.lit("month")),
+        months.groupBy("region").agg(*unions).withColumn("scope", F.lit("region")),
+        months.agg(*unions).withColumn("scope", F.lit("all")),
+    )
+    estimates = [F.hll_sketch_estimate(name).alias(f"unique_{name}") for name in _MEMBERS]
+    return scopes.select("scope", "region", "year", "month", *estimates)

@@ -1,14 +1,19 @@
 """How engagement varies with the way a video is published."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import percent
 from trendlake.functions.measures import engagement_tier
 from trendlake.operators.joins import lookup
 from trendlake.operators.quantiles import exact_quantiles
+from trendlake.plans.chart_rows import latest_entries
 from trendlake.schemas import CATEGORY_KEY, ENTRY_KEY
 from trendlake.scratch import materialize
 
+# The floored rate is a percentage with four decimal places.
+_UNITS_PER_PERCENT = 10_000
+
 # Rates this close to a fence count as on it, whatever rounding did to either.
 _FENCE_SLACK = 1e-9
 
@@ -18,63 +23,78 @@ def floored_rates(rows: DataFrame) -> DataFrame:
 
     Whole-number arithmetic finds the exact halves, which go to the even digit.
     """
-    scaled = rows.selectExpr(
-        *ENTRY_KEY,
-        "processed_at",
-        "(CAST(likes AS decimal(20)) + dislikes + comment_count) * 1000000 AS dividend",
-        "greatest(views, 1) AS divisor",
-    )
-    divided = scaled.selectExpr("*", "pmod(dividend, divisor) AS rest").selectExpr(
-        "*", "CAST((dividend - rest) / divisor AS decimal(30)) AS units"
+    reactions = F.col("likes").cast("decimal(20)") + F.col("dislikes") + F.col("comment_count")
+    dividend, divisor = reactions * (100 * _UNITS_PER_PERCENT), F.greatest("views", F.lit(1))
+    rest, units = F.col("rest"), F.col("units")
+    goes_up = (2 * rest > divisor) | ((2 * rest == divisor) & (units % 2 != 0))
+    rate = (units + goes_up.cast("int")).cast("double") / _UNITS_PER_PERCENT
+    return (
+        rows.withColumn("rest", F.pmod(dividend, divisor))
+        .withColumn("units", ((dividend - rest) / divisor).cast("decimal(30)"))
+        .select(*ENTRY_KEY, "processed_at", rate.alias("engagement_rate"))
+        .withColumn("strict_tier", engagement_tier(F.col("engagement_rate"), strict=True))
     )
-    goes_up = "2 * rest > divisor OR (2 * rest = divisor AND units % 2 != 0)"
-    rate = f"double(units + int({goes_up})) / 10000"
-    rates = divided.selectExpr(*ENTRY_KEY, "processed_at", f"{rate} AS engagement_rate")
-    return rates.selectExpr("*", f"{engagement_tier('engagement_rate', strict=True)} AS strict_tier")
 
 
 def by_publish_time(rows: DataFrame) -> DataFrame:
     """Reach, engagement and time to trend per region, weekday (Sunday is 1) and UTC hour."""
     published = rows.where("published_at IS NOT NULL")
     return published.groupBy("region", "publish_day_of_week", "publish_hour").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(DISTINCT video_id) AS videos"),
-        *[F.expr(f"avg({name}) AS avg_{name}") for name in ("views", "engagement_rate", "days_to_trend")],
+        F.count("*").alias("row_count"),
+        F.count_distinct("video_id").alias("videos"),
+        F.avg("views").alias("avg_views"),
+        F.avg("engagement_rate").alias("avg_engagement_rate"),
+        F.avg("days_to_trend").alias("avg_days_to_trend"),
     )
 
 
 def tier_mix(rows: DataFrame) -> DataFrame:
     """How the rows of each region and length of description divide into engagement tiers."""
-    tiers = rows.groupBy("region", "content_type", "engagement_tier").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("avg(views) AS avg_views"),
-        F.expr("count_if(comments_disabled OR ratings_disabled) AS restricted_rows"),
+    group = ["region", "content_type"]
+    tiers = rows.groupBy(*group, "engagement_tier").agg(
+        F.count("*").alias("row_count"),
+        F.avg("views").alias("avg_views"),
+        F.count_if(F.col("comments_disabled") | F.col("ratings_disabled")).alias("restricted_rows"),
+    )
+    share = percent("row_count", F.sum("row_count").over(Window.partitionBy(*group)))
+    return tiers.select(
+        *group,
+        "engagement_tier",
+        "row_count",
+        "avg_views",
+        share.alias("share_pct"),
+        "restricted_rows",
     )
-    share = "100 * row_count / sum(row_count) OVER (PARTITION BY region, content_type)"
-    return tiers.selectExpr("* EXCEPT (restricted_rows)", f"{share} AS share_pct", "restricted_rows")
 
 
 def by_title_length(titled_debuts: DataFrame, band: int = 10) -> DataFrame:
     """Exact median first-day views and engagement per category and band of title length."""
-    group = ["category_title", "length_from"]
-    samples = titled_debuts.where("title_length IS NOT NULL").selectExpr(
+    group, length = ["category_title", "length_from"], F.col("title_length")
+    views = F.col("views").cast("double")
+    both_measures = F.stack(F.lit(2), F.lit(True), views, F.lit(False), "engagement_rate")
+    samples = titled_debuts.where(length.isNotNull()).select(
         "category_title",
-        f"title_length - title_length % {band} AS length_from",
-        "stack(2, true, double(views), false, engagement_rate) AS (is_views, value)",
+        (length - length % band).alias("length_from"),
+        both_measures.alias("is_views", "value"),
+    )
+    medians = exact_quantiles(
+        materialize(samples, "debuts"), [*group, "is_views"], "value", {"median": 0.5}
     )
-    medians = exact_quantiles(materialize(samples, "debuts"), [*group, "is_views"], "value", {"median": 0.5})
+    is_views, median = F.col("is_views"), F.col("median")
     return medians.groupBy(*group).agg(
-        F.expr("max(row_count) FILTER (WHERE is_views) AS videos"),
-        F.expr("max(median) FILTER (WHERE is_views) AS median_views"),
-        F.expr("max(median) FILTER (WHERE NOT is_views) AS median_engagement_rate"),
+        F.max("row_count").alias("videos"),
+        F.max(F.when(is_views, median)).alias("median_views"),
+        F.max(F.when(~is_views, median)).alias("median_engagement_rate"),
     )
 
 
-def outliers(entries: DataFrame, reach: float = 3) -> DataFrame:
-    """The entries more than ``reach`` interquartile ranges above their region's and category's Q3."""
-    rated = entries.where("views > 0 AND engagement_rate IS NOT NULL")
-    rates = materialize(rated.select(*ENTRY_KEY, "category_id", "engagement_rate"), "rates")
+def outliers(rows: DataFrame, reach: float = 3) -> DataFrame:
+    """The entries over ``reach`` interquartile ranges above their region's and category's Q3."""
+    entries = latest_entries(rows, "category_id", "engagement_rate", "views")
+    rated = entries.where("views > 0 AND engagement_rate IS NOT NULL").drop("views")
+    rates = materialize(rated, "rates")
     quartiles = exact_quantiles(rates, CATEGORY_KEY, "engagement_rate", {"q1": 0.25, "q3": 0.75})
-    fences = quartiles.selectExpr(*CATEGORY_KEY, f"q3 + {reach}D * (q3 - q1) AS upper_fence")
-    fenced = lookup(rates, materialize(fences, "fences"), CATEGORY_KEY, "inner")
-    return fenced.where(f"engagement_rate - upper_fence > {_FENCE_SLACK}")
+    fence = F.col("q3") + reach * (F.col("q3") - F.col("q1"))
+    fences = materialize(quartiles.select(*CATEGORY_KEY, fence.alias("upper_fence")), "fences")
+    fenced = lookup(rates, fences, CATEGORY_KEY, "inner")
+    return fenced.where(F.col("engagement_rate") - F.col("upper_fence") > _FENCE_SLACK)

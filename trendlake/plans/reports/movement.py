@@ -1,19 +1,18 @@
 """How videos enter, climb, stay on and leave the charts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import sum_if
 from trendlake.operators.ranking import OrderedGroups
 from trendlake.operators.sizing import group_sizes
-from trendlake.plans.chart_rows import latest_entries, on_a_chart, with_category_title
+from trendlake.plans.chart_rows import day_by_day, latest_entries, on_a_chart
 from trendlake.schemas import CHART_KEY, ENTRY_KEY
 
-_DAY_BY_DAY = "OVER (PARTITION BY video_id, region ORDER BY trending_date)"
-
 
 def ranked_entries(rows: DataFrame, *kept: str) -> DataFrame:
     """The entries with their views, the ``kept`` columns and their place on the chart."""
-    entries = latest_entries(rows.select(*ENTRY_KEY, "views", "processed_at", *kept)).drop("processed_at")
+    entries = latest_entries(rows, "views", *kept)
     sizes = group_sizes(on_a_chart(rows), CHART_KEY)
     charts = OrderedGroups(entries, CHART_KEY, [F.desc("views"), "video_id"], sizes)
     return charts.row_number("trending_rank").result()
@@ -21,90 +20,108 @@ def ranked_entries(rows: DataFrame, *kept: str) -> DataFrame:
 
 def lifecycles(rows: DataFrame) -> DataFrame:
     """One row per video and region: entry, best rank, exit and the views gained in between."""
-    return ranked_entries(rows, "days_to_trend", "title").groupBy("video_id", "region").agg(
-        F.expr("min(trending_date) AS first_date"),
-        F.expr("max(trending_date) AS last_date"),
-        F.expr("int(count(*)) AS chart_days"),
-        F.expr("min(trending_rank) AS best_rank"),
-        F.expr("min(struct(trending_rank, trending_date)).trending_date AS best_rank_date"),
-        F.expr("min_by(views, trending_date) AS first_views"),
-        F.expr("max_by(views, trending_date) - min_by(views, trending_date) AS views_gained"),
-        F.expr("min_by(days_to_trend, trending_date) AS days_to_trend"),
-        F.expr("size(collect_set(title)) AS titles"),
+    day = F.col("trending_date")
+    first_views = F.min_by("views", day)
+    entries = ranked_entries(rows, "days_to_trend", "title")
+    return entries.groupBy("video_id", "region").agg(
+        F.min(day).alias("first_date"),
+        F.max(day).alias("last_date"),
+        F.count("*").cast("int").alias("chart_days"),
+        F.min("trending_rank").alias("best_rank"),
+        F.min_by(day, F.struct("trending_rank", day)).alias("best_rank_date"),
+        first_views.alias("first_views"),
+        (F.max_by("views", day) - first_views).alias("views_gained"),
+        F.min_by("days_to_trend", day).alias("days_to_trend"),
+        F.size(F.collect_set("title")).alias("titles"),
     )
 
 
 def rank_moves(rows: DataFrame) -> DataFrame:
     """How each entry's rank and views changed since the video was last on that region's chart."""
-    moves = ranked_entries(rows).selectExpr(
-        *ENTRY_KEY,
-        "trending_rank",
-        f"datediff(trending_date, lag(trending_date) {_DAY_BY_DAY}) AS days",
-        f"lag(trending_rank) {_DAY_BY_DAY} - trending_rank AS rank_change",
-        f"views - lag(views) {_DAY_BY_DAY} AS views_gained",
+    timeline, days = day_by_day(), F.col("days")
+    moves = ranked_entries(rows).withColumns(
+        {
+            "days": F.datediff("trending_date", F.lag("trending_date").over(timeline)),
+            "rank_change": F.lag("trending_rank").over(timeline) - F.col("trending_rank"),
+            "views_gained": F.col("views") - F.lag("views").over(timeline),
+        }
     )
-    return moves.selectExpr(
+    status = F.when(days.isNull(), "new").when(days == 1, "stayed").otherwise("returned")
+    return moves.select(
         *ENTRY_KEY,
         "trending_rank",
-        "CASE WHEN days IS NULL THEN 'new' WHEN days = 1 THEN 'stayed' ELSE 'returned' END AS status",
+        status.alias("status"),
         "rank_change",
         "views_gained",
-        "views_gained / days AS gain_per_day",
+        (F.col("views_gained") / days).alias("gain_per_day"),
     )
 
 
 def streaks(rows: DataFrame) -> DataFrame:
     """Every unbroken run of days of a video in a region, and the days it was away before."""
-    absences = _appearances(rows).selectExpr("*", "datediff(trending_date, last_seen) - 1 AS away")
-    numbered = absences.selectExpr("*", f"int(count_if(away IS DISTINCT FROM 0) {_DAY_BY_DAY}) AS streak_number")
-    return numbered.groupBy("video_id", "region", "streak_number").agg(
-        F.expr("min(trending_date) AS start_date"),
-        F.expr("max(trending_date) AS end_date"),
-        F.expr("int(count(*)) AS days"),
-        F.expr("max(nullif(away, 0)) AS days_away"),
+    starts_streak = ~F.col("away").eqNullSafe(0)
+    return (
+        _appearances(rows)
+        .withColumn("away", F.datediff("trending_date", "last_seen") - 1)
+        .withColumn("streak_number", F.count_if(starts_streak).over(day_by_day()).cast("int"))
+        .groupBy("video_id", "region", "streak_number")
+        .agg(
+            F.min("trending_date").alias("start_date"),
+            F.max("trending_date").alias("end_date"),
+            F.count("*").cast("int").alias("days"),
+            F.max(F.nullifzero("away")).alias("days_away"),
+        )
     )
 
 
 def turnover(rows: DataFrame) -> DataFrame:
-    """Per chart, the videos that stayed, entered and dropped out since the region's previous one."""
-    cohorts = _appearances(rows).groupBy(*CHART_KEY, "last_seen").count()
-    earlier_days = "OVER (PARTITION BY region ORDER BY trending_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    charts = (
-        cohorts.selectExpr("*", f"max(trending_date) {earlier_days} AS previous_date")
+    """Per chart, the videos that stayed, entered and dropped out since the region's last one."""
+    in_region = Window.partitionBy("region").orderBy(F.unix_date("trending_date"))
+    earlier_days = in_region.rangeBetween(Window.unboundedPreceding, -1)
+    stayed = F.col("stayed")
+    return (
+        _appearances(rows)
+        .groupBy(*CHART_KEY, "last_seen")
+        .count()
+        .withColumn("previous_date", F.max("trending_date").over(earlier_days))
         .groupBy(*CHART_KEY, "previous_date")
         .agg(
-            F.expr("sum(count) AS videos"),
-            F.expr("sum(if(last_seen = previous_date, count, 0)) AS stayed"),
+            F.sum("count").alias("videos"),
+            sum_if(F.col("last_seen") == F.col("previous_date"), "count").alias("stayed"),
         )
+        .withColumn("entered", F.col("videos") - stayed)
+        .withColumn("dropped", F.lag("videos", default=0).over(in_region) - stayed)
     )
-    previous_size = "lag(videos, 1, 0) OVER (PARTITION BY region ORDER BY trending_date)"
-    return charts.selectExpr("*", "videos - stayed AS entered", f"{previous_size} - stayed AS dropped")
 
 
-def retention(rows: DataFrame, categories: DataFrame, days: int = 14) -> DataFrame:
+def retention(titled: DataFrame, days: int = 14) -> DataFrame:
     """Per category, the share of newcomers that is on the chart 1 to ``days`` days later.
 
     A newcomer counts for a day only if the data reaches that far.
     """
-    followed = latest_entries(rows.select(*ENTRY_KEY, "category_id", "processed_at")).selectExpr(
-        "region",
-        f"first(category_id) {_DAY_BY_DAY} AS category_id",
-        f"first(trending_date) {_DAY_BY_DAY} AS start",
-        f"datediff(trending_date, first(trending_date) {_DAY_BY_DAY}) AS age",
+    timeline, age = day_by_day(), F.col("age")
+    cohorts = (
+        latest_entries(titled, "category_title")
+        .withColumn("category_title", F.first("category_title").over(timeline))
+        .withColumn("start", F.first("trending_date").over(timeline))
+        .withColumn("age", F.datediff("trending_date", "start"))
+        .where(age <= days)
+        .groupBy("category_title", "start", "age")
+        .count()
     )
-    cohorts = followed.where(f"age <= {days}").groupBy(*followed.columns).count()
-    last_day = on_a_chart(rows).selectExpr("max(trending_date)").scalar()
+    # A start is the base of every offset, a later entry counts for its own offset only.
+    offsets = F.when(age == 0, F.sequence(F.lit(1), F.lit(days))).otherwise(F.array(age))
+    last_day = on_a_chart(titled).agg(F.max("trending_date")).scalar()
     return (
-        with_category_title(cohorts, categories)
-        .selectExpr("*", f"explode(if(age = 0, sequence(1, {days}), array(age))) AS day_offset")
-        .where(F.expr("start + day_offset") <= last_day)
+        cohorts.withColumn("day_offset", F.explode(offsets))
+        .where(F.date_add("start", "day_offset") <= last_day)
         .groupBy("category_title", "day_offset")
-        .agg(F.expr("sum(if(age = 0, count, 0)) AS starts"), F.expr("sum(if(age > 0, count, 0)) AS retained"))
-        .selectExpr("*", "retained / starts AS retention")
+        .agg(sum_if(age == 0, "count").alias("starts"), sum_if(age > 0, "count").alias("retained"))
+        .withColumn("retention", F.col("retained") / F.col("starts"))
     )
 
 
 def _appearances(rows: DataFrame) -> DataFrame:
     """Each day a video was on a region's chart, with the day it was ``last_seen`` there before."""
     days = on_a_chart(rows).select(*ENTRY_KEY).distinct()
-    return days.selectExpr("*", f"lag(trending_date) {_DAY_BY_DAY} AS last_seen")
+    return days.withColumn("last_seen", F.lag("trending_date").over(day_by_day()))

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans.chart_rows import (
     debuts,
-    latest_entries,
     read_categories,
     read_rows,
     read_titled_rows,
@@ -59,17 +58,17 @@ def category_region_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def category_share_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell which categories won or lost share against the month before."""
-    return categories.share_shift(_titled_entries(spark, tables_dir))
+    return categories.share_shift(read_titled_rows(spark, tables_dir))
 
 
 def rolling_category_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give seven-day entries, videos and mean views per region, category and day."""
-    return categories.trailing_week(_titled_entries(spark, tables_dir))
+    return categories.trailing_week(read_titled_rows(spark, tables_dir))
 
 
 def category_top_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pick the three videos with the most views per region, month and category."""
-    return categories.top_videos(_titled_entries(spark, tables_dir))
+    return categories.top_videos(read_titled_rows(spark, tables_dir))
 
 
 def region_video_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,13 +122,12 @@ def engagement_tier_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def title_length_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare median first-day results between short and long titles in each category."""
-    first_rows = debuts(read_rows(spark, tables_dir))
-    return engagement.by_title_length(with_category_title(first_rows, read_categories(spark, tables_dir)))
+    return engagement.by_title_length(debuts(read_titled_rows(spark, tables_dir)))
 
 
 def engagement_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the entries whose engagement is extreme for their region and category."""
-    return engagement.outliers(latest_entries(read_rows(spark, tables_dir)))
+    return engagement.outliers(read_rows(spark, tables_dir))
 
 
 def engagement_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,12 +142,12 @@ def engagement_rank_correlation(spark: SparkSession, tables_dir: str) -> DataFra
 
 def channel_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank every channel of each region by its number of chart entries."""
-    return channels.leaderboard(latest_entries(read_rows(spark, tables_dir)))
+    return channels.leaderboard(read_rows(spark, tables_dir))
 
 
 def channel_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure month by month how unevenly channels share each region's charts."""
-    return channels.concentration(latest_entries(read_rows(spark, tables_dir)))
+    return channels.concentration(read_rows(spark, tables_dir))
 
 
 def channel_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,9 +177,4 @@ def chart_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chart_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw each category's two-week retention curve."""
-    return movement.retention(read_rows(spark, tables_dir), read_categories(spark, tables_dir))
-
-
-def _titled_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    entries = latest_entries(read_rows(spark, tables_dir))
-    return with_category_title(entries, read_categories(spark, tables_dir))
+    return movement.retention(read_titled_rows(spark, tables_dir))

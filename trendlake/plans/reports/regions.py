@@ -4,7 +4,7 @@ Videos are first reduced to their pattern of regions and counted per pattern. Re
 only within those patterns, so a pairing never involves more than the handful of regions.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.plans.chart_rows import on_a_chart
@@ -13,48 +13,62 @@ from trendlake.plans.chart_rows import on_a_chart
 def video_overlap(rows: DataFrame) -> DataFrame:
     """For every two regions, the videos they share and their Jaccard similarity."""
     located = rows.where("region IS NOT NULL")
-    reach = located.groupBy("video_id").agg(F.expr("sort_array(collect_set(region)) AS regions"))
+    pattern = F.sort_array(F.collect_set("region")).alias("regions")
+    patterns = located.groupBy("video_id").agg(pattern).groupBy("regions").count()
     # A weightless pattern of all regions brings in the pairs that share nothing.
-    everywhere = located.select("region").distinct().selectExpr("collect_list(region) AS regions", "0L AS count")
-    shared = (
-        reach.groupBy("regions")
-        .count()
-        .unionByName(everywhere)
-        .selectExpr("*", "explode(regions) AS region_a")
-        .selectExpr("*", "explode(regions) AS region_b")
+    everywhere = located.select("region").distinct().agg(pattern, F.lit(0).alias("count"))
+    shared = F.col("shared_videos")
+
+    def videos_of(side: str) -> Column:
+        """A region shares the most with itself: all of its videos."""
+        return F.max(shared).over(Window.partitionBy(side))
+
+    return (
+        patterns.unionByName(everywhere)
+        .withColumn("region_a", F.explode("regions"))
+        .withColumn("region_b", F.explode("regions"))
         .groupBy("region_a", "region_b")
-        .agg(F.expr("sum(count) AS shared_videos"))
-    )
-    # A region shares the most with itself: all of its videos.
-    sized = shared.selectExpr(
-        "region_a",
-        "region_b",
-        "max(shared_videos) OVER (PARTITION BY region_a) AS videos_a",
-        "max(shared_videos) OVER (PARTITION BY region_b) AS videos_b",
-        "shared_videos",
+        .agg(F.sum("count").alias("shared_videos"))
+        .select(
+            "region_a",
+            "region_b",
+            videos_of("region_a").alias("videos_a"),
+            videos_of("region_b").alias("videos_b"),
+            shared,
+        )
+        .where("region_a < region_b")
+        .withColumn("jaccard", shared / (F.col("videos_a") + F.col("videos_b") - shared))
     )
-    jaccard = "shared_videos / (videos_a + videos_b - shared_videos)"
-    return sized.where("region_a < region_b").selectExpr("*", f"{jaccard} AS jaccard")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """How many videos reach one region's chart after another's, and how many days later."""
-    arrivals = on_a_chart(rows).groupBy("video_id", "region").agg(F.expr("min(trending_date) AS day"))
-    journeys = arrivals.groupBy("video_id").agg(F.expr("sort_array(collect_list(struct(day, region))) AS stops"))
-    from_start = "transform(stops, stop -> struct(datediff(stop.day, stops[0].day) AS day, stop.region AS region))"
-    legs = (
-        journeys.groupBy(F.expr(f"{from_start} AS stops"))
+    first_day = F.get("stops", 0)["day"]
+
+    def from_start(stop: Column) -> Column:
+        return stop.withField("day", F.datediff(stop["day"], first_day))
+
+    journeys = (
+        on_a_chart(rows)
+        .groupBy("video_id", "region")
+        .agg(F.min("trending_date").alias("day"))
+        .groupBy("video_id")
+        .agg(F.sort_array(F.collect_list(F.struct("day", "region"))).alias("stops"))
+        .groupBy(F.transform("stops", from_start).alias("stops"))
         .count()
-        .selectExpr("*", "explode(stops) AS origin")
-        .selectExpr("count", "origin", "explode(stops) AS target")
-        .where("origin.day < target.day OR origin = target")
-        .groupBy(F.expr("origin.region AS from_region"), F.expr("target.region AS to_region"))
+    )
+    legs = (
+        journeys.select("*", F.inline("stops").alias("from_day", "from_region"))
+        .select("*", F.inline("stops").alias("to_day", "to_region"))
+        .withColumn("lag", F.col("to_day") - F.col("from_day"))
+        .where("lag > 0 OR from_region = to_region")
+        .groupBy("from_region", "to_region")
         .agg(
-            F.expr("sum(count) AS videos"),
-            F.expr("sum(count * (target.day - origin.day)) / sum(count) AS avg_lag_days"),
-            F.expr("max(target.day - origin.day) AS max_lag_days"),
+            F.sum("count").alias("videos"),
+            (F.sum(F.col("count") * F.col("lag")) / F.sum("count")).alias("avg_lag_days"),
+            F.max("lag").alias("max_lag_days"),
         )
     )
     # The leg from a region to itself counts all videos that arrived there.
-    share = "videos / max(videos) OVER (PARTITION BY from_region)"
-    return legs.selectExpr("*", f"{share} AS share").where("from_region != to_region")
+    arrived = F.max("videos").over(Window.partitionBy("from_region"))
+    return legs.withColumn("share", F.col("videos") / arrived).where("from_region != to_region")

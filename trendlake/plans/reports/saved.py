@@ -3,12 +3,13 @@
 import functools
 from datetime import UTC, date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import percent
 from trendlake.operators.top import top_n
-from trendlake.plans.warehouse.enrich import monthly_summary
 from trendlake.plans.warehouse.lake import Lake
+from trendlake.plans.warehouse.summary import monthly_summary
 from trendlake.schemas import CHART_KEY
 from trendlake.session import concurrently
 
@@ -29,7 +30,7 @@ _ENGAGEMENT_PLACES = {
 
 def latest_chart_day(rows: DataFrame) -> date | None:
     """The last day with a chart, which stands in for today when reporting on history."""
-    return rows.selectExpr("max(trending_date)").first()[0]
+    return rows.agg(F.max("trending_date")).first()[0]
 
 
 def top_trending(
@@ -41,14 +42,14 @@ def top_trending(
     """
     since = (as_of or datetime.now(UTC).date()) - timedelta(days=days)
     # The condition on year and month is implied, but lets Spark skip older partitions unread.
-    recent = titled.where(
-        f"trending_date >= DATE '{since}' AND year * 12 + month >= {since.year * 12 + since.month}"
-    )
+    in_recent_month = F.col("year") * 12 + F.col("month") >= since.year * 12 + since.month
+    recent = titled.where(in_recent_month & (F.col("trending_date") >= since))
     if "trending_rank" in titled.columns:
-        heads = recent.where(f"trending_rank <= {ranks}")
+        heads = recent.where(F.col("trending_rank") <= ranks)
     else:
-        heads = top_n(recent, CHART_KEY, "views DESC, video_id, processed_at", ranks, "trending_rank")
-    return heads.selectExpr(
+        order = [F.desc("views"), "video_id", "processed_at"]
+        heads = top_n(recent, CHART_KEY, order, ranks, "trending_rank")
+    return heads.select(
         "region",
         "trending_rank",
         "title",
@@ -67,30 +68,30 @@ def top_trending(
 def engagement_analysis(titled: DataFrame, min_year: int = MIN_YEAR) -> DataFrame:
     """Average reach, engagement and presentation per region and category, most engaging first."""
     averages = [
-        F.expr(f"round(avg({name}), {places}) AS avg_{name}")
+        F.round(F.avg(name), places).alias(f"avg_{name}")
         for name, places in _ENGAGEMENT_PLACES.items()
     ]
     return (
-        titled.where(f"year >= {min_year}")
+        titled.where(F.col("year") >= min_year)
         .groupBy("region", "category_title")
-        .agg(F.expr("count(*) AS video_count"), *averages)
+        .agg(F.count("*").alias("video_count"), *averages)
         .orderBy(F.asc_nulls_last("region"), F.desc("avg_engagement_rate"))
     )
 
 
 def category_trends(titled: DataFrame) -> DataFrame:
     """Each category's monthly volume, engagement and share of its region, latest month first."""
-    month_rows = "sum(video_count) OVER (PARTITION BY year, month, region)"
-    report = monthly_summary(titled).selectExpr(
+    month_rows = F.sum("video_count").over(Window.partitionBy("year", "month", "region"))
+    report = monthly_summary(titled).select(
         "year",
         "month",
         "region",
         "category_title",
-        "video_count AS trending_video_count",
+        F.col("video_count").alias("trending_video_count"),
         "total_views",
-        "round(avg_engagement_rate, 2) AS avg_engagement",
+        F.round("avg_engagement_rate", 2).alias("avg_engagement"),
         "unique_channels",
-        f"round(100 * video_count / {month_rows}, 1) AS category_share_pct",
+        F.round(percent("video_count", month_rows), 1).alias("category_share_pct"),
     )
     return report.orderBy(
         F.desc("year"), F.desc("month"), F.asc_nulls_last("region"), F.desc("trending_video_count")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.functions.aggregates import overall_and_by_region
 from trendlake.operators.quantiles import exact_quantiles
 
 # An estimated percentile is off by at most one in this many of its group's rows.
@@ -13,17 +14,19 @@ _ACCURACY = 2_000
 
 def exact_p90(rows: DataFrame) -> DataFrame:
     """The exact, interpolated 90th percentile of views, overall and per region."""
-    scoped = rows.selectExpr("stack(2, 'all', NULL, 'region', region) AS (scope, region)", "views")
+    scoped = rows.select(overall_and_by_region(), "views")
     return exact_quantiles(scoped, ["scope", "region"], "views", {"p90_views": 0.9})
 
 
-def estimated_percentiles(titled: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
+def estimated_percentiles(
+    titled: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
     """Percentiles of views per region and category, from mergeable sketches in a single pass."""
-    levels = f"array({', '.join(map(str, percentiles))})"
-    sketch = F.percentile_approx("views", [percentile / 100 for percentile in percentiles], _ACCURACY)
-    groups = titled.groupBy("region", "category_title").agg(
-        F.expr("count(*) AS row_count"), sketch.alias("estimates")
-    )
-    return groups.selectExpr("*", "posexplode(estimates) AS (level, views)").selectExpr(
-        "region", "category_title", f"{levels}[level] AS percentile", "row_count", "views"
+    sketch = F.percentile_approx("views", [level / 100 for level in percentiles], _ACCURACY)
+    by_level = F.map_from_arrays(F.lit(list(percentiles)), sketch)
+    return (
+        titled.groupBy("region", "category_title")
+        .agg(F.count("*").alias("row_count"), by_level.alias("estimates"))
+        .select("*", F.explode("estimates").alias("percentile", "views"))
+        .select("region", "category_title", "percentile", "row_count", "views")
     )

@@ -22,51 +22,53 @@ def video_tags(rows: DataFrame) -> DataFrame:
 
 def cooccurrence(rows: DataFrame, min_videos: int = MIN_SHARED_VIDEOS) -> DataFrame:
     """The tag pairs that ``min_videos`` videos share, and their lift over independent use."""
-    members = video_tags(rows)
-    return baskets.frequent_pairs(members, min_videos).selectExpr(
-        "a AS tag_a",
-        "b AS tag_b",
-        "shared AS shared_videos",
-        "baskets_a AS videos_a",
-        "baskets_b AS videos_b",
-        f"shared * {_tagged_videos(members)}D / (double(baskets_a) * baskets_b) AS lift",
-    )
-
-
-def subjects(rows: DataFrame, min_videos: int = MIN_SHARED_VIDEOS, min_overlap: float = 0.25) -> DataFrame:
+    names = {
+        "a": "tag_a",
+        "b": "tag_b",
+        "shared": "shared_videos",
+        "baskets_a": "videos_a",
+        "baskets_b": "videos_b",
+    }
+    return baskets.frequent_pairs(video_tags(rows), min_videos).withColumnsRenamed(names)
+
+
+def subjects(
+    rows: DataFrame, min_videos: int = MIN_SHARED_VIDEOS, min_overlap: float = 0.25
+) -> DataFrame:
     """Group the tags that are chained by a Jaccard overlap of at least ``min_overlap``."""
+    shared = F.col("shared")
+    either = F.col("baskets_a") + F.col("baskets_b") - shared
     pairs = baskets.frequent_pairs(video_tags(rows), min_videos)
-    close = pairs.where(f"shared >= {min_overlap} * (baskets_a + baskets_b - shared)")
-    links = materialize(close.select("a", "b"), "links")
-    degrees = graph.both_ways(links).groupBy(F.expr("a AS vertex")).agg(F.expr("count(*) AS links"))
+    links = materialize(pairs.where(shared >= min_overlap * either).select("a", "b"), "links")
+
+    degrees = graph.both_ways(links).groupBy("a").count().toDF("vertex", "links")
     tags = materialize(graph.connected_components(links).join(degrees, "vertex"), "tags")
-    groups = tags.groupBy("component").agg(F.expr("min(vertex) AS group_tag"), F.expr("count(*) AS group_size"))
-    return lookup(tags, groups, ["component"]).selectExpr("vertex AS tag", "links", "group_tag", "group_size")
+    groups = tags.groupBy("component").agg(
+        F.min("vertex").alias("group_tag"), F.count("*").alias("group_size")
+    )
+    return lookup(tags, groups, ["component"]).drop("component").withColumnRenamed("vertex", "tag")
 
 
 def centrality(rows: DataFrame, min_videos: int = MIN_SHARED_VIDEOS) -> DataFrame:
     """The PageRank of each tag, with links weighted by the videos that two tags share."""
     pairs = baskets.frequent_pairs(video_tags(rows), min_videos)
-    return graph.pagerank(pairs.selectExpr("a", "b", "shared AS weight")).withColumnRenamed("vertex", "tag")
+    scores = graph.pagerank(pairs.select("a", "b", F.col("shared").alias("weight")))
+    return scores.withColumnRenamed("vertex", "tag")
 
 
 def frequent_sets(
     rows: DataFrame, min_videos: int = 5, min_share: Fraction = Fraction(1, 200), max_size: int = 4
 ) -> DataFrame:
-    """The tag combinations on ``min_videos`` and ``min_share`` of the tagged videos, with their reach.
+    """The tag combinations on ``min_videos`` and ``min_share`` of the tagged videos, with reach.
 
     The share bounds the number of tags that can be frequent, and so the length of every basket.
     """
     members = video_tags(rows)
-    support = max(min_videos, math.ceil(min_share * _tagged_videos(members)))
-    peaks = rows.groupBy(F.expr("video_id AS basket")).agg(F.expr("double(max(views)) AS value"))
-    return baskets.frequent_sets(members, peaks, support, max_size).selectExpr(
-        "array_join(items, '|') AS tags",
-        "size(items) AS set_size",
-        "baskets AS videos",
-        "value / baskets AS avg_peak_views",
+    support = max(min_videos, math.ceil(min_share * members.select("basket").distinct().count()))
+    peaks = rows.groupBy("video_id").agg(F.max("views").cast("double")).toDF("basket", "value")
+    return baskets.frequent_sets(members, peaks, support, max_size).select(
+        F.array_join("items", "|").alias("tags"),
+        F.size("items").alias("set_size"),
+        F.col("baskets").alias("videos"),
+        (F.col("value") / F.col("baskets")).alias("avg_peak_views"),
     )
-
-
-def _tagged_videos(members: DataFrame) -> int:
-    return members.select("basket").distinct().count()

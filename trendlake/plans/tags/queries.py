@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.operators.sizing import spread_small_scan
-from trendlake.plans.chart_rows import latest_entries, read_rows
+from trendlake.plans.chart_rows import read_rows
 from trendlake.plans.tags import network, usage
 from trendlake.sources.inputs import read_input
 
@@ -15,7 +15,7 @@ def parse_tags_unquoted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give every tag's reach and engagement per region."""
-    return usage.performance(latest_entries(read_rows(spark, tables_dir)))
+    return usage.performance(read_rows(spark, tables_dir))
 
 
 def rising_tags(spark: SparkSession, tables_dir: str) -> DataFrame:

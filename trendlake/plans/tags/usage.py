@@ -1,22 +1,28 @@
 """How often and how successfully single tags are used."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
 from trendlake.functions.terms import distinct_tags
 from trendlake.operators.top import top_n
+from trendlake.plans.chart_rows import latest_entries
 
 # With this many counters a frequent-items sketch miscounts by less than 0.03% of all uses.
 _TRACKED_TAGS = 10_000
+_WEEK_DAYS = 7
 
 
 def unquoted_tags(records: DataFrame) -> DataFrame:
     """Each video's tags in landed records, stripped of their outer quotes and nothing else."""
-    tagged = records.where("video_id != '' AND tags != ''").groupBy("video_id", "tags").count()
-    pieces = tagged.selectExpr("video_id", "count", f"posexplode({parsing.tag_list('tags')}) AS (offset, piece)")
-    return pieces.groupBy("video_id", F.expr("""btrim(piece, '"') AS tag""")).agg(
-        F.expr("sum(count) AS occurrences"), F.expr("min(offset) + 1 AS first_position")
+    pieces = F.posexplode(parsing.tag_list(F.col("tags"))).alias("offset", "piece")
+    return (
+        records.where("video_id != '' AND tags != ''")
+        .groupBy("video_id", "tags")
+        .count()
+        .select("video_id", "count", pieces)
+        .groupBy("video_id", F.btrim("piece", F.lit('"')).alias("tag"))
+        .agg(F.sum("count").alias("occurrences"), (F.min("offset") + 1).alias("first_position"))
     )
 
 
@@ -25,42 +31,64 @@ def per_tag(rows: DataFrame) -> DataFrame:
 
     A video repeats its tags day after day, so callers merge such rows before they come here.
     """
-    return rows.selectExpr("* EXCEPT (tags_array)", f"explode({distinct_tags()}) AS tag")
+    return rows.withColumn("tag", F.explode(distinct_tags())).drop("tags_array")
 
 
-def performance(entries: DataFrame) -> DataFrame:
-    """Entries, videos, channels, mean views and mean engagement per region and tag."""
-    runs = entries.groupBy("region", "video_id", "channel_title", "tags_array").agg(
-        F.expr("count(*) AS entries"),
-        F.expr("sum(double(views)) AS views"),
-        F.expr("sum(engagement_rate) AS rate_sum"),
-        F.expr("count(engagement_rate) AS rated"),
+def performance(rows: DataFrame) -> DataFrame:
+    """Entries, videos, channels, mean views and mean engagement per region and tag.
+
+    A video counts for a tag in the first of its spells that has it. That turns the distinct videos
+    into a sum, and spares the three copies of every row that two distinct counts would make.
+    """
+    totals = {
+        "entries": F.count("*"),
+        "views": F.sum(F.col("views").cast("double")),
+        "rate_sum": F.sum("engagement_rate"),
+        "rated": F.count("engagement_rate"),
+    }
+    # A spell is a video's days in one region under one channel title and one list of tags.
+    spells = (
+        latest_entries(rows, "channel_title", "tags_array", "views", "engagement_rate")
+        .repartition("video_id", "region")
+        .groupBy("video_id", "region", "channel_title", "tags_array")
+        .agg(F.min("trending_date").alias("start"), *[c.alias(name) for name, c in totals.items()])
+        .withColumn("tags", F.coalesce(distinct_tags(), F.array()))
     )
-    return per_tag(runs).groupBy("region", "tag").agg(
-        F.expr("sum(entries) AS entries"),
-        F.expr("count(DISTINCT video_id) AS videos"),
-        F.expr("count(DISTINCT channel_title) AS channels"),
-        F.expr("sum(views) / sum(entries) AS avg_views"),
-        F.expr("try_divide(sum(rate_sum), sum(rated)) AS avg_engagement_rate"),
+    in_time = Window.partitionBy("video_id", "region").orderBy("start")
+    earlier = F.collect_list("tags").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spells.withColumn("earlier_tags", F.flatten(earlier))
+        .withColumn("tag", F.explode("tags"))
+        .groupBy("region", "tag")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.count_if(~F.array_contains("earlier_tags", F.col("tag"))).alias("videos"),
+            F.count_distinct("channel_title").alias("channels"),
+            (F.sum("views") / F.sum("entries")).alias("avg_views"),
+            F.try_divide(F.sum("rate_sum"), F.sum("rated")).alias("avg_engagement_rate"),
+        )
     )
 
 
 def rising(rows: DataFrame, places: int = 20) -> DataFrame:
     """Each week's tags that gained the most videos on the week before; weeks start on Monday."""
-    dated = rows.where("trending_date IS NOT NULL").selectExpr(
-        "trunc(trending_date, 'week') AS week_start", "video_id", "region", "tags_array"
-    )
-    weekly = per_tag(dated.distinct()).groupBy("week_start", "tag").agg(
-        F.expr("count(DISTINCT video_id) AS videos"), F.expr("int(count(DISTINCT region)) AS regions")
+    dated = rows.where("trending_date IS NOT NULL").select(
+        F.trunc("trending_date", "week").alias("week_start"), "video_id", "region", "tags_array"
     )
-    week_before = "OVER (PARTITION BY tag ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"
-    first_week = dated.selectExpr("min(week_start)").scalar()
+    in_time = Window.partitionBy("tag").orderBy(F.unix_date("week_start"))
+    week_before = F.sum("videos").over(in_time.rangeBetween(-_WEEK_DAYS, -_WEEK_DAYS))
+    gain = F.col("videos") - F.col("previous_videos")
     gainers = (
-        weekly.selectExpr("*", f"coalesce(sum(videos) {week_before}, 0) AS previous_videos")
-        .where("videos > previous_videos")
-        .where(F.col("week_start") > first_week)
+        per_tag(dated.distinct())
+        .groupBy("week_start", "tag")
+        .agg(
+            F.count_distinct("video_id").alias("videos"),
+            F.count_distinct("region").cast("int").alias("regions"),
+        )
+        .withColumn("previous_videos", F.zeroifnull(week_before))
+        .where((gain > 0) & (F.col("week_start") > dated.agg(F.min("week_start")).scalar()))
     )
-    ranked = top_n(gainers, ["week_start"], "videos - previous_videos DESC, tag", places, "rise_rank")
+    ranked = top_n(gainers, ["week_start"], [gain.desc(), "tag"], places, "rise_rank")
     return ranked.select("week_start", "rise_rank", "tag", "videos", "previous_videos", "regions")
 
 
@@ -70,11 +98,13 @@ def heavy_hitters(rows: DataFrame, min_share: float = 0.005) -> DataFrame:
     The cut lies a tenth below the share, so that the sketch's error cannot hide such a tag.
     """
     cut = 0.9 * min_share
-    most = int(1 / cut) * 2
-    uses = per_tag(rows.where("region IS NOT NULL").select("region", "tags_array"))
-    sketches = uses.groupBy("region").agg(
-        F.expr(f"approx_top_k(tag, {most}, {max(_TRACKED_TAGS, 20 * most)}) AS top"),
-        F.expr("count(*) AS total_uses"),
+    most = 2 * int(1 / cut)
+    counters = max(_TRACKED_TAGS, 20 * most)
+    sketch = F.call_function("approx_top_k", F.col("tag"), F.lit(most), F.lit(counters))
+    return (
+        per_tag(rows.where("region IS NOT NULL"))
+        .groupBy("region")
+        .agg(sketch.alias("top"), F.count("*").alias("total_uses"))
+        .select("region", F.inline("top").alias("tag", "estimated_count"), "total_uses")
+        .where(F.col("estimated_count") >= cut * F.col("total_uses"))
     )
-    estimates = sketches.selectExpr("region", "inline(top) AS (tag, estimated_count)", "total_uses")
-    return estimates.where(f"estimated_count >= {cut}D * total_uses")

@@ -16,18 +16,18 @@ log = logging.getLogger(__name__)
 MAPPING_COLUMNS = [*CATEGORY_KEY, "category_title", "is_assignable"]
 PREVIEW_ROWS = 20
 
-_DOCUMENT_SCHEMA = """
+_DOCUMENT_FIELDS = """
     region: string,
     categories: array<struct<category_id: int, category_title: string, assignable: boolean>>"""
 
 
 def category_elements(documents: DataFrame) -> DataFrame:
     """One row per listed category, with the document's region; broken documents give none."""
-    document = parsing.json_document("body", _DOCUMENT_SCHEMA)
+    document = parsing.json_document(F.col("body"), _DOCUMENT_FIELDS)
     # Unpacking through a generator keeps Spark from parsing the body once per extracted field.
     return (
-        documents.selectExpr("ingestion_date", f"inline(array({document}))")
-        .selectExpr("ingestion_date", "region", "inline(categories)")
+        documents.select("ingestion_date", F.inline(F.array(document)))
+        .select("ingestion_date", "region", F.inline("categories"))
         .withColumnRenamed("assignable", "is_assignable")
     )
 
@@ -35,8 +35,12 @@ def category_elements(documents: DataFrame) -> DataFrame:
 def latest_mapping(documents: DataFrame) -> DataFrame:
     """Each region's categories as last delivered; one that later documents omit stays."""
     versions = category_elements(documents).groupBy(*MAPPING_COLUMNS)
-    seen = versions.agg(F.expr("max(ingestion_date) AS last_seen"))
-    order = "last_seen DESC NULLS LAST, category_title NULLS LAST, is_assignable DESC NULLS LAST"
+    seen = versions.agg(F.max("ingestion_date").alias("last_seen"))
+    order = [
+        F.desc_nulls_last("last_seen"),
+        F.asc_nulls_last("category_title"),
+        F.desc_nulls_last("is_assignable"),
+    ]
     return keep_first(seen, CATEGORY_KEY, order).drop("last_seen")
 
 
@@ -45,10 +49,10 @@ def roll_up(mapping: DataFrame) -> DataFrame:
     return (
         mapping.groupBy("category_id", "category_title")
         .agg(
-            F.expr("sort_array(collect_set(region)) AS available_regions"),
-            F.expr("bool_or(is_assignable) AS is_assignable"),
+            F.sort_array(F.collect_set("region")).alias("available_regions"),
+            F.bool_or("is_assignable").alias("is_assignable"),
         )
-        .selectExpr("*", "size(available_regions) AS region_count")
+        .withColumn("region_count", F.size("available_regions"))
     )
 
 

@@ -1,14 +1,15 @@
 """Clean landed chart records into the typed fact table, one row per video, day and region."""
 
+import functools
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
 from trendlake.functions.measures import with_fact_measures
 from trendlake.operators.top import keep_first
-from trendlake.schemas import CHART_FIELDS, ENTRY_KEY, LANDED_FIELDS
+from trendlake.schemas import CHART_FIELDS, COUNT_FIELDS, ENTRY_KEY, FLAG_FIELDS, LANDED_FIELDS
 from trendlake.sources.table import ParquetTable
 
 log = logging.getLogger(__name__)
@@ -21,13 +22,8 @@ FACT_COLUMNS = [
     "published_at",
     "tags_array",
     "tag_count",
-    "views",
-    "likes",
-    "dislikes",
-    "comment_count",
-    "comments_disabled",
-    "ratings_disabled",
-    "video_error_or_removed",
+    *COUNT_FIELDS,
+    *FLAG_FIELDS,
     "description",
     "title_length",
     "description_length",
@@ -38,67 +34,67 @@ FACT_COLUMNS = [
 ]
 
 # How each landed field that is not text is parsed.
-PARSED_FIELDS = {
-    "trending_date": parsing.chart_day("trending_date"),
-    "category_id": parsing.integer("category_id", "int"),
-    "publish_time": parsing.instant("publish_time"),
-    **{name: parsing.integer(name) for name in ("views", "likes", "dislikes", "comment_count")},
-    **{
-        name: parsing.flag(name)
-        for name in ("comments_disabled", "ratings_disabled", "video_error_or_removed")
-    },
+PARSERS = {
+    "trending_date": parsing.chart_day,
+    "category_id": functools.partial(parsing.integer, sql_type="int"),
+    "publish_time": parsing.instant,
+    **dict.fromkeys(COUNT_FIELDS, parsing.integer),
+    **dict.fromkeys(FLAG_FIELDS, parsing.flag),
 }
 
-# Why a landed record is dropped; null for a valid one.
-REJECTION_REASON = f"""
-    CASE WHEN nullif(video_id, '') IS NULL THEN 'missing_video_id'
-         WHEN nullif(views, '') IS NULL THEN 'missing_views'
-         WHEN {PARSED_FIELDS["views"]} >= 0 THEN NULL
-         WHEN {PARSED_FIELDS["views"]} < 0 THEN 'negative_views'
-         ELSE 'bad_views' END"""
-
-# The newest delivery wins, then the highest count. The delivered text settles any remaining tie,
-# so the winner never depends on the order in which records are read.
-_BEST_FIRST = [
-    "delivered.ingestion_date DESC NULLS LAST",
-    "views DESC",
-    *[f"delivered.{name} NULLS LAST" for name in CHART_FIELDS],
-]
 
+def parsed(field: str) -> Column:
+    """The typed value of a landed field; null if it is empty or malformed."""
+    return PARSERS[field](F.col(field))
 
-def blanks_to_null(records: DataFrame) -> DataFrame:
-    """Landed records with empty text as null; CSV cannot tell the two apart."""
-    return records.selectExpr(*[f"nullif({name}, '') AS {name}" for name in LANDED_FIELDS])
 
+def rejection_reason() -> Column:
+    """Why a landed record is dropped; null for a valid one."""
 
-def typed_records(records: DataFrame) -> DataFrame:
-    """The valid records, repeats included, as fact rows that keep their text in ``delivered``."""
-    typed = {
-        **{name: name for name in ("video_id", "region")},
-        **PARSED_FIELDS,
-        "title": "trim(title)",
-        "channel_title": "trim(channel_title)",
-        "tags_array": parsing.tag_list("tags"),
-        "description": "coalesce(trim(description), '')",
-        "delivered": "struct(*)",
-    }
-    valid = blanks_to_null(records.where(f"{REJECTION_REASON} IS NULL"))
-    rows = valid.selectExpr(*[f"{value} AS {name}" for name, value in typed.items()])
-    facts = with_fact_measures(rows.withColumnRenamed("publish_time", "published_at"))
-    return facts.selectExpr(*FACT_COLUMNS, "delivered")
+    def is_missing(field: str) -> Column:
+        return F.coalesce(field, F.lit("")) == ""
 
+    views = parsed("views")
+    return (
+        F.when(is_missing("video_id"), "missing_video_id")
+        .when(views >= 0, None)
+        .when(views < 0, "negative_views")
+        .when(is_missing("views"), "missing_views")
+        .otherwise("bad_views")
+    )
 
-def best_versions(typed: DataFrame, *then_by: str) -> DataFrame:
-    """The winning version of each key among typed records; ``then_by`` orders equal deliveries."""
-    return keep_first(typed, ENTRY_KEY, ", ".join([*_BEST_FIRST, *then_by]))
 
+def valid_records(records: DataFrame) -> DataFrame:
+    """The records that are kept, with empty text as null; CSV cannot tell the two apart."""
+    return records.where(rejection_reason().isNull()).replace("", None, LANDED_FIELDS)
 
-def clean_records(records: DataFrame) -> DataFrame:
-    """Landed records as stamped fact rows.
 
-    Records are validated before they compete, so a broken repeat cannot push out a good record.
+def best_versions(valid: DataFrame, *then_by: str) -> DataFrame:
+    """The winning record of each video, day and region.
+
+    The newest delivery wins, then the highest count. The delivered text settles any remaining tie,
+    so the winner never depends on the order of reading; ``then_by`` orders equal deliveries.
     """
-    return stamped(best_versions(typed_records(records)).drop("delivered"))
+    keyed = valid.withColumns({"_day": parsed("trending_date"), "_views": parsed("views")})
+    order = [
+        F.desc_nulls_last("ingestion_date"),
+        F.desc("_views"),
+        *[F.asc_nulls_last(name) for name in [*CHART_FIELDS, *then_by]],
+    ]
+    return keep_first(keyed, ["video_id", "_day", "region"], order).drop("_day", "_views")
+
+
+def to_facts(valid: DataFrame, *kept: str) -> DataFrame:
+    """Valid records as typed fact rows, followed by the ``kept`` columns."""
+    typed = {
+        **{field: parsed(field) for field in PARSERS},
+        "title": F.trim("title"),
+        "channel_title": F.trim("channel_title"),
+        "tags_array": parsing.tag_list(F.col("tags")),
+        "description": F.coalesce(F.trim("description"), F.lit("")),
+    }
+    rows = valid.withColumns(typed).withColumnRenamed("publish_time", "published_at")
+    return with_fact_measures(rows).select(*FACT_COLUMNS, *kept)
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -106,11 +102,20 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("processed_at", F.current_timestamp())
 
 
+def clean_records(records: DataFrame) -> DataFrame:
+    """Landed records as stamped fact rows.
+
+    Records are validated before they compete, so a broken repeat cannot push out a good record.
+    """
+    return stamped(to_facts(best_versions(valid_records(records))))
+
+
 def run_clean_job(records: DataFrame, facts: ParquetTable) -> dict[str, int]:
     """Rebuild the fact partitions that the landed records cover, so a rerun adds no duplicates."""
     raw = Observation()
-    cleaned = facts.replace_partitions(clean_records(records.observe(raw, F.expr("count(*) AS rows"))))
+    counted = records.observe(raw, F.count("*").alias("rows"))
+    cleaned_rows = facts.replace_partitions(clean_records(counted))
     # When no row survives, Spark discards the scan's stage together with its observed count.
-    counts = {"raw_rows": raw.get["rows"] if cleaned else records.count(), "cleaned_rows": cleaned}
-    log.info("Cleaned %(raw_rows)d landed records into %(cleaned_rows)d fact rows", counts)
-    return counts
+    raw_rows = raw.get["rows"] if cleaned_rows else records.count()
+    log.info("Cleaned %d landed records into %d fact rows", raw_rows, cleaned_rows)
+    return {"raw_rows": raw_rows, "cleaned_rows": cleaned_rows}

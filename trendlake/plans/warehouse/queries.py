@@ -8,7 +8,7 @@ from trendlake.functions.measures import with_month
 from trendlake.plans.chart_rows import blank_region_to_null, read_categories, read_titled_rows
 from trendlake.plans.ingest.runs import ingest_runs
 from trendlake.plans.reports import saved
-from trendlake.plans.warehouse import categories, clean, enrich
+from trendlake.plans.warehouse import categories, clean, enrich, summary
 from trendlake.plans.warehouse.lake import Lake
 from trendlake.plans.warehouse.workflow import run_daily_workflow
 from trendlake.scratch import scratch_path
@@ -16,8 +16,6 @@ from trendlake.session import concurrently
 from trendlake.sources.inputs import read_input
 from trendlake.sources.landing import LandingZone
 
-_SUMMARY_COLUMNS = ["region", "year", "month", "* EXCEPT (region, year, month, computed_at)"]
-
 _ENRICHED_COLUMNS = [
     "region",
     "trending_date",
@@ -46,7 +44,7 @@ def clean_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     zone, lake = _scratch_zones(spark)
     zone.restore_records(read_input(spark, tables_dir, "landed_videos"))
     clean.run_clean_job(zone.read_records(), lake["trending_videos"])
-    return lake["trending_videos"].read().selectExpr(*clean.FACT_COLUMNS)
+    return lake["trending_videos"].read().select(*clean.FACT_COLUMNS)
 
 
 def category_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,14 +67,14 @@ def enrich_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, lake = _scratch_zones(spark)
     facts = read_input(spark, tables_dir, "chart_entries")
     enrich.run_enrich_job(facts, read_categories(spark, tables_dir), lake["enriched_trending"])
-    return lake["enriched_trending"].read().selectExpr(*_ENRICHED_COLUMNS)
+    return lake["enriched_trending"].read().select(*_ENRICHED_COLUMNS)
 
 
 def trending_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store and return the monthly figures per region and category."""
     _, lake = _scratch_zones(spark)
-    enrich.run_summary_job(read_titled_rows(spark, tables_dir), lake["trending_summary"])
-    return lake["trending_summary"].read().selectExpr(*_SUMMARY_COLUMNS)
+    summary.run_summary_job(read_titled_rows(spark, tables_dir), lake["trending_summary"])
+    return lake["trending_summary"].read().select(*summary.SUMMARY_COLUMNS)
 
 
 def catalog_register(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +106,7 @@ def daily_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     database = _scratch_database()
     run_daily_workflow(spark, zone.root.path, lake.root.path, database)
-    return spark.table(f"{database}.trending_summary").selectExpr(*_SUMMARY_COLUMNS)
+    return spark.table(f"{database}.trending_summary").select(*summary.SUMMARY_COLUMNS)
 
 
 def staging_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

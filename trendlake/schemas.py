@@ -26,6 +26,8 @@ CHART_FIELDS = [
 # The columns without which a chart file is rejected.
 REQUIRED_FIELDS = ["video_id", "title", "channel_title", "category_id", "views", "likes"]
 
+COUNT_FIELDS = ["views", "likes", "dislikes", "comment_count"]
+FLAG_FIELDS = ["comments_disabled", "ratings_disabled", "video_error_or_removed"]
 LANDED_FIELDS = [*CHART_FIELDS, "region", "ingestion_date"]
 
 ENTRY_KEY = ["video_id", "trending_date", "region"]

@@ -7,18 +7,20 @@ also be read column by column and has a known size, which later joins check befo
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trendlake.sources.location import Location, OwnFolder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unused path under ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = _single_machine_folder().name
-    return f"{root.rstrip('/')}/trendlake/{label}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -29,6 +31,30 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch tables made inside the block in a new folder, and remove it afterwards.
+
+    Results may still read from scratch tables, so store or collect them before the block ends.
+    """
+    folder = OwnFolder(Location(spark, _shared_folder(spark)))
+    outer = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = _single_machine_folder().name
+    return f"{root.rstrip('/')}/trendlake"
+
+
 @functools.cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     """Stands in for the shared folder in local mode and goes away with the process."""

@@ -1,9 +1,8 @@
 """The Spark session and the two settings that decide when work is split or broadcast."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,8 +18,6 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_override_lock = threading.RLock()
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. The jobs also work in any session the caller brings."""
@@ -28,6 +25,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("trendlake").config(map=options).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A copy of the session with some settings changed; the caller's own stays as it is."""
+    copy = spark.newSession()
+    set_since_start = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
+    copy.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    for key, value in {**set_since_start, **settings}.items():
+        copy.conf.set(key, value)
+    return copy
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task is given before the group is split."""
     return int(spark.conf.get(ROWS_PER_TASK, "250000"))
@@ -38,25 +45,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(8 << 20)))
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
-    """Apply session settings for the length of a block and put the old values back."""
-    with _override_lock:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side; wait for all, then raise the first error."""
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from trendlake.functions.literals import text
 from trendlake.session import concurrently
 from trendlake.sources.location import Location
 from trendlake.sources.table import ParquetTable
@@ -37,8 +36,8 @@ def register_folders(spark: SparkSession, root: str, database: str) -> Registrat
     if not _NAME.fullmatch(database):
         raise ValueError(f"Not a database name: {database!r}")
     location = Location(spark, root)
-    home = text((location / "_database").absolute)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {home}")
+    home = (location / "_database").absolute
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION :home", {"home": home})
     listed = spark.sql(f"SHOW TABLES IN `{database}`").collect()
     known = {table.tableName for table in listed if not table.isTemporary}
 
@@ -74,8 +73,8 @@ def _register(folder: Location, table: str, is_known: bool) -> None:
         names = ", ".join(f"`{name}`" for name in partition_by)
         partitioning = f"PARTITIONED BY ({names})" if partition_by else ""
         spark.sql(
-            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} "
-            f"LOCATION {text(folder.absolute)}"
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitioning} LOCATION :path",
+            {"path": folder.absolute},
         )
     if partition_by:
         spark.sql(f"REPAIR TABLE {table} SYNC PARTITIONS")

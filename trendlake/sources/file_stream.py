@@ -1,24 +1,17 @@
 """Folders read as streams of newly arrived files."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from trendlake.session import overridden
-from trendlake.sources.location import Location
+from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def file_stream(
-    folder: Location, file_format: str, schema: StructType | str, **options: str
+    spark: SparkSession, path: str, file_format: str, schema: str, **options: str
 ) -> DataFrame:
-    """Stream the files that appear anywhere below ``folder``.
+    """Stream the files that appear anywhere below ``path``.
 
     A backlog is worked off in batches that grow with the cluster, not with the backlog.
     """
-    spark = folder.spark
-    folder.make_folder()
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     reader = spark.readStream.format(file_format).schema(schema).options(**options)
-    with overridden(spark, folder.listing_settings):
-        return reader.load(folder.path, recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
+    return reader.load(path, maxBytesPerTrigger=batch_bytes)

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions.parsing import path_decoded
 from trendlake.schemas import INPUT_SCHEMAS
+from trendlake.sources.file_stream import file_stream
 
 
 def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -13,12 +15,20 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def stream_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The same table as a stream: first the files it has, then those that are added to it."""
+    # A stream takes a plain path for a folder; a pattern may also match a single file.
+    pattern = f"{tables_dir}/{{{name}}}.parquet"
+    return file_stream(spark, pattern, "parquet", INPUT_SCHEMAS[name])
+
+
 def read_staging_folder(spark: SparkSession, folder: str, run_at: datetime) -> DataFrame:
     """The files of a staging folder as the ``staged_files`` rows of one ingest run."""
-    files = spark.read.format("binaryFile").load(folder).withColumn("run_at", F.lit(run_at))
-    return files.selectExpr(
-        "shiftrightunsigned(xxhash64(run_at, _metadata.file_name), 1) AS file_id",
-        "run_at",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    name = path_decoded(F.col("_metadata.file_name"))
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64(F.lit(run_at), name), 1).alias("file_id"),
+        F.lit(run_at).alias("run_at"),
+        name.alias("file_name"),
         "content",
     )

@@ -1,17 +1,17 @@
 """The raw zone: ``csv/{region}/{date}/``, ``json/{region}/{date}/`` and ``manifests/{date}/``."""
 
+from datetime import date
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from trendlake.functions import csv_text
-from trendlake.functions.literals import text, text_array
+from trendlake.functions import csv_text, parsing
 from trendlake.operators.joins import lookup
 from trendlake.operators.sizing import spread_small_scan
 from trendlake.schemas import INPUT_SCHEMAS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.scratch import materialize
-from trendlake.session import concurrently, overridden
+from trendlake.session import concurrently
 from trendlake.sources.file_stream import file_stream
 from trendlake.sources.location import Location
 from trendlake.sources.text_files import read_first_lines, write_text_files
@@ -19,7 +19,8 @@ from trendlake.sources.text_files import read_first_lines, write_text_files
 # Landed CSV doubles its quotes and may break lines inside quoted fields.
 _CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
 
-_DECLARED_NAMES = text_array(LANDED_FIELDS)
+_RECORD_SCHEMA = INPUT_SCHEMAS["landed_videos"]
+_SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9-]{0,63}\z"
 
 
 class LandingZone:
@@ -29,35 +30,32 @@ class LandingZone:
         self.spark = spark
         self.root = Location(spark, root)
 
-    def write_files(self, pieces: DataFrame) -> None:
-        """Write ``(path, header, text)`` rows; see :func:`write_text_files`."""
-        write_text_files(pieces, self.root.path)
-
-    def read_records(self) -> DataFrame:
-        """All landed CSV records as text, each file's columns matched to the schema by name.
+    def read_records(self, since: date | None = None) -> DataFrame:
+        """The landed CSV records as text, each file's columns matched to the schema by name.
 
         Spark assigns CSV columns by position. The header of every file is therefore probed first,
-        and the records of files in another order are rearranged within the same single scan.
+        and the records of files in another order are rearranged within the same single scan. With
+        ``since``, the files of earlier landing days are not opened.
         """
         folder = self.root / "csv"
         if not folder.exists():
-            return self.spark.createDataFrame([], INPUT_SCHEMAS["landed_videos"])
+            return self.spark.createDataFrame([], _RECORD_SCHEMA)
+        layouts = materialize(self._unusual_layouts(since), "layouts")
+        [last_needed] = layouts.agg(F.max(F.array_max("positions"))).first()
         reader = self.spark.read.format("csv").options(header="true", **_CSV_DIALECT)
-        layouts = materialize(self._unusual_layouts(folder), "layouts")
-        [last_needed] = layouts.selectExpr("max(array_max(positions))").first()
         if last_needed is None:
-            return self._load(reader.schema(INPUT_SCHEMAS["landed_videos"]), folder, "*.csv")
+            return self._load(reader.schema(_RECORD_SCHEMA), "csv", since)
 
         cells = [f"cell_{i}" for i in range(max(last_needed + 1, len(LANDED_FIELDS)))]
-        reader = reader.schema(", ".join(f"{cell} string" for cell in cells))
-        records = self._load(reader, folder, "*.csv").selectExpr(
-            f"{_path_below(folder)} AS path", f"array({', '.join(cells)}) AS cells"
+        by_position = reader.schema(", ".join(f"{cell} string" for cell in cells))
+        records = self._load(by_position, "csv", since).select(
+            _path_below(folder).alias("path"), F.array(cells).alias("cells")
         )
         by_name = [
-            f"get(cells, coalesce(positions[{i}], {i})) AS {name}"
+            F.get("cells", F.coalesce(F.get("positions", i), F.lit(i))).alias(name)
             for i, name in enumerate(LANDED_FIELDS)
         ]
-        return lookup(records, layouts, ["path"]).selectExpr(*by_name)
+        return lookup(records, layouts, ["path"]).select(by_name)
 
     def stream_records(self) -> DataFrame:
         """The records of newly landed CSV files, each file once.
@@ -66,72 +64,96 @@ class LandingZone:
         order stops the stream instead of being misread.
         """
         folder = self.root / "csv"
-        schema = INPUT_SCHEMAS["landed_videos"]
-        lines = file_stream(folder, "csv", schema, pathGlobFilter="*.csv", **_CSV_DIALECT)
-        cells = f"array({', '.join(LANDED_FIELDS)})"
-        is_header = " AND ".join(f"array_position({cells}, '{n}') > 0" for n in REQUIRED_FIELDS)
-        problem = "concat('Columns are not in the declared order in ', input_file_name())"
-        reject = f"assert_true({cells} <=> {_DECLARED_NAMES}, {problem}) IS NOT NULL"
-        return lines.where(f"if({is_header}, {reject}, true)")
-
-    def read_documents(self) -> DataFrame:
+        folder.make_folder()
+        options = _files_ending_in("csv") | _CSV_DIALECT
+        lines = file_stream(self.spark, folder.path, "csv", _RECORD_SCHEMA, **options)
+        cells = F.array(LANDED_FIELDS)
+        is_header = F.forall(F.lit(REQUIRED_FIELDS), lambda name: F.array_contains(cells, name))
+        problem = F.concat(F.lit("Columns are not in the declared order in "), F.input_file_name())
+        checked = F.assert_true(cells.eqNullSafe(F.lit(LANDED_FIELDS)), problem)
+        return lines.where(F.when(is_header, checked.isNotNull()).otherwise(True))
+
+    def read_documents(self, since: date | None = None) -> DataFrame:
         """The ``body`` of each landed category document and the ``ingestion_date`` in its path."""
-        folder = self.root / "json"
-        if not folder.exists():
+        if not (self.root / "json").exists():
             return self.spark.createDataFrame([], "ingestion_date date, body string")
         reader = self.spark.read.format("text").option("wholetext", "true")
-        day = "try_cast(element_at(split(_metadata.file_path, '/'), -2) AS date)"
-        return self._load(reader, folder, "*.json").selectExpr(f"{day} AS ingestion_date", "value AS body")
+        return self._load(reader, "json", since).select(
+            _landing_day().alias("ingestion_date"), F.col("value").alias("body")
+        )
 
     def restore(self, records: DataFrame, documents: DataFrame) -> None:
         """Rebuild the zone from its two archive tables, so that the jobs can be run on it again."""
         concurrently(
-            self.spark, lambda: self.restore_records(records), lambda: self.restore_documents(documents)
+            self.spark,
+            lambda: self.restore_records(records),
+            lambda: self.restore_documents(documents),
         )
 
     def restore_records(self, records: DataFrame, label: str = "restored") -> None:
         """Write archived ``landed_videos`` rows back as files; a large day gets several."""
-        region, day = _folder_name("region"), _folder_name("ingestion_date")
-        placed = records.selectExpr(f"concat('csv/', {region}, '/', {day}, '/', {region}) AS stem", "*")
-        pieces = placed.hint("rebalance", "stem").sortWithinPartitions("stem").selectExpr(
-            f"concat(stem, {text(f'videos-{label}-')}, spark_partition_id(), '.csv') AS path",
-            rf"'{','.join(LANDED_FIELDS)}\n' AS header",
-            f"{csv_text.line(f'array({", ".join(LANDED_FIELDS)})')} AS text",
+        region, day = _folder_name(F.col("region")), _folder_name(F.col("ingestion_date"))
+        placed = records.withColumn("stem", F.concat_ws("/", F.lit("csv"), region, day, region))
+        write_text_files(
+            placed.hint("rebalance", "stem").sortWithinPartitions("stem"),
+            self.root,
+            path=F.concat("stem", F.lit(f"videos-{label}-"), F.spark_partition_id(), F.lit(".csv")),
+            text=csv_text.line(*[csv_text.quoted(F.col(name)) for name in LANDED_FIELDS]),
+            header=",".join(LANDED_FIELDS) + "\n",
         )
-        self.write_files(pieces)
 
     def restore_documents(self, documents: DataFrame) -> None:
         """Write archived ``landed_categories`` rows back as files, one per version."""
-        region = _folder_name("split_part(object_key, '/', 2)")
-        path = f"concat('json/', {region}, '/', ingestion_date, '/', {region}, '_category_id-', doc_id, '.json')"
-        self.write_files(
-            spread_small_scan(documents).selectExpr(f"{path} AS path", "'' AS header", "body AS text")
-        )
+        region = _folder_name(F.get(F.split("object_key", "/"), 1))
+        path = document_path(region, F.col("ingestion_date"), F.col("doc_id"))
+        write_text_files(spread_small_scan(documents), self.root, path, F.col("body"))
 
-    def _unusual_layouts(self, folder: Location) -> DataFrame:
+    def _unusual_layouts(self, since: date | None) -> DataFrame:
         """Where each declared column sits (-1 if absent) in files that deviate from the schema."""
-        files = self._load(self.spark.read.format("binaryFile"), folder, "*.csv")
-        paths = files.selectExpr(f"{_path_below(folder)} AS path")
-        lines = read_first_lines(paths.coalesce(self.spark.sparkContext.defaultParallelism), folder.path)
-        positions = f"transform({_DECLARED_NAMES}, name -> int(array_position(names, name)) - 1)"
+        folder, declared, names = self.root / "csv", F.lit(LANDED_FIELDS), F.col("names")
+        files = self._load(self.spark.read.format("binaryFile"), "csv", since)
+        paths = files.select(_path_below(folder).alias("path"))
+        lines = read_first_lines(paths.coalesce(self.spark.sparkContext.defaultParallelism), folder)
         return (
-            lines.selectExpr("path", f"{csv_text.fields(csv_text.first_record('first_line'))} AS names")
-            .where(f"slice(names, 1, {len(LANDED_FIELDS)}) != {_DECLARED_NAMES}")
-            .selectExpr("path", f"{positions} AS positions")
+            lines.withColumn("names", csv_text.fields(csv_text.first_record("first_line")))
+            .where(F.slice(names, 1, len(LANDED_FIELDS)) != declared)
+            .select("path", column_positions(declared, names).alias("positions"))
         )
 
-    def _load(self, reader: DataFrameReader, folder: Location, pattern: str) -> DataFrame:
-        with overridden(self.spark, folder.listing_settings):
-            return reader.load(folder.path, recursiveFileLookup="true", pathGlobFilter=pattern)
+    def _load(self, reader: DataFrameReader, kind: str, since: date | None) -> DataFrame:
+        folder = self.root / kind
+        with folder.quick_listing():
+            files = reader.load(folder.path, **_files_ending_in(kind))
+        return files.where(F.coalesce(_landing_day() >= since, F.lit(True))) if since else files
+
+
+def column_positions(wanted: Column, header: Column) -> Column:
+    """Where each of the ``wanted`` names stands in a header, from 0; -1 if it is absent."""
+    return F.transform(wanted, lambda name: F.array_position(header, name).cast("int") - 1)
+
+
+def document_path(region: Column, day: Column, version: Column) -> Column:
+    """Where one version of a region's category document lies in the zone."""
+    pattern = "json/%s/%s/%s_category_id-%d.json"
+    return F.format_string(pattern, region, day.cast("string"), region, version)
+
+
+def _files_ending_in(extension: str) -> dict[str, str]:
+    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{extension}"}
+
+
+def _landing_day() -> Column:
+    """The date that names the folder of the file being read."""
+    return F.element_at(F.split("_metadata.file_path", "/"), -2).try_cast("date")
 
 
-def _path_below(folder: Location) -> str:
+def _path_below(folder: Location) -> Column:
     """The path of the file being read, relative to ``folder``."""
     depth = urlsplit(folder.arrow_uri).path.count("/")
-    prefix = text(rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/")
-    return f"url_decode(replace(regexp_replace(_metadata.file_path, {prefix}, ''), '+', '%2B'))"
+    scheme_host_and_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"
+    return parsing.path_decoded(F.regexp_replace("_metadata.file_path", scheme_host_and_folder, ""))
 
 
-def _folder_name(value: str) -> str:
+def _folder_name(value: Column) -> Column:
     """``value`` if it is safe as a folder name; the record itself keeps the exact value."""
-    return rf"if({value} RLIKE r'\A[A-Za-z0-9][A-Za-z0-9-]{{0,63}}\z', {value}, 'unknown')"
+    return F.when(value.rlike(_SAFE_FOLDER_NAME), value).otherwise("unknown")

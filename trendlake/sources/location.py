@@ -1,10 +1,19 @@
 """Paths on whichever file system the cluster uses, for markers and folder listings."""
 
 import re
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Spark starts a job to list more subfolders than this. A disk answers faster than a job starts.
+LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+LISTING_THRESHOLD_ON_DISK = 10_000
+
+_listing_lock = threading.RLock()
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -30,15 +39,23 @@ class Location:
         return re.sub(r"^s3[an]:", "s3:", uri)
 
     @property
-    def is_local(self) -> bool:
+    def is_on_disk(self) -> bool:
         """Whether this is an ordinary mounted disk and not a distributed or object store."""
         return self._fs.getUri().getScheme() == "file"
 
-    @property
-    def listing_settings(self) -> dict[str, str]:
-        """Settings for listing many folders here: a disk answers faster than a job starts."""
-        threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-        return {threshold: "10000"} if self.is_local else {}
+    @contextmanager
+    def quick_listing(self) -> Iterator[None]:
+        """Inside the block, readers list the folders of a disk without starting jobs for it."""
+        if not self.is_on_disk:
+            yield
+            return
+        with _listing_lock:
+            usual = self.spark.conf.get(LISTING_THRESHOLD)
+            self.spark.conf.set(LISTING_THRESHOLD, LISTING_THRESHOLD_ON_DISK)
+            try:
+                yield
+            finally:
+                self.spark.conf.set(LISTING_THRESHOLD, usual)
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -82,7 +99,8 @@ class OwnFolder(Location):
     def __init__(self, parent: Location):
         super().__init__(parent.spark, f"{parent.path}/{uuid.uuid4().hex}")
 
-    def remove(self, marker: str) -> None:
-        """Remove the folder, its marker first, so that a half-removed folder is never trusted."""
-        self._fs.delete((self / marker)._path, False)
+    def remove(self, marker: str | None = None) -> None:
+        """Remove the folder, its ``marker`` first, so that a half-removed one is never trusted."""
+        if marker:
+            self._fs.delete((self / marker)._path, False)
         self._fs.delete(self._path, True)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from trendlake.operators.joins import null_safe_join
+from trendlake.operators.joins import lookup
 from trendlake.scratch import scratch_path
 from trendlake.sources.location import Location, OwnFolder
 
@@ -51,7 +51,7 @@ class ParquetTable:
         return bool(self.location.names())
 
     def stored_schema(self, merge: bool = False) -> StructType:
-        """The columns of the files, or with ``merge`` of all their generations, then the partitions."""
+        """The columns of one file, or with ``merge`` of all files, followed by the partitions."""
         found = self.spark.read.option("mergeSchema", merge).parquet(self.location.path).schema
         stored = [field for field in found if field.name not in self.partition_by]
         return StructType(stored + self._partition_fields())
@@ -67,16 +67,20 @@ class ParquetTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` fall into; no other file is opened."""
-        name = f"to_json(struct({', '.join(self.partition_by)}))"
-        touched = rows.select(*self.partition_by).distinct().selectExpr(name).collect()
-        return self.read().where(F.expr(name).isin([partition for (partition,) in touched]))
+        name = F.to_json(F.struct(*self.partition_by))
+        touched = rows.select(*self.partition_by).distinct().select(name).collect()
+        return self.read().where(name.isin([partition for (partition,) in touched]))
 
     def files(self) -> DataFrame:
-        """The partition values, ``path`` and ``length`` of every data file, from the listing alone."""
+        """The partition, ``path`` and ``length`` of every data file, from the listing alone."""
         schema = StructType(StructType.fromDDL(_FILE_SCHEMA).fields + self._partition_fields())
         files = self.spark.read.format("binaryFile").schema(schema).load(self.location.path)
         return self._replace_in_partitions(files.drop("content"), _EMPTY_TEXT, "")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the columns and types that the table has."""
+        return rows.to(self.read().schema)
+
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make the table hold exactly ``rows``, which must come from elsewhere."""
         return self._write(rows, "overwrite", "static", layout)
@@ -126,15 +130,15 @@ class ParquetTable:
         self.recover()
         if not self.exists():
             return self._publish(combine(incoming.limit(0)), None)
-        stored = self.read_partitions_of(incoming)
-        return self.rewrite_partitions(combine(stored).to(stored.schema))
+        return self.rewrite_partitions(self.conform(combine(self.read_partitions_of(incoming))))
 
     def upsert(self, incoming: DataFrame, keys: Sequence[str]) -> int:
         """Add ``incoming`` in place of the stored rows with the same keys, null equal to null."""
-        return self.merge(
-            incoming,
-            lambda stored: null_safe_join(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming),
-        )
+
+        def replace_matches(stored: DataFrame) -> DataFrame:
+            return lookup(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+
+        return self.merge(incoming, replace_matches)
 
     def _publish(self, rows: DataFrame, layout: Layout | None) -> int:
         if self.exists():
@@ -146,7 +150,7 @@ class ParquetTable:
         rows = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
         rows = self._replace_in_partitions(rows, "", _EMPTY_TEXT)
         written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS rows")).write.mode(mode)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
         writer.options(partitionOverwriteMode=scope, compression="snappy", maxRecordsPerFile=0)
         writer.partitionBy(*self.partition_by).parquet(self.location.path)
         self._schema = schema
@@ -175,8 +179,16 @@ class ParquetTable:
         return rows.replace(old, new, textual) if textual else rows
 
 
+def as_arranged(rows: DataFrame) -> DataFrame:
+    """The layout for rows that are already dealt to tasks the way their files should be."""
+    return rows
+
+
 def scratch_table(
-    spark: SparkSession, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None
+    spark: SparkSession,
+    name: str,
+    partition_by: Sequence[str] = (),
+    schema: StructType | None = None,
 ) -> ParquetTable:
     """A table called ``name`` in a fresh scratch folder."""
     return ParquetTable(spark, f"{scratch_path(spark, 'tables')}/{name}", partition_by, schema)

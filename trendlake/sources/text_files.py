@@ -12,44 +12,55 @@ from io import BufferedReader
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from trendlake.sources.location import Location
 
+Batches = Iterator[pa.RecordBatch]
 
-def write_text_files(pieces: DataFrame, root: str) -> None:
-    """Write ``(path, header, text)`` rows to files under ``root``.
 
-    The rows of one relative ``path`` must be adjacent in one partition; the file gets the first
-    row's header and every row's text. It is streamed under a hidden name and then moved into
-    place, so readers never see part of a file and a retried task just writes it again.
+def write_text_files(
+    rows: DataFrame, root: Location, path: Column, text: Column, header: str = ""
+) -> None:
+    """Write each row's ``text`` to the file at its ``path`` below ``root``, after the ``header``.
+
+    The rows of one file must be adjacent in one partition. A file is streamed under a hidden name
+    and then moved into place, so readers never see part of one, and a retried task just writes it
+    again.
     """
-    root_uri = Location(pieces.sparkSession, root).arrow_uri
+    root_uri, first_bytes = root.arrow_uri, header.encode()
+
+    def runs(batches: Batches) -> Iterator[tuple[str, bytes]]:
+        for batch in batches:
+            paths, start = pc.run_end_encode(batch["path"]), 0
+            for name, end in zip(paths.values.to_pylist(), paths.run_ends.to_pylist(), strict=True):
+                yield name, b"".join(batch["text"][start:end].to_numpy(zero_copy_only=False))
+                start = end
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         file_system, base = FileSystem.from_uri(root_uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        for (path, header), file_rows in groupby(rows, key=lambda row: row[:2]):
-            target = posixpath.join(base, path)
+        for name, pieces in groupby(runs(batches), key=lambda run: run[0]):
+            target = posixpath.join(base, name)
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.tmp")
             file_system.create_dir(posixpath.dirname(target))
-            with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                stream.write(header)
-                for *_, text in file_rows:
-                    stream.write(text)
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(first_bytes)
+                for _, piece in pieces:
+                    stream.write(piece)
             file_system.move(draft, target)
         return iter(())
 
-    encoded = pieces.selectExpr("path", "binary(header) AS header", "binary(text) AS text")
-    encoded.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    pieces = rows.select(path.alias("path"), text.cast("binary").alias("text"))
+    pieces.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def read_first_lines(files: DataFrame, root: str) -> DataFrame:
+def read_first_lines(files: DataFrame, root: Location) -> DataFrame:
     """Add the ``first_line`` of each ``path`` below ``root``, reading no further than that."""
-    root_uri = Location(files.sparkSession, root).arrow_uri
+    root_uri = root.arrow_uri
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         file_system, base = FileSystem.from_uri(root_uri)
         for batch in batches:
             lines = []

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files and notifications arrive.
 
-Each job takes a stream and returns a configured writer, which :func:`runner.start` runs against a
-checkpoint. None uses a watermark: corrections come months late and must still count. Every sink
-gives the same result when a batch is delivered to it twice, so a job can be stopped at any moment.
+Each job takes a stream and returns a configured writer, which a :class:`runner.Checkpoint` runs.
+None uses a watermark: corrections come months late and must still count. Every sink gives the same
+result when a batch is delivered to it twice, so a job can be stopped at any moment.
 """

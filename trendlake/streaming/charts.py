@@ -5,33 +5,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.functions.measures import with_measures, with_month
-from trendlake.operators.joins import lookup
+from trendlake.operators.joins import lookup, union_all
 from trendlake.operators.sizing import broadcast_if_small
 from trendlake.operators.top import top_n
 from trendlake.plans.chart_rows import latest_entries, on_a_chart
-from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY
-from trendlake.scratch import materialize
+from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY, MONTH_PARTITIONS
+from trendlake.scratch import materialize, scratch_scope
 from trendlake.session import concurrently
 from trendlake.sources.table import ParquetTable
 from trendlake.streaming.sinks import ChangeLog, to_change_log, to_table
 
-TOP_COLUMNS = [*CHART_KEY, "trending_rank", "video_id", "title", "channel_title", "views"]
+_SHOWN = ["title", "channel_title", "views"]
+TOP_COLUMNS = [*CHART_KEY, "trending_rank", "video_id", *_SHOWN]
 
 
-def summarise_categories(rows: DataFrame, categories: DataFrame, summary: ParquetTable) -> DataStreamWriter:
+def summarise_categories(
+    rows: DataFrame, categories: DataFrame, summary: ParquetTable
+) -> DataStreamWriter:
     """Keep rows, views, mean engagement and viral rows per region, day and category in a table."""
     key = [*CHART_KEY, "category_title"]
     titles = broadcast_if_small(categories.select(*CATEGORY_KEY, "category_title"))
-    totals = with_measures(rows).join(titles, CATEGORY_KEY, "left").groupBy(*key).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(views) AS total_views"),
-        F.expr("avg(engagement_rate) AS avg_engagement_rate"),
-        F.expr("count_if(engagement_tier = 'viral') AS viral_rows"),
+    totals = (
+        with_measures(rows)
+        .join(titles, CATEGORY_KEY, "left")
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.sum("views").alias("total_views"),
+            F.avg("engagement_rate").alias("avg_engagement_rate"),
+            F.count_if(F.col("engagement_tier") == "viral").alias("viral_rows"),
+        )
     )
     return to_table(with_month(totals), summary, key)
 
 
-def maintain_top(rows: DataFrame, versions: ParquetTable, top: ParquetTable, ranks: int = 10) -> DataStreamWriter:
+def maintain_top(
+    rows: DataFrame, versions: ParquetTable, top: ParquetTable, ranks: int = 10
+) -> DataStreamWriter:
     """Keep the head of every chart in the table ``top``.
 
     A correction can lower a leader's views and let any other entry back in, so all ``versions`` are
@@ -39,19 +49,23 @@ def maintain_top(rows: DataFrame, versions: ParquetTable, top: ParquetTable, ran
     repeated batch only adds copies, which do not count.
     """
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        incoming = materialize(with_month(latest_entries(batch)), "batch", top.spark)
-        charts, _ = concurrently(
-            top.spark,
-            lambda: materialize(with_month(incoming.select(*CHART_KEY).distinct()), "charts"),
-            lambda: versions.append(incoming),
-        )
+    def with_new_heads(stored: DataFrame, charts: DataFrame) -> DataFrame:
         contenders = lookup(versions.read_partitions_of(charts), charts, CHART_KEY, "left_semi")
-        heads = top_n(latest_entries(contenders), CHART_KEY, "views DESC, video_id", ranks, "trending_rank")
-        heads = with_month(heads.select(*TOP_COLUMNS))
-        top.merge(charts, lambda stored: lookup(stored, charts, CHART_KEY, "left_anti").unionByName(heads, True))
+        entries = latest_entries(contenders, *_SHOWN)
+        heads = top_n(entries, CHART_KEY, [F.desc("views"), "video_id"], ranks, "trending_rank")
+        return union_all(lookup(stored, charts, CHART_KEY, "left_anti"), with_month(heads))
 
-    narrow = rows.select(*ENTRY_KEY, "title", "channel_title", "views", "processed_at")
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(top.spark):
+            touched = batch.select(*CHART_KEY, *MONTH_PARTITIONS).distinct()
+            charts, _ = concurrently(
+                top.spark,
+                lambda: materialize(touched, "charts", top.spark),
+                lambda: versions.append(batch),
+            )
+            top.merge(charts, lambda stored: with_new_heads(stored, charts))
+
+    narrow = with_month(on_a_chart(rows).select(*ENTRY_KEY, *_SHOWN, "processed_at"))
     return narrow.writeStream.foreachBatch(update)
 
 
@@ -60,14 +74,18 @@ def track_videos(rows: DataFrame, log: ChangeLog) -> DataStreamWriter:
 
     A video's state holds its distinct days and regions, never its rows.
     """
-    newest_first = "struct(-unix_date(trending_date), -unix_micros(processed_at), region)"
-    videos = on_a_chart(rows).groupBy("video_id").agg(
-        F.expr("min(trending_date) AS first_date"),
-        F.expr("max(trending_date) AS last_date"),
-        F.expr("size(collect_set(trending_date)) AS chart_days"),
-        F.expr("size(collect_set(region)) AS regions"),
-        F.expr("max(views) AS max_views"),
-        F.expr(f"min_by(views, {newest_first}) AS latest_views"),
-        F.expr(f"min_by(title, {newest_first}) AS latest_title"),
+    newest_first = F.struct(-F.unix_date("trending_date"), -F.unix_micros("processed_at"), "region")
+    videos = (
+        on_a_chart(rows)
+        .groupBy("video_id")
+        .agg(
+            F.min("trending_date").alias("first_date"),
+            F.max("trending_date").alias("last_date"),
+            F.size(F.collect_set("trending_date")).alias("chart_days"),
+            F.size(F.collect_set("region")).alias("regions"),
+            F.max("views").alias("max_views"),
+            F.min_by("views", newest_first).alias("latest_views"),
+            F.min_by("title", newest_first).alias("latest_title"),
+        )
     )
     return to_change_log(videos, log)

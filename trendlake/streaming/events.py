@@ -1,6 +1,6 @@
 """Streams of new-file notifications. A message counts once, however late it is redelivered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +16,7 @@ BURST_GAP_SECONDS = 600
 
 _FILE_KEY = ["bucket", "object_key", "file_type", *LEDGER_PARTITIONS]
 _SLOT_KEY = ["region", "slot_start"]
+_YEAR_AND_MONTH = r"^20\d\d-(0[1-9]|1[0-2])"
 
 
 def new_requests(events: DataFrame) -> DataFrame:
@@ -23,26 +24,28 @@ def new_requests(events: DataFrame) -> DataFrame:
     return job_requests(route_events(events.dropDuplicates(["message_id"])))
 
 
-def route_to_ledger(events: DataFrame, requests: ChangeLog, ledger: ParquetTable) -> DataStreamWriter:
+def route_to_ledger(
+    events: DataFrame, requests: ChangeLog, ledger: ParquetTable
+) -> DataStreamWriter:
     """Write the job requests of each batch, and keep one ledger row per announced file.
 
     A ledger row notes the last batch it includes, so that a repeated batch is not added again.
     """
 
     def record(batch: DataFrame, batch_id: int) -> None:
-        news = requests.write(batch, batch_id).selectExpr(
+        news = requests.write(batch, batch_id).select(
             "bucket",
             "object_key",
             "file_type",
-            r"nullif(regexp_extract(file_date, r'^20\d\d-(0[1-9]|1[0-2])', 0), '') AS file_month",
-            "1L AS notifications",
-            "sent_at AS first_sent_at",
-            "struct(sent_at, message_id, position, size) AS latest",
-            f"{batch_id}L AS batch_id",
+            F.regexp_substr("file_date", F.lit(_YEAR_AND_MONTH)).alias("file_month"),
+            F.lit(1).alias("notifications"),
+            F.col("sent_at").alias("first_sent_at"),
+            F.struct("sent_at", "message_id", "position", "size").alias("latest"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
         )
 
         def add_news(stored: DataFrame) -> DataFrame:
-            current = stored.where(f"batch_id >= {batch_id}").select(*_FILE_KEY)
+            current = stored.where(F.col("batch_id") >= batch_id).select(*_FILE_KEY)
             unseen = null_safe_join(_per_file(news), current, _FILE_KEY, "left_anti")
             return _per_file(stored.unionByName(unseen))
 
@@ -53,43 +56,52 @@ def route_to_ledger(events: DataFrame, requests: ChangeLog, ledger: ParquetTable
 
 def announced_files(ledger: ParquetTable) -> DataFrame:
     """Each file in the ledger, how often and when it was announced, and its latest size."""
-    return ledger.read().selectExpr(
+    return ledger.read().select(
         "bucket",
         "object_key",
         "file_type",
         "notifications",
         "first_sent_at",
-        "latest.sent_at AS last_sent_at",
+        F.col("latest.sent_at").alias("last_sent_at"),
         "latest.size",
     )
 
 
-def _per_file(rows: DataFrame) -> DataFrame:
-    merges = {"notifications": "sum", "first_sent_at": "min", "latest": "max", "batch_id": "max"}
-    return rows.groupBy(*_FILE_KEY).agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in merges.items()])
+def track_readiness(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
+    """Emit when each region's two kinds of file first came for a day, and when both were there.
 
+    A redelivery cannot change an earliest time, so no state is spent on recognising one.
+    """
 
-def track_readiness(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
-    """Emit when each region's two kinds of file first came for a day, and when both were there."""
-    dated = new_requests(events).where("object_key LIKE '%/%/%/%'")
-    arrivals = dated.groupBy(*READINESS_KEY).agg(
-        F.expr("min(if(file_type = 'csv', sent_at, NULL)) AS csv_at"),
-        F.expr("min(if(file_type = 'json', sent_at, NULL)) AS json_at"),
+    def first_came(file_type: str) -> Column:
+        return F.min(F.when(_is(file_type), F.col("sent_at"))).alias(f"{file_type}_at")
+
+    both_came = F.isnotnull("csv_at") & F.isnotnull("json_at")
+    arrivals = (
+        job_requests(route_events(events))
+        .where(F.col("object_key").like("%/%/%/%"))
+        .groupBy(*READINESS_KEY)
+        .agg(first_came("csv"), first_came("json"))
+        .withColumn("ready_at", F.when(both_came, F.greatest("csv_at", "json_at")))
     )
-    ready_at = "if(csv_at IS NULL OR json_at IS NULL, NULL, greatest(csv_at, json_at))"
-    return to_change_log(arrivals.selectExpr("*", f"{ready_at} AS ready_at"), log)
+    return to_change_log(arrivals, log)
 
 
 def track_arrivals(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
     """Emit the files and bytes of each type in one-hour windows that start every quarter hour."""
-    windows = new_requests(events).groupBy(F.window("sent_at", "1 hour", "15 minutes"), "file_type")
-    totals = windows.agg(F.expr("count(*) AS file_count"), F.expr("sum(size) AS total_bytes"))
-    return to_change_log(
-        totals.selectExpr(
-            "window.start AS window_start", "file_type", "window.end AS window_end", "file_count", "total_bytes"
-        ),
-        log,
+    totals = (
+        new_requests(events)
+        .groupBy(F.window("sent_at", "1 hour", "15 minutes"), "file_type")
+        .agg(F.count("*").alias("file_count"), F.sum("size").alias("total_bytes"))
+        .select(
+            F.col("window.start").alias("window_start"),
+            "file_type",
+            F.col("window.end").alias("window_end"),
+            "file_count",
+            "total_bytes",
+        )
     )
+    return to_change_log(totals, log)
 
 
 def track_slots(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
@@ -98,29 +110,51 @@ def track_slots(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
     A slot is as long as the gap that ends a burst, so it never spans two. Unlike a session window,
     slots need no watermark and spread a busy region over many tasks.
     """
-    slots = new_requests(events).groupBy("region", F.window("sent_at", f"{BURST_GAP_SECONDS} seconds")).agg(
-        F.expr("min(sent_at) AS first_sent_at"),
-        F.expr("max(sent_at) AS last_sent_at"),
-        F.expr("count_if(file_type = 'csv') AS csv_files"),
-        F.expr("count_if(file_type = 'json') AS json_files"),
-        F.expr("sum(size) AS total_bytes"),
+    slots = (
+        new_requests(events)
+        .groupBy("region", F.window("sent_at", f"{BURST_GAP_SECONDS} seconds"))
+        .agg(
+            F.min("sent_at").alias("first_sent_at"),
+            F.max("sent_at").alias("last_sent_at"),
+            F.count_if(_is("csv")).alias("csv_files"),
+            F.count_if(_is("json")).alias("json_files"),
+            F.sum("size").alias("total_bytes"),
+        )
+        .withColumn("slot_start", F.col("window.start"))
+        .drop("window")
     )
-    return to_change_log(slots.selectExpr("window.start AS slot_start", "* EXCEPT (window)"), log)
+    return to_change_log(slots, log)
 
 
 def bursts(log: ChangeLog) -> DataFrame:
-    """Each region's runs of arrivals that are never more than the gap apart."""
-    in_time = "OVER (PARTITION BY region ORDER BY slot_start)"
-    pause = f"unix_micros(first_sent_at) - unix_micros(lag(last_sent_at) {in_time})"
+    """Each region's runs of arrivals that are never more than the gap apart.
+
+    The window runs over a region's time slots, so the calendar bounds it, not the traffic.
+    """
+    in_time = Window.partitionBy("region").orderBy("slot_start")
+    pause = F.unix_micros("first_sent_at") - F.unix_micros(F.lag("last_sent_at").over(in_time))
     return (
         log.latest(_SLOT_KEY)
-        .selectExpr("*", f"{pause} > {BURST_GAP_SECONDS * 1_000_000} AS after_pause")
-        .selectExpr("*", f"count_if(after_pause) {in_time} AS burst")
+        .withColumn("after_pause", pause > BURST_GAP_SECONDS * 1_000_000)
+        .withColumn("burst", F.count_if("after_pause").over(in_time))
         .groupBy("region", "burst")
         .agg(
-            F.expr("min(first_sent_at) AS first_sent_at"),
-            F.expr("max(last_sent_at) AS last_sent_at"),
-            *[F.expr(f"sum({name}) AS {name}") for name in ("csv_files", "json_files", "total_bytes")],
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
+            *[F.sum(name).alias(name) for name in ("csv_files", "json_files", "total_bytes")],
         )
         .drop("burst")
     )
+
+
+def _is(file_type: str) -> Column:
+    return F.col("file_type") == file_type
+
+
+def _per_file(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_FILE_KEY).agg(
+        F.sum("notifications").alias("notifications"),
+        F.min("first_sent_at").alias("first_sent_at"),
+        F.max("latest").alias("latest"),
+        F.max("batch_id").alias("batch_id"),
+    )

@@ -1,71 +1,73 @@
 """Replay a whole input table through a streaming job, and return the job's final output."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.plans.chart_rows import read_categories
-from trendlake.plans.warehouse.clean import stamped, typed_records
 from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS, MONTH_PARTITIONS
 from trendlake.scratch import scratch_path
 from trendlake.sources.inputs import read_input
 from trendlake.sources.table import scratch_table
 from trendlake.streaming import charts, events, records
-from trendlake.streaming.replay import replay_landed_records, replay_table
+from trendlake.streaming.replay import replay_landings, replay_table
 from trendlake.streaming.sinks import ChangeLog
 
+_LANDING_TOTALS_SCHEMA = "region string, ingestion_date string, trending_date date, views bigint"
+
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each landed file to the fact table once, then total what each landing brought."""
     path = scratch_path(spark, "trending_videos")
     landed = read_input(spark, tables_dir, "landed_videos")
-    replay_landed_records(landed, lambda stream: records.append_facts(stream, path))
-    facts = spark.read.schema("trending_date date, views bigint, ingestion_date string, region string").parquet(path)
+    replay_landings(landed, partial(records.append_facts, path=path))
+    facts = spark.read.schema(_LANDING_TOTALS_SCHEMA).parquet(path)
     return facts.groupBy("region", "ingestion_date").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("sum(views) AS total_views"),
-        F.expr("min(trending_date) AS first_date"),
-        F.expr("max(trending_date) AS last_date"),
+        F.count("*").alias("row_count"),
+        F.sum("views").alias("total_views"),
+        F.min("trending_date").alias("first_date"),
+        F.max("trending_date").alias("last_date"),
     )
 
 
 def stream_upsert_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the landed files batch by batch, and return the duplicate-free fact table."""
     landed = read_input(spark, tables_dir, "landed_videos")
-    table = scratch_table(spark, "trending_videos", FACT_PARTITIONS, stamped(typed_records(landed)).schema)
-    replay_landed_records(landed, lambda stream: records.upsert_facts(stream, table))
-    return table.read().select(*ENTRY_KEY, "delivered.ingestion_date", "title", "channel_title", "views", "likes")
+    schema = records.upserted_rows(landed).schema
+    table = scratch_table(spark, "trending_videos", FACT_PARTITIONS, schema)
+    replay_landings(landed, partial(records.upsert_facts, table=table))
+    return table.read().select(
+        *ENTRY_KEY, "delivered.ingestion_date", "title", "channel_title", "views", "likes"
+    )
 
 
 def stream_route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request a job for each newly announced file, and return the ledger of those files."""
-    requests = _scratch_log(spark, "job_requests")
     ledger = scratch_table(spark, "file_ledger", events.LEDGER_PARTITIONS)
-    notifications = read_input(spark, tables_dir, "file_events")
-    replay_table(notifications, lambda stream: events.route_to_ledger(stream, requests, ledger))
+    job = partial(events.route_to_ledger, requests=_scratch_log(spark, "requests"), ledger=ledger)
+    replay_table(spark, tables_dir, "file_events", job)
     return events.announced_files(ledger)
 
 
 def stream_region_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell per region and day from when both files were there and enrichment could start."""
     log = _scratch_log(spark, "readiness")
-    notifications = read_input(spark, tables_dir, "file_events")
-    replay_table(notifications, lambda stream: events.track_readiness(stream, log))
+    replay_table(spark, tables_dir, "file_events", partial(events.track_readiness, log=log))
     return log.latest(events.READINESS_KEY)
 
 
 def stream_arrival_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count landed files and bytes in sliding one-hour windows."""
     log = _scratch_log(spark, "arrivals")
-    notifications = read_input(spark, tables_dir, "file_events")
-    replay_table(notifications, lambda stream: events.track_arrivals(stream, log))
+    replay_table(spark, tables_dir, "file_events", partial(events.track_arrivals, log=log))
     return log.latest(events.WINDOW_KEY)
 
 
 def stream_delivery_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gather each region's arrivals into bursts, each of which one job run can serve."""
     log = _scratch_log(spark, "slots")
-    notifications = read_input(spark, tables_dir, "file_events")
-    replay_table(notifications, lambda stream: events.track_slots(stream, log))
+    replay_table(spark, tables_dir, "file_events", partial(events.track_slots, log=log))
     return events.bursts(log)
 
 
@@ -73,8 +75,8 @@ def stream_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep daily totals per region and category current, and return the stored table."""
     summary = scratch_table(spark, "daily_categories", MONTH_PARTITIONS)
     categories = read_categories(spark, tables_dir)
-    rows = read_input(spark, tables_dir, "chart_entries")
-    replay_table(rows, lambda stream: charts.summarise_categories(stream, categories, summary))
+    job = partial(charts.summarise_categories, categories=categories, summary=summary)
+    replay_table(spark, tables_dir, "chart_entries", job)
     return summary.read().drop(*MONTH_PARTITIONS)
 
 
@@ -82,16 +84,15 @@ def stream_daily_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep every chart's top ten right under late rows and corrections, and return the list."""
     versions = scratch_table(spark, "entry_versions", MONTH_PARTITIONS)
     top = scratch_table(spark, "daily_top", MONTH_PARTITIONS)
-    rows = read_input(spark, tables_dir, "chart_entries")
-    replay_table(rows.drop("description", "tags_array"), lambda stream: charts.maintain_top(stream, versions, top))
+    job = partial(charts.maintain_top, versions=versions, top=top)
+    replay_table(spark, tables_dir, "chart_entries", job)
     return top.read().select(*charts.TOP_COLUMNS)
 
 
 def stream_video_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a running record of every video, and return the latest of each."""
     log = _scratch_log(spark, "videos")
-    rows = read_input(spark, tables_dir, "chart_entries")
-    replay_table(rows.drop("description", "tags_array"), lambda stream: charts.track_videos(stream, log))
+    replay_table(spark, tables_dir, "chart_entries", partial(charts.track_videos, log=log))
     return log.latest(["video_id"])
 
 

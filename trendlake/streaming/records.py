@@ -5,20 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.plans.warehouse import clean
-from trendlake.schemas import FACT_PARTITIONS
-from trendlake.scratch import materialize
+from trendlake.schemas import FACT_PARTITIONS, LANDED_FIELDS
+from trendlake.scratch import materialize, scratch_scope
 from trendlake.sources.table import ParquetTable
 
-# A partition gets one file, and one writing task, for this many reading tasks of a batch.
-_READERS_PER_WRITER = 16
-
 
 def append_facts(records: DataFrame, path: str) -> DataStreamWriter:
     """Append every valid record, typed, exactly once; Spark's file sink logs what is committed."""
-    facts = clean.typed_records(records).selectExpr("* EXCEPT (delivered)", "delivered.ingestion_date")
-    writer_number = F.expr(f"spark_partition_id() div {_READERS_PER_WRITER}")
-    clustered = clean.stamped(facts).repartition(*FACT_PARTITIONS, writer_number)
-    return clustered.writeStream.format("parquet").partitionBy(*FACT_PARTITIONS).option("path", path)
+    facts = clean.stamped(clean.to_facts(clean.valid_records(records), "ingestion_date"))
+    writer = facts.hint("rebalance", *FACT_PARTITIONS).writeStream.format("parquet")
+    return writer.partitionBy(*FACT_PARTITIONS).option("path", path)
 
 
 def upsert_facts(records: DataFrame, table: ParquetTable) -> DataStreamWriter:
@@ -28,9 +24,24 @@ def upsert_facts(records: DataFrame, table: ParquetTable) -> DataStreamWriter:
     the same rule as in the clean job, and the order of arrival does not matter.
     """
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        incoming = materialize(clean.stamped(batch), "batch", table.spark)
+    def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        rivals = stored.select("delivered.*", "processed_at").unionByName(incoming)
         # Of two equal deliveries the stored one stays, with its stamp.
-        table.merge(incoming, lambda stored: clean.best_versions(stored.unionByName(incoming), "processed_at"))
+        return _facts_with_text(clean.best_versions(rivals, "processed_at"))
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(table.spark):
+            incoming = materialize(clean.stamped(batch), "batch", table.spark)
+            table.merge(_facts_with_text(incoming), lambda stored: winners(stored, incoming))
+
+    return clean.valid_records(records).writeStream.foreachBatch(merge)
+
+
+def upserted_rows(records: DataFrame) -> DataFrame:
+    """Landed records in the shape in which :func:`upsert_facts` stores them."""
+    return _facts_with_text(clean.stamped(clean.valid_records(records)))
+
 
-    return clean.typed_records(records).writeStream.foreachBatch(merge)
+def _facts_with_text(stamped: DataFrame) -> DataFrame:
+    with_text = stamped.withColumn("delivered", F.struct(*LANDED_FIELDS))
+    return clean.to_facts(with_text, "processed_at", "delivered")

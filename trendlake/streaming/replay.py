@@ -1,46 +1,50 @@
-"""Feed an archived table through a streaming job, to backfill its output or rebuild its state.
-
-The table is handed over in a few deliveries, its rows unchanged. The job is started for each and
-stops when it has caught up, just as when a scheduler runs it against its checkpoint.
-"""
+"""Feed an archived table through a streaming job, to backfill its output or rebuild its state."""
 
+import itertools
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators.sizing import stored_bytes
 from trendlake.scratch import scratch_path
-from trendlake.sources.file_stream import file_stream
+from trendlake.sources.inputs import read_input, stream_input
 from trendlake.sources.landing import LandingZone
-from trendlake.sources.location import Location
-from trendlake.streaming.runner import start
+from trendlake.streaming.runner import Checkpoint
 
 Job = Callable[[DataFrame], DataStreamWriter]
 
-_SMALL_TABLE_BYTES = 16 << 20
+_BYTES_PER_STATE_PARTITION = 8 << 30
+
 
+def replay_table(spark: SparkSession, tables_dir: str, name: str, job: Job) -> None:
+    """Stream the files of an input table from where they lie, with state sized to match."""
+    needed = stored_bytes(read_input(spark, tables_dir, name)) / _BYTES_PER_STATE_PARTITION
+    partitions = max(math.ceil(needed), spark.sparkContext.defaultParallelism)
+    checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"), partitions)
+    checkpoint.catch_up(job(stream_input(checkpoint.session, tables_dir, name)))
 
-def replay_table(table: DataFrame, job: Job, deliveries: int = 2) -> None:
-    """Deliver the rows of a table scan as Parquet files, dealt out in turn."""
-    spark = table.sparkSession
-    folder = Location(spark, scratch_path(spark, "replay"))
-    inbox, checkpoint = folder / "inbox", folder / "checkpoint"
-    small_state = stored_bytes(table) <= _SMALL_TABLE_BYTES
-    writer = job(file_stream(inbox, "parquet", table.schema))
-    for delivery in range(deliveries):
-        share = table.where(f"monotonically_increasing_id() % {deliveries} = {delivery}")
-        share.write.parquet((inbox / str(delivery)).path)
-        start(spark, writer, checkpoint.path, small_state=small_state).awaitTermination()
 
+def replay_landings(records: DataFrame, job: Job, deliveries: int = 3) -> None:
+    """Land archived records as CSV files again, oldest first, and run the job after each delivery.
 
-def replay_landed_records(records: DataFrame, job: Job, deliveries: int = 3) -> None:
-    """Deliver landed records as CSV files, those of one region and month of landing together."""
+    The job stops in between and resumes from its checkpoint, as it does when run on a schedule.
+    """
     spark = records.sparkSession
-    folder = scratch_path(spark, "replay")
-    zone = LandingZone(spark, f"{folder}/raw")
-    writer = job(zone.stream_records())
-    for delivery in range(deliveries):
-        share = records.where(f"pmod(hash(region, left(ingestion_date, 7)), {deliveries}) = {delivery}")
-        zone.restore_records(share, label=f"delivery{delivery}")
-        start(spark, writer, f"{folder}/checkpoint").awaitTermination()
+    checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"))
+    raw = scratch_path(spark, "raw")
+    writer = job(LandingZone(checkpoint.session, raw).stream_records())
+    for number, delivery in enumerate(_in_landing_order(records, deliveries)):
+        LandingZone(spark, raw).restore_records(delivery, label=f"delivery{number}")
+        checkpoint.catch_up(writer)
+
+
+def _in_landing_order(records: DataFrame, deliveries: int) -> list[DataFrame]:
+    """Cut the records between landing days into shares of similar size; undated ones come first."""
+    day = F.zeroifnull(F.unix_date(F.col("ingestion_date").try_cast("date")))
+    shares = [number / deliveries for number in range(1, deliveries)]
+    [borders] = records.agg(F.percentile_approx(day, [*shares, 1.0])).first()
+    ends = [-math.inf, *sorted(set(borders or [0]))]
+    return [records.where((day > start) & (day <= end)) for start, end in itertools.pairwise(ends)]

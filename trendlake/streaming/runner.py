@@ -1,50 +1,49 @@
-"""Start streaming jobs."""
+"""Start, stop and resume streaming jobs."""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trendlake.session import overridden
-from trendlake.sources.location import Location
+from trendlake.session import session_with
+from trendlake.sources.location import LISTING_THRESHOLD, LISTING_THRESHOLD_ON_DISK, Location
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
+_PACKAGE = "org.apache.spark.sql.execution.streaming"
+_ROCKSDB = f"{_PACKAGE}.state.RocksDBStateStoreProvider"
+_PLAIN_RENAMES = f"{_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
 
 # State is kept for good, so it belongs on disk and is checkpointed as a log of changes.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Every state partition costs several files per batch, which outweighs the work on a small input.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
-
-# A local disk renames atomically and keeps checksums of its own.
-_LOCAL_CHECKPOINT = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+# A mounted disk renames atomically, keeps checksums of its own and is quick to list.
+_ON_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    LISTING_THRESHOLD: LISTING_THRESHOLD_ON_DISK,
 }
 
 
-def start(
-    spark: SparkSession,
-    job: DataStreamWriter,
-    checkpoint: str,
-    every: str | None = None,
-    small_state: bool = False,
-) -> StreamingQuery:
-    """Run a job from where its checkpoint left off.
+class Checkpoint:
+    """The folder in which one streaming job keeps its progress and state.
 
-    It stops once it has caught up, unless an interval such as ``"5 minutes"`` is given. Use
-    ``small_state`` only for input known to be small: a checkpoint keeps its state layout for life.
-    Settings that the session already has take precedence over the defaults chosen here.
+    Read the job's input through :attr:`session`, which has the settings that suit this folder
+    wherever the caller's session does not choose its own. The number of ``state_partitions`` is
+    fixed by the first run; it defaults to the session's shuffle partitions.
     """
-    location = Location(spark, checkpoint)
-    defaults = {
-        **({} if small_state else _LARGE_STATE),
-        **(_LOCAL_CHECKPOINT if location.is_local else {}),
-        **location.listing_settings,
-    }
-    settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A query takes its own copy of the settings when it starts.
-    with overridden(spark, settings | (_SMALL_STATE if small_state else {})):
-        return job.trigger(**trigger).start(checkpointLocation=location.path)
+
+    def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
+        self.path = path
+        defaults = _STATE | (_ON_DISK if Location(spark, path).is_on_disk else {})
+        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = state_partitions
+        self.session = session_with(spark, settings)
+
+    def catch_up(self, job: DataStreamWriter) -> None:
+        """Process all input that has arrived since the last run, then stop."""
+        job.trigger(availableNow=True).start(checkpointLocation=self.path).awaitTermination()
+
+    def follow(self, job: DataStreamWriter, every: str) -> StreamingQuery:
+        """Keep processing new input at an interval such as ``"5 minutes"``."""
+        return job.trigger(processingTime=every).start(checkpointLocation=self.path)

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators.top import keep_first
-from trendlake.scratch import materialize
+from trendlake.scratch import materialize, scratch_scope
 from trendlake.sources.table import ParquetTable
 
 
@@ -28,11 +29,12 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """Everything that was emitted, with its ``batch_id``."""
-        return self.spark.read.parquet(self.path).selectExpr("* EXCEPT (batch_id)", "bigint(batch_id)")
+        emitted = self.spark.read.parquet(self.path)
+        return emitted.withColumn("batch_id", F.col("batch_id").cast("long"))
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
         """The current row of each key."""
-        return keep_first(self.read(), keys, "batch_id DESC").drop("batch_id")
+        return keep_first(self.read(), keys, [F.desc("batch_id")]).drop("batch_id")
 
 
 def to_change_log(aggregated: DataFrame, log: ChangeLog) -> DataStreamWriter:
@@ -44,6 +46,7 @@ def to_table(aggregated: DataFrame, table: ParquetTable, keys: Sequence[str]) ->
     """Upsert the changed rows into a table after each batch."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(materialize(batch, "batch", table.spark), keys)
+        with scratch_scope(table.spark):
+            table.upsert(materialize(batch, "batch", table.spark), keys)
 
     return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
