@@ -7,16 +7,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.tables import awkward_tables, write_tables
-from trendlake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session, overridden
+from trendlake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> SparkSession:
     """The zone is far from UTC on purpose: no result may depend on it."""
-    session = build_session(
+    return build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            # Tests are over before the optimising compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -25,8 +27,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.log.level": "ERROR",
         }
     )
-    yield session
-    session.stop()
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +35,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Realistic tables with enough videos to judge a weak signal."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     """Tables in which nearly every row is null, empty, repeated or malformed somewhere."""
@@ -46,9 +52,25 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def tables_dir(request) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Make small tables take the plans meant for large ones: nothing broadcast, groups split."""
     limits = {ROWS_PER_TASK: 20, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with overridden(spark, limits):
-        yield
+    for key, value in limits.items():
+        spark.conf.set(key, value)
+    yield
+    for key in limits:
+        spark.conf.unset(key)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request) -> None:
+    """Run a test with the plans for small tables and again with those for large ones."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trendlake.schemas import CHART_FIELDS, INPUT_SCHEMAS, REQUIRED_FIELDS
+from trendlake.schemas import CHART_FIELDS, INPUT_SCHEMAS, LANDED_FIELDS, REQUIRED_FIELDS
 
 RUN_AT = datetime(2024, 3, 15, 1, tzinfo=UTC)
 
@@ -134,6 +134,13 @@ def csv_bytes(records: list[dict], columns=CHART_FIELDS, line_end="\n") -> bytes
     return "".join(lines).encode()
 
 
+def land_file(raw: Path, records: list[dict], name="videos.csv", columns=LANDED_FIELDS) -> None:
+    """Put records in the landing zone, under the region and landing day of the first."""
+    folder = raw / "csv" / records[0]["region"] / records[0]["ingestion_date"]
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(csv_bytes(records, columns))
+
+
 def items_bytes(*items) -> bytes:
     return json.dumps({"kind": "list", "items": items}, indent=1).encode()
 

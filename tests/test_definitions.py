@@ -19,3 +19,8 @@ def test_on_sample_tables(spark, sample_dir, query):
 @each_query
 def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, query):
     assert_matches_definition(spark, query, awkward_dir)
+
+
+@each_query
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_definition(spark, query, empty_dir)

@@ -12,11 +12,12 @@ from trendlake.operators.sizing import fits_broadcast
 from trendlake.scratch import materialize
 from trendlake.session import rows_per_task, session_with
 
-_STEPS_BETWEEN_CHECKS = 8
-_MAX_CHECKS = 50
+_STEPS_BETWEEN_CHECKS = 11
+_MAX_CHECKS = 20
+_ARCS_WORTH_A_TASK = 10_000
 
 # What a vertex carries from one step of PageRank to the next.
-_STATE = ["salts", "score", "previous"]
+_STATE = ["links", "strength", "salts", "score", "previous"]
 
 
 def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
@@ -62,8 +63,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """``links`` and weighted PageRank ``score`` per ``vertex`` of stored edges ``(a, b, weight)``.
 
     An undirected graph has a real spectrum, so Chebyshev acceleration applies and needs about a
-    third of the steps of power iteration. Once no residual exceeds ``tolerance`` times the teleport
-    term, every single score is provably within that relative distance of the solution.
+    third of the steps of power iteration. It stops once every single score is provably within the
+    relative ``tolerance`` of the solution.
     """
     spark, arcs = edges.sparkSession, both_ways(edges, "weight")
     degrees = arcs.groupBy("a").agg(
@@ -77,27 +78,38 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
         return vertices.select(F.col("a").alias("vertex"), "links", F.lit(0.0).alias("score"))
 
     routes = materialize(_routes(arcs, vertices), "routes", _iteration_session(spark, arc_count))
-    teleport, previous = (1 - damping) / size, F.col("previous")
+    score, previous = F.col("score"), F.col("previous")
+    target = (1 - damping) / size + damping * F.col("inflow")
+    stride, carried = target - previous, {"previous": score, "residual": F.abs(target - score)}
     state = vertices.withColumns({"score": F.lit(1 / size), "previous": F.lit(0.0)})
-    target = teleport + damping * F.col("inflow")
-    carried = {"previous": F.col("score"), "residual": F.abs(target - F.col("score"))}
     momentum = _chebyshev_weights(damping)
     for _ in range(_MAX_CHECKS):
         for weight in itertools.islice(momentum, _STEPS_BETWEEN_CHECKS):
             arrived = _pass_scores(routes, state, has_hubs=salts > 1)
-            state = arrived.withColumns({"score": previous + weight * (target - previous), **carried})
+            state = arrived.withColumns({"score": previous + weight * stride, **carried})
         state = materialize(state, "scores", spark)
-        if state.where(F.col("residual") > tolerance * teleport).isEmpty():
-            settled = vertices.join(state, "a").select("a", "links", "previous")
-            return settled.toDF("vertex", "links", "score")
+        if _is_settled(state, size, (1 - damping) * tolerance):
+            return state.select("a", "links", "previous").toDF("vertex", "links", "score")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
 
+def _is_settled(state: DataFrame, size: int, allowance: float) -> bool:
+    """Whether the ``previous`` scores are off by at most ``allowance / (1 - damping)`` of each.
+
+    A residual that is the same everywhere causes errors in proportion to the scores, and one that
+    follows the strengths causes errors in proportion to the strengths. Each gets half the allowance.
+    """
+    lowest_yield = state.agg(F.min(F.col("previous") / F.col("strength"))).scalar()
+    allowed = allowance / 2 * (1 / size + lowest_yield * F.col("strength"))
+    return state.where(F.col("residual") > allowed).isEmpty()
+
+
 def _iteration_session(spark: SparkSession, arc_count: int) -> SparkSession:
     """Sizes are known and hubs salted, so several steps can run as one job, never planned anew."""
     needed = math.ceil(arc_count / rows_per_task(spark))
+    useful = min(math.ceil(arc_count / _ARCS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
     settings = {
-        "spark.sql.shuffle.partitions": max(needed, spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": max(needed, useful),
         "spark.sql.adaptive.enabled": False,
         "spark.sql.autoBroadcastJoinThreshold": -1,
     }
@@ -120,8 +132,10 @@ def _pass_scores(routes: DataFrame, state: DataFrame, has_hubs: bool) -> DataFra
     if has_hubs:
         state = state.withColumn("salt", F.explode(F.sequence(F.lit(1), "salts")))
     is_loop = F.col("share") == 0
+    # Spark infers this filter for all steps but the last. With it, all share one shuffle of routes.
     return (
-        routes.join(state.hint("shuffle_hash"), ["a", "salt"] if has_hubs else ["a"])
+        routes.where("b IS NOT NULL")
+        .join(state.hint("shuffle_hash"), ["a", "salt"] if has_hubs else ["a"])
         .groupBy(F.col("b").alias("a"))
         .agg(
             F.sum(F.col("share") * F.col("score")).alias("inflow"),

@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.sizing import broadcast_if_small, fits_broadcast
+from trendlake.operators.sizing import fits_broadcast
 from trendlake.scratch import materialize
 from trendlake.session import rows_per_task
 
+# At most this many keys are treated as hot, which bounds their broadcast. Each remaining key then
+# holds less than one in this many rows and goes through the ordinary shuffle join.
+_MAX_HOT_KEYS = 50_000
+
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -42,7 +46,7 @@ def lookup(
         return null_safe_join(rows, table, keys, how)
 
     def with_salts(side: DataFrame) -> DataFrame:
-        return null_safe_join(side, broadcast_if_small(hot), keys, "left").fillna({"_salts": 1})
+        return null_safe_join(side, F.broadcast(hot), keys, "left").fillna({"_salts": 1})
 
     # The partition number also separates identical rows, and is the same when a task is retried.
     salted = with_salts(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts") + 1)
@@ -60,4 +64,4 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with more rows than one task should take, and how many tasks each needs."""
     tasks = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
     crowded = rows.groupBy(*keys).agg(tasks.alias("_salts")).where("_salts > 1")
-    return materialize(crowded, "hot-keys")
+    return materialize(crowded.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS), "hot-keys")

@@ -98,7 +98,9 @@ class OrderedGroups:
         return Window.partitionBy(*unit, *within).orderBy(*self._order)
 
     def _running(self, weight: str, within: Sequence[str]) -> Column:
-        local = F.sum(weight).over(self._window(within).rowsBetween(_START, Window.currentRow))
+        # A carry row may hold the weight's column as one of its keys, but has no ``_row``.
+        so_far = self._window(within).rowsBetween(_START, Window.currentRow)
+        local = F.sum(F.col(weight) * F.col("_row")).over(so_far)
         return local + self._before(weight, within) if self._sliced else local
 
     def _total(self, weight: str) -> Column:

@@ -48,3 +48,8 @@ def region_from_filename(spark: SparkSession, tables_dir: str) -> DataFrame:
 def csv_header_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the missing, unexpected and reordered columns of each staged CSV file."""
     return chart_files.header_audit(read_input(spark, tables_dir, "staged_files"))
+
+
+def rejected_staged_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the staged files that fail validation and why, without landing anything."""
+    return runs.rejected_files(read_input(spark, tables_dir, "staged_files"))

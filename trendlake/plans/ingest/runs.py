@@ -75,6 +75,15 @@ def ingest_runs(staged: DataFrame, zone: LandingZone) -> DataFrame:
     )
 
 
+def rejected_files(staged: DataFrame) -> DataFrame:
+    """The files that ingest would reject, each judged alone, with the reason. Nothing is landed."""
+    parts, documents = concurrently(
+        staged.sparkSession, lambda: chart_files.parse(staged), lambda: category_files.parse(staged)
+    )
+    verdicts = chart_files.verdicts(parts).unionByName(category_files.verdicts(documents))
+    return verdicts.where("error IS NOT NULL").drop("row_count", "ingestion_date")
+
+
 def _log_files(verdicts: DataFrame, zone: LandingZone) -> None:
     ingest_log(zone).append(verdicts.withColumn("logged_at", F.current_timestamp()))
 

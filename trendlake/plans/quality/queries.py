@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans.chart_rows import read_categories
-from trendlake.plans.quality import coverage, landed
+from trendlake.plans.quality import coverage, landed, loads
 from trendlake.schemas import ENTRY_KEY
 from trendlake.sources.inputs import read_input
 from trendlake.sources.table import scratch_table
@@ -44,3 +44,18 @@ def unmatched_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_chart_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the date ranges that need a backfill in each region."""
     return coverage.missing_days(read_input(spark, tables_dir, "chart_entries"))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Show per region how many days it takes until a chart is completely stored."""
+    return loads.arrival_delays(read_input(spark, tables_dir, "chart_entries"))
+
+
+def correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure per region and month how often and how far later runs revised the views."""
+    return loads.corrections(read_input(spark, tables_dir, "chart_entries"))
+
+
+def chart_size_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag the charts that look partly delivered or loaded twice."""
+    return loads.odd_sized_charts(read_input(spark, tables_dir, "chart_entries"))

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.aggregates import sum_if
+from trendlake.functions.measures import with_month
+from trendlake.operators.quantiles import exact_quantiles
 from trendlake.operators.ranking import OrderedGroups
 from trendlake.operators.sizing import group_sizes
+from trendlake.operators.top import top_n
 from trendlake.plans.chart_rows import day_by_day, latest_entries, on_a_chart
 from trendlake.schemas import CHART_KEY, ENTRY_KEY
+from trendlake.scratch import materialize
 
 
 def ranked_entries(rows: DataFrame, *kept: str) -> DataFrame:
@@ -121,6 +125,61 @@ def retention(titled: DataFrame, days: int = 14) -> DataFrame:
     )
 
 
+def time_to_trend(titled: DataFrame) -> DataFrame:
+    """Per region and category, exact quantiles of the days from publishing to first charting.
+
+    Each video counts once per region, under the category of its first entry there. A mean over all
+    rows would be pulled up by long stays and by the odd video that trends years after publishing.
+    """
+    starts = (
+        latest_entries(titled, "category_title", "days_to_trend")
+        .groupBy("video_id", "region")
+        .agg(
+            F.min_by("category_title", "trending_date").alias("category_title"),
+            F.min_by("days_to_trend", "trending_date").alias("days"),
+        )
+        .drop("video_id")
+    )
+    levels = {"median_days": 0.5, "p90_days": 0.9}
+    group = ["region", "category_title"]
+    quantiles = exact_quantiles(materialize(starts, "starts"), group, "days", levels)
+    return quantiles.withColumnRenamed("row_count", "videos")
+
+
+def rank_thresholds(rows: DataFrame, rank: int = 10) -> DataFrame:
+    """Per region and month, the views that the entry at ``rank`` had on the charts that long."""
+    order = [F.desc("views"), "video_id"]
+    heads = top_n(latest_entries(rows, "views"), CHART_KEY, order, rank, "place")
+    last_places = with_month(heads.where(F.col("place") == rank))
+    return last_places.groupBy("region", "year", "month").agg(
+        F.count("*").alias("charts"),
+        F.min("views").alias("lowest_views"),
+        F.median("views").alias("median_views"),
+        F.max("views").alias("highest_views"),
+    )
+
+
+def retitlings(rows: DataFrame) -> DataFrame:
+    """Each change of a video's title on a chart, with its daily gain in views before and after.
+
+    The step during which the title changed counts for neither side.
+    """
+    timeline = day_by_day()
+    days = F.datediff("trending_date", F.lag("trending_date").over(timeline))
+    return (
+        latest_entries(rows, "title", "views")
+        .withColumn("gain", (F.col("views") - F.lag("views").over(timeline)) / days)
+        .select(
+            *ENTRY_KEY,
+            F.lag("title").over(timeline).alias("old_title"),
+            F.col("title").alias("new_title"),
+            F.lag("gain").over(timeline).alias("gain_before"),
+            F.lead("gain").over(timeline).alias("gain_after"),
+        )
+        .where("old_title != new_title")
+    )
+
+
 def _appearances(rows: DataFrame) -> DataFrame:
     """Each day a video was on a region's chart, with the day it was ``last_seen`` there before."""
     days = on_a_chart(rows).select(*ENTRY_KEY).distinct()

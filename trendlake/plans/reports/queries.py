@@ -178,3 +178,18 @@ def chart_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chart_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Draw each category's two-week retention curve."""
     return movement.retention(read_titled_rows(spark, tables_dir))
+
+
+def time_to_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give the typical days from publishing to first charting per region and category."""
+    return movement.time_to_trend(read_titled_rows(spark, tables_dir))
+
+
+def top_ten_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tell per region and month how many views it took to make a day's top ten."""
+    return movement.rank_thresholds(read_rows(spark, tables_dir))
+
+
+def title_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List the videos retitled while trending, with their daily growth before and after."""
+    return movement.retitlings(read_rows(spark, tables_dir))

@@ -23,6 +23,11 @@ def rising_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.rising(read_input(spark, tables_dir, "chart_entries"))
 
 
+def distinctive_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the twenty tags that most set each region apart from the others."""
+    return usage.distinctive(read_input(spark, tables_dir, "chart_entries"))
+
+
 def approx_frequent_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate each region's most used tags in fixed memory."""
     return usage.heavy_hitters(spread_small_scan(read_input(spark, tables_dir, "chart_entries")))

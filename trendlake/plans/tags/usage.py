@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
 from trendlake.functions.terms import distinct_tags
+from trendlake.operators.joins import lookup
 from trendlake.operators.top import top_n
 from trendlake.plans.chart_rows import latest_entries
+from trendlake.scratch import materialize
 
 # With this many counters a frequent-items sketch miscounts by less than 0.03% of all uses.
 _TRACKED_TAGS = 10_000
@@ -57,12 +59,13 @@ def performance(rows: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("video_id", "region").orderBy("start")
     earlier = F.collect_list("tags").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spells.withColumn("earlier_tags", F.flatten(earlier))
-        .withColumn("tag", F.explode("tags"))
+        spells.withColumn("new_tags", F.array_except("tags", F.flatten(earlier)))
+        .withColumn("new_count", F.size("new_tags"))
+        .select("*", F.posexplode(F.array_union("new_tags", "tags")).alias("position", "tag"))
         .groupBy("region", "tag")
         .agg(
             F.sum("entries").alias("entries"),
-            F.count_if(~F.array_contains("earlier_tags", F.col("tag"))).alias("videos"),
+            F.count_if(F.col("position") < F.col("new_count")).alias("videos"),
             F.count_distinct("channel_title").alias("channels"),
             (F.sum("views") / F.sum("entries")).alias("avg_views"),
             F.try_divide(F.sum("rate_sum"), F.sum("rated")).alias("avg_engagement_rate"),
@@ -92,6 +95,31 @@ def rising(rows: DataFrame, places: int = 20) -> DataFrame:
     return ranked.select("week_start", "rise_rank", "tag", "videos", "previous_videos", "regions")
 
 
+def distinctive(rows: DataFrame, places: int = 20, min_videos: int = 3) -> DataFrame:
+    """The tags that each region's videos carry most in excess of what all regions would suggest.
+
+    A tag is expected to have the same share of the tag uses everywhere. Tags are ranked by their
+    Pearson residual, which unlike a plain ratio does not favour rare tags.
+    """
+    tag_lists = rows.where("region IS NOT NULL").select("region", "video_id", "tags_array")
+    uses = per_tag(tag_lists.distinct()).groupBy("region", "tag")
+    uses = materialize(uses.agg(F.count_distinct("video_id").alias("videos")), "regional-tags")
+    totals = uses.groupBy("region").agg(F.sum("videos").alias("region_uses"))
+    totals = materialize(totals, "regional-uses")
+
+    videos, expected = F.col("videos"), F.col("expected_videos")
+    tag_uses = F.sum(videos).over(Window.partitionBy("tag"))
+    region_share = F.col("region_uses") / totals.agg(F.sum("region_uses")).scalar()
+    excess = (
+        lookup(uses, totals, ["region"])
+        .withColumn("expected_videos", tag_uses * region_share)
+        .where((videos >= min_videos) & (videos > expected))
+    )
+    order = [F.round((videos - expected) / F.sqrt(expected), 9).desc(), "tag"]
+    ranked = top_n(excess, ["region"], order, places, "place")
+    return ranked.select("region", "place", "tag", "videos", "expected_videos")
+
+
 def heavy_hitters(rows: DataFrame, min_share: float = 0.005) -> DataFrame:
     """The tags that make up ``min_share`` of a region's tag uses, from a sketch of fixed size.
 

@@ -2,6 +2,7 @@
 
 import functools
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -110,12 +111,20 @@ def clean_records(records: DataFrame) -> DataFrame:
     return stamped(to_facts(best_versions(valid_records(records))))
 
 
+def observe_count(records: DataFrame) -> tuple[DataFrame, Callable[[int], int]]:
+    """Count records while they are cleaned; ask for the count with the number that survived.
+
+    When none survives, Spark discards the scan's stage and its count, and they are counted anew.
+    """
+    seen = Observation()
+    observed = records.observe(seen, F.count("*").alias("rows"))
+    return observed, lambda survivors: seen.get["rows"] if survivors else records.count()
+
+
 def run_clean_job(records: DataFrame, facts: ParquetTable) -> dict[str, int]:
     """Rebuild the fact partitions that the landed records cover, so a rerun adds no duplicates."""
-    raw = Observation()
-    counted = records.observe(raw, F.count("*").alias("rows"))
-    cleaned_rows = facts.replace_partitions(clean_records(counted))
-    # When no row survives, Spark discards the scan's stage together with its observed count.
-    raw_rows = raw.get["rows"] if cleaned_rows else records.count()
-    log.info("Cleaned %d landed records into %d fact rows", raw_rows, cleaned_rows)
-    return {"raw_rows": raw_rows, "cleaned_rows": cleaned_rows}
+    records, count_raw = observe_count(records)
+    cleaned = facts.replace_partitions(clean_records(records))
+    counts = {"raw_rows": count_raw(cleaned), "cleaned_rows": cleaned}
+    log.info("Cleaned %(raw_rows)d landed records into %(cleaned_rows)d fact rows", counts)
+    return counts

@@ -4,7 +4,7 @@ import re
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -46,16 +46,13 @@ class Location:
     @contextmanager
     def quick_listing(self) -> Iterator[None]:
         """Inside the block, readers list the folders of a disk without starting jobs for it."""
-        if not self.is_on_disk:
+        with ExitStack() as stack:
+            if self.is_on_disk:
+                stack.enter_context(_listing_lock)
+                if self.spark.conf.get(LISTING_THRESHOLD, None) is None:
+                    self.spark.conf.set(LISTING_THRESHOLD, LISTING_THRESHOLD_ON_DISK)
+                    stack.callback(self.spark.conf.unset, LISTING_THRESHOLD)
             yield
-            return
-        with _listing_lock:
-            usual = self.spark.conf.get(LISTING_THRESHOLD)
-            self.spark.conf.set(LISTING_THRESHOLD, LISTING_THRESHOLD_ON_DISK)
-            try:
-                yield
-            finally:
-                self.spark.conf.set(LISTING_THRESHOLD, usual)
 
     def exists(self) -> bool:
         """Whether anything is at this path."""

@@ -14,21 +14,13 @@ from trendlake.streaming import charts, events, records
 from trendlake.streaming.replay import replay_landings, replay_table
 from trendlake.streaming.sinks import ChangeLog
 
-_LANDING_TOTALS_SCHEMA = "region string, ingestion_date string, trending_date date, views bigint"
-
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each landed file to the fact table once, then total what each landing brought."""
     path = scratch_path(spark, "trending_videos")
     landed = read_input(spark, tables_dir, "landed_videos")
     replay_landings(landed, partial(records.append_facts, path=path))
-    facts = spark.read.schema(_LANDING_TOTALS_SCHEMA).parquet(path)
-    return facts.groupBy("region", "ingestion_date").agg(
-        F.count("*").alias("row_count"),
-        F.sum("views").alias("total_views"),
-        F.min("trending_date").alias("first_date"),
-        F.max("trending_date").alias("last_date"),
-    )
+    return records.landing_totals(spark, path)
 
 
 def stream_upsert_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:

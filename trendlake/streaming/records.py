@@ -1,6 +1,6 @@
 """Streams of landed chart records into the fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,6 +17,18 @@ def append_facts(records: DataFrame, path: str) -> DataStreamWriter:
     return writer.partitionBy(*FACT_PARTITIONS).option("path", path)
 
 
+def landing_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The rows, views and chart days that each region's landing days added to appended facts."""
+    schema = "region string, ingestion_date string, trending_date date, views bigint"
+    landings = spark.read.schema(schema).parquet(path).groupBy("region", "ingestion_date")
+    return landings.agg(
+        F.count("*").alias("row_count"),
+        F.sum("views").alias("total_views"),
+        F.min("trending_date").alias("first_date"),
+        F.max("trending_date").alias("last_date"),
+    )
+
+
 def upsert_facts(records: DataFrame, table: ParquetTable) -> DataStreamWriter:
     """Keep the winning version of each key, rewriting only the partitions that a batch touches.
 
