@@ -9,6 +9,17 @@ from pyspark.sql import SparkSession
 from tests.support.tables import awkward_tables, write_tables
 from trendlake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 
+# Settings under which small tables take the plans meant for large ones.
+AS_IF_LARGE = {ROWS_PER_TASK: 20, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+# Each test is over before the optimising compiler would pay off.
+_QUICK_START = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -17,8 +28,9 @@ def spark(tmp_path_factory) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Tests are over before the optimising compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_QUICK_START),
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -60,12 +72,11 @@ def tables_dir(request) -> str:
 
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
-    """Make small tables take the plans meant for large ones: nothing broadcast, groups split."""
-    limits = {ROWS_PER_TASK: 20, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for key, value in limits.items():
+    """Broadcast no table and split all but the tiniest groups."""
+    for key, value in AS_IF_LARGE.items():
         spark.conf.set(key, value)
     yield
-    for key in limits:
+    for key in AS_IF_LARGE:
         spark.conf.unset(key)
 
 

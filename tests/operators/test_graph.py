@@ -4,7 +4,8 @@ from itertools import pairwise
 
 from tests.support.frames import frame
 from tests.support.pagerank import assert_is_pagerank
-from trendlake.operators.graph import connected_components, pagerank
+from trendlake.operators.components import connected_components
+from trendlake.operators.pagerank import pagerank
 
 
 def test_components(spark, either_size):

@@ -35,8 +35,8 @@ def test_a_small_table_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(joined(spark))
 
 
-def test_a_large_table_is_not_broadcast_and_a_hot_key_is_spread(spark, as_if_large):
+def test_a_large_table_is_joined_by_shuffle_and_a_hot_key_is_spread(spark, as_if_large):
     rows = joined(session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}))
-    assert "Broadcast" not in plan_of(rows)
+    assert "SortMergeJoin" in plan_of(rows)
     tasks = rows.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in tasks if key == "hot"}) > 1

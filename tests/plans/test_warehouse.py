@@ -62,7 +62,7 @@ def test_a_broken_repeat_does_not_push_out_a_good_record_and_a_rerun_adds_nothin
     assert_same_rows(stored.select("video_id", "views"), [("v1", 100_000)])
 
 
-@pytest.mark.parametrize(("rows_per_task", "files"), [(250_000, {1}), (40, {2, 3}), (20, {2, 3})])
+@pytest.mark.parametrize(("rows_per_task", "files"), [(250_000, {1}), (40, {2, 3}), (20, {3})])
 def test_enriched_partitions_stay_within_the_file_limit(spark, tmp_path, rows_per_task, files):
     session = session_with(
         spark, {ROWS_PER_TASK: rows_per_task, "spark.sql.adaptive.coalescePartitions.enabled": False}

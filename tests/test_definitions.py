@@ -1,26 +1,38 @@
-"""Every query that has a definition in plain SQL returns exactly what that definition does."""
+"""Every query that has a definition in plain SQL returns exactly what that definition does.
+
+The awkward tables are run with the plans meant for large data. Each query leaves most cores idle
+on tables this small, so the selected ones run side by side and every test awaits its own.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
+from tests.conftest import AS_IF_LARGE
 from tests.support.compare import assert_matches_definition
 from trendlake.definitions import definition_sql
 from trendlake.query_index import QUERIES
+from trendlake.session import session_with
 
-DEFINED = {name: query for name, query in QUERIES.items() if definition_sql(query)}
-
-each_query = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
-
-
-@each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_matches_definition(spark, query, sample_dir)
+DEFINED = [name for name, query in QUERIES.items() if definition_sql(query)]
 
 
-@each_query
-def test_on_awkward_tables_with_the_plans_for_large_data(spark, awkward_dir, as_if_large, query):
-    assert_matches_definition(spark, query, awkward_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    tables = request.param
+    folder = request.getfixturevalue(f"{tables}_dir")
+    session = session_with(spark, AS_IF_LARGE if tables == "awkward" else {})
+    selected = {item.name for item in request.session.items}
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        name: pool.submit(assert_matches_definition, session, QUERIES[name], folder)
+        for name in DEFINED
+        if f"test_query[{tables}-{name}]" in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_definition(spark, query, empty_dir)
+@pytest.mark.parametrize("name", DEFINED)
+def test_query(comparisons, name):
+    comparisons[name].result()

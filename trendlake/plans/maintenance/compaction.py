@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.joins import lookup, null_safe_join
 from trendlake.plans.warehouse.enrich import MAX_FILES_PER_PARTITION
 from trendlake.scratch import materialize
-from trendlake.sources.table import ParquetTable
+from trendlake.sources.table import ParquetTable, in_numbered_files
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def compact(
     def layout(rows: DataFrame) -> DataFrame:
         # These rows come straight from a file scan, so a retried task numbers them the same way.
         numbered = lookup(rows.withColumn("_number", F.monotonically_increasing_id()), plan, keys)
-        dealt = numbered.repartition(*keys, F.pmod(F.hash("_number"), "_files"))
+        dealt = in_numbered_files(numbered, keys, F.pmod(F.hash("_number"), "_files"))
         return dealt.drop("_number", "_files")
 
     count = table.rewrite_partitions(table.read_partitions_of(plan), layout)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.aggregates import sum_if
 from trendlake.functions.measures import with_month
-from trendlake.operators.graph import connected_components
+from trendlake.operators.components import connected_components
 from trendlake.operators.joins import lookup
 from trendlake.plans.chart_rows import latest_entries
 from trendlake.schemas import CHANNEL_KEY

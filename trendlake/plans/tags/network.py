@@ -6,8 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators import baskets, graph
+from trendlake.operators import baskets
+from trendlake.operators.components import both_ways, connected_components
 from trendlake.operators.joins import lookup
+from trendlake.operators.pagerank import pagerank
 from trendlake.plans.tags.usage import per_tag
 from trendlake.scratch import materialize
 
@@ -41,8 +43,8 @@ def subjects(
     pairs = baskets.frequent_pairs(video_tags(rows), min_videos)
     links = materialize(pairs.where(shared >= min_overlap * either).select("a", "b"), "links")
 
-    degrees = graph.both_ways(links).groupBy("a").count().toDF("vertex", "links")
-    tags = materialize(graph.connected_components(links).join(degrees, "vertex"), "tags")
+    degrees = both_ways(links).groupBy("a").count().toDF("vertex", "links")
+    tags = materialize(connected_components(links).join(degrees, "vertex"), "tags")
     groups = tags.groupBy("component").agg(
         F.min("vertex").alias("group_tag"), F.count("*").alias("group_size")
     )
@@ -52,7 +54,7 @@ def subjects(
 def centrality(rows: DataFrame, min_videos: int = MIN_SHARED_VIDEOS) -> DataFrame:
     """The PageRank of each tag, with links weighted by the videos that two tags share."""
     pairs = baskets.frequent_pairs(video_tags(rows), min_videos)
-    scores = graph.pagerank(pairs.select("a", "b", F.col("shared").alias("weight")))
+    scores = pagerank(pairs.select("a", "b", F.col("shared").alias("weight")))
     return scores.withColumnRenamed("vertex", "tag")
 
 

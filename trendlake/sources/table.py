@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -184,6 +184,16 @@ def as_arranged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def in_numbered_files(rows: DataFrame, partition_by: Sequence[str], number: Column) -> DataFrame:
+    """Deal rows to tasks so that each partition gets one file per distinct ``number``.
+
+    The files of one partition go to consecutive tasks. Hashing could send them all to the same.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    task = F.pmod(F.hash(*partition_by).cast("long") + number, tasks)
+    return rows.repartitionById(tasks, task.cast("int"))
+
+
 def scratch_table(
     spark: SparkSession,
     name: str,
