@@ -1,11 +1,14 @@
 """Lookups give the same rows whether they broadcast or salt."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, plan_of
 from trendlake.operators.joins import lookup
+from trendlake.operators.pieces import in_pieces
 from trendlake.scratch import materialize
 from trendlake.session import session_with
 
@@ -40,3 +43,10 @@ def test_a_large_table_is_joined_by_shuffle_and_a_hot_key_is_spread(spark, as_if
     assert "SortMergeJoin" in plan_of(rows)
     tasks = rows.select("key", F.spark_partition_id()).collect()
     assert len({task for key, task in tasks if key == "hot"}) > 1
+
+
+def test_a_group_of_copies_is_cut_into_pieces(spark):
+    rows = materialize(frame(spark, "key string", [(key,) for key in KEYS]), "rows")
+    pieces = in_pieces(rows, ["key"], limit=100)
+    assert_same_rows(pieces.drop("piece"), rows)
+    assert Counter(key for key, _ in pieces.distinct().collect()) == dict.fromkeys(KEYS, 1) | {"hot": 4}

@@ -36,10 +36,12 @@ class OrderedGroups:
         order: Sequence[Column | str],
         sizes: GroupSizes | None = None,
     ):
-        sizes = sizes or group_sizes(rows, keys)
+        spark, sizes = rows.sparkSession, sizes or group_sizes(rows, keys)
+        limit = rows_per_task(spark)
         self._keys, self._order = list(keys), list(order)
-        self._sliced = sizes.largest > rows_per_task(rows.sparkSession)
-        self._rows = self._slice(rows, sizes.total) if self._sliced else rows
+        self._sliced = sizes.largest > limit
+        self._slices = max(math.ceil(sizes.total / limit), spark.sparkContext.defaultParallelism)
+        self._rows = self._slice(rows) if self._sliced else rows
         self._rows = self._rows.withColumn("_row", F.lit(1))
         self._columns: dict[str, Column] = {}
         self._carries: dict[str, DataFrame] = {}
@@ -79,19 +81,19 @@ class OrderedGroups:
     def result(self) -> DataFrame:
         """The rows with the requested columns."""
         rows = union_all(self._rows, *self._carries.values())
+        if self._sliced:
+            rows = rows.repartitionById(self._slices, "_slice")
         real_rows = rows.withColumns(self._columns).where("_row IS NOT NULL")
         return real_rows.drop("_row", "_slice", *self._carries)
 
-    def _slice(self, rows: DataFrame, total: int) -> DataFrame:
+    def _slice(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice, and store that because the borders come from a sample."""
-        spark = rows.sparkSession
-        slices = max(math.ceil(total / rows_per_task(spark)), spark.sparkContext.defaultParallelism)
-        order = [*self._keys, *self._order]
-        # Numbering lets a border fall between copies; sorting first makes it safe to retry.
-        in_order = rows.sortWithinPartitions(*order)
-        numbered = in_order.withColumn("_copy", F.monotonically_increasing_id())
-        ranged = numbered.repartitionByRange(slices, *order, "_copy").drop("_copy")
-        return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+        # The task that a row comes from lets a border fall between copies.
+        ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(
+            self._slices, *self._keys, *self._order, "_origin"
+        )
+        numbered = ranged.drop("_origin").withColumn("_slice", F.spark_partition_id())
+        return materialize(numbered, "slices")
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         unit = [*self._keys, "_slice"] if self._sliced else self._keys

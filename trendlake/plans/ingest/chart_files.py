@@ -14,15 +14,13 @@ from trendlake.operators.joins import lookup
 from trendlake.plans.ingest.staging import FILE_COLUMNS, regional_files
 from trendlake.schemas import CHART_FIELDS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.scratch import materialize
-from trendlake.sources.landing import LandingZone, column_positions
+from trendlake.sources.landing import RECORDS_PER_FILE, LandingZone, column_positions
 from trendlake.sources.text_files import write_text_files
 
-RECORDS_PER_PART = 20_000
-
 _PART_PATH = "csv/%s/%s/%svideos-%d-%d.csv"
 
 
-def parse(staged: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+def parse(staged: DataFrame, records_per_part: int = RECORDS_PER_FILE) -> DataFrame:
     """One stored row per ``part`` of a file, with the header's ``names`` and parsed ``records``."""
     blocks = (
         regional_files(staged, "csv")

@@ -71,15 +71,16 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
 def conflicting_keys(records: DataFrame) -> DataFrame:
     """The keys delivered in several versions; a record merely sent again is no conflict.
 
-    Versions are told apart by a SHA-256 of their text, so the text itself is never shuffled.
+    Versions are told apart by a 128-bit hash of their text, so the text is never shuffled.
     """
+    text = [F.coalesce(field, F.lit("")) for field in CHART_FIELDS]
     deliveries = valid_records(records).select(
         "video_id",
         parsed("trending_date").alias("trending_date"),
         "region",
         parsed("views").alias("views"),
         "ingestion_date",
-        F.unhex(F.sha2(F.to_json(F.array(CHART_FIELDS)), 256)).alias("content"),
+        F.struct(F.xxhash64(*text), F.xxhash64(*reversed(text))).alias("content"),
     )
     keys = deliveries.groupBy(*ENTRY_KEY).agg(
         F.count("*").alias("row_count"),

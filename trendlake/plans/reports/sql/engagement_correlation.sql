@@ -1,15 +1,21 @@
-WITH features AS (
+-- A row of nulls adds no pair, but keeps the overall figures of an empty table.
+WITH scoped AS (
+    SELECT 'region' AS scope, * FROM chart_rows
+    UNION ALL BY NAME SELECT 'all' AS scope, * EXCLUDE (region) FROM chart_rows
+    UNION ALL BY NAME SELECT 'all' AS scope
+),
+features AS (
     SELECT *, unnest(['publish_hour', 'title_length', 'tag_count']) AS feature,
            unnest([publish_hour, title_length, tag_count]) AS x
-    FROM chart_rows
+    FROM scoped
 ),
 observations AS (
-    SELECT region, feature, x,
+    SELECT scope, region, feature, x,
            unnest(['views', 'likes', 'comment_count', 'engagement_rate']) AS metric,
            unnest([views, likes, comment_count, engagement_rate]) AS y
     FROM features
 )
-SELECT if(grouping(region) = 1, 'all', 'region') AS scope, region, feature, metric,
+SELECT scope, region, feature, metric,
        count(x + y) AS pairs, nullif(corr(x, y), 'nan') AS correlation
 FROM observations
-GROUP BY feature, metric, ROLLUP (region)
+GROUP BY ALL

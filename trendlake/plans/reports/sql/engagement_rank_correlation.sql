@@ -1,7 +1,8 @@
+-- A row of nulls adds no video, but keeps the twelve rows of an empty table.
 WITH features AS (
     SELECT *, unnest(['publish_hour', 'title_length', 'tag_count']) AS feature,
            unnest([publish_hour, title_length, tag_count]) AS x
-    FROM debuts
+    FROM (FROM debuts UNION ALL BY NAME SELECT NULL AS views)
 ),
 observations AS (
     SELECT feature, x,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import csv_text, parsing
 from trendlake.operators.joins import lookup
+from trendlake.operators.pieces import in_pieces
 from trendlake.operators.sizing import spread_small_scan
 from trendlake.schemas import INPUT_SCHEMAS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.scratch import materialize
@@ -19,6 +20,9 @@ from trendlake.sources.text_files import read_first_lines, write_text_files
 # Landed CSV doubles its quotes and may break lines inside quoted fields.
 _CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
 
+# Such a file cannot be split when it is read, so none is written longer than this.
+RECORDS_PER_FILE = 20_000
+
 _RECORD_SCHEMA = INPUT_SCHEMAS["landed_videos"]
 _SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9-]{0,63}\z"
 
@@ -95,9 +99,9 @@ class LandingZone:
         region, day = _folder_name(F.col("region")), _folder_name(F.col("ingestion_date"))
         placed = records.withColumn("stem", F.concat_ws("/", F.lit("csv"), region, day, region))
         write_text_files(
-            placed.hint("rebalance", "stem").sortWithinPartitions("stem"),
+            in_pieces(placed, ["stem"], RECORDS_PER_FILE),
             self.root,
-            path=F.concat("stem", F.lit(f"videos-{label}-"), F.spark_partition_id(), F.lit(".csv")),
+            path=F.concat("stem", F.lit(f"videos-{label}-"), "piece", F.lit(".csv")),
             text=csv_text.line(*[csv_text.quoted(F.col(name)) for name in LANDED_FIELDS]),
             header=",".join(LANDED_FIELDS) + "\n",
         )

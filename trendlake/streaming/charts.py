@@ -9,7 +9,7 @@ from trendlake.operators.joins import lookup, union_all
 from trendlake.operators.sizing import broadcast_if_small
 from trendlake.operators.top import top_n
 from trendlake.plans.chart_rows import latest_entries, on_a_chart
-from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY, MONTH_PARTITIONS
+from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY
 from trendlake.scratch import materialize, scratch_scope
 from trendlake.session import concurrently
 from trendlake.sources.table import ParquetTable
@@ -57,15 +57,16 @@ def maintain_top(
 
     def update(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(top.spark):
-            touched = batch.select(*CHART_KEY, *MONTH_PARTITIONS).distinct()
+            touched = with_month(batch.select(*CHART_KEY).distinct())
+            newest = with_month(latest_entries(batch, *_SHOWN, "processed_at"))
             charts, _ = concurrently(
                 top.spark,
                 lambda: materialize(touched, "charts", top.spark),
-                lambda: versions.append(batch),
+                lambda: versions.append(newest),
             )
             top.merge(charts, lambda stored: with_new_heads(stored, charts))
 
-    narrow = with_month(on_a_chart(rows).select(*ENTRY_KEY, *_SHOWN, "processed_at"))
+    narrow = on_a_chart(rows).select(*ENTRY_KEY, *_SHOWN, "processed_at")
     return narrow.writeStream.foreachBatch(update)
 
 
