@@ -6,7 +6,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support.tables import awkward_tables, write_tables
+from tests.support.awkward import awkward_tables
+from tests.support.tables import write_tables
 from trendlake.session import BROADCAST_BYTES, ROWS_PER_TASK, build_session
 
 # Settings under which small tables take the plans meant for large ones.

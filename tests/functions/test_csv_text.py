@@ -7,8 +7,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.awkward import ODD_TEXTS
 from tests.support.frames import evaluate
-from tests.support.tables import ODD_TEXTS, csv_bytes
+from tests.support.tables import csv_bytes
 from trendlake.functions import csv_text
 
 

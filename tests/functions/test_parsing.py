@@ -22,7 +22,8 @@ def test_integers(spark):
 
 
 def test_integers_must_fit_their_type(spark):
-    assert_parses(spark, lambda t: parsing.integer(t, "int"), {"-2147483648": -(2**31)}, ["2147483648"])
+    accepted, rejected = {"-2147483648": -(2**31)}, ["2147483648"]
+    assert_parses(spark, lambda text: parsing.integer(text, "int"), accepted, rejected)
 
 
 def test_chart_days_put_the_day_before_the_month(spark):

@@ -20,7 +20,8 @@ def test_least_squares_copes_with_constant_and_collinear_terms(spark):
 
     design = np.column_stack([np.ones(50), x - 1e6, z])
     best = design @ np.linalg.lstsq(design, y)[0]
-    assert [row[0] for row in rows.select(fit.prediction()).collect()] == pytest.approx(best, abs=1e-6)
+    fitted = [value for (value,) in rows.select(fit.prediction()).collect()]
+    assert fitted == pytest.approx(best, abs=1e-6)
 
 
 def test_k_means_finds_blobs_of_very_different_size(spark):

@@ -1,4 +1,4 @@
-"""Lookups give the same rows whether they broadcast or salt."""
+"""Lookups give the same rows whether they broadcast or salt, and hot keys are spread."""
 
 from collections import Counter
 
@@ -49,4 +49,5 @@ def test_a_group_of_copies_is_cut_into_pieces(spark):
     rows = materialize(frame(spark, "key string", [(key,) for key in KEYS]), "rows")
     pieces = in_pieces(rows, ["key"], limit=100)
     assert_same_rows(pieces.drop("piece"), rows)
-    assert Counter(key for key, _ in pieces.distinct().collect()) == dict.fromkeys(KEYS, 1) | {"hot": 4}
+    per_key = Counter(key for key, _ in pieces.distinct().collect())
+    assert per_key == dict.fromkeys(KEYS, 1) | {"hot": 4}

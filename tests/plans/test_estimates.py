@@ -17,18 +17,22 @@ def test_unique_channels_and_videos(spark, tables_dir):
            FROM chart_rows WHERE region IS NOT NULL AND trending_date IS NOT NULL
            GROUP BY ROLLUP (region, (year, month))""",
     )
-    estimates = {row[:4]: row[4:] for row in rows_of(reports.approx_unique_channels(spark, tables_dir))}
-    assert len(estimates) == len(exact)
+    rows = rows_of(reports.approx_unique_channels(spark, tables_dir))
+    estimates = {row[:4]: row[4:] for row in rows}
+    assert len(rows) == len(exact)
     for row in exact:
         for estimate, count in zip(estimates[row[:4]], row[4:], strict=True):
             assert abs(estimate - count) <= max(0.05 * count, 2)
 
 
 def test_views_quantiles(spark, tables_dir):
-    groups = select(tables_dir, "SELECT region, category_title, list(views) FROM chart_rows GROUP BY ALL")
+    groups = select(
+        tables_dir, "SELECT region, category_title, list(views) FROM chart_rows GROUP BY ALL"
+    )
     views_of = {(region, title): views for region, title, views in groups}
     estimates = rows_of(reports.approx_views_quantiles(spark, tables_dir))
-    assert Counter(row[:3] for row in estimates) == {(*g, p): 1 for g in views_of for p in (50, 90, 99)}
+    once_each = {(*group, percentile): 1 for group in views_of for percentile in (50, 90, 99)}
+    assert Counter(row[:3] for row in estimates) == once_each
     for region, title, percentile, count, estimate in estimates:
         views = views_of[region, title]
         assert count == len(views) and estimate in views

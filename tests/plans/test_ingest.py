@@ -48,9 +48,10 @@ def test_run_summaries(spark, tables_dir):
 
 
 def test_rejected_files(spark, tables_dir):
+    rejected = [file for file in regional_files(tables_dir) if file.rows is None]
     assert_same_rows(
         queries.rejected_staged_files(spark, tables_dir).drop("error"),
-        [(f.file_id, f.run_at, f.region, f.kind) for f in regional_files(tables_dir) if f.rows is None],
+        [(file.file_id, file.run_at, file.region, file.kind) for file in rejected],
     )
 
 

@@ -56,7 +56,8 @@ def test_upserting_twice_changes_not_even_a_stamp(spark, table, gb_stays_untouch
 
 def test_backfill_replaces_whole_partitions(spark, table, gb_stays_untouched):
     records = [landed_record(video_id="v3"), landed_record(region="FR")]
-    states = facts.backfill(table, clean.clean_records(input_frame(spark, "landed_videos", records)))
+    delivery = clean.clean_records(input_frame(spark, "landed_videos", records))
+    states = facts.backfill(table, delivery)
     assert_same_rows(states, [(2024, 3, "US", "replaced"), (2024, 3, "FR", "added")])
     assert_same_rows(
         table.read().select("region", "video_id"), [("US", "v3"), ("FR", "v1"), ("GB", "v1")]
@@ -64,7 +65,8 @@ def test_backfill_replaces_whole_partitions(spark, table, gb_stays_untouched):
 
 
 def test_repair_keeps_the_latest_version(spark, table, gb_stays_untouched):
-    table.append(with_fact_measures(chart_rows(spark, *[chart_row(views=1, processed_at=LATER)] * 2)))
+    recount = chart_row(views=1, processed_at=LATER)
+    table.append(with_fact_measures(chart_rows(spark, recount, recount)))
     assert facts.repair_in_place(table) == 2
     assert facts.repair_in_place(table) == 0
     assert_same_rows(

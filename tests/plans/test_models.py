@@ -31,7 +31,8 @@ def test_regression_is_a_least_squares_fit(spark, tables_dir):
                   cos(pi() * publish_hour / 12), publish_day_of_week IN (1, 7), ln(1 + views)
            FROM debuts WHERE views >= 0 AND title_length + tag_count + publish_hour IS NOT NULL""",
     )
-    terms, coefficients, videos = zip(*rows_of(queries.views_regression(spark, tables_dir)), strict=True)
+    rows = rows_of(queries.views_regression(spark, tables_dir))
+    terms, coefficients, videos = zip(*rows, strict=True)
     assert terms == ("intercept", "title_length", "tag_count", "hour_sin", "hour_cos", "weekend")
     assert set(videos) == {len(samples)}
     table = np.array(samples, float).reshape(-1, 7)
@@ -40,7 +41,9 @@ def test_regression_is_a_least_squares_fit(spark, tables_dir):
 
 def test_every_held_out_video_gets_a_tier(spark, tables_dir):
     rows = rows_of(queries.engagement_tier_model(spark, tables_dir))
-    expected = select(tables_dir, f"SELECT video_id, engagement_tier FROM {RATED_DEBUTS} AND {HELD_OUT}")
+    expected = select(
+        tables_dir, f"SELECT video_id, engagement_tier FROM {RATED_DEBUTS} AND {HELD_OUT}"
+    )
     assert_same_rows([row[:2] for row in rows], expected)
     assert {row[2] for row in rows} <= {"viral", "high", "medium", "low"}
 
@@ -116,7 +119,9 @@ def test_breakout_chances_rank_videos_better_than_luck(spark, large_sample_dir):
     ],
     ids=["tiers", "categories", "forecast"],
 )
-def test_changing_the_answers_changes_no_prediction(spark, awkward_dir, predict, answer, hidden_from):
+def test_changing_the_answers_changes_no_prediction(
+    spark, awkward_dir, predict, answer, hidden_from
+):
     rows = read_input(spark, awkward_dir, "chart_entries")
     is_hidden = F.col("trending_date") >= hidden_from
     changed = rows.withColumn(answer, F.col(answer) * F.when(is_hidden, 1000).otherwise(1))

@@ -27,7 +27,10 @@ def falling(value) -> tuple:
 @pytest.mark.parametrize(
     ("query", "order"),
     [
-        (queries.top_trending, {"region": rising, "trending_date": falling, "trending_rank": rising}),
+        (
+            queries.top_trending,
+            {"region": rising, "trending_date": falling, "trending_rank": rising},
+        ),
         (queries.engagement_analysis, {"region": rising, "avg_engagement_rate": falling}),
         (
             queries.category_trends,

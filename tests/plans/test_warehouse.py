@@ -64,9 +64,8 @@ def test_a_broken_repeat_does_not_push_out_a_good_record_and_a_rerun_adds_nothin
 
 @pytest.mark.parametrize(("rows_per_task", "files"), [(250_000, {1}), (40, {2, 3}), (20, {3})])
 def test_enriched_partitions_stay_within_the_file_limit(spark, tmp_path, rows_per_task, files):
-    session = session_with(
-        spark, {ROWS_PER_TASK: rows_per_task, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    )
+    unmerged_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    session = session_with(spark, {ROWS_PER_TASK: rows_per_task, **unmerged_tasks})
     rows = [
         chart_row(video_id=f"v{i}", views=i, trending_date=date(2024, 3, 1) + timedelta(day))
         for day in range(6)

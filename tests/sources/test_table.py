@@ -27,7 +27,8 @@ def test_partition_values_come_back_unchanged(spark, tmp_path):
 
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
     assert ParquetTable(spark, str(tmp_path), ["region"]).overwrite(frame(spark, SCHEMA, [])) == 0
-    assert ParquetTable(spark, str(tmp_path), ["region"]).read().columns == ["id", "value", "region"]
+    reopened = ParquetTable(spark, str(tmp_path), ["region"])
+    assert reopened.read().columns == ["id", "value", "region"]
 
 
 def test_upsert_matches_null_keys_and_opens_no_other_partition(spark, table, tmp_path):

@@ -20,8 +20,8 @@ from tests.support.tables import (
     notification,
 )
 from trendlake.definitions import definition_sql
-from trendlake.schemas import FACT_PARTITIONS, LANDED_FIELDS
-from trendlake.streaming import events, queries, records
+from trendlake.schemas import LANDED_FIELDS
+from trendlake.streaming import queries
 from trendlake.streaming.jobs import JOBS, Folders
 from trendlake.streaming.runner import Checkpoint
 
@@ -32,7 +32,7 @@ class Site:
     def __init__(self, spark, folder: Path):
         self.source, self.target, self.progress = folder / "in", folder / "out", folder / "progress"
         self.checkpoint = Checkpoint(spark, str(self.progress), state_partitions=2)
-        self.folders = Folders(self.checkpoint, str(self.source), str(self.target))
+        self.folders = Folders(spark, str(self.source), str(self.target))
 
     def deliver(self, table: str, rows: list[dict]) -> None:
         is_csv = table == "landed_videos"
@@ -45,7 +45,10 @@ class Site:
             pq.write_table(arrow_table(table, rows), folder / f"{number}.parquet")
 
     def run(self, job: str) -> None:
-        self.checkpoint.catch_up(JOBS[job](self.folders))
+        self.checkpoint.catch_up(JOBS[job].writer(self.folders, self.checkpoint))
+
+    def result(self, job: str):
+        return JOBS[job].result(self.folders)
 
     def forget_last_commit(self) -> None:
         """Make it look as if the job had stopped after writing its last batch."""
@@ -59,61 +62,23 @@ def site(spark, tmp_path) -> Site:
     return Site(spark, tmp_path)
 
 
-# For each job: its input, the query whose definition it must meet, and how to read its output.
-OUTCOMES = {
-    "append-facts": (
-        "landed_videos",
-        queries.stream_ingest_files,
-        lambda at: records.landing_totals(at.spark, f"{at.target}/appended_videos"),
-    ),
-    "upsert-facts": (
-        "landed_videos",
-        queries.stream_upsert_partitions,
-        lambda at: at.table("upserted_videos", FACT_PARTITIONS)
-        .read()
-        .select("*", "delivered.ingestion_date"),
-    ),
-    "route": (
-        "file_events",
-        queries.stream_route_events,
-        lambda at: events.announced_files(at.table("file_ledger", events.LEDGER_PARTITIONS)),
-    ),
-    "readiness": (
-        "file_events",
-        queries.stream_region_readiness,
-        lambda at: at.log("readiness").latest(events.READINESS_KEY),
-    ),
-    "arrivals": (
-        "file_events",
-        queries.stream_arrival_windows,
-        lambda at: at.log("arrivals").latest(events.WINDOW_KEY),
-    ),
-    "bursts": (
-        "file_events",
-        queries.stream_delivery_bursts,
-        lambda at: events.bursts(at.log("slots")),
-    ),
-    "category-summary": (
-        "chart_entries",
-        queries.stream_category_summary,
-        lambda at: at.table("daily_categories").read(),
-    ),
-    "daily-top": (
-        "chart_entries",
-        queries.stream_daily_top,
-        lambda at: at.table("daily_top").read(),
-    ),
-    "videos": (
-        "chart_entries",
-        queries.stream_video_state,
-        lambda at: at.log("videos").latest(["video_id"]),
-    ),
+# The query whose definition each job's output must meet.
+QUERY_OF = {
+    "append-facts": queries.stream_ingest_files,
+    "upsert-facts": queries.stream_upsert_partitions,
+    "route": queries.stream_route_events,
+    "readiness": queries.stream_region_readiness,
+    "arrivals": queries.stream_arrival_windows,
+    "bursts": queries.stream_delivery_bursts,
+    "category-summary": queries.stream_category_summary,
+    "daily-top": queries.stream_daily_top,
+    "videos": queries.stream_video_state,
 }
 
 
 @pytest.mark.parametrize("job", JOBS)
 def test_shuffled_batches_restarts_and_a_repeated_batch(site, awkward_dir, job):
-    table, query, read_output = OUTCOMES[job]
+    table = JOBS[job].reads
     rows = pq.read_table(f"{awkward_dir}/{table}.parquet").to_pylist()
     random.Random(8).shuffle(rows)
     categories = pq.read_table(f"{awkward_dir}/region_categories.parquet").to_pylist()
@@ -126,8 +91,8 @@ def test_shuffled_batches_restarts_and_a_repeated_batch(site, awkward_dir, job):
     site.run(job)
     site.run(job)
 
-    expected = run_sql(awkward_dir, definition_sql(query))
-    assert_same_rows(read_output(site.folders).select(expected.column_names), expected)
+    expected = run_sql(awkward_dir, definition_sql(QUERY_OF[job]))
+    assert_same_rows(site.result(job), expected)
 
 
 def test_a_redelivered_message_requests_no_second_job(site):
@@ -143,7 +108,7 @@ def test_a_late_message_joins_two_bursts(site):
     for seconds, bursts in (([0, 1200], 2), ([600], 1)):
         site.deliver("file_events", [notification(s, s, ("csv/US/a.csv", 5)) for s in seconds])
         site.run("bursts")
-        assert events.bursts(site.folders.log("slots")).count() == bursts
+        assert site.result("bursts").count() == bursts
 
 
 def test_a_correction_brings_back_an_entry_that_had_dropped_out(site):
@@ -152,7 +117,7 @@ def test_a_correction_brings_back_an_entry_that_had_dropped_out(site):
     for batch, lowest in ((chart, 2), ([correction], 1)):
         site.deliver("chart_entries", batch)
         site.run("daily-top")
-        top = site.folders.table("daily_top").read().select("views")
+        top = site.result("daily-top").select("views")
         assert_same_rows(top, [(views,) for views in range(lowest, lowest + 10)])
 
 
@@ -171,12 +136,13 @@ def test_a_running_upsert_leaves_other_partitions_alone(site):
     files = data_files(partition)
 
     land_file(site.source, [landed_record()])
-    running = site.checkpoint.follow(JOBS["upsert-facts"](site.folders), "1 second")
+    writer = JOBS["upsert-facts"].writer(site.folders, site.checkpoint)
+    running = site.checkpoint.follow(writer, every="1 second")
     running.processAllAvailable()
     running.stop()
 
     assert files and data_files(partition) == files
-    assert site.folders.table("upserted_videos", FACT_PARTITIONS).read().count() == 2
+    assert site.result("upsert-facts").count() == 2
 
 
 def test_a_file_with_reordered_columns_stops_the_stream(site):

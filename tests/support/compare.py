@@ -59,5 +59,6 @@ def _same(got, wanted) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values decide first, so that rounding cannot reorder rows."""
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
-    return repr(exact), [value for value in row if isinstance(value, float)]
+    exact = [value for value in row if not isinstance(value, float)]
+    zoneless = [value.timestamp() if isinstance(value, datetime) else value for value in exact]
+    return repr(zoneless), [value for value in row if isinstance(value, float)]

@@ -4,6 +4,7 @@ import json
 import uuid
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.support.compare import assert_same_rows
 from tests.support.tables import csv_bytes, items_bytes, landed_record
@@ -17,7 +18,8 @@ def test_a_day_in_the_life(spark, tmp_path, capsys):
     chart = [landed_record(), landed_record(video_id="v2", title="hit", views="900000")]
     (staging / "USvideos.csv").write_bytes(csv_bytes(chart))
     (staging / "GBvideos.csv").write_bytes(b"made-up,wrong,header\n")
-    (staging / "US_category_id.json").write_bytes(items_bytes({"id": 1, "snippet": {"title": "Music"}}))
+    music = {"id": 1, "snippet": {"title": "Music"}}
+    (staging / "US_category_id.json").write_bytes(items_bytes(music))
     raw, processed = f"--raw={tmp_path}/raw", f"--processed={tmp_path}/processed"
     database = f"--database=test_{uuid.uuid4().hex}"
 
@@ -36,16 +38,17 @@ def test_a_day_in_the_life(spark, tmp_path, capsys):
         [(1, "hit", "Music"), (2, "title", "Music")],
     )
 
-    places = [f"--source={tmp_path}/raw", f"--target={tmp_path}", f"--checkpoint={tmp_path}/progress"]
-    main(["stream", "append-facts", *places])
+    places = [f"--source={tmp_path}/raw", f"--target={tmp_path}"]
+    main(["stream", "append-facts", *places, f"--checkpoint={tmp_path}/progress"])
     assert spark.read.parquet(f"{tmp_path}/appended_videos").count() == 2
 
 
 def test_a_query_is_stored_but_never_over_existing_files(spark, sample_dir, tmp_path):
     command = ["query", "views_p90", f"--tables={sample_dir}", f"--output={tmp_path}/result"]
     main(command)
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), QUERIES["views_p90"](spark, sample_dir))
-    with pytest.raises(Exception, match="already exists"):
+    stored = spark.read.parquet(f"{tmp_path}/result")
+    assert_same_rows(stored, QUERIES["views_p90"](spark, sample_dir))
+    with pytest.raises(AnalysisException, match="already exists"):
         main(command)
 
 

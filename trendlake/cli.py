@@ -98,7 +98,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it left off."""
     checkpoint = Checkpoint(spark, args.checkpoint)
-    job = JOBS[args.job](Folders(checkpoint, args.source, args.target))
+    job = JOBS[args.job].writer(Folders(spark, args.source, args.target), checkpoint)
     if args.every:
         checkpoint.follow(job, args.every).awaitTermination()
     else:

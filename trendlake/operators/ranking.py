@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.joins import union_all
 from trendlake.operators.sizing import GroupSizes, group_sizes
+from trendlake.operators.top import Order
 from trendlake.scratch import materialize
 from trendlake.session import rows_per_task
 
-_START, _END = Window.unboundedPreceding, Window.unboundedFollowing
+_START, _HERE, _END = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
 
 
 class OrderedGroups:
@@ -26,37 +27,31 @@ class OrderedGroups:
 
         OrderedGroups(rows, ["region"], [F.desc("views")]).row_number("rank").result()
 
-    ``sizes`` may be any upper bound, and saves the pass that measures the groups.
+    Rows that tie on the whole order are taken in the same sequence by all columns. ``sizes`` may be
+    any upper bound, and saves the pass that measures the groups.
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        sizes: GroupSizes | None = None,
+        self, rows: DataFrame, keys: Sequence[str], order: Order, sizes: GroupSizes | None = None
     ):
         spark, sizes = rows.sparkSession, sizes or group_sizes(rows, keys)
         limit = rows_per_task(spark)
         self._keys, self._order = list(keys), list(order)
         self._sliced = sizes.largest > limit
         self._slices = max(math.ceil(sizes.total / limit), spark.sparkContext.defaultParallelism)
-        self._rows = self._slice(rows) if self._sliced else rows
-        self._rows = self._rows.withColumn("_row", F.lit(1))
+        # ``_row`` is 1 in real rows and null in carry rows.
+        self._rows = (self._slice(rows) if self._sliced else rows).withColumn("_row", F.lit(1))
         self._columns: dict[str, Column] = {}
         self._carries: dict[str, DataFrame] = {}
 
     def row_number(self, name: str, within: Sequence[str] = ()) -> Self:
         """Number the rows from 1, separately for each value of ``within`` in a group."""
-        if self._sliced:
-            self._columns[name] = self._running("_row", within).cast("int")
-        else:
-            self._columns[name] = F.row_number().over(self._window(within))
+        self._columns[name] = self._running("_row", within).cast("int")
         return self
 
     def running_total(self, name: str, weight: str) -> Self:
         """Sum ``weight`` from the start of the group up to and including each row."""
-        self._columns[name] = self._running(weight, ())
+        self._columns[name] = self._running(weight)
         return self
 
     def total(self, name: str, weight: str) -> Self:
@@ -69,11 +64,11 @@ class OrderedGroups:
 
         ``value`` names the first column of the order. A row alone in its group gets 0.
         """
-        with_ties = self._window().orderBy(self._order[0]).rangeBetween(_START, Window.currentRow)
+        with_ties = self._window().orderBy(self._order[0]).rangeBetween(_START, _HERE)
         reached = F.sum("_row").over(with_ties)
         if self._sliced:
-            later_ties = self._carry("_row", [value], F.desc("_slice"), -1)
-            reached += self._before("_row", ()) + F.zeroifnull(F.sum(later_ties).over(with_ties))
+            later_ties = self._carry("_row", [value], F.desc("_slice"), last=-1)
+            reached += self._before("_row") + F.zeroifnull(F.sum(later_ties).over(with_ties))
         size = self._total("_row")
         self._columns[name] = (size - reached) / F.greatest(size - 1, F.lit(1))
         return self
@@ -83,8 +78,12 @@ class OrderedGroups:
         rows = union_all(self._rows, *self._carries.values())
         if self._sliced:
             rows = rows.repartitionById(self._slices, "_slice")
-        real_rows = rows.withColumns(self._columns).where("_row IS NOT NULL")
-        return real_rows.drop("_row", "_slice", *self._carries)
+        return (
+            rows.withColumn("_place", F.row_number().over(self._window()))
+            .withColumns(self._columns)
+            .where("_row IS NOT NULL")
+            .drop("_row", "_place", "_slice", *self._carries)
+        )
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Give each row its slice, and store that because the borders come from a sample."""
@@ -97,21 +96,20 @@ class OrderedGroups:
 
     def _window(self, within: Sequence[str] = ()) -> WindowSpec:
         unit = [*self._keys, "_slice"] if self._sliced else self._keys
-        return Window.partitionBy(*unit, *within).orderBy(*self._order)
+        return Window.partitionBy(*unit, *within).orderBy(["_place"] if within else self._order)
 
-    def _running(self, weight: str, within: Sequence[str]) -> Column:
-        # A carry row may hold the weight's column as one of its keys, but has no ``_row``.
-        so_far = self._window(within).rowsBetween(_START, Window.currentRow)
+    def _running(self, weight: str, within: Sequence[str] = ()) -> Column:
+        so_far = self._window(within).rowsBetween(_START, _HERE)
         local = F.sum(F.col(weight) * F.col("_row")).over(so_far)
         return local + self._before(weight, within) if self._sliced else local
 
     def _total(self, weight: str) -> Column:
-        source = self._carry(weight, (), "_slice", _END) if self._sliced else weight
+        source = self._carry(weight, (), "_slice", last=_END) if self._sliced else weight
         return F.sum(source).over(self._window().rowsBetween(_START, _END))
 
-    def _before(self, weight: str, within: Sequence[str]) -> Column:
+    def _before(self, weight: str, within: Sequence[str] = ()) -> Column:
         """The weight that the group has in earlier slices."""
-        earlier = self._carry(weight, within, "_slice", -1)
+        earlier = self._carry(weight, within, "_slice", last=-1)
         return F.zeroifnull(F.sum(earlier).over(self._window(within).rowsBetween(_START, _END)))
 
     def _carry(self, weight: str, within: Sequence[str], order: Column | str, last: int) -> str:
@@ -120,5 +118,6 @@ class OrderedGroups:
         group = [*self._keys, *within]
         frame = Window.partitionBy(*group).orderBy(order).rowsBetween(_START, last)
         per_slice = self._rows.groupBy(*group, "_slice").agg(F.sum(weight).alias(name))
-        self._carries[name] = per_slice.withColumn(name, F.sum(name).over(frame)).dropna(subset=name)
+        summed = per_slice.withColumn(name, F.sum(name).over(frame))
+        self._carries[name] = summed.dropna(subset=name)
         return name

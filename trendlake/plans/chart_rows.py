@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.measures import with_measures
 from trendlake.operators.joins import lookup
-from trendlake.operators.top import keep_first
+from trendlake.operators.top import Order, keep_first
 from trendlake.schemas import CATEGORY_KEY, ENTRY_KEY
 from trendlake.sources.inputs import read_input
 
@@ -62,6 +62,11 @@ def debuts(rows: DataFrame) -> DataFrame:
     return keep_first(rows.where("trending_date IS NOT NULL"), ["video_id"], order)
 
 
+def chart_order(*then_by: str) -> Order:
+    """The order of a chart: most viewed first, equal views by video id."""
+    return [F.desc("views"), "video_id", *then_by]
+
+
 def day_by_day(*within: str) -> WindowSpec:
     """One video's entries in one region in date order; the calendar bounds their number."""
     return Window.partitionBy("video_id", "region", *within).orderBy("trending_date")

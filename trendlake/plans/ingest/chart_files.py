@@ -42,7 +42,8 @@ def parse(staged: DataFrame, records_per_part: int = RECORDS_PER_FILE) -> DataFr
         csv_text.fields(F.col("header")).alias("names"),
         F.transform(below_header, csv_text.fields).alias("records"),
     )
-    measures = {"row_count": F.size("records"), "widest": F.array_max(F.transform("records", F.size))}
+    widths = F.transform("records", F.size)
+    measures = {"row_count": F.size("records"), "widest": F.array_max(widths)}
     return materialize(parts.withColumns(measures), "chart-parts")
 
 

@@ -59,8 +59,8 @@ def odd_sized_charts(
 ) -> DataFrame:
     """The charts more than ``factor`` times longer or shorter than is usual for their region.
 
-    Usual is the median of the ``days`` before, if those hold at least ``min_charts`` charts. A short
-    chart points to a partial delivery, a long one to a load that was appended twice.
+    Usual is the median of the ``days`` before, if those hold at least ``min_charts`` charts. A
+    short chart points to a partial delivery, a long one to a load that was appended twice.
     """
     in_time = Window.partitionBy("region").orderBy(F.unix_date("trending_date"))
     recent = in_time.rangeBetween(-days, -1)

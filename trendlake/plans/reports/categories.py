@@ -71,8 +71,8 @@ def share_shift(titled: DataFrame) -> DataFrame:
     """Each category's share of a region's entries next to its share in the month before."""
     month = F.trunc("trending_date", "month").alias("start")
     counts = latest_entries(titled, "category_title").groupBy("region", month, "category_title")
-    none = F.lit(0).cast("long")
-    now_and_next = F.stack(F.lit(2), "start", "count", none, F.add_months("start", 1), none, "count")
+    none, next_month = F.lit(0).cast("long"), F.add_months("start", 1)
+    now_and_next = F.stack(F.lit(2), "start", "count", none, next_month, none, "count")
     in_month = Window.partitionBy("region", "start")
     paired = (
         counts.count()

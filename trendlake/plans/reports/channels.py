@@ -19,7 +19,7 @@ _LEADING_CHANNELS = 10
 
 
 def leaderboard(rows: DataFrame) -> DataFrame:
-    """All channels of each region ranked by entries; a video's running views count at their peak."""
+    """Each region's channels ranked by entries; a video's views count once, at their peak."""
     per_video, per_day = [*CHANNEL_KEY, "video_id"], [*CHANNEL_KEY, "trending_date"]
     is_video = F.isnull("trending_date")
     channels = (

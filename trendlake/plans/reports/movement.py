@@ -9,7 +9,7 @@ from trendlake.operators.quantiles import exact_quantiles
 from trendlake.operators.ranking import OrderedGroups
 from trendlake.operators.sizing import group_sizes
 from trendlake.operators.top import top_n
-from trendlake.plans.chart_rows import day_by_day, latest_entries, on_a_chart
+from trendlake.plans.chart_rows import chart_order, day_by_day, latest_entries, on_a_chart
 from trendlake.schemas import CHART_KEY, ENTRY_KEY
 from trendlake.scratch import materialize
 
@@ -18,7 +18,7 @@ def ranked_entries(rows: DataFrame, *kept: str) -> DataFrame:
     """The entries with their views, the ``kept`` columns and their place on the chart."""
     entries = latest_entries(rows, "views", *kept)
     sizes = group_sizes(on_a_chart(rows), CHART_KEY)
-    charts = OrderedGroups(entries, CHART_KEY, [F.desc("views"), "video_id"], sizes)
+    charts = OrderedGroups(entries, CHART_KEY, chart_order(), sizes)
     return charts.row_number("trending_rank").result()
 
 
@@ -148,8 +148,7 @@ def time_to_trend(titled: DataFrame) -> DataFrame:
 
 def rank_thresholds(rows: DataFrame, rank: int = 10) -> DataFrame:
     """Per region and month, the views that the entry at ``rank`` had on the charts that long."""
-    order = [F.desc("views"), "video_id"]
-    heads = top_n(latest_entries(rows, "views"), CHART_KEY, order, rank, "place")
+    heads = top_n(latest_entries(rows, "views"), CHART_KEY, chart_order(), rank, "place")
     last_places = with_month(heads.where(F.col("place") == rank))
     return last_places.groupBy("region", "year", "month").agg(
         F.count("*").alias("charts"),

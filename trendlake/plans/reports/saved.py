@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.aggregates import percent
 from trendlake.operators.top import top_n
+from trendlake.plans.chart_rows import chart_order
 from trendlake.plans.warehouse.lake import Lake
 from trendlake.plans.warehouse.summary import monthly_summary
 from trendlake.schemas import CHART_KEY
@@ -47,8 +48,7 @@ def top_trending(
     if "trending_rank" in titled.columns:
         heads = recent.where(F.col("trending_rank") <= ranks)
     else:
-        order = [F.desc("views"), "video_id", "processed_at"]
-        heads = top_n(recent, CHART_KEY, order, ranks, "trending_rank")
+        heads = top_n(recent, CHART_KEY, chart_order("processed_at"), ranks, "trending_rank")
     return heads.select(
         "region",
         "trending_rank",

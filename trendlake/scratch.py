@@ -15,6 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.sources.location import Location, OwnFolder
 
+# Short-lived files skip dictionaries and statistics. They are written twice as fast, and their size
+# stays closer to what their rows take in memory.
+SHORT_LIVED = {
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -27,7 +35,7 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     """Compute ``rows`` once and return them as a scan of a scratch table, read by ``spark``."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.options(**SHORT_LIVED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -42,7 +42,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest stored size at which a table is still copied to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(8 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(16 << 20)))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -15,8 +15,13 @@ def read_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{tables_dir}/{name}.parquet")
 
 
+def empty_input(spark: SparkSession, name: str) -> DataFrame:
+    """No rows, in the columns of an input table."""
+    return spark.createDataFrame([], INPUT_SCHEMAS[name]).limit(0)
+
+
 def stream_input(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The same table as a stream: first the files it has, then those that are added to it."""
+    """An input table as a stream: first the files it has, then those that are added to it."""
     # A stream takes a plain path for a folder; a pattern may also match a single file.
     pattern = f"{tables_dir}/{{{name}}}.parquet"
     return file_stream(spark, pattern, "parquet", INPUT_SCHEMAS[name])

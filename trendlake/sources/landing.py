@@ -14,6 +14,7 @@ from trendlake.schemas import INPUT_SCHEMAS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.scratch import materialize
 from trendlake.session import concurrently
 from trendlake.sources.file_stream import file_stream
+from trendlake.sources.inputs import empty_input
 from trendlake.sources.location import Location
 from trendlake.sources.text_files import read_first_lines, write_text_files
 
@@ -43,7 +44,7 @@ class LandingZone:
         """
         folder = self.root / "csv"
         if not folder.exists():
-            return self.spark.createDataFrame([], _RECORD_SCHEMA)
+            return empty_input(self.spark, "landed_videos")
         layouts = materialize(self._unusual_layouts(since), "layouts")
         [last_needed] = layouts.agg(F.max(F.array_max("positions"))).first()
         reader = self.spark.read.format("csv").options(header="true", **_CSV_DIALECT)
@@ -77,12 +78,12 @@ class LandingZone:
         checked = F.assert_true(cells.eqNullSafe(F.lit(LANDED_FIELDS)), problem)
         return lines.where(F.when(is_header, checked.isNotNull()).otherwise(True))
 
-    def read_documents(self, since: date | None = None) -> DataFrame:
+    def read_documents(self) -> DataFrame:
         """The ``body`` of each landed category document and the ``ingestion_date`` in its path."""
         if not (self.root / "json").exists():
-            return self.spark.createDataFrame([], "ingestion_date date, body string")
+            return empty_input(self.spark, "landed_categories").select("ingestion_date", "body")
         reader = self.spark.read.format("text").option("wholetext", "true")
-        return self._load(reader, "json", since).select(
+        return self._load(reader, "json").select(
             _landing_day().alias("ingestion_date"), F.col("value").alias("body")
         )
 
@@ -124,7 +125,7 @@ class LandingZone:
             .select("path", column_positions(declared, names).alias("positions"))
         )
 
-    def _load(self, reader: DataFrameReader, kind: str, since: date | None) -> DataFrame:
+    def _load(self, reader: DataFrameReader, kind: str, since: date | None = None) -> DataFrame:
         folder = self.root / kind
         with folder.quick_listing():
             files = reader.load(folder.path, **_files_ending_in(kind))

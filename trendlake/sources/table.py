@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from trendlake.operators.joins import lookup
-from trendlake.scratch import scratch_path
+from trendlake.scratch import SHORT_LIVED, scratch_path
 from trendlake.sources.location import Location, OwnFolder
 
 log = logging.getLogger(__name__)
@@ -106,14 +106,14 @@ class ParquetTable:
         if not self.exists():
             return self._publish(rows, layout)
         pending = OwnFolder(self.location / "_pending")
-        rows.write.parquet(pending.path)
+        rows.write.options(**SHORT_LIVED).parquet(pending.path)
         (pending / _READY).create_text()
         count = self._publish(self.spark.read.schema(rows.schema).parquet(pending.path), layout)
         pending.remove(_READY)
         return count
 
     def recover(self) -> None:
-        """Finish a rewrite that was stopped. Call it before reading rows in order to rewrite them."""
+        """Finish a stopped rewrite. Call it before reading rows in order to rewrite them."""
         folder = self.location / "_pending"
         for name in folder.names():
             pending = folder / name
@@ -163,7 +163,7 @@ class ParquetTable:
         return self.exists() and set(schema.names) <= set(self.stored_schema().names)
 
     def _write_columns_only(self, rows: DataFrame) -> None:
-        """A partitioned write of no rows leaves no file, and readers could not learn the columns."""
+        """A partitioned write of no rows leaves no file from which to learn the columns."""
         partition = "/".join(f"{name}={NULL_PARTITION}" for name in self.partition_by)
         empty = rows.drop(*self.partition_by).limit(0)
         empty.write.mode("append").parquet((self.location / partition).path)
@@ -194,11 +194,6 @@ def in_numbered_files(rows: DataFrame, partition_by: Sequence[str], number: Colu
     return rows.repartitionById(tasks, task.cast("int"))
 
 
-def scratch_table(
-    spark: SparkSession,
-    name: str,
-    partition_by: Sequence[str] = (),
-    schema: StructType | None = None,
-) -> ParquetTable:
+def scratch_table(spark: SparkSession, name: str, partition_by: Sequence[str] = ()) -> ParquetTable:
     """A table called ``name`` in a fresh scratch folder."""
-    return ParquetTable(spark, f"{scratch_path(spark, 'tables')}/{name}", partition_by, schema)
+    return ParquetTable(spark, f"{scratch_path(spark, 'tables')}/{name}", partition_by)

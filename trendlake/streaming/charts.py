@@ -8,7 +8,7 @@ from trendlake.functions.measures import with_measures, with_month
 from trendlake.operators.joins import lookup, union_all
 from trendlake.operators.sizing import broadcast_if_small
 from trendlake.operators.top import top_n
-from trendlake.plans.chart_rows import latest_entries, on_a_chart
+from trendlake.plans.chart_rows import chart_order, latest_entries, on_a_chart
 from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY
 from trendlake.scratch import materialize, scratch_scope
 from trendlake.session import concurrently
@@ -52,7 +52,7 @@ def maintain_top(
     def with_new_heads(stored: DataFrame, charts: DataFrame) -> DataFrame:
         contenders = lookup(versions.read_partitions_of(charts), charts, CHART_KEY, "left_semi")
         entries = latest_entries(contenders, *_SHOWN)
-        heads = top_n(entries, CHART_KEY, [F.desc("views"), "video_id"], ranks, "trending_rank")
+        heads = top_n(entries, CHART_KEY, chart_order(), ranks, "trending_rank")
         return union_all(lookup(stored, charts, CHART_KEY, "left_anti"), with_month(heads))
 
     def update(batch: DataFrame, _batch_id: int) -> None:

@@ -1,12 +1,13 @@
-"""The streaming jobs by name, each wired from an input folder to an output folder."""
+"""The streaming jobs by name: what each reads, where it writes, and how its output is read."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.plans.chart_rows import read_categories
-from trendlake.schemas import FACT_PARTITIONS, MONTH_PARTITIONS
+from trendlake.schemas import MONTH_PARTITIONS
 from trendlake.sources.inputs import stream_input
 from trendlake.sources.landing import LandingZone
 from trendlake.sources.table import ParquetTable
@@ -15,56 +16,103 @@ from trendlake.streaming.runner import Checkpoint
 from trendlake.streaming.sinks import ChangeLog
 
 
+@dataclass(frozen=True)
 class Folders:
     """Where a job reads and writes.
 
-    ``source`` is a landing zone for the two fact jobs, and a folder of input tables for the others.
+    ``source`` is a landing zone for the jobs on landed records, else a folder of input tables.
     """
 
-    def __init__(self, checkpoint: Checkpoint, source: str, target: str):
-        self.spark = checkpoint.session
-        self.source = source
-        self.target = target
+    spark: SparkSession
+    source: str
+    target: str
 
-    def landed_records(self) -> DataFrame:
-        """The records of newly landed chart files."""
-        return LandingZone(self.spark, self.source).stream_records()
-
-    def notifications(self) -> DataFrame:
-        """The new-file notifications as they are added."""
-        return stream_input(self.spark, self.source, "file_events")
-
-    def chart_rows(self) -> DataFrame:
-        """The typed chart rows as they are added."""
-        return stream_input(self.spark, self.source, "chart_entries")
+    def path(self, name: str) -> str:
+        """The folder of an output."""
+        return f"{self.target}/{name}"
 
     def table(self, name: str, partition_by: Sequence[str] = MONTH_PARTITIONS) -> ParquetTable:
-        """An output table."""
-        return ParquetTable(self.spark, f"{self.target}/{name}", partition_by)
+        """An output that is a table."""
+        return ParquetTable(self.spark, self.path(name), partition_by)
 
     def log(self, name: str) -> ChangeLog:
-        """An output log of changes."""
-        return ChangeLog(self.spark, f"{self.target}/{name}")
+        """An output that is a log of changes."""
+        return ChangeLog(self.spark, self.path(name))
+
+
+@dataclass(frozen=True)
+class Job:
+    """A job ``reads`` the rows of one input table as they arrive."""
+
+    reads: str
+    write: Callable[[DataFrame, Folders], DataStreamWriter]
+    result: Callable[[Folders], DataFrame]
+
+    def writer(self, folders: Folders, checkpoint: Checkpoint) -> DataStreamWriter:
+        """The job wired to its folders, ready to be run against the checkpoint."""
+        if self.reads == "landed_videos":
+            stream = LandingZone(checkpoint.session, folders.source).stream_records()
+        else:
+            stream = stream_input(checkpoint.session, folders.source, self.reads)
+        return self.write(stream, folders)
+
 
+def _facts(at: Folders) -> ParquetTable:
+    return records.upserted_table(at.spark, at.path("upserted_videos"))
 
-JOBS: dict[str, Callable[[Folders], DataStreamWriter]] = {
-    "append-facts": lambda at: records.append_facts(
-        at.landed_records(), f"{at.target}/appended_videos"
+
+def _ledger(at: Folders) -> ParquetTable:
+    return at.table("file_ledger", events.LEDGER_PARTITIONS)
+
+
+JOBS = {
+    "append-facts": Job(
+        reads="landed_videos",
+        write=lambda stream, at: records.append_facts(stream, at.path("appended_videos")),
+        result=lambda at: records.landing_totals(at.spark, at.path("appended_videos")),
+    ),
+    "upsert-facts": Job(
+        reads="landed_videos",
+        write=lambda stream, at: records.upsert_facts(stream, _facts(at)),
+        result=lambda at: records.winning_deliveries(_facts(at)),
+    ),
+    "route": Job(
+        reads="file_events",
+        write=lambda stream, at: events.route_to_ledger(stream, at.log("requests"), _ledger(at)),
+        result=lambda at: events.announced_files(_ledger(at)),
+    ),
+    "readiness": Job(
+        reads="file_events",
+        write=lambda stream, at: events.track_readiness(stream, at.log("readiness")),
+        result=lambda at: at.log("readiness").latest(events.READINESS_KEY),
+    ),
+    "arrivals": Job(
+        reads="file_events",
+        write=lambda stream, at: events.track_arrivals(stream, at.log("arrivals")),
+        result=lambda at: at.log("arrivals").latest(events.WINDOW_KEY),
     ),
-    "upsert-facts": lambda at: records.upsert_facts(
-        at.landed_records(), at.table("upserted_videos", FACT_PARTITIONS)
+    "bursts": Job(
+        reads="file_events",
+        write=lambda stream, at: events.track_slots(stream, at.log("slots")),
+        result=lambda at: events.bursts(at.log("slots")),
     ),
-    "route": lambda at: events.route_to_ledger(
-        at.notifications(), at.log("requests"), at.table("file_ledger", events.LEDGER_PARTITIONS)
+    "category-summary": Job(
+        reads="chart_entries",
+        write=lambda stream, at: charts.summarise_categories(
+            stream, read_categories(at.spark, at.source), at.table("daily_categories")
+        ),
+        result=lambda at: at.table("daily_categories").read().drop(*MONTH_PARTITIONS),
     ),
-    "readiness": lambda at: events.track_readiness(at.notifications(), at.log("readiness")),
-    "arrivals": lambda at: events.track_arrivals(at.notifications(), at.log("arrivals")),
-    "bursts": lambda at: events.track_slots(at.notifications(), at.log("slots")),
-    "category-summary": lambda at: charts.summarise_categories(
-        at.chart_rows(), read_categories(at.spark, at.source), at.table("daily_categories")
+    "daily-top": Job(
+        reads="chart_entries",
+        write=lambda stream, at: charts.maintain_top(
+            stream, at.table("entry_versions"), at.table("daily_top")
+        ),
+        result=lambda at: at.table("daily_top").read().select(*charts.TOP_COLUMNS),
     ),
-    "daily-top": lambda at: charts.maintain_top(
-        at.chart_rows(), at.table("entry_versions"), at.table("daily_top")
+    "videos": Job(
+        reads="chart_entries",
+        write=lambda stream, at: charts.track_videos(stream, at.log("videos")),
+        result=lambda at: at.log("videos").latest(["video_id"]),
     ),
-    "videos": lambda at: charts.track_videos(at.chart_rows(), at.log("videos")),
 }

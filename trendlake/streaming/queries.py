@@ -1,92 +1,51 @@
-"""Replay a whole input table through a streaming job, and return the job's final output."""
-
-from functools import partial
+"""Streaming queries: each replays a whole input table through a job and returns its output."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from trendlake.plans.chart_rows import read_categories
-from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS, MONTH_PARTITIONS
-from trendlake.scratch import scratch_path
-from trendlake.sources.inputs import read_input
-from trendlake.sources.table import scratch_table
-from trendlake.streaming import charts, events, records
+
+from trendlake.streaming.jobs import JOBS
 from trendlake.streaming.replay import replay_landings, replay_table
-from trendlake.streaming.sinks import ChangeLog
 
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append each landed file to the fact table once, then total what each landing brought."""
-    path = scratch_path(spark, "trending_videos")
-    landed = read_input(spark, tables_dir, "landed_videos")
-    replay_landings(landed, partial(records.append_facts, path=path))
-    return records.landing_totals(spark, path)
+    return replay_landings(spark, tables_dir, JOBS["append-facts"])
 
 
 def stream_upsert_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the landed files batch by batch, and return the duplicate-free fact table."""
-    landed = read_input(spark, tables_dir, "landed_videos")
-    schema = records.upserted_rows(landed).schema
-    table = scratch_table(spark, "trending_videos", FACT_PARTITIONS, schema)
-    replay_landings(landed, partial(records.upsert_facts, table=table))
-    return table.read().select(
-        *ENTRY_KEY, "delivered.ingestion_date", "title", "channel_title", "views", "likes"
-    )
+    return replay_landings(spark, tables_dir, JOBS["upsert-facts"])
 
 
 def stream_route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request a job for each newly announced file, and return the ledger of those files."""
-    ledger = scratch_table(spark, "file_ledger", events.LEDGER_PARTITIONS)
-    job = partial(events.route_to_ledger, requests=_scratch_log(spark, "requests"), ledger=ledger)
-    replay_table(spark, tables_dir, "file_events", job)
-    return events.announced_files(ledger)
+    return replay_table(spark, tables_dir, JOBS["route"])
 
 
 def stream_region_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tell per region and day from when both files were there and enrichment could start."""
-    log = _scratch_log(spark, "readiness")
-    replay_table(spark, tables_dir, "file_events", partial(events.track_readiness, log=log))
-    return log.latest(events.READINESS_KEY)
+    return replay_table(spark, tables_dir, JOBS["readiness"])
 
 
 def stream_arrival_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count landed files and bytes in sliding one-hour windows."""
-    log = _scratch_log(spark, "arrivals")
-    replay_table(spark, tables_dir, "file_events", partial(events.track_arrivals, log=log))
-    return log.latest(events.WINDOW_KEY)
+    return replay_table(spark, tables_dir, JOBS["arrivals"])
 
 
 def stream_delivery_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gather each region's arrivals into bursts, each of which one job run can serve."""
-    log = _scratch_log(spark, "slots")
-    replay_table(spark, tables_dir, "file_events", partial(events.track_slots, log=log))
-    return events.bursts(log)
+    return replay_table(spark, tables_dir, JOBS["bursts"])
 
 
 def stream_category_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep daily totals per region and category current, and return the stored table."""
-    summary = scratch_table(spark, "daily_categories", MONTH_PARTITIONS)
-    categories = read_categories(spark, tables_dir)
-    job = partial(charts.summarise_categories, categories=categories, summary=summary)
-    replay_table(spark, tables_dir, "chart_entries", job)
-    return summary.read().drop(*MONTH_PARTITIONS)
+    return replay_table(spark, tables_dir, JOBS["category-summary"])
 
 
 def stream_daily_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep every chart's top ten right under late rows and corrections, and return the list."""
-    versions = scratch_table(spark, "entry_versions", MONTH_PARTITIONS)
-    top = scratch_table(spark, "daily_top", MONTH_PARTITIONS)
-    job = partial(charts.maintain_top, versions=versions, top=top)
-    replay_table(spark, tables_dir, "chart_entries", job)
-    return top.read().select(*charts.TOP_COLUMNS)
+    return replay_table(spark, tables_dir, JOBS["daily-top"])
 
 
 def stream_video_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep a running record of every video, and return the latest of each."""
-    log = _scratch_log(spark, "videos")
-    replay_table(spark, tables_dir, "chart_entries", partial(charts.track_videos, log=log))
-    return log.latest(["video_id"])
-
-
-def _scratch_log(spark: SparkSession, name: str) -> ChangeLog:
-    return ChangeLog(spark, scratch_path(spark, name))
+    return replay_table(spark, tables_dir, JOBS["videos"])

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.plans.warehouse import clean
-from trendlake.schemas import FACT_PARTITIONS, LANDED_FIELDS
+from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS, LANDED_FIELDS
 from trendlake.scratch import materialize, scratch_scope
+from trendlake.sources.inputs import empty_input
 from trendlake.sources.table import ParquetTable
 
 
@@ -49,9 +50,17 @@ def upsert_facts(records: DataFrame, table: ParquetTable) -> DataStreamWriter:
     return clean.valid_records(records).writeStream.foreachBatch(merge)
 
 
-def upserted_rows(records: DataFrame) -> DataFrame:
-    """Landed records in the shape in which :func:`upsert_facts` stores them."""
-    return _facts_with_text(clean.stamped(clean.valid_records(records)))
+def upserted_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A table for :func:`upsert_facts`, which reads as empty until the first batch is stored."""
+    shape = _facts_with_text(clean.stamped(empty_input(spark, "landed_videos")))
+    return ParquetTable(spark, path, FACT_PARTITIONS, shape.schema)
+
+
+def winning_deliveries(table: ParquetTable) -> DataFrame:
+    """Each key in such a table, with the landing day and the main values of its winning record."""
+    return table.read().select(
+        *ENTRY_KEY, "delivered.ingestion_date", "title", "channel_title", "views", "likes"
+    )
 
 
 def _facts_with_text(stamped: DataFrame) -> DataFrame:

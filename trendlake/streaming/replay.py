@@ -1,50 +1,53 @@
-"""Feed an archived table through a streaming job, to backfill its output or rebuild its state."""
+"""Feed a whole archived table through a streaming job, with its output in a scratch folder."""
 
 import itertools
 import math
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators.sizing import stored_bytes
 from trendlake.scratch import scratch_path
-from trendlake.sources.inputs import read_input, stream_input
+from trendlake.sources.inputs import read_input
 from trendlake.sources.landing import LandingZone
+from trendlake.streaming.jobs import Folders, Job
 from trendlake.streaming.runner import Checkpoint
 
-Job = Callable[[DataFrame], DataStreamWriter]
+_INPUT_BYTES_PER_STATE_PARTITION = 8 << 30
 
-_BYTES_PER_STATE_PARTITION = 8 << 30
 
-
-def replay_table(spark: SparkSession, tables_dir: str, name: str, job: Job) -> None:
-    """Stream the files of an input table from where they lie, with state sized to match."""
-    needed = stored_bytes(read_input(spark, tables_dir, name)) / _BYTES_PER_STATE_PARTITION
-    partitions = max(math.ceil(needed), spark.sparkContext.defaultParallelism)
+def replay_table(spark: SparkSession, tables_dir: str, job: Job) -> DataFrame:
+    """Stream the files of the job's input table from where they lie, with state sized to match."""
+    size = stored_bytes(read_input(spark, tables_dir, job.reads))
+    needed = math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION)
+    partitions = max(needed, spark.sparkContext.defaultParallelism)
     checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"), partitions)
-    checkpoint.catch_up(job(stream_input(checkpoint.session, tables_dir, name)))
+    folders = Folders(spark, tables_dir, scratch_path(spark, "output"))
+    checkpoint.catch_up(job.writer(folders, checkpoint))
+    return job.result(folders)
 
 
-def replay_landings(records: DataFrame, job: Job, deliveries: int = 3) -> None:
+def replay_landings(
+    spark: SparkSession, tables_dir: str, job: Job, deliveries: int = 3
+) -> DataFrame:
     """Land archived records as CSV files again, oldest first, and run the job after each delivery.
 
     The job stops in between and resumes from its checkpoint, as it does when run on a schedule.
     """
-    spark = records.sparkSession
     checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"))
-    raw = scratch_path(spark, "raw")
-    writer = job(LandingZone(checkpoint.session, raw).stream_records())
+    folders = Folders(spark, scratch_path(spark, "raw"), scratch_path(spark, "output"))
+    zone, writer = LandingZone(spark, folders.source), job.writer(folders, checkpoint)
+    records = read_input(spark, tables_dir, job.reads)
     for number, delivery in enumerate(_in_landing_order(records, deliveries)):
-        LandingZone(spark, raw).restore_records(delivery, label=f"delivery{number}")
+        zone.restore_records(delivery, label=f"delivery{number}")
         checkpoint.catch_up(writer)
+    return job.result(folders)
 
 
 def _in_landing_order(records: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut the records between landing days into shares of similar size; undated ones come first."""
+    """Cut all records between landing days into shares of similar size; undated ones go first."""
     day = F.zeroifnull(F.unix_date(F.col("ingestion_date").try_cast("date")))
-    shares = [number / deliveries for number in range(1, deliveries)]
-    [borders] = records.agg(F.percentile_approx(day, [*shares, 1.0])).first()
-    ends = [-math.inf, *sorted(set(borders or [0]))]
+    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    [last_days] = records.agg(F.percentile_approx(day, shares)).first()
+    ends = [-math.inf, *(last_days or [])[:-1], math.inf]
     return [records.where((day > start) & (day <= end)) for start, end in itertools.pairwise(ends)]
