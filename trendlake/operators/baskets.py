@@ -36,7 +36,7 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block: int = _BLOCK_ITE
     else:
         long_baskets = members.groupBy("basket").count().where(F.col("count") > block)
         sized = lookup(members, materialize(long_baskets, "long-baskets"), ["basket"])
-        counts = materialize(_count_short_baskets(sized.where("count IS NULL")), "pairs")
+        counts = _count_short_baskets(sized.where("count IS NULL"))
         long_members = materialize(sized.where("count IS NOT NULL"), "long-members")
         counts = _add_long_baskets(counts, long_members, min_baskets, block)
 
@@ -107,36 +107,45 @@ def _add_long_baskets(
     """Add what long baskets contribute to every pair that can still reach ``min_baskets``.
 
     The shortest basket that such a pair shares is not among the ``min_baskets - 1`` longest of
-    either item (prefix filtering). Those memberships therefore propose no pairs and only confirm
-    the candidates of others, so a few giant baskets cost next to nothing. The remaining ones
-    propose pairs block against block, spread over the cluster.
+    either item (prefix filtering). Each item's longest baskets are therefore set aside, so that a
+    few giant ones cost next to nothing, and only checked for the pairs that are found elsewhere.
     """
+    membership = ["basket", "item"]
     longest = top_n(long_members, ["item"], [F.desc("count"), "basket"], min_baskets - 1, "_rank")
+    aside = materialize(longest.select(*membership), "set-aside")
+    others = materialize(long_members.join(aside, membership, "left_anti"), "other-members")
+    found = materialize(_summed(counts, _pairs_by_block(others, block)), "found-pairs")
+
+    def confirmed(first: str, second: str, holders: DataFrame) -> DataFrame:
+        """Each found pair once per basket set aside for its ``first`` item that has the other."""
+        asked = lookup(found, aside.toDF("basket", first), [first], "inner")
+        held = holders.select(*membership).toDF("basket", second)
+        return lookup(asked, held, held.columns, "left_semi").withColumn("shared", F.lit(1))
+
+    # A basket that both items set aside counts on the side of ``a`` only.
+    return _summed(found, confirmed("a", "b", long_members), confirmed("b", "a", others))
+
+
+def _pairs_by_block(members: DataFrame, block: int) -> DataFrame:
+    """Pair up the items of baskets of ``count`` items, one block against another per row."""
     blocks = (
-        long_members.join(longest, ["basket", "item"], "left_anti")
-        .withColumn("blocks", F.ceil(F.col("count") / block).cast("int"))
+        members.withColumn("blocks", F.ceil(F.col("count") / block).cast("int"))
         .groupBy("basket", "blocks", (F.pmod(F.hash("item"), "blocks") + 1).alias("block"))
         .agg(F.collect_list("item").alias("items"))
         .select("basket", "block", F.explode(F.sequence(F.lit(1), "blocks")), "items")
     )
-    proposed = (
+    return (
         blocks.toDF("basket", "i", "j", "firsts")
         .repartition("basket", "i", "j")
         .join(blocks.toDF("basket", "j", "i", "seconds"), ["basket", "i", "j"])
         .select(F.explode("firsts").alias("a"), "seconds")
-        .select("a", F.explode("seconds").alias("b"))
+        .select("a", F.explode("seconds").alias("b"), F.lit(1).alias("shared"))
         .where("a < b")
     )
-    memberships = long_members.select("basket", "item")
-    confirmed = (
-        counts.select("a", "b")
-        .unionByName(proposed)
-        .distinct()
-        .join(memberships.toDF("basket", "a"), "a")
-        .join(memberships.toDF("basket", "b"), ["basket", "b"], "left_semi")
-        .select("a", "b", F.lit(1).alias("shared"))
-    )
-    return counts.unionByName(confirmed).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
+
+
+def _summed(*counts: DataFrame) -> DataFrame:
+    return union_all(*counts).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
 def _extend_prefixes(prefixes: DataFrame) -> DataFrame:

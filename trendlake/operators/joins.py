@@ -33,10 +33,10 @@ def lookup(
     how: str = "left",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a stored ``table`` that has one row per key; null keys match.
+    """Join ``rows`` to a stored ``table`` that has one or a few rows per key; null keys match.
 
     A small table is broadcast. Otherwise the join shuffles, and the rows of hot keys are salted
-    over several tasks, each of which gets a copy of that key's row of the table. Finding the hot
+    over several tasks, each of which gets a copy of that key's rows of the table. Finding the hot
     keys takes a pass over the keys of ``rows``, or of ``key_source`` where that is cheaper.
     """
     if fits_broadcast(table):
