@@ -1,8 +1,9 @@
 """Everything that is derived from a single chart row."""
 
 import functools
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ ENGAGEMENT_TIERS = {"viral": 10, "high": 5, "medium": 2}
 # Content types and the description length above which each begins; below them all is "minimal".
 CONTENT_TYPES = {"long_form": 1000, "standard": 200}
 
+MeasureSet = Callable[[], dict[str, Column]]
+
 
 def classify(value: Column, borders: Mapping[str, int], rest: str, strict: bool) -> Column:
     """The first class whose border ``value`` reaches, or exceeds if ``strict``; else ``rest``."""
@@ -31,31 +34,36 @@ def engagement_tier(rate: Column, strict: bool = False) -> Column:
 
 def with_month(rows: DataFrame) -> DataFrame:
     """Add the ``year`` and ``month`` of the chart day."""
-    return _with_missing(rows, _month_parts())
+    return _with_missing(rows, _month_parts)
 
 
 def with_fact_measures(rows: DataFrame) -> DataFrame:
     """Add what the fact table stores: lengths, engagement rate, like ratio, year and month."""
-    return _with_missing(rows, _fact_measures())
+    return _with_missing(rows, _fact_measures)
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
     """Add the fact measures and those of enrichment. Any that a query does not use are pruned."""
-    return _with_missing(with_fact_measures(rows), _enriched_measures())
+    return _with_missing(with_fact_measures(rows), _enriched_measures)
 
 
-def _with_missing(rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+def _with_missing(rows: DataFrame, build: MeasureSet) -> DataFrame:
     """Stored measures are kept, so filters on ``year`` and ``month`` still prune partitions."""
-    present = set(rows.columns)
+    present, measures = set(rows.columns), _built(build, rows.sparkSession.sparkContext)
     missing = {name: value for name, value in measures.items() if name not in present}
     return rows.withColumns(missing) if missing else rows
 
 
+@functools.lru_cache(maxsize=8)
+def _built(build: MeasureSet, _context: SparkContext) -> dict[str, Column]:
+    """Nearly every query starts from these columns, so they are built once per Spark context."""
+    return build()
+
+
 def _month_parts() -> dict[str, Column]:
     return {"year": F.year("trending_date"), "month": F.month("trending_date")}
 
 
-@functools.cache
 def _fact_measures() -> dict[str, Column]:
     views, likes = F.col("views"), F.col("likes")
     # Counts are added as doubles, so that huge delivered values cannot overflow and stop a job.
@@ -71,7 +79,6 @@ def _fact_measures() -> dict[str, Column]:
     }
 
 
-@functools.cache
 def _enriched_measures() -> dict[str, Column]:
     publish_day = utc_date("published_at")
     days_to_trend = F.datediff("trending_date", publish_day)

@@ -1,6 +1,5 @@
 """Where a video that is on the charts goes next."""
 
-import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,6 +23,11 @@ _MEDIAN_ACCURACY = 1_000
 BREAKOUT_DAYS = 7
 _BREAKOUT_SIGNALS = ["views", "likes", "comment_count"]
 
+# The groups whose past rate of spreading is a signal, and how many average videos are added to each
+# so that a small group counts for little.
+_BREAKOUT_GROUPS = ["category_id", "region"]
+_BREAKOUT_SHRINKAGE = 30
+
 
 def forecast_views(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> DataFrame:
     """Each entry from ``holdout_from`` on with the views predicted for it the day before.
@@ -58,10 +62,15 @@ def predict_breakouts(rows: DataFrame, holdout_from: date = HOLDOUT_FROM) -> Dat
     before the cutoff, and videos whose week is not over yet are left out.
     """
     videos, first_date = materialize(_first_days(rows), "first-days"), F.col("first_date")
-    training = videos.where(first_date < holdout_from - timedelta(days=BREAKOUT_DAYS))
+    is_training = first_date < holdout_from - timedelta(days=BREAKOUT_DAYS)
     week_is_over = first_date + BREAKOUT_DAYS <= videos.agg(F.max("last_day")).scalar()
+    spread, total = videos.where(is_training).agg(F.count_if("spread"), F.count("*")).first()
+    if 0 < spread < total:
+        videos = _with_group_signals(videos, is_training, base_rate=spread / total)
+        probability = 1 / (1 + F.exp(-_log_odds(videos.where(is_training))))
+    else:
+        probability = F.lit((spread + 1) / (total + 2))
     holdout = videos.where((first_date >= holdout_from) & week_is_over)
-    probability = 1 / (1 + F.exp(-_log_odds(training)))
     return holdout.select("video_id", "first_date", "spread", probability.alias("probability"))
 
 
@@ -88,13 +97,14 @@ def _consecutive_days(rows: DataFrame) -> DataFrame:
 
 def _first_days(rows: DataFrame) -> DataFrame:
     """Per video, the ``signals`` of its first chart day and whether it then ``spread``."""
+    known = ["category_id", *_BREAKOUT_SIGNALS]
     arrivals = (
-        latest_entries(rows, *_BREAKOUT_SIGNALS)
+        latest_entries(rows, *known)
         .groupBy("video_id", "region")
         .agg(
             F.min("trending_date").alias("day"),
             F.max("trending_date").alias("last_day"),
-            *[F.min_by(name, "trending_date").alias(name) for name in _BREAKOUT_SIGNALS],
+            *[F.min_by(name, "trending_date").alias(name) for name in known],
         )
         .withColumn("delay", F.datediff("day", F.min("day").over(Window.partitionBy("video_id"))))
     )
@@ -106,14 +116,26 @@ def _first_days(rows: DataFrame) -> DataFrame:
         F.max("last_day").alias("last_day"),
         F.bool_or(F.col("delay").between(1, BREAKOUT_DAYS)).alias("spread"),
         F.array(F.ln(F.count_if(on_first_day)), *log_counts).alias("signals"),
+        *[F.min(F.when(on_first_day, F.col(name))).alias(name) for name in _BREAKOUT_GROUPS],
     )
 
 
+def _with_group_signals(videos: DataFrame, is_training: Column, base_rate: float) -> DataFrame:
+    """Add to ``signals`` how much more often than average each group's training videos spread."""
+    excess = F.sum(F.col("spread").cast("int") - base_rate) / (F.count("*") + _BREAKOUT_SHRINKAGE)
+    extended = videos
+    for group in _BREAKOUT_GROUPS:
+        rates = videos.where(is_training).groupBy(group).agg(excess.alias("excess"))
+        extended = (
+            lookup(extended, materialize(rates, "rates"), [group], key_source=videos)
+            .withColumn("signals", F.array_append("signals", F.zeroifnull("excess")))
+            .drop("excess")
+        )
+    return extended
+
+
 def _log_odds(training: DataFrame) -> Column:
-    """Fit ``spread`` to ``signals``; without both outcomes to learn from, use the base rate."""
-    spread, total = training.agg(F.count_if("spread"), F.count("*")).first()
-    if not 0 < spread < total:
-        return F.lit(math.log((spread + 1) / (total - spread + 1)))
+    """Fit ``spread`` to ``signals``; the model comes back as an expression that scores a video."""
     samples = training.select(
         array_to_vector("signals").alias("features"), F.col("spread").cast("double").alias("label")
     )

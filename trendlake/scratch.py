@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlake.sources.location import Location, OwnFolder
 
 # Short-lived files skip dictionaries and statistics. They are written twice as fast, and their size
-# stays closer to what their rows take in memory.
+# stays closer to their size in memory. Page sizes are checked early, as rows can be huge.
 SHORT_LIVED = {
     "parquet.enable.dictionary": "false",
     "parquet.column.statistics.enabled": "false",
     "parquet.size.statistics.enabled": "false",
+    "parquet.page.size.row.check.min": "1",
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

@@ -38,7 +38,7 @@ def upsert_facts(records: DataFrame, table: ParquetTable) -> DataStreamWriter:
     """
 
     def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        rivals = stored.select("delivered.*", "processed_at").unionByName(incoming)
+        rivals = _delivered_text(stored).unionByName(incoming)
         # Of two equal deliveries the stored one stays, with its stamp.
         return _facts_with_text(clean.best_versions(rivals, "processed_at"))
 
@@ -64,5 +64,14 @@ def winning_deliveries(table: ParquetTable) -> DataFrame:
 
 
 def _facts_with_text(stamped: DataFrame) -> DataFrame:
-    with_text = stamped.withColumn("delivered", F.struct(*LANDED_FIELDS))
-    return clean.to_facts(with_text, "processed_at", "delivered")
+    """The bulky description is kept a second time only where cleaning changes it."""
+    description = F.nullif("description", F.trim("description"))
+    delivered = F.struct(*LANDED_FIELDS).withField("description", description)
+    return clean.to_facts(stamped.withColumn("delivered", delivered), "processed_at", "delivered")
+
+
+def _delivered_text(stored: DataFrame) -> DataFrame:
+    """The stamped records that :func:`_facts_with_text` made the stored rows of."""
+    description = F.coalesce("delivered.description", F.nullif("description", F.lit("")))
+    whole = stored.withColumn("delivered", F.col("delivered").withField("description", description))
+    return whole.select("delivered.*", "processed_at")
