@@ -27,13 +27,15 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     """
     spark, arcs = edges.sparkSession, both_ways(edges, "weight")
     vertices = materialize(_numbered_vertices(arcs), "vertices")
-    size, arc_count, salts = vertices.agg(F.count("*"), F.sum("links"), F.max("salts")).first()
-    scores = vertices.withColumn("score", F.lit(1 / max(size, 1)))
+    size, arc_count, total_strength, salts = vertices.agg(
+        F.count("*"), F.sum("links"), F.sum("strength"), F.max("salts")
+    ).first()
     if size == 0:
-        return scores.select("vertex", "links", "score")
+        return vertices.select("vertex", "links", F.lit(0.0).alias("score"))
 
     routes = materialize(_routes(arcs, vertices), "routes", _stepping_session(spark, arc_count))
     teleport = (1 - damping) / size
+    scores = vertices.withColumn("score", teleport + damping * F.col("strength") / total_strength)
 
     def step(current: DataFrame, length: float) -> DataFrame:
         return _step(routes, current, length, damping, teleport, has_hubs=salts > 1)

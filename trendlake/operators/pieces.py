@@ -1,18 +1,14 @@
 """Groups cut into pieces of a bounded number of rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup
-from trendlake.operators.sizing import group_sizes
+from trendlake.operators.sizing import group_sizes, task_count
 from trendlake.scratch import materialize
 
-# More tasks per core than this even out the load no further.
-_MAX_WAVES = 8
-
 
 def in_pieces(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Number each group's ``piece`` of about ``limit`` rows, and bring each piece's rows together.
@@ -31,6 +27,5 @@ def in_pieces(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
             .withColumn("piece", F.pmod(F.hash("piece"), "_pieces"))
             .drop("_pieces")
         )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(math.ceil(sizes.total / limit), cores), _MAX_WAVES * cores)
+    tasks = task_count(rows.sparkSession, sizes.total, limit)
     return numbered.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece")

@@ -1,9 +1,10 @@
 """Size checks that choose between plans."""
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.session import broadcast_bytes
@@ -11,6 +12,9 @@ from trendlake.session import broadcast_bytes
 # Below this many stored bytes per core, a scan may have too few row groups to occupy all cores.
 _SCAN_BYTES_PER_CORE = 32 << 20
 
+# More tasks per core than this even out the load no further.
+_MAX_WAVES = 8
+
 
 class GroupSizes(NamedTuple):
     """The number of rows in all groups and in the largest, and the number of groups."""
@@ -27,6 +31,12 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     return GroupSizes(total or 0, largest or 0, groups)
 
 
+def task_count(spark: SparkSession, rows: int, rows_each: float) -> int:
+    """A number of tasks for ``rows`` that occupies every core without swamping the scheduler."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(max(math.ceil(rows / rows_each), cores), _MAX_WAVES * cores)
+
+
 def stored_bytes(table: DataFrame) -> int:
     """The size of the files behind a scan, or behind a filter, projection or aggregate of one.
 

@@ -18,19 +18,33 @@ _SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A copy must accept every setting of its original. It adds no artifacts, so all copies can share
+# generated code and Python workers.
+_FOR_COPIES = {
+    "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+Settings = Mapping[str, str | int | bool]
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+
+def build_session(settings: Settings | None = None) -> SparkSession:
     """Start or fetch a session. The jobs also work in any session the caller brings."""
     options = {**_SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName("trendlake").config(map=options).getOrCreate()
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
-    """A copy of the session with some settings changed; the caller's own stays as it is."""
-    copy = spark.newSession()
-    set_since_start = dict(spark.conf.getAll.items() - copy.conf.getAll.items())
-    copy.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
-    for key, value in {**set_since_start, **settings}.items():
+def session_with(
+    spark: SparkSession, settings: Settings | None = None, defaults: Settings | None = None
+) -> SparkSession:
+    """A copy of the session with other ``settings``, and ``defaults`` for those it leaves unset.
+
+    The caller's own session stays as it is.
+    """
+    copy, chosen = spark.newSession(), spark.conf.getAll
+    unset = {key: value for key, value in (defaults or {}).items() if key not in chosen}
+    set_since_start = dict(chosen.items() - copy.conf.getAll.items())
+    for key, value in {**_FOR_COPIES, **unset, **set_since_start, **(settings or {})}.items():
         copy.conf.set(key, value)
     return copy
 

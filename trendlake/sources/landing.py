@@ -1,5 +1,6 @@
 """The raw zone: ``csv/{region}/{date}/``, ``json/{region}/{date}/`` and ``manifests/{date}/``."""
 
+import functools
 from datetime import date
 from urllib.parse import urlsplit
 
@@ -12,14 +13,15 @@ from trendlake.operators.pieces import in_pieces
 from trendlake.operators.sizing import spread_small_scan
 from trendlake.schemas import INPUT_SCHEMAS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.scratch import materialize
-from trendlake.session import concurrently
+from trendlake.session import concurrently, session_with
 from trendlake.sources.file_stream import file_stream
 from trendlake.sources.inputs import empty_input
 from trendlake.sources.location import Location
 from trendlake.sources.text_files import read_first_lines, write_text_files
 
-# Landed CSV doubles its quotes and may break lines inside quoted fields.
-_CSV_DIALECT = {"quote": '"', "escape": '"', "multiLine": "true"}
+# Landed CSV doubles its quotes and may break lines inside quoted fields. The parser's default
+# buffer takes longer to allocate than a small file takes to read.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "inputBufferSize": "32768"}
 
 # Such a file cannot be split when it is read, so none is written longer than this.
 RECORDS_PER_FILE = 20_000
@@ -47,7 +49,7 @@ class LandingZone:
             return empty_input(self.spark, "landed_videos")
         layouts = materialize(self._unusual_layouts(since), "layouts")
         [last_needed] = layouts.agg(F.max(F.array_max("positions"))).first()
-        reader = self.spark.read.format("csv").options(header="true", **_CSV_DIALECT)
+        reader = self._reading.read.format("csv").options(header="true", **_CSV_OPTIONS)
         if last_needed is None:
             return self._load(reader.schema(_RECORD_SCHEMA), "csv", since)
 
@@ -70,7 +72,7 @@ class LandingZone:
         """
         folder = self.root / "csv"
         folder.make_folder()
-        options = _files_ending_in("csv") | _CSV_DIALECT
+        options = _files_ending_in("csv") | _CSV_OPTIONS
         lines = file_stream(self.spark, folder.path, "csv", _RECORD_SCHEMA, **options)
         cells = F.array(LANDED_FIELDS)
         is_header = F.forall(F.lit(REQUIRED_FIELDS), lambda name: F.array_contains(cells, name))
@@ -82,9 +84,8 @@ class LandingZone:
         """The ``body`` of each landed category document and the ``ingestion_date`` in its path."""
         if not (self.root / "json").exists():
             return empty_input(self.spark, "landed_categories").select("ingestion_date", "body")
-        reader = self.spark.read.format("text").option("wholetext", "true")
-        return self._load(reader, "json").select(
-            _landing_day().alias("ingestion_date"), F.col("value").alias("body")
+        return self._load(self._reading.read.format("binaryFile"), "json").select(
+            _landing_day().alias("ingestion_date"), F.col("content").cast("string").alias("body")
         )
 
     def restore(self, records: DataFrame, documents: DataFrame) -> None:
@@ -113,10 +114,14 @@ class LandingZone:
         path = document_path(region, F.col("ingestion_date"), F.col("doc_id"))
         write_text_files(spread_small_scan(documents), self.root, path, F.col("body"))
 
+    @functools.cached_property
+    def _reading(self) -> SparkSession:
+        return session_with(self.spark, defaults=self.root.reading_defaults)
+
     def _unusual_layouts(self, since: date | None) -> DataFrame:
         """Where each declared column sits (-1 if absent) in files that deviate from the schema."""
         folder, declared, names = self.root / "csv", F.lit(LANDED_FIELDS), F.col("names")
-        files = self._load(self.spark.read.format("binaryFile"), "csv", since)
+        files = self._load(self._reading.read.format("binaryFile"), "csv", since)
         paths = files.select(_path_below(folder).alias("path"))
         lines = read_first_lines(paths.coalesce(self.spark.sparkContext.defaultParallelism), folder)
         return (
@@ -126,9 +131,7 @@ class LandingZone:
         )
 
     def _load(self, reader: DataFrameReader, kind: str, since: date | None = None) -> DataFrame:
-        folder = self.root / kind
-        with folder.quick_listing():
-            files = reader.load(folder.path, **_files_ending_in(kind))
+        files = reader.load((self.root / kind).path, **_files_ending_in(kind))
         return files.where(F.coalesce(_landing_day() >= since, F.lit(True))) if since else files
 
 

@@ -1,18 +1,16 @@
 """Paths on whichever file system the cluster uses, for markers and folder listings."""
 
 import re
-import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
-# Spark starts a job to list more subfolders than this. A disk answers faster than a job starts.
-LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-LISTING_THRESHOLD_ON_DISK = 10_000
-
-_listing_lock = threading.RLock()
+# Spark's defaults suit remote stores. A disk lists folders faster than a job starts, and opens
+# files so cheaply that one task can take thousands of small ones.
+_READING_FROM_DISK = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.files.openCostInBytes": "64k",
+}
 
 
 class Location:
@@ -43,16 +41,10 @@ class Location:
         """Whether this is an ordinary mounted disk and not a distributed or object store."""
         return self._fs.getUri().getScheme() == "file"
 
-    @contextmanager
-    def quick_listing(self) -> Iterator[None]:
-        """Inside the block, readers list the folders of a disk without starting jobs for it."""
-        with ExitStack() as stack:
-            if self.is_on_disk:
-                stack.enter_context(_listing_lock)
-                if self.spark.conf.get(LISTING_THRESHOLD, None) is None:
-                    self.spark.conf.set(LISTING_THRESHOLD, LISTING_THRESHOLD_ON_DISK)
-                    stack.callback(self.spark.conf.unset, LISTING_THRESHOLD)
-            yield
+    @property
+    def reading_defaults(self) -> dict[str, str]:
+        """The session settings that suit reading many small files from here."""
+        return _READING_FROM_DISK if self.is_on_disk else {}
 
     def exists(self) -> bool:
         """Whether anything is at this path."""

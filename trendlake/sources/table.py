@@ -21,6 +21,7 @@ _EMPTY_TEXT = "__EMPTY__"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_WRITE_TASKS_PER_CORE = 4
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -189,7 +190,7 @@ def in_numbered_files(rows: DataFrame, partition_by: Sequence[str], number: Colu
 
     The files of one partition go to consecutive tasks. Hashing could send them all to the same.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _WRITE_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
     task = F.pmod(F.hash(*partition_by).cast("long") + number, tasks)
     return rows.repartitionById(tasks, task.cast("int"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trendlake.session import session_with
-from trendlake.sources.location import LISTING_THRESHOLD, LISTING_THRESHOLD_ON_DISK, Location
+from trendlake.sources.location import Location
 
 _PACKAGE = "org.apache.spark.sql.execution.streaming"
 _ROCKSDB = f"{_PACKAGE}.state.RocksDBStateStoreProvider"
@@ -16,11 +16,10 @@ _STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A mounted disk renames atomically, keeps checksums of its own and is quick to list.
+# A mounted disk renames atomically and keeps checksums of its own.
 _ON_DISK = {
     "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    LISTING_THRESHOLD: LISTING_THRESHOLD_ON_DISK,
 }
 
 
@@ -33,12 +32,11 @@ class Checkpoint:
     """
 
     def __init__(self, spark: SparkSession, path: str, state_partitions: int | None = None):
+        folder = Location(spark, path)
+        defaults = _STATE | folder.reading_defaults | (_ON_DISK if folder.is_on_disk else {})
+        settings = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
         self.path = path
-        defaults = _STATE | (_ON_DISK if Location(spark, path).is_on_disk else {})
-        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = state_partitions
-        self.session = session_with(spark, settings)
+        self.session = session_with(spark, settings, defaults)
 
     def catch_up(self, job: DataStreamWriter) -> None:
         """Process all input that has arrived since the last run, then stop."""
