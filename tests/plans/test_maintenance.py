@@ -60,7 +60,8 @@ def test_backfill_replaces_whole_partitions(spark, table, gb_stays_untouched):
     states = facts.backfill(table, delivery)
     assert_same_rows(states, [(2024, 3, "US", "replaced"), (2024, 3, "FR", "added")])
     assert_same_rows(
-        table.read().select("region", "video_id"), [("US", "v3"), ("FR", "v1"), ("GB", "v1")]
+        table.read().select("region", "video_id", "category_id"),
+        [("US", "v3", 1), ("FR", "v1", 1), ("GB", "v1", 1)],
     )
 
 
@@ -86,6 +87,17 @@ def test_compaction_changes_no_row(spark, table, tmp_path, gb_stays_untouched):
     assert compaction.compact(table, max_files=2, target_bytes=1) == 0
 
 
+def test_compaction_keeps_the_columns_of_every_generation(spark, table, tmp_path):
+    later = with_fact_measures(chart_rows(spark, chart_row(video_id="v3")))
+    table.append(later.withColumnRenamed("dislikes", "shares"))
+    compaction.compact(table)
+    stored = ParquetTable(spark, str(tmp_path), FACT_PARTITIONS).read().where("region = 'US'")
+    assert_same_rows(
+        stored.select("video_id", "dislikes", "shares"),
+        [("v1", 200, None), ("v2", 200, None), ("v3", None, 200)],
+    )
+
+
 def test_a_refreshed_table_equals_a_rebuilt_one_in_every_column(spark, awkward_dir):
     rows = read_titled_rows(spark, awkward_dir)
     refreshed, rebuilt = (scratch_table(spark, "enriched", FACT_PARTITIONS) for _ in range(2))

@@ -20,6 +20,7 @@ from trendlake.plans.warehouse import clean, enrich, queries, workflow
 from trendlake.plans.warehouse.lake import TABLES, Lake
 from trendlake.schemas import LANDED_FIELDS
 from trendlake.session import ROWS_PER_TASK, session_with
+from trendlake.sources.landing import LandingZone
 
 
 @pytest.fixture
@@ -107,6 +108,14 @@ def test_an_incremental_run_equals_a_full_one_and_leaves_other_partitions_alone(
     assert files and data_files(bystander) == files
 
 
+def test_stored_facts_outlive_the_landed_files_they_came_from(spark, lake, tmp_path):
+    for video_id in ("expired", "late"):
+        land_file(tmp_path / video_id, [landed_record(video_id=video_id)])
+        zone = LandingZone(spark, str(tmp_path / video_id))
+        workflow.daily_stages(zone, lake, "unused")[0]["clean"]()
+    assert_same_rows(lake["trending_videos"].read().select("video_id"), [("expired",), ("late",)])
+
+
 class Jobs:
     """Stand-in jobs that count their runs and fail as often as they are told to."""
 

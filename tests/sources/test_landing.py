@@ -40,8 +40,9 @@ def test_columns_are_matched_by_name(spark, raw, either_size):
     )
 
 
-def test_reading_from_a_landing_day_on(spark, raw):
+def test_reading_from_a_landing_day_on_opens_no_earlier_file(spark, raw):
     for day in ("2024-03-14", "2024-03-15", "unknown"):
         land_file(raw, [landed_record(ingestion_date=day)])
     records = LandingZone(spark, str(raw)).read_records(since=date(2024, 3, 15))
+    (raw / "csv/US/2024-03-14/videos.csv").unlink()
     assert_same_rows(records.select("ingestion_date"), [("2024-03-15",), ("unknown",)])

@@ -63,3 +63,20 @@ def test_a_stop_between_dropping_and_replacing_a_partition_loses_nothing(
     files = data_files(tmp_path)
     reopened.recover()
     assert data_files(tmp_path) == files
+
+
+def test_what_a_killed_first_write_left_behind_is_not_published(spark, tmp_path):
+    rows = frame(spark, SCHEMA, ROWS)
+    leftover = tmp_path / "_temporary/0/task_202403150100000000_0001_m_000000"
+    rows.write.partitionBy("region").parquet(str(leftover))
+    table = ParquetTable(spark, str(tmp_path), ["region"])
+    table.replace_partitions(rows)
+    assert_same_rows(table.read(), ROWS)
+
+
+def test_a_table_without_partitions_cannot_be_rewritten_from_itself(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path))
+    table.overwrite(frame(spark, SCHEMA, ROWS))
+    with pytest.raises(ValueError, match="no partitions"):
+        table.rewrite_partitions(table.read())
+    assert_same_rows(table.read(), ROWS)

@@ -1,5 +1,6 @@
 """Streaming jobs end with the same output however their input is batched, stopped and repeated."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -145,6 +146,15 @@ def test_a_running_upsert_leaves_other_partitions_alone(site):
     assert site.result("upsert-facts").count() == 2
 
 
+def test_a_file_that_arrives_with_an_old_timestamp_is_processed(site):
+    land_file(site.source, [landed_record()])
+    site.run("append-facts")
+    land_file(site.source, [landed_record()], name="restored.csv")
+    os.utime(site.source / "csv/US/2024-03-15/restored.csv", (RUN_AT.timestamp(),) * 2)
+    site.run("append-facts")
+    assert site.result("append-facts").first().row_count == 2
+
+
 def test_a_file_with_reordered_columns_stops_the_stream(site):
     land_file(site.source, [landed_record()], columns=LANDED_FIELDS[::-1])
     with pytest.raises(StreamingQueryException, match="not in the declared order"):

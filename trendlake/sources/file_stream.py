@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 _BATCH_BYTES_PER_CORE = 128 << 20
 
+# By default Spark passes over a new file whose timestamp is a week older than the newest one.
+_ANY_AGE = "36500d"
+
 
 def file_stream(
     spark: SparkSession, path: str, file_format: str, schema: str, **options: str
 ) -> DataFrame:
-    """Stream the files that appear anywhere below ``path``.
+    """Stream the files that appear at ``path``.
 
     A backlog is worked off in batches that grow with the cluster, not with the backlog.
     """
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     reader = spark.readStream.format(file_format).schema(schema).options(**options)
-    return reader.load(path, maxBytesPerTrigger=batch_bytes)
+    return reader.load(path, maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_AGE)

@@ -51,19 +51,20 @@ class ParquetTable:
         """Whether the table has been written, even without rows."""
         return bool(self.location.names())
 
-    def stored_schema(self, merge: bool = False) -> StructType:
-        """The columns of one file, or with ``merge`` of all files, followed by the partitions."""
-        found = self.spark.read.option("mergeSchema", merge).parquet(self.location.path).schema
-        stored = [field for field in found if field.name not in self.partition_by]
-        return StructType(stored + self._partition_fields())
+    @property
+    def schema(self) -> StructType:
+        """The columns of all generations of files; one that a file lacks reads as null there."""
+        if self._schema is None:
+            found = self.spark.read.parquet(self.location.path, mergeSchema=True).schema
+            stored = [field for field in found if field.name not in self.partition_by]
+            self._schema = StructType(stored + self._partition_fields())
+        return self._schema
 
     def read(self) -> DataFrame:
         """The table as it is stored now."""
-        if self._schema is None:
-            self._schema = self.stored_schema()
-        elif not self.location.exists():
-            return self.spark.createDataFrame([], self._schema)
-        rows = self.spark.read.schema(self._schema).parquet(self.location.path)
+        if not self.location.exists():
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(self.location.path)
         return self._replace_in_partitions(rows, _EMPTY_TEXT, "")
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ class ParquetTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the columns and types that the table has."""
-        return rows.to(self.read().schema)
+        return rows.to(self.schema)
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make the table hold exactly ``rows``, which must come from elsewhere."""
@@ -94,7 +95,7 @@ class ParquetTable:
     def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Replace the partitions that ``rows``, which come from elsewhere, fall into."""
         self.recover()
-        return self._publish(rows, layout)
+        return self._publish(self._with_stored_types(rows) if self.exists() else rows, layout)
 
     def rewrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Replace partitions with ``rows`` that were derived from those very partitions.
@@ -104,7 +105,7 @@ class ParquetTable:
         from where :meth:`recover` can finish the job.
         """
         self.recover()
-        if not self.exists():
+        if not (self.partition_by and self.exists()):
             return self._publish(rows, layout)
         pending = OwnFolder(self.location / "_pending")
         rows.write.options(**SHORT_LIVED).parquet(pending.path)
@@ -142,29 +143,39 @@ class ParquetTable:
         return self.merge(incoming, replace_matches)
 
     def _publish(self, rows: DataFrame, layout: Layout | None) -> int:
-        if self.exists():
-            return self._write(rows, "overwrite", "dynamic", layout)
-        return self._write(rows, "append", "static", layout)
+        """A plain write is quicker, but would also commit what a killed one left in the folder."""
+        if not self.partition_by:
+            raise ValueError(f"{self.location.path} has no partitions to replace.")
+        scope = "dynamic" if self.location.exists() else "static"
+        return self._write(rows, "overwrite", scope, layout)
 
     def _write(self, rows: DataFrame, mode: str, scope: str, layout: Layout | None) -> int:
-        schema = rows.schema
+        columns = rows.schema.toNullable()
+        keeps_files = self.exists() and (mode == "append" or scope == "dynamic")
         rows = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
         rows = self._replace_in_partitions(rows, "", _EMPTY_TEXT)
         written = Observation()
         writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
         writer.options(partitionOverwriteMode=scope, compression="snappy", maxRecordsPerFile=0)
         writer.partitionBy(*self.partition_by).parquet(self.location.path)
-        self._schema = schema
+
         count = written.get["rows"]
-        if count == 0 and not self._has_columns(schema):
-            self._write_columns_only(rows)
+        is_known = self._schema is not None and set(columns.names) <= set(self._schema.names)
+        if not (keeps_files and is_known):
+            self._schema = None if keeps_files else columns
+            if count == 0:
+                self._write_columns_only(rows)
         return count
 
-    def _has_columns(self, schema: StructType) -> bool:
-        return self.exists() and set(schema.names) <= set(self.stored_schema().names)
+    def _with_stored_types(self, rows: DataFrame) -> DataFrame:
+        """Files that give one column different types could no longer be read together."""
+        shared = [field for field in self.schema if field.name in rows.columns]
+        return rows.withColumns({f.name: F.col(f.name).cast(f.dataType) for f in shared})
 
     def _write_columns_only(self, rows: DataFrame) -> None:
         """A partitioned write of no rows leaves no file from which to learn the columns."""
+        if self.exists() and set(rows.columns) <= set(self.schema.names):
+            return
         partition = "/".join(f"{name}={NULL_PARTITION}" for name in self.partition_by)
         empty = rows.drop(*self.partition_by).limit(0)
         empty.write.mode("append").parquet((self.location / partition).path)
