@@ -81,7 +81,7 @@ class ParquetTable:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the columns and types that the table has."""
-        return rows.to(self.schema)
+        return rows.to(self.schema.toNullable())
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make the table hold exactly ``rows``, which must come from elsewhere."""
@@ -150,7 +150,7 @@ class ParquetTable:
         return self._write(rows, "overwrite", scope, layout)
 
     def _write(self, rows: DataFrame, mode: str, scope: str, layout: Layout | None) -> int:
-        columns = rows.schema.toNullable()
+        columns = rows.schema
         keeps_files = self.exists() and (mode == "append" or scope == "dynamic")
         rows = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
         rows = self._replace_in_partitions(rows, "", _EMPTY_TEXT)
