@@ -56,8 +56,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def spread_small_scan(table: DataFrame) -> DataFrame:
+def spread_small_scan(table: DataFrame, bytes_per_core: int = _SCAN_BYTES_PER_CORE) -> DataFrame:
     """Deal a small table out to all cores before costly per-row work; large ones already are."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = stored_bytes(table) < cores * _SCAN_BYTES_PER_CORE
+    is_small = stored_bytes(table) < cores * bytes_per_core
     return table.repartition(cores) if is_small else table
