@@ -3,19 +3,19 @@
 import math
 from collections.abc import Iterable
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from trendlake.definitions import definition_sql, with_shared_views
-from trendlake.schemas import INPUT_SCHEMAS
 
 
 def run_sql(tables_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{tables_dir}/{name}.parquet'")
+        for table in Path(tables_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
