@@ -1,38 +1,26 @@
 """An exact Jaccard self-join of documents on word shingles, through count-vector R-trees.
 
-Equal sets are merged into one vertex. The vertices are dealt into tiles of bounded size, likely
-partners together, and each tile is indexed by its own R-tree. A vertex searches its own tile, and
-visits another only if the two have one of their rarest shingles in common, as all similar sets do.
-A task returns link counts and a spanning forest, never the pairs.
+Equal sets are merged into one vertex, the vertices search the R-trees of the tiles where they may
+have a partner, and the verified links are closed into components.
 """
 
-import math
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.count_tree import CountTree
 from trendlake.llm.documents import identity, join_on_identity
 from trendlake.llm.shingles import shared_shingles
+from trendlake.llm.tiles import GROUPS, TILE_WEIGHT, Tiles
 from trendlake.operators.components import connected_components
 from trendlake.operators.joins import lookup, union_all
-from trendlake.operators.sizing import broadcast_if_small
 from trendlake.scratch import materialize
 
-# A vertex weighs its shingles plus its count vector. A tile takes visitors in shifts, each a task.
-TILE_WEIGHT = 1 << 17
-_GROUPS = 128
-_TILES_PER_SHIFT = 4
-
 
 def jaccard_join(
     docs: DataFrame,
     width: int = 5,
     percent: int = 80,
     key: Column | str = "doc_id",
+    count_links: bool = True,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
     """Link the documents whose shingle sets have ``percent`` of their union in common.
@@ -40,32 +28,33 @@ def jaccard_join(
     Words are runs without ASCII white space, with A-Z lower-cased, and a shingle is ``width``
     consecutive words; a shorter text is one shingle. Shingles are compared by 64-bit hash. Returns
     a row per input row: its ``key`` as ``doc_id``, ``n_shingles``, ``component_id`` (the least key
-    that links lead to) and ``n_links``.
+    that links lead to) and, with ``count_links``, ``n_links``. Counting has to verify every link
+    among different near copies; without it, a large group is left alone once it is connected.
 
     A null or wordless text has no shingles and no links; texts of any length are used whole.
     Repeated rows are copies and link with each other. A null key links like any other but names no
-    component. Other columns are ignored.
+    component. Other columns are ignored, and an empty table gives an empty one.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be positive and percent between 1 and 100")
     texts = docs.select(key, "text").toDF("id", "text")
-    sets = materialize(shared_shingles(texts, width, percent), "shingle-sets")
-    linkable = sets.where("digest IS NOT NULL")
-    vertices = _in_tiles(_merge_copies(linkable), tile_weight)
-    placed = vertices.select("vertex", "copies", "cell", "cell_weight", "tile")
-    points = linkable.select(F.col("row").alias("vertex"), "size", "shared").join(
-        broadcast_if_small(placed), "vertex"
-    )
-    visits = materialize(_visits(points, percent, tile_weight), "visits")
-    found = materialize(_search_tiles(points, visits, percent), "links")
-
-    alone = sets.where("digest IS NULL").withColumn("component_id", F.col("id"))
-    grouped = lookup(linkable.drop("shared"), _components(vertices, found), ["digest"])
-    return union_all(alone, grouped).select(
+    documents = materialize(shared_shingles(texts, width, percent), "shingle-sets")
+    linkable = documents.where("digest IS NOT NULL")
+    sets = linkable.select(F.col("row").alias("vertex"), "size", "shared")
+    vertices = _merge_copies(linkable)
+
+    tiles, found = Tiles(vertices, sets, percent, tile_weight), []
+    if tiles.has_split_family and not count_links:
+        found.append(tiles.neighbouring_links())
+        tiles = Tiles(_regrouped(vertices, found[0], tile_weight), sets, percent, tile_weight)
+    components = _components(vertices, union_all(*found, tiles.all_links()))
+
+    alone = documents.where("digest IS NULL").withColumn("component_id", F.col("id"))
+    return union_all(alone, lookup(linkable, components, ["digest"])).select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         "component_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -74,11 +63,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     A null id loses to any other, and of a repeated row one stays. Texts without words all stay.
     """
-    linked = jaccard_join(docs, width, percent, identity()).where("n_links > 0")
-    members = linked.groupBy(F.col("doc_id").alias("identity")).agg(
-        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), F.count("*").alias("n")
-    )
-    surplus = materialize(members.where("NOT stays OR n > 1"), "surplus")
+    grouped = jaccard_join(docs, width, percent, identity(), count_links=False)
+    members = grouped.where("n_shingles > 0").groupBy(F.col("doc_id").alias("identity"))
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays")
+    surplus = members.agg(stays, F.count("*").alias("rows")).where("NOT stays OR rows > 1")
+    surplus = materialize(surplus, "surplus")
     kept = join_on_identity(docs, surplus.select("identity"), "left_anti")
     repeated = surplus.where("stays").select("identity")
     if repeated.isEmpty():
@@ -87,135 +76,39 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return kept.union(once)
 
 
-def _merge_copies(sets: DataFrame) -> DataFrame:
+def _merge_copies(documents: DataFrame) -> DataFrame:
     """One ``vertex`` for each distinct set."""
-    merged = sets.groupBy("digest").agg(
+    merged = documents.groupBy("digest").agg(
         F.min("row").alias("vertex"),
         F.min("id").alias("least_id"),
         F.count("*").alias("copies"),
-        F.min("anchor").alias("anchor"),
-        (F.min("size") + _GROUPS).alias("weight"),
-    )
-    return materialize(merged, "vertices")
-
-
-def _in_tiles(vertices: DataFrame, tile_weight: int) -> DataFrame:
-    """Give each vertex a ``cell`` of vertices with its anchor, and each cell a ``tile``.
-
-    A crowded anchor is split into cells that get a tile each. Those tiles have negative numbers,
-    and visits go towards lower numbers, so that a small cell travels and a large one stays.
-    """
-    families = materialize(vertices.groupBy("anchor").agg(F.sum("weight").alias("load")), "anchors")
-    total = families.agg(F.sum("load")).first()[0] or 1
-    load = F.col("load")
-    n_cells = F.ceil(load / tile_weight)
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("vertex"), n_cells))
-    own_tile = F.bitwise_not(F.shiftrightunsigned(cell, 1))
-    shared_tile = F.pmod(cell, F.lit(math.ceil(total / tile_weight)))
-    placed = lookup(vertices, families, ["anchor"]).withColumns(
-        {
-            "cell": cell,
-            "cell_weight": F.ceil(load / n_cells),
-            "tile": F.when(4 * load > tile_weight, own_tile).otherwise(shared_tile),
-        }
-    )
-    return materialize(placed.drop("anchor", "load", "weight"), "tiles")
-
-
-def _visits(points: DataFrame, percent: int, tile_weight: int) -> DataFrame:
-    """Which ``cell`` must search which other tile, its ``host``, and in which ``shift``.
-
-    If a shingle is the rarest that two sets share, their overlap is at most what remains of either
-    set from there on. That limits the shingles worth announcing, and the ``reach`` of each: the
-    size of the largest partner that is still possible.
-    """
-    n_shared, size = F.size("shared"), F.col("size")
-    rarest = F.slice("shared", 1, (n_shared - F.ceil(size * percent / 100) + 1).cast("int"))
-    remaining = (F.col("n_shared") - F.col("pos")).cast("long")
-    announced = (
-        points.withColumn("n_shared", n_shared)
-        .select("cell", "cell_weight", "tile", "size", "n_shared", F.posexplode(rarest))
-        .groupBy(F.col("col").alias("shingle"), "cell", "cell_weight", "tile")
-        .agg(
-            F.min(size).alias("size"),
-            F.max(F.floor(remaining * (100 + percent) / percent) - size).alias("reach"),
-        )
-    )
-    may_link = F.expr("""
-        guest.shingle = host.shingle AND host.tile < guest.tile
-        AND guest.size <= host.reach AND host.size <= guest.reach""")
-    visits = (
-        announced.alias("guest")
-        .join(announced.alias("host"), may_link)
-        .groupBy("guest.cell", F.col("host.tile").alias("host"))
-        .agg(F.max("guest.cell_weight").alias("weight"))
-    )
-    arrived = F.sum("weight").over(Window.partitionBy("host").orderBy("cell")) - F.col("weight")
-    shift = F.floor(arrived / (_TILES_PER_SHIFT * tile_weight))
-    return visits.select("cell", "host", shift.alias("shift"))
-
-
-def _search_tiles(points: DataFrame, visits: DataFrame, percent: int) -> DataFrame:
-    """Bring every tile together with each shift of its visitors, and search its tree."""
-    last_shifts = visits.groupBy(F.col("host").alias("tile")).agg(F.max("shift").alias("last"))
-    every_shift = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("last", F.lit(0))))
-    carried = ["vertex", "copies", "size", "shared"]
-    residents = points.join(broadcast_if_small(last_shifts), "tile", "left").select(
-        "tile", every_shift.alias("shift"), F.lit(False).alias("is_guest"), *carried
-    )
-    guests = points.join(broadcast_if_small(visits), "cell").select(
-        F.col("host").alias("tile"), "shift", F.lit(True).alias("is_guest"), *carried
+        F.min("anchor").alias("family"),
+        (F.min("size") + GROUPS).alias("weight"),
     )
+    return materialize(merged, "vertices").withColumn("is_connected", F.lit(False))
 
-    def search(meeting: pa.Table) -> pa.Table:
-        return _search_tile(meeting.sort_by("is_guest"), percent)
 
-    meetings = residents.unionByName(guests).groupBy("tile", "shift")
-    return meetings.applyInArrow(search, "vertex long, root long, n_links long")
-
-
-def _search_tile(meeting: pa.Table, percent: int) -> pa.Table:
-    """Each linked vertex with the documents it links to here, and the ``root`` of its tree."""
-    n_residents = len(meeting) - pc.sum(meeting["is_guest"]).as_py()
-    vertex, copies, sizes = (meeting[name].to_numpy() for name in ("vertex", "copies", "size"))
-    sets = meeting["shared"].combine_chunks()
-    tree = CountTree(sets[:n_residents], sizes[:n_residents], _GROUPS)
-
-    # Residents search each other in the first shift only, so every pair is counted once.
-    first = n_residents if meeting["shift"][0].as_py() else 0
-    roots, n_links = np.arange(len(meeting)), np.zeros(len(meeting), np.int64)
-    for query, found in tree.search(sets[first:], sizes[first:], percent, roots[first:].copy()):
-        np.add.at(n_links, first + query, copies[found])
-        np.add.at(n_links, found, copies[first + query])
-        _unite(roots, first + query, found)
-    linked = pa.table({"vertex": vertex, "root": vertex[roots], "n_links": n_links})
-    return linked.filter(n_links > 0)
+def _with_component(vertices: DataFrame, found: DataFrame) -> DataFrame:
+    edges = found.where("vertex != root").select("vertex", "root").toDF("a", "b")
+    labelled = vertices.join(connected_components(edges), "vertex", "left")
+    return labelled.withColumn("component", F.coalesce("component", "vertex"))
 
 
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the trees of all these pairs, leaving every member pointing at its root."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != roots[roots]).any():
-            roots[:] = roots[roots]
+def _regrouped(vertices: DataFrame, found: DataFrame, tile_weight: int) -> DataFrame:
+    """Make a family of each group that is connected already and too heavy for one tile."""
+    labelled = materialize(_with_component(vertices, found), "labelled")
+    heavy = labelled.groupBy("component").agg((F.sum("weight") > tile_weight).alias("is_connected"))
+    family = F.when(F.col("is_connected"), F.xxhash64("component")).otherwise(F.col("family"))
+    marked = lookup(labelled.drop("is_connected"), heavy, ["component"])
+    return materialize(marked.withColumn("family", family), "vertices")
 
 
 def _components(vertices: DataFrame, found: DataFrame) -> DataFrame:
     """The ``component_id`` and ``n_links`` of the documents with each ``digest``."""
-    edges = found.where("vertex != root").select("vertex", "root").toDF("a", "b")
     partners = found.groupBy("vertex").agg(F.sum("n_links").alias("partners"))
-    labelled = (
-        vertices.join(connected_components(edges), "vertex", "left")
-        .join(partners, "vertex", "left")
-        .select(
-            "digest",
-            "least_id",
-            F.coalesce("component", "vertex").alias("component"),
-            (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    labelled = materialize(labelled, "labelled")
+    n_links = (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links")
+    labelled = _with_component(vertices, found).join(partners, "vertex", "left")
+    labelled = materialize(labelled.select("digest", "least_id", "component", n_links), "labelled")
     names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = lookup(labelled, names, ["component"]).select("digest", "component_id", "n_links")
     return materialize(named, "components")

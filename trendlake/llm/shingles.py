@@ -153,7 +153,7 @@ def _unpack(parcels: pa.Table, min_percent: int) -> dict:
     anchors, digests = [None] * len(sizes), [None] * len(sizes)
     for index in np.flatnonzero(n_shared):
         own = slice(bounds[index], bounds[index + 1])
-        anchors[index] = _anchor(shingles[own], totals[own])
+        anchors[index] = _anchor(shingles[own], totals[own], min_percent * sizes[index] / 100)
         may_have_copies = n_shared[index] == sizes[index]
         digests[index] = (
             xxhash.xxh3_128_digest(shingles[own]) if may_have_copies else rows[index].tobytes()
@@ -168,7 +168,10 @@ def _unpack(parcels: pa.Table, min_percent: int) -> dict:
     }
 
 
-def _anchor(shingles: np.ndarray, totals: np.ndarray) -> int:
-    """The least shingle of typical frequency: one from the body, not an edit or boilerplate."""
-    typical = totals[len(totals) // 2]
+def _anchor(shingles: np.ndarray, totals: np.ndarray, overlap: float) -> int:
+    """The least of the shingles that are about as rare as the rarest that a partner needs.
+
+    That is one from the body of the text, and neither an edit nor boilerplate.
+    """
+    typical = totals[-math.ceil(overlap)]
     return int(shingles[(2 * totals >= typical) & (totals <= 2 * typical)].min())
