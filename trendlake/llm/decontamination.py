@@ -49,6 +49,7 @@ def _words_covered(spans: Column) -> Column:
 
     def add(so_far: Column, span: Column) -> Column:
         reach = F.greatest(so_far["reach"], span["end"])
-        return progress(so_far["covered"] + reach - F.greatest(so_far["reach"], span["start"]), reach)
+        gained = reach - F.greatest(so_far["reach"], span["start"])
+        return progress(so_far["covered"] + gained, reach)
 
     return F.aggregate(spans, progress(F.lit(0), F.lit(0)), add)["covered"]

@@ -177,7 +177,8 @@ def _select_mixture(evidence: np.ndarray, n_segments: np.ndarray) -> tuple[np.nd
     growing = np.arange(len(n_segments))
     for _ in range(alone.shape[1] - 1):
         chosen, lengths = shares[growing] > 0, n_segments[growing]
-        chosen[np.arange(len(growing)), np.where(chosen, -1, promise[growing]).argmax(axis=1)] = True
+        candidate = np.where(chosen, -1, promise[growing]).argmax(axis=1)
+        chosen[np.arange(len(growing)), candidate] = True
         own = likelihoods[ranges(starts[growing], lengths)]
         new_shares, new_fit = _estimate_shares(own, lengths, chosen)
         pays = new_fit - fit[growing] > _PENALTY + np.log(lengths) / 2

@@ -54,8 +54,8 @@ def _with_removed_spans(docs: DataFrame, width: int) -> DataFrame:
         raise ValueError("A window needs at least one line")
     windows = materialize(_windows(docs, width), "line-windows")
     place = F.struct("identity", "start")
-    repeated = windows.groupBy(*_WINDOW_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
-    firsts = materialize(repeated.where("n > 1").drop("n"), "repeated-windows")
+    seen = windows.groupBy(*_WINDOW_HASH).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = materialize(seen.where("n > 1").drop("n"), "repeated-windows")
     covered = (
         lookup(windows, firsts, _WINDOW_HASH, "inner")
         .where(place != F.col("first"))

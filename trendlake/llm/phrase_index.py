@@ -32,7 +32,7 @@ from trendlake.llm.words import NOT_ALPHANUMERIC, split_words
 from trendlake.operators.joins import union_all
 from trendlake.scratch import SHORT_LIVED, materialize
 
-# Items are broadcast in blocks with about this much text, and each block takes a pass over the index.
+# Items are broadcast in blocks with about this much text; each block takes a pass over the index.
 BLOCK_BYTES = 4 << 20
 _CANDIDATES_AT_ONCE = 1 << 20
 
@@ -86,15 +86,17 @@ class PhraseIndex:
     def search(
         self, items: DataFrame, width: int = 10, slop: int = 0, block_bytes: int = BLOCK_BYTES
     ) -> DataFrame:
-        """Find every window of ``width`` consecutive words of the ``items`` (``item_id``, ``text``).
+        """Find every run of ``width`` words of the ``items`` (``item_id``, ``text``).
 
-        A shorter item is one window. A window occurs exactly, or nearly if its words come in order
-        with up to ``slop`` others between them. Returns each indexed row's ``doc_id``, ``n_words``
-        and sorted ``matches``: the ``start`` and exclusive ``end`` in words, the ``item_id`` and
-        whether it is ``exact``. Overlapping matches of one item and kind are merged.
+        Such a run, or a shorter item, is a window. It occurs exactly, or nearly if its words come
+        in order with up to ``slop`` others between them. Returns each indexed row's ``doc_id``,
+        ``n_words`` and sorted ``matches``: the ``start`` and exclusive ``end`` in words, the
+        ``item_id`` and whether it is ``exact``. Overlapping matches of one item and kind are
+        merged.
 
         Null and empty texts have no words, on either side, and long ones are used whole. Null ids
-        are carried along, a repeated document gets a row each time, and a repeated item counts once.
+        are carried along, a repeated document gets a row each time, and a repeated item counts
+        once.
         """
         items = items.select("item_id", F.make_valid_utf8("text").alias("text"))
         items = materialize(items.distinct(), "items")

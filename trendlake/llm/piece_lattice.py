@@ -7,7 +7,7 @@ whole paths in order of score (Nagata, 1994). Scores are integers, which keeps t
 
 from collections.abc import Iterator
 from operator import itemgetter
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ _LENGTH_BITS = 8
 
 
 class PieceTrie(NamedTuple):
-    """A byte trie: a node is the position in ``arcs`` of its parent and byte, and may end a piece."""
+    """A byte trie, in which a node is the position of its parent and byte in ``arcs``."""
 
     arcs: pd.Index
     piece_at: np.ndarray
@@ -25,7 +25,7 @@ class PieceTrie(NamedTuple):
     scores: np.ndarray
 
     @classmethod
-    def of(cls, pieces: dict[bytes, int], byte_pieces: list[int], scores: np.ndarray) -> "PieceTrie":
+    def of(cls, pieces: dict[bytes, int], byte_pieces: list[int], scores: np.ndarray) -> Self:
         """The trie of these pieces with their ids; ``byte_pieces`` spell all other characters."""
         prefixes = sorted({piece[: end + 1] for piece in pieces for end in range(len(piece))})
         nodes = {b"": -1} | {prefix: node for node, prefix in enumerate(prefixes)}
@@ -81,7 +81,8 @@ class Lattice:
         score = trie.scores[piece]
         layers = np.split(nodes, np.flatnonzero(np.diff(depth[nodes], prepend=0)))[1:]
         since_cut, last_length = self._viterbi(layers, score, end - start, start != origin[end])
-        forward = since_cut + np.append(0, np.repeat(np.cumsum(since_cut[cuts[:-1]]), np.diff(cuts)))
+        at_cuts = np.cumsum(since_cut[cuts[:-1]])
+        forward = since_cut + np.append(0, np.repeat(at_cuts, np.diff(cuts)))
         self._slack = forward[end] - forward[start] - score
 
         on_path = _best_path_nodes(cuts, origin, last_length)
@@ -121,7 +122,7 @@ class Lattice:
             agenda = sorted(agenda, key=itemgetter(0, 1, 2))[:count]
 
     def _arrivals(self, node: int) -> Iterator[tuple[int, int, int]]:
-        """The edges into a node, each with what taking it loses against the node's forward score."""
+        """The edges into a node, each with what it loses against the node's forward score."""
         first = self._first_edge.item(node)
         for edge in range(first, first + self._n_edges.item(node)):
             yield self._start.item(edge), self._piece.item(edge), self._slack.item(edge)

@@ -41,7 +41,7 @@ _ENCODED = f"""
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary: the ``trie`` of its pieces, each id's ``spellings``, and a text's ``prefix``."""
+    """The ``trie`` of a vocabulary's pieces, their ``spellings``, and each text's ``prefix``."""
 
     trie: PieceTrie
     spellings: pa.Array
@@ -52,8 +52,8 @@ class PieceModel:
         """Read a model file, by default the one in the folder ``TOKENIZER_DIR``.
 
         The model must be lossless: with byte fallback, no normalisation and no piece across words.
-        The scores of a unigram model are log-probabilities. Those of a BPE model are merge ranks and
-        become log-probabilities by Zipf's law, so the best path can differ from greedy merging.
+        The scores of a unigram model are log-probabilities. Those of a BPE model are merge ranks
+        and become log-probabilities by Zipf's law, so the best path can differ from greedy merging.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = SentencePieceProcessor(model_file=path)
@@ -129,7 +129,7 @@ class PieceModel:
         )
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct words with their leading spaces, each word's number, and the texts' bounds."""
+        """The distinct words with leading spaces, each word's number, and the texts' bounds."""
         prefixed = pc.binary_join_element_wise(self.prefix, texts, "")
         data, bounds = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
         is_space = data == ord(" ")
@@ -163,7 +163,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, n_best: int = 4) -> Dat
 
 
 def segmentations(encoded: Column) -> Column:
-    """Every segmentation in a result of :meth:`PieceModel.encode`, with its ``score`` and ``ids``."""
+    """The ``score`` and ``ids`` of every segmentation that :meth:`PieceModel.encode` found."""
 
     def edited(ids: Column, edit: Column) -> Column:
         after = F.slice(ids, edit["start"] + edit["length"] + 1, F.size(ids))

@@ -37,7 +37,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest for the base rules, and the spans of all rules."""
+    """Each document's secrets: counts and a digest for the base rules, and all spans."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

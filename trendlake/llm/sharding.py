@@ -54,7 +54,7 @@ class ShardTable:
 
     def write(self, rows: DataFrame, path: str, key: str = "doc_id") -> None:
         """Store scanned rows in a new folder, one ``shard=`` folder each; large shards in parts."""
-        placed = self.place(rows, key).select(F.struct("*").alias("row"), "shard")
+        placed = self.place(rows, key).drop("slot").select(F.struct("*").alias("row"), "shard")
         parts = in_pieces(placed, ["shard"], rows_per_task(rows.sparkSession))
         parts.select("row.*").write.partitionBy("shard").parquet(path)
 

@@ -34,7 +34,7 @@ class Syncmers:
             raise ValueError("s must be positive and less than k")
 
     def anchors(self, text: Column | str) -> Column:
-        """The ``position`` (in symbols, from 0) and ``hash`` of each closed syncmer of a whole text.
+        """The ``position`` (in symbols, from 0) and ``hash`` of a whole text's closed syncmers.
 
         A tie for the least s-mer counts if an edge is part of it. A text too short to have a
         syncmer is one anchor as a whole, and a null text or one without symbols has none.

@@ -142,7 +142,8 @@ def _negation(reach: int, word: Word) -> Arc:
 
 def _reported_speech(is_reported: bool, word: Word) -> Arc:
     """What follows a verb of saying is somebody else's abuse, to the end of the clause."""
-    return is_reported or word == Word.REPORT, word, 0.15 if is_reported and word in MATCHES else 1.0
+    weight = 0.15 if is_reported and word in MATCHES else 1.0
+    return is_reported or word == Word.REPORT, word, weight
 
 
 CASCADE = (
@@ -179,7 +180,7 @@ class Grammar(NamedTuple):
     def run(
         self, words: np.ndarray, opens_clause: np.ndarray, after_pause: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each word of consecutive clauses, the weight of the match it completes and its output."""
+        """Per word of consecutive clauses, the weight of the match it completes, and the output."""
         states, state, pause = [], 0, int(Word.PAUSE)
         steps = zip(words.tolist(), opens_clause.tolist(), after_pause.tolist(), strict=True)
         for word, opens, paused in steps:

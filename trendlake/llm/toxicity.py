@@ -85,7 +85,7 @@ class ToxicityModel:
         return replace(model, coefficients=tuple(fitted.tolist()))
 
     def analyse(self, text: Column | str) -> Column:
-        """A struct of a whole text's ``n_words``, its matched ``clauses`` and their total ``weight``.
+        """A struct of a whole text's ``n_words``, matched ``clauses`` and their total ``weight``.
 
         A clause has a ``start`` and an exclusive ``end`` in words, ``is_threat`` and a ``weight``.
         """
@@ -142,7 +142,8 @@ def _analyse(texts: pa.Array, lexicon: _Lexicon, grammar: Grammar) -> pa.Array:
     clause = text + np.searchsorted(np.flatnonzero(is_among(data, _CLAUSE_ENDS)), words.offsets)
 
     # No pattern can match in a clause that has neither an insult nor a word of harm.
-    read = np.flatnonzero(np.isin(clause, clause[(classes == Word.INSULT) | (classes == Word.HARM)]))
+    suspect = clause[(classes == Word.INSULT) | (classes == Word.HARM)]
+    read = np.flatnonzero(np.isin(clause, suspect))
     pauses = np.searchsorted(np.flatnonzero(is_among(data, _PAUSES)), words.offsets[read])
     opens = np.diff(clause[read], prepend=-1) > 0
     weights, outputs = grammar.run(classes[read], opens, np.diff(pauses, prepend=0) > 0)
@@ -157,11 +158,11 @@ def _analyse(texts: pa.Array, lexicon: _Lexicon, grammar: Grammar) -> pa.Array:
         is_threat=np.logical_or.reduceat(outputs == Word.THREAT, firsts),
         weight=weight,
     )
-    matched = weight > 0
+    n_matched = np.bincount(owner[weight > 0], minlength=len(texts))
     return to_structs(
         n_words=words.per_text,
         weight=np.bincount(owner, weight, len(texts)),
-        clauses=to_lists(clauses.filter(matched), np.bincount(owner[matched], minlength=len(texts))),
+        clauses=to_lists(clauses.filter(weight > 0), n_matched),
     )
 
 

@@ -57,8 +57,8 @@ def write_pages(
     )
     repeated = materialize(originals.where("n > 1").drop("n"), "originals")
     ordered = lookup(captures, repeated, ["content"]).sortWithinPartitions("page_id", "name")
-    is_revisit = F.col("original.name") != F.col("name")
-    records = F.array(F.when(is_revisit, _revisit()).otherwise(_response()), _request(), _metadata())
+    answer = F.when(F.col("original.name") != F.col("name"), _revisit()).otherwise(_response())
+    records = F.array(answer, _request(), _metadata())
     write_records(ordered.select(records.alias("records")), folder, file_bytes)
 
 
@@ -68,7 +68,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     Links count in either direction, and a record that reaches several responses joins the nearest,
     then that with the least id. A missing part is null, and a request or metadata record that
     reaches no response is a capture of its own. ``metadata`` lists the ``name`` and ``value`` of
-    each field. Records stored twice count once; those without an id, or of other types, are ignored.
+    each field. Records stored twice count once; those without an id, or of other types, are
+    ignored.
     """
     kind = F.col("record_type")
     wanted = records.where(kind.isin(*_ANSWERS, *_COMPANIONS) & F.isnotnull("record_id"))
@@ -114,7 +115,7 @@ def metadata_value(metadata: Column | str, name: str) -> Column:
 
 def _memberships(records: DataFrame) -> DataFrame:
     """The ``capture_id`` of each request and metadata record that links lead to from a response."""
-    links = both_ways(records.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b")))
+    links = both_ways(records.select("record_id", F.explode("concurrent_to")).toDF("a", "b"))
     answers = records.where(F.col("record_type").isin(*_ANSWERS)).select("record_id").distinct()
     onward = links.distinct().join(answers.toDF("b"), "b", "left_anti")
     frontier, reached = answers.selectExpr("record_id AS capture_id", "record_id AS a"), []
