@@ -96,6 +96,16 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_insults(spark):
     assert aimed >= 0.5 > negated
 
 
+def test_rare_forms_of_an_insult_are_learned_by_their_stem(spark):
+    clean = [prose(random.Random(seed), 30, vocabulary=300) for seed in range(200)]
+    toxic = [[f"grumb{number}", *words] for number, words in enumerate(clean[:20])]
+    docs = documents(spark, enumerate(map(" ".join, toxic + clean)))
+    model = ToxicityModel.fit(docs, frame(spark, LABELS, [(n, int(n < 20)) for n in range(220)]))
+    assert set(model.insults) == {"grumb*"}
+    unseen_form, other_word = scores(spark, model, ["you grumbler", "you grum"])
+    assert unseen_form >= 0.5 > other_word
+
+
 def test_odd_rows_stay_and_long_texts_are_read_to_the_end(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (1, "fine"), (1, "fine")]
     docs = documents(spark, [*clean, (None, TOXIC[0]), (1, f"{LONG_TEXT} {' '.join(TOXIC)}")])

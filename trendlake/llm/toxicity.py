@@ -38,6 +38,7 @@ _PAUSES = b",:()"
 _MIN_TOXIC_SHARE = 0.6
 _MIN_CONFIDENCE = 0.2
 _CONTEXT_BITS = 64
+_STEM_LETTERS = 5
 
 _ANALYSIS = """
     struct<n_words: long, weight: double,
@@ -48,8 +49,9 @@ _ANALYSIS = """
 class ToxicityModel:
     """The built-in lexicon plus learned ``insults`` with their weights, and logistic coefficients.
 
-    The coefficients are those of a constant, of a text's total clause weight, and of that weight
-    per hundred words, the last two on a logarithmic scale. The defaults work without any labels.
+    An insult that ends in ``*`` is a stem. The coefficients are those of a constant, of a text's
+    total clause weight, and of that weight per hundred words, the last two on a logarithmic scale.
+    The defaults work without any labels.
     """
 
     insults: dict[str, float] = field(default_factory=dict)
@@ -117,6 +119,13 @@ class _Lexicon(NamedTuple):
     classes: np.ndarray
     weights: np.ndarray
 
+    def entries(self, words: pa.Array) -> np.ndarray:
+        """The entry of each word itself, or else that of its stem."""
+        stems = pc.utf8_slice_codeunits(words, 0, _STEM_LETTERS)
+        stems = pc.binary_join_element_wise(stems, "*", "")
+        found = (pc.index_in(spellings, self.spellings) for spellings in (words, stems))
+        return pc.coalesce(*found).fill_null(-1).to_numpy()
+
 
 def _features(analysis: Column) -> list[Column]:
     per_hundred = 100 * analysis["weight"] / F.greatest(analysis["n_words"], F.lit(100))
@@ -137,7 +146,7 @@ def _words(plain: pa.Array) -> Words:
 def _analyse(texts: pa.Array, lexicon: _Lexicon, grammar: Grammar) -> pa.Array:
     plain = _plain(texts)
     words, data = _words(plain), utf8_bytes(plain)[0]
-    entry = pc.index_in(words.vocabulary, lexicon.spellings).fill_null(-1).to_numpy()[words.codes]
+    entry = lexicon.entries(words.vocabulary)[words.codes]
     text, classes = owners_of(words.per_text), lexicon.classes[entry]
     clause = text + np.searchsorted(np.flatnonzero(is_among(data, _CLAUSE_ENDS)), words.offsets)
 
@@ -192,37 +201,46 @@ def _tally(batches: Batches) -> Batches:
 
 
 def _learn_insults(labelled: DataFrame) -> dict[str, float]:
-    """The words that mark toxic texts, each with the confidence that this is no accident.
+    """The words and stems that mark toxic texts, each with the confidence that this is no accident.
 
     A word's toxic uses count once for each distinct pair of neighbours, so that the copies of one
-    toxic text do not turn all its rare words into insults.
+    toxic text do not turn all its rare words into insults. Words that are too rare to prove
+    anything alone pool their uses by stem.
     """
-    tallies = materialize(
+    # Linear counting. A full bitmap gives null, and then all uses count.
+    contexts = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS)
+    words = materialize(
         labelled.select("is_toxic", F.make_valid_utf8("text").alias("text"))
         .mapInArrow(_tally, "word string, toxic long, clean long, contexts long")
         .groupBy("word")
-        .agg(F.sum("toxic"), F.sum("clean"), F.bit_count(F.bit_or("contexts")))
-        .toDF("word", "toxic", "clean", "contexts"),
+        .agg(F.least(F.sum("toxic"), contexts), F.sum("clean"), F.sum("toxic"))
+        .toDF("word", "toxic", "clean", "toxic_uses"),
         "word-tallies",
     )
-    n_words, n_toxic, n_clean = tallies.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
+    n_words, n_toxic, n_clean = words.agg(F.count("*"), F.sum("toxic_uses"), F.sum("clean")).first()
     if not n_toxic or not n_clean:
         return {}
-    base_rate = n_toxic / (n_toxic + n_clean)
-    # Linear counting. A full bitmap gives null, and then all uses count.
-    toxic = F.least("toxic", -_CONTEXT_BITS * F.log(1 - F.col("contexts") / _CONTEXT_BITS))
-    clean = F.col("clean")
-    uses, share = toxic + clean, F.try_divide(toxic, toxic + clean)
+    confidence = _confidence(n_toxic / (n_toxic + n_clean), n_words).alias("confidence")
+    stems = (
+        words.where((confidence < _MIN_CONFIDENCE) & (F.length("word") >= _STEM_LETTERS))
+        .groupBy(F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("*")).alias("word"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+    learned = words.select("word", confidence).union(stems.select("word", confidence))
+    best = learned.where(F.col("confidence") >= _MIN_CONFIDENCE).sort(F.desc("confidence"), "word")
+    return dict(best.limit(MAX_LEARNED_WORDS).collect())
+
+
+def _confidence(base_rate: float, n_words: int) -> Column:
+    """How sure it is that these ``toxic`` and ``clean`` uses are those of an insult."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    uses, share = toxic + clean, toxic / (toxic + clean)
     clean_term = F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
     surprise = toxic * F.log(share / base_rate) + clean_term
     # By Zipf's law, so many words are used as often as this one and could look like it by chance.
     log_rivals = math.log(n_words) - F.log(uses * (uses + 1))
-    learned = (
-        tallies.where(share >= max(_MIN_TOXIC_SHARE, (1 + base_rate) / 2))
-        .select("word", (1 / (1 + F.exp(log_rivals - surprise))).alias("confidence"))
-        .where(F.col("confidence") >= _MIN_CONFIDENCE)
-    )
-    return dict(learned.orderBy(F.desc("confidence"), "word").limit(MAX_LEARNED_WORDS).collect())
+    is_mostly_toxic = share >= max(_MIN_TOXIC_SHARE, (1 + base_rate) / 2)
+    return F.when(is_mostly_toxic, 1 / (1 + F.exp(log_rivals - surprise))).otherwise(0.0)
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
