@@ -6,12 +6,13 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, select
 from tests.support.tables import chart_row, write_tables
 from trendlake.functions.measures import with_measures
-from trendlake.plans.chart_rows import debuts
+from trendlake.plans.chart_rows import debuts, on_a_chart
 from trendlake.plans.models import HOLDOUT_FROM, first_day, outlook, queries, text
 from trendlake.sources.inputs import read_input
 
@@ -130,6 +131,16 @@ def test_changing_the_answers_changes_no_prediction(
     assert_same_rows([(row[0], row[-1]) for row in after], [(row[0], row[-1]) for row in before])
 
 
+def test_breakout_chances_do_not_depend_on_the_breakouts_that_they_predict(spark, sample_dir):
+    rows = on_a_chart(read_input(spark, sample_dir, "chart_entries"))
+    debut = F.min("trending_date").over(Window.partitionBy("video_id"))
+    is_outcome = (debut >= HOLDOUT_FROM) & (F.col("trending_date") > debut)
+    changed = rows.withColumn("region", F.when(is_outcome, "XX").otherwise(F.col("region")))
+    before, after = (rows_of(outlook.predict_breakouts(with_measures(x))) for x in (rows, changed))
+    assert set(before) != set(after)
+    assert_same_rows([(row[0], row[-1]) for row in after], [(row[0], row[-1]) for row in before])
+
+
 def test_every_channel_gets_a_segment(spark, tables_dir):
     rows = rows_of(queries.channel_segments(spark, tables_dir))
     expected = select(
@@ -144,9 +155,20 @@ def test_every_channel_gets_a_segment(spark, tables_dir):
     assert {row[4] for row in rows} <= set(range(5))
 
 
-def test_segments_are_as_tight_as_the_best_of_many_random_starts(spark, sample_dir):
-    rows = rows_of(queries.channel_segments(spark, sample_dir))
+@pytest.fixture
+def two_tight_groups_dir(tmp_path) -> str:
+    views = [*range(1000, 1200, 2), *range(100_000_000, 120_000_000, 200_000)]
+    silent = {"likes": 0, "dislikes": 0, "comment_count": 0}
+    rows = [chart_row(video_id=f"v{n}", channel_title=f"c{n}", views=n, **silent) for n in views]
+    return write_tables(tmp_path, chart_entries=rows)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "two_tight_groups_dir"])
+def test_five_segments_are_as_tight_as_the_best_of_many_random_starts(spark, request, folder):
+    rows = rows_of(queries.channel_segments(spark, request.getfixturevalue(folder)))
+    assert {row[4] for row in rows} == set(range(5))
     points = np.log1p([row[1:4] for row in rows])
+    points = points[:, np.ptp(points, axis=0) > 0]
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
     def cost(labels) -> float:
@@ -204,3 +226,24 @@ def test_themes_split_a_category_and_follow_their_rise(spark, tmp_path):
             ("title:chess, title:opening", 3, 20, 0.0),
         ],
     )
+
+
+def test_themes_need_no_help_from_categories_and_use_later_titles(spark, tmp_path):
+    january, february = date(2024, 1, 1), date(2024, 2, 1)
+    planted = {"piano sonata": [1] * 40, "drum solo": [1, 2, 3] * 13, "bread baking": [1] * 20}
+    rows = [
+        chart_row(video_id=f"{words} {i}", trending_date=january, category_id=category, title=words)
+        for words, categories in planted.items()
+        for i, category in enumerate(categories)
+    ]
+    for day, title in ((january, None), (february, "drum solo")):
+        rows.append(chart_row(video_id="retitled", trending_date=day, title=title))
+    themes = queries.content_themes(spark, write_tables(tmp_path, chart_entries=rows))
+    assert_same_rows(
+        themes.select("theme", "month_start", "videos"),
+        [
+            (f"title:{word}", month, videos)
+            for word, counts in {"piano": (40, 0), "drum": (40, 1), "baking": (20, 0)}.items()
+            for month, videos in zip((january, february), counts, strict=True)
+        ],
+    )

@@ -1,54 +1,85 @@
 """k-means for points of few dimensions."""
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_GRID_CELLS = 64_000
+_FINEST_GRID = 2**53
 _STARTS = 48
-_MAX_STEPS = 50
 
-# Lloyd's algorithm stops once no centre moves further than this, in standard deviations.
-_SETTLED = 0.02
+# A grid is fine enough, and Lloyd's algorithm done, once only this share of the cost is at stake.
+_NEGLIGIBLE = 0.01
+
+
+class _Groups(NamedTuple):
+    """The mean point, the rows and the sum of squared distances of each grid cell or cluster."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
 
 
 def with_cluster(rows: DataFrame, features: Sequence[Column], k: int, name: str) -> DataFrame:
     """Number each row's k-means cluster from 0, over the standardised ``features``.
 
-    Lloyd's algorithm runs as one aggregation per step. It is only as good as its start, and trying
-    many starts on all rows would cost hundreds of scans. They are tried on the rows' totals per
-    cell of a grid of fixed size instead. ``rows`` is read several times, so it should be a scan.
+    There are ``k`` clusters whenever there are that many distinct points. Lloyd's algorithm runs as
+    one aggregation per step until the cost settles. It is only as good as its start, and trying
+    many starts on all rows would cost hundreds of scans, so they are tried on the rows' totals per
+    cell of a grid. ``rows`` is read several times, so it should be a scan.
     """
     spreads = [F.struct(F.avg(f), F.stddev_pop(f), F.min(f), F.max(f)) for f in features]
     count, *statistics = rows.agg(F.count("*"), *spreads).first()
     if count == 0:
         return rows.withColumn(name, F.lit(0))
 
-    bins = int(_MAX_GRID_CELLS ** (1 / len(features)))
-    axes, cell = [], []
+    axes, shares = [], []
     for feature, (mean, deviation, low, high) in zip(features, statistics, strict=True):
         axes.append((feature - mean) / deviation if low < high else F.lit(0.0))
-        cell.append(F.width_bucket(feature, F.lit(low), F.lit(high), bins))
-
-    centres = _best_start(*_centroids(rows, F.array(cell), axes), k)
-    for _ in range(_MAX_STEPS):
-        previous = centres
-        centres, _ = _centroids(rows, _nearest(centres, axes), axes)
-        if centres.shape == previous.shape and np.abs(centres - previous).max() <= _SETTLED:
+        shares.append((feature - low) / (high - low) if low < high else F.lit(0.0))
+
+    centres, cost = _start(rows, axes, shares, k)
+    while True:
+        clusters = _measure(rows, _nearest(centres, axes)["id"], axes)
+        previous, cost = cost, clusters.costs.sum()
+        if len(clusters.means) < k and clusters.costs.any():
+            centres, cost = _with_farthest_row(clusters.means, rows, axes), math.inf
+        elif cost >= previous * (1 - _NEGLIGIBLE):
+            return rows.withColumn(name, _nearest(centres, axes)["id"])
+        else:
+            centres = clusters.means
+
+
+def _start(
+    rows: DataFrame, axes: Sequence[Column], shares: Sequence[Column], k: int
+) -> tuple[np.ndarray, float]:
+    """The best centres for the cells of a grid, and their cost.
+
+    Where the points crowd into few cells, the grid is refined for as long as the spread inside
+    cells matters and the number of occupied cells is sure to stay within its bound.
+    """
+    bins, occupied = 1, 1
+    while (finer := int((_MAX_GRID_CELLS / occupied) ** (1 / len(axes)))) > 1:
+        bins = min(bins * finer, _FINEST_GRID)
+        cell = F.array([F.least(F.floor(share * bins), F.lit(bins - 1)) for share in shares])
+        cells = _measure(rows, cell, axes)
+        centres = _best_start(cells.means, cells.sizes, k)
+        between, occupied = _cost(cells.means, cells.sizes, centres), len(cells.sizes)
+        if cells.costs.sum() <= _NEGLIGIBLE * between or bins == _FINEST_GRID:
             break
-    return rows.withColumn(name, _nearest(centres, axes))
+    return centres, between + cells.costs.sum()
 
 
-def _centroids(
-    rows: DataFrame, group: Column, axes: Sequence[Column]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of rows of each grid cell or cluster, in their order."""
+def _measure(rows: DataFrame, group: Column, axes: Sequence[Column]) -> _Groups:
     means = F.array([F.avg(axis) for axis in axes])
-    groups = sorted(rows.groupBy(group.alias("id")).agg(means, F.count("*")).collect())
-    _, points, counts = zip(*groups, strict=True)
-    return np.array(points), np.array(counts, float)
+    variance = sum(F.when(F.min(x) < F.max(x), F.var_pop(x)).otherwise(0.0) for x in axes)
+    groups = rows.groupBy(group.alias("id")).agg(means, F.count("*"), variance * F.count("*"))
+    _, *figures = zip(*sorted(groups.collect()), strict=True)
+    return _Groups(*map(np.array, figures))
 
 
 def _nearest(centres: np.ndarray, axes: Sequence[Column]) -> Column:
@@ -56,7 +87,13 @@ def _nearest(centres: np.ndarray, axes: Sequence[Column]) -> Column:
         return sum(F.pow(axis - at, 2) for axis, at in zip(axes, centre, strict=True))
 
     candidates = [F.struct(distance(centre), F.lit(i)) for i, centre in enumerate(centres.tolist())]
-    return F.array_min(F.array(candidates)).cast("struct<distance: double, id: int>")["id"]
+    return F.array_min(F.array(candidates)).cast("struct<distance: double, id: int>")
+
+
+def _with_farthest_row(centres: np.ndarray, rows: DataFrame, axes: Sequence[Column]) -> np.ndarray:
+    """Replace a cluster that lost all its rows by one around the row that costs most."""
+    point = F.struct(_nearest(centres, axes)["distance"], F.array(*axes).alias("point"))
+    return np.vstack([centres, rows.agg(F.max(point)["point"]).first()[0]])
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
@@ -64,7 +101,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
         return points
     random = np.random.default_rng(0)
     starts = [_settle(points, weights, _seed(points, weights, k, random)) for _ in range(_STARTS)]
-    return min(starts, key=lambda centres: weights @ _distances(points, centres).min(axis=1))
+    return min(starts, key=lambda centres: _cost(points, weights, centres))
 
 
 def _seed(
@@ -79,13 +116,19 @@ def _seed(
 
 
 def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        nearest = _distances(points, centres).argmin(axis=1)
+    cost = math.inf
+    while True:
+        distances = _distances(points, centres)
+        previous, cost = cost, weights @ distances.min(axis=1)
+        if cost >= previous * (1 - _NEGLIGIBLE**2):
+            return centres
+        nearest = distances.argmin(axis=1)
         members = (nearest == np.unique(nearest)[:, None]) * weights
-        previous, centres = centres, members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return centres
+        centres = members @ points / members.sum(axis=1, keepdims=True)
+
+
+def _cost(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> float:
+    return weights @ _distances(points, centres).min(axis=1)
 
 
 def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -15,19 +15,23 @@ from trendlake.scratch import materialize
 MIN_GAIN = 0.3
 
 
-def video_terms(debuts: DataFrame) -> DataFrame:
-    """Each video's day, category and ``terms``: its tags and words, each marked with its field."""
+def marked_terms() -> Column:
+    """A row's tags and the words of its title and description, each marked with its field."""
 
     def marked(field: str, terms: Column) -> Column:
         return F.transform(F.coalesce(terms, F.array()), lambda t: F.concat(F.lit(f"{field}:"), t))
 
-    terms = F.concat(
+    return F.concat(
         marked("tag", distinct_tags()),
         marked("title", distinct_words("title")),
         marked("text", distinct_words("description")),
     )
-    videos = debuts.select("video_id", "trending_date", "category_id", terms.alias("terms"))
-    return materialize(videos, "video-terms")
+
+
+def video_terms(debuts: DataFrame) -> DataFrame:
+    """Each video's day, category and ``terms``."""
+    videos = debuts.withColumn("terms", marked_terms())
+    return materialize(videos.select("video_id", "trending_date", "category_id", "terms"), "terms")
 
 
 def per_term(videos: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
 """Themes: groups of videos that share telling tags and words, finer than the categories."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.aggregates import percent
-from trendlake.operators.joins import lookup
+from trendlake.operators.joins import lookup, union_all
+from trendlake.operators.sizing import broadcast_if_small
 from trendlake.operators.top import keep_first, top_n
-from trendlake.plans.chart_rows import debuts, on_a_chart
+from trendlake.plans.chart_rows import on_a_chart
 from trendlake.plans.models import text
 from trendlake.scratch import materialize
 from trendlake.session import concurrently
 
-_PASSES = 2
+# Tags are chosen to say what a video is about; titles less so, and descriptions are mostly filler.
+_FIELD_WEIGHTS = {"tag": 1.0, "title": 0.3, "text": 0.1}
+
+# The themes are stable once no more than this share of the videos moves in a pass.
+_STABLE = 0.02
+
 _KEYWORDS = 5
 _REGION_MONTH = ["region", "month_start"]
 
@@ -21,9 +29,10 @@ def theme_trends(rows: DataFrame, min_videos: int = 3) -> DataFrame:
 
     A theme is named after its leading term and described by ``keywords`` and its commonest
     category. Videos that fit no theme of at least ``min_videos`` are reported under a null theme,
-    so the shares of a region and month add up to 100.
+    so the shares of a region and month add up to 100. A theme that leaves a region's charts gets a
+    row with no videos for the month after.
     """
-    members, themes = discover(text.video_terms(debuts(rows)), min_videos)
+    members, themes = discover(rows, min_videos)
     counts = (
         on_a_chart(rows)
         .select("video_id", "region", F.trunc("trending_date", "month").alias("month_start"))
@@ -38,8 +47,15 @@ def theme_trends(rows: DataFrame, min_videos: int = 3) -> DataFrame:
         .agg(F.sum("videos").alias("total"))
         .withColumn("previous_total", _month_before("total", ["region"]))
     )
-    history = counts.withColumn("previous_videos", _month_before("videos", ["theme", "region"]))
-    described = lookup(lookup(history, totals, _REGION_MONTH), themes, ["theme"], key_source=counts)
+    after = counts.withColumns({"month_start": F.add_months("month_start", 1), "videos": F.lit(0)})
+    history = (
+        union_all(counts, after)
+        .groupBy("theme", *_REGION_MONTH)
+        .agg(F.sum("videos").alias("videos"))
+        .withColumn("previous_videos", _month_before("videos", ["theme", "region"]))
+    )
+    charted = lookup(history, totals, _REGION_MONTH, "inner", key_source=counts)
+    described = lookup(charted, themes, ["theme"], key_source=counts)
     share = percent("videos", "total")
     previous_share = percent(F.zeroifnull("previous_videos"), "previous_total")
     return described.select(
@@ -51,44 +67,58 @@ def theme_trends(rows: DataFrame, min_videos: int = 3) -> DataFrame:
     )
 
 
-def discover(videos: DataFrame, min_videos: int) -> tuple[DataFrame, DataFrame]:
-    """Each video's ``theme``, and a description of each theme.
+def discover(rows: DataFrame, min_videos: int) -> tuple[DataFrame, DataFrame]:
+    """Each video's ``theme``, from the text of all its rows, and a description of each theme.
 
-    Label propagation between videos and terms: a video starts under its most widespread telling
-    term; then every term adopts the theme most of its videos have, and every video the theme its
-    terms support most. The number of themes follows from the data.
+    Label propagation between videos and terms: a video starts under its weightiest term; then every
+    term adopts the theme most of its videos have, and every video the theme its terms support most,
+    until hardly a video moves or the same few only swing to and fro. The number of themes follows
+    from the data, and categories play no part but to describe them.
     """
-    labelled = videos.where("category_id IS NOT NULL")
-    terms = text.telling_terms(labelled, text.category_priors(labelled)).drop("votes")
-    uses = materialize(lookup(text.per_term(videos), terms, ["term"], "inner"), "term-uses")
-
-    gain = F.col("gain")
-    members = keep_first(uses, ["video_id"], [text.highest(gain * F.ln("videos")), "term"])
-    members = members.withColumnRenamed("term", "theme")
-    # A term supports its theme by how telling, how faithful to that theme and how common it is.
-    support = gain * F.pow(F.col("count") / F.col("videos"), 2) * F.log1p("count")
-    for _ in range(_PASSES):
-        leanings = _term_leanings(uses, members)
-        options = (
-            lookup(uses, leanings, ["term"], "inner")
-            .groupBy("video_id", "category_id", "theme")
-            .agg(F.sum(support).alias("support"))
-        )
-        members = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme"])
-    members = materialize(members, "theme-members")
-
+    [n_videos] = rows.agg(F.count_distinct("video_id")).first()
+    uses = _weighted_uses(rows, n_videos, min_videos)
+    members = keep_first(uses, ["video_id"], [text.highest(F.col("weight")), "term"])
+    members = materialize(members.select("video_id", F.col("term").alias("theme")), "theme-members")
+    leanings, moved, moved_before = _term_leanings(uses, members), n_videos + 1, math.inf
+    while _STABLE * n_videos < moved < moved_before:
+        options = lookup(uses.select("video_id", "term"), leanings, ["term"], "inner")
+        options = options.groupBy("video_id", "theme").agg(F.sum("support").alias("support"))
+        chosen = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme"])
+        previous, members = members, materialize(chosen.drop("support"), "theme-members")
+        movers = members.join(broadcast_if_small(previous), members.columns, "left_anti")
+        leanings, moved, moved_before = _term_leanings(uses, members), movers.count(), moved
+
+    large = _sizes(rows, members).where(F.col("theme_videos") >= min_videos)
     sizes, keywords = concurrently(
-        videos.sparkSession,
-        lambda: materialize(_sizes(members).where(F.col("theme_videos") >= min_videos), "themes"),
+        rows.sparkSession,
+        lambda: materialize(large, "themes"),
         lambda: materialize(_keywords(leanings), "keywords"),
     )
     themes = lookup(sizes, keywords, ["theme"])
     return (
-        lookup(members, sizes, ["theme"], "left_semi").select("video_id", "theme"),
+        lookup(members, sizes, ["theme"], "left_semi"),
         themes.select("theme", "keywords", "category_id", "theme_videos"),
     )
 
 
+def _weighted_uses(rows: DataFrame, n_videos: int, min_videos: int) -> DataFrame:
+    """Each video's terms, with the number of ``videos`` that have the term and its ``weight``.
+
+    A term weighs most if the square root of all videos have it. A rarer one ties few videos
+    together, a commoner one is filler, and one that all have says nothing.
+    """
+    texts = rows.select("video_id", "title", "tags_array", "description").distinct()
+    uses = texts.select("video_id", F.explode(text.marked_terms()).alias("term")).distinct()
+    uses = materialize(uses, "term-uses")
+    videos, fields = F.col("videos"), F.lit(list(_FIELD_WEIGHTS))
+    reach = videos / math.sqrt(n_videos or 1)
+    by_field = F.map_from_arrays(fields, F.lit(list(_FIELD_WEIGHTS.values())))
+    weight = by_field[F.substring_index("term", ":", 1)] * F.least(F.sqrt(reach), 1 / reach)
+    terms = uses.groupBy("term").agg(F.count("*").alias("videos"))
+    terms = terms.where(videos.between(max(min_videos, 2), n_videos - 1))
+    return lookup(uses, materialize(terms.withColumn("weight", weight), "terms"), ["term"], "inner")
+
+
 def _month_before(value: str, series: list[str]) -> Column:
     """The value that the same series had in the calendar month before; null if it had none."""
     month = F.year("month_start") * 12 + F.month("month_start")
@@ -96,14 +126,19 @@ def _month_before(value: str, series: list[str]) -> Column:
 
 
 def _term_leanings(uses: DataFrame, members: DataFrame) -> DataFrame:
-    """The theme that most of each term's videos have, and the ``count`` of those videos."""
-    themed = uses.join(members.select("video_id", "theme"), "video_id").groupBy("term", "theme")
-    leanings = keep_first(themed.count(), ["term"], [F.desc("count"), "theme"])
-    return materialize(leanings, "term-themes")
-
-
-def _sizes(members: DataFrame) -> DataFrame:
-    categories = members.groupBy("theme", "category_id").count()
+    """The theme of most of a term's videos, with a ``support`` that grows as they agree."""
+    themed = uses.join(broadcast_if_small(members), "video_id")
+    counts = themed.groupBy("term", "videos", "weight", "theme").count()
+    agreement = (F.col("count") - 1) / (F.col("videos") - 1)
+    leanings = keep_first(counts, ["term"], [F.desc("count"), "theme"])
+    support = (F.col("weight") * agreement**2).alias("support")
+    return materialize(leanings.select("term", "theme", support), "term-themes")
+
+
+def _sizes(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each theme's videos and their commonest category; a video counts under its lowest id."""
+    videos = rows.groupBy("video_id").agg(F.min("category_id").alias("category_id"))
+    categories = members.join(videos, "video_id").groupBy("theme", "category_id").count()
     return categories.groupBy("theme").agg(
         F.max_by("category_id", F.struct("count", "category_id")).alias("category_id"),
         F.sum("count").alias("theme_videos"),
@@ -111,6 +146,7 @@ def _sizes(members: DataFrame) -> DataFrame:
 
 
 def _keywords(leanings: DataFrame) -> DataFrame:
-    leading = top_n(leanings, ["theme"], [F.desc("count"), "term"], _KEYWORDS, "place")
+    order = [text.highest(F.col("support")), "term"]
+    leading = top_n(leanings, ["theme"], order, _KEYWORDS, "place")
     in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
     return leading.groupBy("theme").agg(F.array_join(in_order, ", ").alias("keywords"))
