@@ -52,6 +52,7 @@ def test_json_documents_must_be_one_complete_object(spark):
     accepted = {'{"a": 1}': {"a": 1}, ' {\n"b": [2]\n}\n': {"a": None}}
     rejected = ['{"a": 1', '{"a": 1, "b": [', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}']
     rejected += ['[{"a": 1}]', "{'a': 1}", "null", "1", ""]
+    rejected += ['{"a": 1}],"x":[1', '{"a": 1}],"complete":true} junk', '{"a": 1},{}]', '{"a": 1}]']
     assert_parses(spark, lambda text: parsing.json_document(text, "a: int"), accepted, rejected)
 
 

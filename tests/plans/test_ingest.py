@@ -8,7 +8,14 @@ import pytest
 from tests.support.compare import assert_same_rows
 from tests.support.frames import input_frame
 from tests.support.staged import csv_lines, regional_files, staged_rows, tried_files
-from tests.support.tables import csv_bytes, landed_record, notification, staged_file
+from tests.support.tables import (
+    csv_bytes,
+    items_bytes,
+    landed_record,
+    notification,
+    staged_file,
+    write_tables,
+)
 from trendlake.plans.ingest import chart_files, queries, routing, runs
 from trendlake.schemas import CHART_FIELDS, LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.sources.inputs import read_input
@@ -55,6 +62,27 @@ def test_rejected_files(spark, tables_dir):
     )
 
 
+def test_each_rejected_file_comes_with_its_reason(spark, tmp_path):
+    # The damage is made up for the test.
+    header = csv_bytes([], REQUIRED_FIELDS)
+    charts = {
+        "missing required columns: views, likes": csv_bytes([], REQUIRED_FIELDS[:4]),
+        "a record has 7 fields, the header 6": header + b"1,2,3,4,5,6,7\n",
+    }
+    documents = {
+        "not valid UTF-8": b"\xff",
+        "not a single JSON object": items_bytes() + b'],"x":[1',
+        "no array of items": b"{}",
+        "an item has no integer id": items_bytes({"id": "x", "snippet": {"title": "t"}}),
+        "an item has no title": items_bytes({"id": "1", "snippet": {}}),
+    }
+    names = ["USvideos.csv"] * len(charts) + ["US_category_id.json"] * len(documents)
+    contents = zip(names, (charts | documents).values(), strict=True)
+    files = [staged_file(number, *file, run=number) for number, file in enumerate(contents)]
+    rejected = queries.rejected_staged_files(spark, write_tables(tmp_path, staged_files=files))
+    assert_same_rows(rejected.select("file_id", "error"), enumerate(charts | documents))
+
+
 def test_header_audit(spark, tables_dir):
     def audit(names: list[str]) -> tuple:
         missing = set(CHART_FIELDS) - set(names)

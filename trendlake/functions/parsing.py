@@ -4,6 +4,8 @@ Spark's casts accept more than the formats allow (tabs around numbers, ``yes`` a
 without a time), so each parser checks the shape first and lets the cast check the range.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ _CHART_DAY = r"\A\d\d\.\d\d\.\d\d\z"
 _INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{3}Z\z"
 _FLAG = r"(?i)\A(?:true|false)\z"
 _STRAY_PERCENT = r"%(?![0-9A-Fa-f]{2})"
+_END_MARKER = f"end_{uuid.uuid4().hex}"
 
 # What a chart file holds in place of tags when a video has none.
 NO_TAGS = "[none]"
@@ -46,17 +49,18 @@ def json_document(body: Column, fields: str) -> Column:
     """``body`` as a struct of the declared ``fields``; null unless it is one complete JSON object.
 
     On its own ``from_json`` keeps what it read of a cut-off document and ignores text after the
-    end. Inside an envelope both faults keep the parser from reaching the closing field.
+    end. In an array, both faults keep the parser from finding a closing marker as the second and
+    last element. The marker's name is random, so a body cannot supply one of its own.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit('],"complete":true}')),
-        f"documents array<struct<{fields}>>, complete boolean",
+        F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARKER}":true}}]')),
+        f"array<struct<{fields}, {_END_MARKER}: boolean>>",
         {"allowSingleQuotes": "false"},
     )
 
     def only_document(parsed: Column) -> Column:
-        documents = parsed["documents"]
-        return F.when(parsed["complete"] & (F.array_size(documents) == 1), F.get(documents, 0))
+        is_complete = (F.array_size(parsed) == 2) & F.get(parsed, 1)[_END_MARKER]
+        return F.when(is_complete, F.get(parsed, 0).dropFields(_END_MARKER))
 
     # Bound to a lambda's argument, the text is parsed once however many fields are read.
     return F.transform(F.array(envelope), only_document)[0]
