@@ -34,7 +34,8 @@ def test_pairs_are_the_same_whether_or_not_baskets_count_as_long(spark, min_bask
     assert_same_rows(frequent_pairs(members_of(spark, baskets), min_baskets, block), expected)
 
 
-def test_sets(spark, either_size):
+@pytest.mark.parametrize("block", [3, 200])
+def test_sets(spark, either_size, block):
     baskets = random_baskets([1, 3, 5, 7, 9] * 6, items=10)
     holders = {}
     for number, basket in enumerate(baskets):
@@ -44,4 +45,4 @@ def test_sets(spark, either_size):
     assert {len(items) for items, *_ in expected} == {2, 3, 4}
 
     values = frame(spark, "basket int, value int", [(n, n) for n in range(len(baskets))])
-    assert_same_rows(frequent_sets(members_of(spark, baskets), values, 6, 4), expected)
+    assert_same_rows(frequent_sets(members_of(spark, baskets), values, 6, 4, block), expected)

@@ -48,21 +48,24 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block: int = _BLOCK_ITE
 
 
 def frequent_sets(
-    members: DataFrame, values: DataFrame, min_baskets: int, max_size: int
+    members: DataFrame,
+    values: DataFrame,
+    min_baskets: int,
+    max_size: int,
+    block: int = _BLOCK_ITEMS,
 ) -> DataFrame:
     """The sorted ``items`` of every set of 2 to ``max_size`` in at least ``min_baskets`` baskets.
 
     ``baskets`` counts those baskets and ``value`` sums what ``values`` holds for each. Sets grow by
-    one item at a time, and only with items that were frequent after the same prefix (Apriori).
+    one item at a time, and only with items that were frequent after the same prefix (Apriori). The
+    work on a basket of more than ``block`` items is shared between tasks.
     """
     members = lookup(members, _frequent_items(members, min_baskets), ["item"], "left_semi")
     alike = _contents(members).where(F.size("rest") > 1).join(values, "basket").groupBy("rest")
     baskets = alike.agg(F.count("*").alias("baskets"), F.sum("value").alias("value"))
 
-    prefixes = materialize(baskets, "baskets").withColumn("prefix", F.slice("rest", 1, 0))
-    levels = []
+    prefixes, levels = _first_items(materialize(baskets, "baskets"), block), []
     for size in range(2, max_size + 1):
-        prefixes = _extend_prefixes(prefixes)
         level = (
             prefixes.withColumn("item", F.explode("rest"))
             .groupBy("prefix", "item")
@@ -71,7 +74,7 @@ def frequent_sets(
         )
         if size < max_size:
             level = materialize(level, "sets")
-            prefixes = _keep_frequent_followers(prefixes, level)
+            prefixes = _extend_prefixes(_keep_frequent_followers(prefixes, level))
         levels.append(level)
     items = F.array_append("prefix", F.col("item"))
     return union_all(*levels).select(items.alias("items"), "baskets", "value")
@@ -148,9 +151,21 @@ def _summed(*counts: DataFrame) -> DataFrame:
     return union_all(*counts).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
 
-def _extend_prefixes(prefixes: DataFrame) -> DataFrame:
+def _first_items(baskets: DataFrame, block: int) -> DataFrame:
+    """The prefixes of one item. Each block of a long basket starts its own in another task."""
+    length = F.size("rest")
+    part = F.explode(F.sequence(F.lit(0), F.floor((length - 1) / block)))
+    parts = baskets.withColumn("prefix", F.slice("rest", 1, 0)).withColumn("part", part)
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = parts.where(length > block).repartition(tasks, "rest", "part")
+    is_own = F.floor(F.col("position") / block) == F.col("part")
+    return _extend_prefixes(parts.where(length <= block).union(dealt), is_own)
+
+
+def _extend_prefixes(prefixes: DataFrame, wanted: Column | str = "true") -> DataFrame:
     """Move each remaining item in turn onto the prefix; the items after it remain."""
-    return prefixes.select("*", F.posexplode("rest").alias("position", "item")).select(
+    moves = prefixes.select("*", F.posexplode("rest").alias("position", "item"))
+    return moves.where(wanted).select(
         F.array_append("prefix", F.col("item")).alias("prefix"),
         _after("position").alias("rest"),
         "baskets",
