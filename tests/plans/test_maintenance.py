@@ -8,11 +8,13 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.frames import data_files, files_per_partition, input_frame
 from tests.support.tables import RUN_AT, category, category_document, chart_row, landed_record
 from trendlake.functions.measures import with_fact_measures, with_measures
-from trendlake.plans.chart_rows import read_titled_rows
-from trendlake.plans.maintenance import compaction, dimension, facts, refresh
+from trendlake.plans.chart_rows import read_rows, read_titled_rows
+from trendlake.plans.maintenance import compaction, dimension, facts, queries, refresh, removals
+from trendlake.plans.maintenance.sync import sync_enriched, sync_summary
 from trendlake.plans.warehouse import clean, enrich
+from trendlake.plans.warehouse.lake import Lake
 from trendlake.schemas import FACT_PARTITIONS
-from trendlake.sources.table import ParquetTable, scratch_table
+from trendlake.sources.table import ParquetTable, scratch_table, without_bookkeeping
 
 LATER = RUN_AT + timedelta(days=1)
 MARCH_US, MARCH_GB = (f"year=2024/month=3/region={region}" for region in ("US", "GB"))
@@ -54,6 +56,17 @@ def test_upserting_twice_changes_not_even_a_stamp(spark, table, gb_stays_untouch
     assert_same_rows(table.read(), merged)
 
 
+def test_an_upsert_keeps_the_columns_that_only_one_side_has(spark, table, gb_stays_untouched):
+    later = with_fact_measures(chart_rows(spark, chart_row(video_id="v3")))
+    table.append(later.withColumn("shares", later.dislikes))
+    delivery = clean.clean_records(input_frame(spark, "landed_videos", [landed_record()]))
+    facts.upsert(table, delivery.withColumn("saves", delivery.likes))
+    assert_same_rows(
+        table.read().where("region = 'US'").select("video_id", "shares", "saves"),
+        [("v1", None, 5000), ("v2", None, None), ("v3", 200, None)],
+    )
+
+
 def test_backfill_replaces_whole_partitions(spark, table, gb_stays_untouched):
     records = [landed_record(video_id="v3"), landed_record(region="FR")]
     delivery = clean.clean_records(input_frame(spark, "landed_videos", records))
@@ -101,16 +114,58 @@ def test_compaction_keeps_the_columns_of_every_generation(spark, table, tmp_path
 def test_a_refreshed_table_equals_a_rebuilt_one_in_every_column(spark, awkward_dir):
     rows = read_titled_rows(spark, awkward_dir)
     refreshed, rebuilt = (scratch_table(spark, "enriched", FACT_PARTITIONS) for _ in range(2))
-    enrich.write_ranked(rows, rebuilt)
-    enrich.write_ranked(rows.where(rows.processed_at < RUN_AT), refreshed)
+    enrich.run_enrich_job(rows, None, rebuilt)
+    enrich.run_enrich_job(rows.where(rows.processed_at < RUN_AT), None, refreshed)
     refresh.refresh_enriched(refreshed, rows)
     assert_same_rows(refreshed.read().drop("enriched_at"), rebuilt.read().drop("enriched_at"))
 
 
+def test_the_refresh_query_stores_every_input_column(spark, sample_dir, monkeypatch):
+    refreshed, rebuilt = (scratch_table(spark, "enriched", FACT_PARTITIONS) for _ in range(2))
+    monkeypatch.setattr(queries, "scratch_table", lambda *_: refreshed)
+    queries.refresh_enriched_ranks(spark, sample_dir)
+    enrich.run_enrich_job(read_rows(spark, sample_dir), None, rebuilt)
+    assert {"description", "tags_array"} <= set(refreshed.read().columns)
+    assert_same_rows(refreshed.read().drop("enriched_at"), rebuilt.read().drop("enriched_at"))
+
+
+def test_a_stopped_purge_is_completed_and_equals_a_rebuild(spark, tmp_path, monkeypatch):
+    def built(folder: str, rows: list[dict]) -> Lake:
+        lake = Lake(spark, str(tmp_path / folder))
+        lake["trending_videos"].overwrite(with_fact_measures(chart_rows(spark, *rows)))
+        sync_enriched(lake, categories)
+        sync_summary(lake)
+        return lake
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    categories = input_frame(spark, "region_categories", [category(1, "US", "Music")])
+    stay = [chart_row(), chart_row(trending_date=date(2024, 1, 5)), chart_row(region="GB")]
+    alone = {"region": "FR", "trending_date": date(2023, 5, 1)}
+    go = [chart_row(video_id="gone", **row) for row in ({"video_error_or_removed": True}, alone)]
+    purged, rebuilt = built("purged", stay + go), built("rebuilt", stay)
+    bystanders = {file for file in data_files(tmp_path) if "region=GB" in file.parts}
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(ParquetTable, "replace_with_nothing", stop)
+        removals.purge_removed(purged, categories)
+    counts = removals.purge_removed(purged, categories)
+
+    assert list(counts.values()) == [1, 1, 2, 1]
+    for name in ("trending_videos", "enriched_trending", "trending_summary"):
+        tables = (without_bookkeeping(lake[name].read()) for lake in (purged, rebuilt))
+        assert_same_rows(*(table.drop("enriched_at", "computed_at") for table in tables))
+    files = data_files(tmp_path / "purged/parquet")
+    assert bystanders <= data_files(tmp_path)
+    assert list(removals.purge_removed(purged, categories).values()) == [1, 0, 0, 0]
+    assert data_files(tmp_path / "purged/parquet") == files
+
+
 def test_refresh_ranks_only_the_charts_that_grew_and_only_once(spark, tmp_path):
     stored = [chart_row(), chart_row(trending_date=date(2024, 1, 5)), chart_row(region="GB")]
     table = ParquetTable(spark, str(tmp_path), FACT_PARTITIONS)
-    enrich.write_ranked(with_measures(chart_rows(spark, *stored)), table)
+    enrich.run_enrich_job(chart_rows(spark, *stored), None, table)
     elsewhere = data_files(tmp_path / MARCH_GB)
     hit = chart_row(video_id="hit", views=10**9, processed_at=LATER)
     increment = with_measures(chart_rows(spark, hit))

@@ -47,7 +47,7 @@ def test_saved_reports_are_sorted_with_nulls_last(spark, awkward_dir, query, ord
 def test_the_top_report_uses_stored_ranks_and_skips_old_partitions(spark, awkward_dir):
     rows, as_of = read_titled_rows(spark, awkward_dir), date(2024, 3, 2)
     table = scratch_table(spark, "enriched", FACT_PARTITIONS)
-    enrich.write_ranked(rows, table)
+    enrich.run_enrich_job(rows, None, table)
     report = saved.top_trending(table.read(), as_of)
     assert "Window" not in plan_of(report)
     assert re.search(r"PartitionFilters: \[.*year.*month", plan_of(report))

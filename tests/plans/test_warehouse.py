@@ -1,25 +1,32 @@
 """The daily workflow and its jobs: what they store, and how they behave when run again."""
 
+import re
 import uuid
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, select
-from tests.support.frames import data_files, files_per_partition, input_frame
+from tests.support.compare import assert_same_rows, select
+from tests.support.frames import data_files, files_per_partition, input_frame, plan_of
 from tests.support.staged import tried_files
 from tests.support.tables import (
     category_document,
     chart_row,
+    land_document,
     land_file,
     landed_record,
     write_tables,
 )
+from trendlake.plans.chart_rows import read_categories
 from trendlake.plans.warehouse import clean, enrich, queries, workflow
 from trendlake.plans.warehouse.lake import TABLES, Lake
 from trendlake.schemas import LANDED_FIELDS
+from trendlake.scratch import scratch_path, scratch_scope
 from trendlake.session import ROWS_PER_TASK, session_with
+from trendlake.sources.inputs import read_input
 from trendlake.sources.landing import LandingZone
 
 
@@ -84,36 +91,66 @@ def test_enriched_partitions_stay_within_the_file_limit(spark, tmp_path, rows_pe
     assert stored["year=2024/month=3/region=US"] in files
 
 
-def test_an_incremental_run_equals_a_full_one_and_leaves_other_partitions_alone(spark, tmp_path):
-    def run(folder: str, **options) -> dict:
+def test_the_large_enrich_plan_shuffles_descriptions_twice_and_stores_them_once(
+    spark, awkward_dir, lake, as_if_large, monkeypatch
+):
+    def note_plan(rows, layout) -> int:
+        plans.append(plan_of(layout(rows)))
+        return 0
+
+    plans, table = [], lake["enriched_trending"]
+    monkeypatch.setattr(table, "overwrite", note_plan)
+    with scratch_scope(spark):
+        facts = read_input(spark, awkward_dir, "chart_entries")
+        enrich.run_enrich_job(facts, read_categories(spark, awkward_dir), table)
+        scratch = list(Path(scratch_path(spark, "any")).parent.rglob("*.parquet"))
+        assert scratch and not any("description" in pq.read_schema(f).names for f in scratch)
+    shuffled = re.findall(r"\) Exchange\nInput .*", plans[0])
+    assert len(shuffled) > 2 and sum("description#" in columns for columns in shuffled) == 2
+
+
+def test_incremental_runs_open_only_new_files_and_equal_a_full_run(spark, tmp_path):
+    def run(folder: str) -> tuple[dict, dict]:
         database = f"test_{uuid.uuid4().hex}"
-        workflow.run_daily_workflow(spark, str(raw), str(tmp_path / folder), database, **options)
+        counts = workflow.run_daily_workflow(spark, str(raw), str(tmp_path / folder), database)
         stamps = "processed_at", "enriched_at", "computed_at"
-        return {name: rows_of(spark.table(f"{database}.{name}").drop(*stamps)) for name in TABLES}
+        return counts, {name: spark.table(f"{database}.{name}").drop(*stamps) for name in TABLES}
 
-    raw = tmp_path / "raw"
-    land_file(raw, [landed_record(), landed_record(video_id="v2")])
-    land_file(raw, [landed_record(region="GB")])
+    raw, tables = tmp_path / "raw", tmp_path / "daily/parquet"
+    land_file(raw, [landed_record(), landed_record(video_id="v2", trending_date="24.01.01")])
+    for number, region in enumerate(("GB", "FR")):
+        land_file(raw, [landed_record(region=region)])
+        land_document(raw, category_document(number, region, date(2024, 3, 15), (1, "Old", True)))
     run("daily")
-    bystander = tmp_path / "daily/parquet/trending_videos/year=2024/month=3/region=GB"
-    files = data_files(bystander)
+    bystanders = {file for file in data_files(tables) if "region=GB" in file.parts}
 
     later = {"ingestion_date": "2024-03-16"}
-    land_file(raw, [landed_record(views="7", **later), landed_record(video_id="v3", **later)])
-    incremental, full = run("daily", since=date(2024, 3, 16)), run("full")
+    land_file(raw, [landed_record(views="7", **later)])
+    land_file(raw, [landed_record(video_id="v3")], name="late [1].csv")
+    land_document(raw, category_document(2, "FR", date(2024, 3, 16), (1, "New", True)))
+    (counts, incremental), (_, full) = run("daily"), run("full")
 
-    assert len(full["enriched_trending"]) == 4
+    assert counts["clean"] == {"new_files": 2, "raw_rows": 2, "cleaned_rows": 2, "merged_rows": 2}
+    assert full["enriched_trending"].count() == 5
     for name in TABLES:
-        assert_same_rows(incremental[name], full[name])
-    assert files and data_files(bystander) == files
+        assert_same_rows(incremental[name], full[name].select(incremental[name].columns))
+    files = data_files(tables)
+    assert len(bystanders) == 3 and bystanders <= files
+    assert run("daily")[0]["categories"]["new_files"] == 0
+    assert data_files(tables) == files
 
 
-def test_stored_facts_outlive_the_landed_files_they_came_from(spark, lake, tmp_path):
-    for video_id in ("expired", "late"):
-        land_file(tmp_path / video_id, [landed_record(video_id=video_id)])
-        zone = LandingZone(spark, str(tmp_path / video_id))
+def test_stored_facts_outlive_their_files_and_an_older_delivery(spark, lake, tmp_path):
+    deliveries = [
+        [landed_record(views="900", ingestion_date="2024-04-01")],
+        [landed_record(views="1000"), landed_record(video_id="late", views="5")],
+    ]
+    for number, records in enumerate(deliveries):
+        land_file(tmp_path / str(number), records)
+        zone = LandingZone(spark, str(tmp_path / str(number)))
         workflow.daily_stages(zone, lake, "unused")[0]["clean"]()
-    assert_same_rows(lake["trending_videos"].read().select("video_id"), [("expired",), ("late",)])
+    stored = lake["trending_videos"].read()
+    assert_same_rows(stored.select("video_id", "views"), [("v1", 900), ("late", 5)])
 
 
 class Jobs:

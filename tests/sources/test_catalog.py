@@ -40,6 +40,12 @@ def test_new_partitions_and_columns_are_added_and_dropped_columns_stay(spark, tm
     )
 
 
+def test_an_empty_region_is_null_and_no_bookkeeping_shows(spark, tmp_path, database):
+    append(spark, tmp_path, "_note string", ("x", 2024, ""))
+    register_folders(spark, str(tmp_path), database)
+    assert_same_rows(spark.table(f"{database}.facts").where("year = 2024"), [(None, 2024, None)])
+
+
 def test_a_vanished_folder_is_reported_and_its_table_kept(spark, tmp_path, database):
     shutil.rmtree(tmp_path / "flat")
     assert register_folders(spark, str(tmp_path), database).vanished == ["flat"]

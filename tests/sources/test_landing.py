@@ -1,14 +1,14 @@
 """The landing zone returns exactly what was put into it."""
 
-from datetime import date
-
 import pytest
 
 from tests.support.compare import assert_same_rows
+from tests.support.frames import input_frame
 from tests.support.tables import land_file, landed_record
 from trendlake.schemas import LANDED_FIELDS, REQUIRED_FIELDS
 from trendlake.sources.inputs import read_input
 from trendlake.sources.landing import LandingZone
+from trendlake.sources.objects import ObjectStore
 
 
 @pytest.fixture
@@ -40,9 +40,33 @@ def test_columns_are_matched_by_name(spark, raw, either_size):
     )
 
 
-def test_reading_from_a_landing_day_on_opens_no_earlier_file(spark, raw):
-    for day in ("2024-03-14", "2024-03-15", "unknown"):
-        land_file(raw, [landed_record(ingestion_date=day)])
-    records = LandingZone(spark, str(raw)).read_records(since=date(2024, 3, 15))
-    (raw / "csv/US/2024-03-14/videos.csv").unlink()
-    assert_same_rows(records.select("ingestion_date"), [("2024-03-15",), ("unknown",)])
+def test_a_quoted_crlf_survives_in_a_file_with_crlf_line_ends(spark, raw):
+    records = [landed_record(description=text) for text in ("one\r\ntwo\nthree", "plain", None)]
+    last = [name for name in LANDED_FIELDS if name != "description"] + ["description"]
+    for number, columns in enumerate([LANDED_FIELDS, last]):
+        land_file(raw, records, name=f"{number}.csv", columns=columns, line_end="\r\n")
+    with (raw / "csv/US/2024-03-15/0.csv").open("ab") as file:
+        file.write(b"\r\n")
+    expected = [tuple(record.values()) for record in records]
+    assert_same_rows(LandingZone(spark, str(raw)).read_records(), expected * 2)
+
+
+def test_reading_chosen_files_opens_no_other(spark, raw):
+    for name in ("other.csv", "{chosen}*.csv"):
+        land_file(raw, [landed_record(title=name)], name=name)
+    zone = LandingZone(spark, str(raw))
+    records = zone.read_records(zone.files("csv").where("path LIKE '%chosen%'"))
+    (raw / "csv/US/2024-03-15/other.csv").unlink()
+    assert_same_rows(records.select("title"), [("{chosen}*.csv",)])
+
+
+def test_no_object_key_leads_out_of_the_zone(spark, raw):
+    regions = ["US", "../..", "_hidden", "a:b", "x.csv", "é" * 300]
+    records = input_frame(spark, "landed_videos", [landed_record(region=x) for x in regions])
+    store = ObjectStore(LandingZone(spark, str(raw)))
+    store.restore(records, input_frame(spark, "landed_categories", []))
+    assert all(file.is_relative_to(raw) for file in raw.parent.rglob("*.csv"))
+    assert_same_rows(
+        store.read_records(store.find(store.keys())).select("region", "source"),
+        [(region, f"csv/{region}/2024-03-15/{region}videos.csv") for region in regions],
+    )

@@ -20,9 +20,14 @@ def table(spark, tmp_path) -> ParquetTable:
 
 
 def test_partition_values_come_back_unchanged(spark, tmp_path):
-    rows = [(0, "x", region) for region in ("US", "us", "01", "1", "", None, "a/b c%=")]
+    regions = ("US", "us", "01", "1", "", None, "__EMPTY__", "a/b c%=", "[*}")
+    rows = [(0, "x", region) for region in regions]
     ParquetTable(spark, str(tmp_path), ["region"]).overwrite(frame(spark, SCHEMA, rows))
-    assert_same_rows(ParquetTable(spark, str(tmp_path), ["region"]).read(), rows)
+    reopened = ParquetTable(spark, str(tmp_path), ["region"])
+    assert_same_rows(reopened.read(), rows)
+    assert_same_rows(reopened.read_partitions_of(frame(spark, SCHEMA, rows)), rows)
+    reopened.upsert(frame(spark, SCHEMA, [(1, "new", "")]), ["id"])
+    assert_same_rows(reopened.read(), [*rows, (1, "new", "")])
 
 
 def test_a_table_without_rows_keeps_its_columns(spark, tmp_path):
@@ -61,8 +66,10 @@ def test_a_stop_between_dropping_and_replacing_a_partition_loses_nothing(
     assert_same_rows(reopened.read(), [ROWS[0], (2, "new", "US"), *ROWS[2:]])
 
     files = data_files(tmp_path)
-    reopened.recover()
+    for owner in (reopened, table):
+        owner.recover()
     assert data_files(tmp_path) == files
+    assert not list((tmp_path / "_pending").iterdir())
 
 
 def test_what_a_killed_first_write_left_behind_is_not_published(spark, tmp_path):

@@ -2,12 +2,12 @@
 
 import os
 import random
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.frames import data_files
@@ -16,13 +16,17 @@ from tests.support.tables import (
     arrow_table,
     chart_row,
     csv_bytes,
+    land_document,
     land_file,
     landed_record,
     notification,
 )
 from trendlake.definitions import definition_sql
+from trendlake.plans.warehouse.clean import FACT_COLUMNS, clean_records
 from trendlake.schemas import LANDED_FIELDS
-from trendlake.streaming import queries
+from trendlake.sources.inputs import read_input
+from trendlake.sources.objects import ObjectStore
+from trendlake.streaming import queries, sinks
 from trendlake.streaming.jobs import JOBS, Folders
 from trendlake.streaming.runner import Checkpoint
 
@@ -36,6 +40,10 @@ class Site:
         self.folders = Folders(spark, str(self.source), str(self.target))
 
     def deliver(self, table: str, rows: list[dict]) -> None:
+        if table == "landed_categories":
+            for document in rows:
+                land_document(self.source, document)
+            return
         is_csv = table == "landed_videos"
         folder = self.source / ("csv/US/2024-03-15" if is_csv else f"{table}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
@@ -67,6 +75,8 @@ def site(spark, tmp_path) -> Site:
 QUERY_OF = {
     "append-facts": queries.stream_ingest_files,
     "upsert-facts": queries.stream_upsert_partitions,
+    "categories": queries.stream_category_mapping,
+    "load": queries.stream_load_announced_files,
     "route": queries.stream_route_events,
     "readiness": queries.stream_region_readiness,
     "arrivals": queries.stream_arrival_windows,
@@ -84,6 +94,11 @@ def test_shuffled_batches_restarts_and_a_repeated_batch(site, awkward_dir, job):
     random.Random(8).shuffle(rows)
     categories = pq.read_table(f"{awkward_dir}/region_categories.parquet").to_pylist()
     site.deliver("region_categories", categories)
+    if job == "load":
+        site.folders = replace(site.folders, raw=f"{site.source}-raw")
+        landed = ("landed_videos", "landed_categories")
+        archives = (read_input(site.folders.spark, awkward_dir, name) for name in landed)
+        ObjectStore(site.folders.zone).restore(*archives)
 
     for half in (rows[::2], rows[1::2]):
         site.deliver(table, half)
@@ -155,7 +170,55 @@ def test_a_file_that_arrives_with_an_old_timestamp_is_processed(site):
     assert site.result("append-facts").first().row_count == 2
 
 
-def test_a_file_with_reordered_columns_stops_the_stream(site):
-    land_file(site.source, [landed_record()], columns=LANDED_FIELDS[::-1])
-    with pytest.raises(StreamingQueryException, match="not in the declared order"):
-        site.run("append-facts")
+@pytest.mark.parametrize("job", ["append-facts", "upsert-facts"])
+def test_streams_match_columns_by_name_like_the_batch_reader(spark, site, job):
+    missing = [name for name in LANDED_FIELDS if name != "category_id"]
+    for number, columns in enumerate([LANDED_FIELDS[::-1], missing, ["note", *LANDED_FIELDS]]):
+        land_file(site.source, [landed_record(video_id=f"v{number}")], f"{number}.csv", columns)
+    land_file(site.source, [landed_record()], "unrelated.csv", ["note"])
+    site.run(job)
+    [table] = site.target.iterdir()
+    expected = clean_records(site.folders.zone.read_records()).select(FACT_COLUMNS)
+    assert_same_rows(expected.select("region", "views"), [("US", 100_000)] * 3)
+    assert_same_rows(spark.read.parquet(str(table)).select(FACT_COLUMNS), expected)
+
+
+def test_only_announced_files_are_loaded_and_a_missing_one_stops_none(site):
+    site.folders = replace(site.folders, raw=f"{site.source}-raw")
+    for name in ("told", "untold"):
+        land_file(Path(site.folders.raw), [landed_record(video_id=name)], f"{name} one.csv")
+    folder = "csv/US/2024-03-15"
+    for message_id in (1, 2):
+        files = (f"{folder}/told+one.csv", 5), (f"{folder}/lost.csv", 5)
+        site.deliver("file_events", [notification(message_id, 0, *files)])
+        site.run("load")
+    assert_same_rows(
+        site.result("load"),
+        [
+            (f"{folder}/told one.csv", "loaded", 2, 1, 100_000),
+            (f"{folder}/lost.csv", "missing", 2, 0, None),
+            (f"{folder}/untold one.csv", "unannounced", 0, 0, None),
+        ],
+    )
+
+
+def test_a_batch_for_one_chart_opens_no_other_charts_versions(site):
+    others = [chart_row(region="GB"), chart_row(trending_date=date(2024, 3, 2))]
+    site.deliver("chart_entries", [chart_row(), *others])
+    site.run("daily-top")
+    for file in (site.target / "entry_versions").rglob("*.parquet"):
+        if not file.match("region=US/day=1/*"):
+            file.write_bytes(b"made-up bytes that fail any reader")
+    site.deliver("chart_entries", [chart_row(video_id="v2")])
+    site.run("daily-top")
+    assert site.result("daily-top").count() == 4
+
+
+def test_the_latest_rows_need_no_batch_before_the_last_snapshot(site, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+    for video_id, views in (("v1", 1), ("v2", 2), ("v2", 3)):
+        site.deliver("chart_entries", [chart_row(video_id=video_id, views=views)])
+        site.run("videos")
+    for file in site.target.glob("videos/batch_id=[01]/*.parquet"):
+        file.write_bytes(b"made-up bytes that fail any reader")
+    assert_same_rows(site.result("videos").select("video_id", "max_views"), [("v1", 1), ("v2", 3)])

@@ -114,11 +114,20 @@ def csv_bytes(records: list[dict], columns=CHART_FIELDS, line_end="\n") -> bytes
     return "".join(lines).encode()
 
 
-def land_file(raw: Path, records: list[dict], name="videos.csv", columns=LANDED_FIELDS) -> None:
+def land_file(
+    raw: Path, records: list[dict], name="videos.csv", columns=LANDED_FIELDS, line_end="\n"
+) -> None:
     """Put records in the landing zone, under the region and landing day of the first."""
     folder = raw / "csv" / records[0]["region"] / records[0]["ingestion_date"]
     folder.mkdir(parents=True, exist_ok=True)
-    (folder / name).write_bytes(csv_bytes(records, columns))
+    (folder / name).write_bytes(csv_bytes(records, columns, line_end))
+
+
+def land_document(raw: Path, document: dict) -> None:
+    """Put a category document in the landing zone, under its landing day."""
+    folder = raw / "json" / "any" / str(document["ingestion_date"])
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / f"{document['doc_id']}.json").write_bytes(document["body"].encode())
 
 
 def items_bytes(*items) -> bytes:

@@ -27,8 +27,9 @@ def test_a_day_in_the_life(spark, tmp_path, capsys):
         main(["ingest", f"--staging={staging}", raw, "--run-at=2024-03-02T05:00"])
         assert "US:csv,US:json" in capsys.readouterr().out
     main(["workflow", raw, processed, database])
-    assert json.loads(capsys.readouterr().out)["clean"] == {"raw_rows": 2, "cleaned_rows": 2}
-    for command in (["backfill", raw], ["repair"], ["compact"], ["catalog", database]):
+    counts = json.loads(capsys.readouterr().out)["clean"]
+    assert counts == {"new_files": 1, "raw_rows": 2, "cleaned_rows": 2, "merged_rows": 2}
+    for command in (["backfill", raw], ["repair"], ["purge"], ["compact"], ["catalog", database]):
         main([*command, processed])
     main(["reports", processed, "--as-of=2024-03-02"])
 

@@ -11,7 +11,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import SparkSession
 
 from trendlake.plans.ingest.runs import ingest_runs
-from trendlake.plans.maintenance import compaction, facts
+from trendlake.plans.maintenance import compaction, facts, removals
 from trendlake.plans.reports import saved
 from trendlake.plans.warehouse.clean import clean_records
 from trendlake.plans.warehouse.enrich import MAX_FILES_PER_PARTITION
@@ -34,7 +34,7 @@ _PLACES = {
     "processed": "processed zone",
     "database": "catalog database",
     "tables": "folder of input tables",
-    "source": "landing zone for the fact jobs, else a folder of input tables",
+    "source": "landing zone for the jobs on landed files, else a folder of input tables",
     "target": "folder for the job's output",
     "checkpoint": "folder for the job's progress and state",
 }
@@ -61,9 +61,9 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def workflow(spark: SparkSession, args: Namespace) -> None:
-    """Clean, map categories, enrich, summarise and catalogue."""
+    """Merge newly landed files: clean, map categories, enrich, summarise and catalogue."""
     counts = run_daily_workflow(
-        spark, args.raw, args.processed, args.database, args.run_id, args.max_files, args.since
+        spark, args.raw, args.processed, args.database, args.run_id, args.max_files
     )
     print(json.dumps(counts, indent=2))
 
@@ -90,6 +90,13 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     facts.repair_in_place(Lake(spark, args.processed)["trending_videos"])
 
 
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Delete the videos that were taken down from the facts, the enriched table and the summary."""
+    lake = Lake(spark, args.processed)
+    counts = removals.purge_removed(lake, lake["category_mapping"].read(), args.max_files)
+    print(json.dumps(counts, indent=2))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files of a partitioned table."""
     compaction.compact(Lake(spark, args.processed)[args.table], args.max_files)
@@ -98,7 +105,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it left off."""
     checkpoint = Checkpoint(spark, args.checkpoint)
-    job = JOBS[args.job].writer(Folders(spark, args.source, args.target), checkpoint)
+    job = JOBS[args.job].writer(Folders(spark, args.source, args.target, args.raw), checkpoint)
     if args.every:
         checkpoint.follow(job, args.every).awaitTermination()
     else:
@@ -136,7 +143,6 @@ def _parser() -> ArgumentParser:
 
     option = add(workflow, "raw", "processed", "database")
     option("--run-id", help="name of the run; reuse it to resume a stopped one")
-    option("--since", type=date.fromisoformat, help="merge only the charts landed from this day on")
     option("--max-files", **max_files)
 
     option = add(reports, "processed")
@@ -147,12 +153,16 @@ def _parser() -> ArgumentParser:
     add(backfill, "raw", "processed")
     add(repair, "processed")
 
+    option = add(purge, "processed")
+    option("--max-files", **max_files)
+
     option = add(compact, "processed")
     option("--table", choices=[name for name in TABLES if TABLES[name]], default="trending_videos")
     option("--max-files", **max_files)
 
     option = add(stream, "source", "target", "checkpoint")
     option("job", choices=JOBS)
+    option("--raw", help="landing zone that holds the announced files (default: the source)")
     option("--every", help="keep running at an interval such as '5 minutes'")
 
     option = add(query, "tables")

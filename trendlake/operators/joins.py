@@ -2,8 +2,9 @@
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,29 @@ def lookup(
     return joined.drop("_salt")
 
 
+def distinct_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of a stored table. Those of a large one are stored too, as they may be few."""
+    listed = table.select(*keys).distinct()
+    return listed if fits_broadcast(table) else materialize(listed, "keys")
+
+
+def derive_narrowly(
+    rows: DataFrame, needed: Sequence[str], derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Add the columns that ``derive`` makes from the ``needed`` ones, shuffling the others once.
+
+    The two halves meet again on each row's place in its file, which is unique even among copies.
+    Rows that do not come straight from files are stored first.
+    """
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return derive_narrowly(materialize(rows, "rows"), needed, derive)
+    placed = rows.withColumns({"_in": F.xxhash64(file["file_path"]), "_at": file["row_index"]})
+    derived = derive(placed.select("_in", "_at", *needed)).drop(*needed)
+    return placed.join(derived, ["_in", "_at"]).drop("_in", "_at")
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

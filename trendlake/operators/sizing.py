@@ -12,9 +12,6 @@ from trendlake.session import broadcast_bytes
 # Below this many stored bytes per core, a scan may have too few row groups to occupy all cores.
 _SCAN_BYTES_PER_CORE = 32 << 20
 
-# More tasks per core than this even out the load no further.
-_MAX_WAVES = 8
-
 
 class GroupSizes(NamedTuple):
     """The number of rows in all groups and in the largest, and the number of groups."""
@@ -32,9 +29,8 @@ def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
 
 
 def task_count(spark: SparkSession, rows: int, rows_each: float) -> int:
-    """A number of tasks for ``rows`` that occupies every core without swamping the scheduler."""
-    cores = spark.sparkContext.defaultParallelism
-    return min(max(math.ceil(rows / rows_each), cores), _MAX_WAVES * cores)
+    """A number of tasks that grows with the ``rows``, and is enough to occupy every core."""
+    return max(math.ceil(rows / rows_each), spark.sparkContext.defaultParallelism)
 
 
 def stored_bytes(table: DataFrame) -> int:

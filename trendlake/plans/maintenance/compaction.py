@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup, null_safe_join
+from trendlake.operators.sizing import task_count
 from trendlake.plans.warehouse.enrich import MAX_FILES_PER_PARTITION
 from trendlake.scratch import materialize
 from trendlake.sources.table import ParquetTable, in_numbered_files
@@ -30,14 +31,18 @@ def compact(
     wanted = F.least(F.ceil(F.sum("length") / target_bytes), F.lit(max_files))
     files = table.files().groupBy(*keys).agg(F.count("*").alias("now"), wanted.alias("_files"))
     plan = materialize(files.where("_files < now").drop("now"), "compaction")
-    if plan.isEmpty():
+    [n_files] = plan.agg(F.sum("_files")).first()
+    if not n_files:
         return 0
 
     def layout(rows: DataFrame) -> DataFrame:
         # These rows come straight from a file scan, so a retried task numbers them the same way.
-        numbered = lookup(rows.withColumn("_number", F.monotonically_increasing_id()), plan, keys)
-        dealt = in_numbered_files(numbered, keys, F.pmod(F.hash("_number"), "_files"))
-        return dealt.drop("_number", "_files")
+        marks = {"_number": F.monotonically_increasing_id(), "_partition": table.partition}
+        quotas = plan.select(table.partition.alias("_partition"), "_files")
+        numbered = lookup(rows.withColumns(marks), quotas, ["_partition"])
+        file = F.pmod(F.hash("_number"), "_files")
+        dealt = in_numbered_files(numbered, keys, file, task_count(table.spark, n_files, 1))
+        return dealt.drop(*marks, "_files")
 
     count = table.rewrite_partitions(table.read_partitions_of(plan), layout)
     log.info("Compacted %d rows", count)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from trendlake.functions.measures import with_fact_measures, with_month
 from trendlake.operators.joins import null_safe_join
 from trendlake.plans.chart_rows import blank_region_to_null, read_categories, read_rows
-from trendlake.plans.maintenance import dimension, facts, refresh
-from trendlake.plans.warehouse import clean, enrich
+from trendlake.plans.maintenance import dimension, facts, refresh, removals
+from trendlake.plans.warehouse import clean, enrich, summary
+from trendlake.plans.warehouse.lake import Lake
 from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS
-from trendlake.scratch import materialize
+from trendlake.scratch import materialize, scratch_path
 from trendlake.session import concurrently
 from trendlake.sources.inputs import read_input
 from trendlake.sources.table import ParquetTable, scratch_table
@@ -50,15 +51,11 @@ def repair_appended_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_enriched_ranks(
     spark: SparkSession, tables_dir: str, cutoff: datetime = REFRESH_CUTOFF
 ) -> DataFrame:
-    """Enrich the rows stored before a cutoff, refresh with the rest, and show how ranks moved.
-
-    A grown channel count rewrites old partitions too, so this table keeps the measures of the
-    description and the tags but not their bulky text.
-    """
-    rows = read_rows(spark, tables_dir).drop("description", "tags_array")
+    """Enrich the rows stored before a cutoff, refresh with the rest, and show how ranks moved."""
+    rows = read_rows(spark, tables_dir)
     is_early = F.col("processed_at") < F.lit(cutoff)
     table = scratch_table(spark, "enriched_trending", FACT_PARTITIONS)
-    enrich.write_ranked(rows.where(is_early), table)
+    enrich.run_enrich_job(rows.where(is_early), None, table)
     moves = refresh.refresh_enriched(table, rows.where(~is_early))
 
     marked = moves.withColumn("was_reranked", F.lit(True))
@@ -74,6 +71,33 @@ def refresh_enriched_ranks(
     )
 
 
+def purge_removed_videos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purge the videos that were taken down, and return the remaining rows with their summary."""
+    lake = Lake(spark, scratch_path(spark, "processed"))
+    stored = blank_region_to_null(with_month(read_input(spark, tables_dir, "chart_entries")))
+    categories = read_categories(spark, tables_dir)
+    enriched, monthly = lake["enriched_trending"], lake["trending_summary"]
+    concurrently(
+        spark,
+        lambda: lake["trending_videos"].overwrite(stored),
+        lambda: enrich.run_enrich_job(stored, categories, enriched),
+    )
+    summary.run_summary_job(enriched.read(), monthly)
+    removals.purge_removed(lake, categories)
+    return summary.with_group_totals(enriched.read(), monthly.read()).select(
+        *refresh.RANK_KEY,
+        "video_id",
+        "processed_at",
+        "channel_title",
+        "category_title",
+        "views",
+        "category_rank",
+        "views_percentile",
+        "channel_trending_count",
+        *summary.GROUP_TOTALS,
+    )
+
+
 def merge_category_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landed documents into the category dimension, and show what changed."""
     return dimension.merge_mapping(

@@ -102,9 +102,9 @@ cleaned AS (
 ),
 
 category_elements AS (
-    SELECT ingestion_date, document.region, unnest(document.categories, recursive := true)
+    SELECT object_key, ingestion_date, document.region, unnest(document.categories, recursive := true)
     FROM (
-        SELECT ingestion_date, from_json(if(json_valid(body), body, NULL), '{
+        SELECT object_key, ingestion_date, from_json(if(json_valid(body), body, NULL), '{
             "region": "VARCHAR",
             "categories": [{"category_id": "INT", "category_title": "VARCHAR", "assignable": "BOOL"}]
         }') AS document

@@ -6,42 +6,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
+from trendlake.operators.joins import union_all
 from trendlake.operators.top import keep_first
 from trendlake.plans.warehouse.clean import stamped
 from trendlake.plans.warehouse.lake import Lake
 from trendlake.schemas import CATEGORY_KEY
+from trendlake.scratch import materialize
+from trendlake.sources.landing import with_source
 
 log = logging.getLogger(__name__)
 
 MAPPING_COLUMNS = [*CATEGORY_KEY, "category_title", "is_assignable"]
 PREVIEW_ROWS = 20
 
+_DELIVERY = {"ingestion_date": "_landed_on", "source": "_source"}
+_VERSION = [*MAPPING_COLUMNS, *_DELIVERY.values()]
 _DOCUMENT_FIELDS = """
     region: string,
     categories: array<struct<category_id: int, category_title: string, assignable: boolean>>"""
 
 
-def category_elements(documents: DataFrame) -> DataFrame:
+def category_elements(documents: DataFrame, *kept: str) -> DataFrame:
     """One row per listed category, with the document's region; broken documents give none."""
     document = parsing.json_document(F.col("body"), _DOCUMENT_FIELDS)
     # Unpacking through a generator keeps Spark from parsing the body once per extracted field.
     return (
-        documents.select("ingestion_date", F.inline(F.array(document)))
-        .select("ingestion_date", "region", F.inline("categories"))
+        documents.select("ingestion_date", *kept, F.inline(F.array(document)))
+        .select("ingestion_date", *kept, "region", F.inline("categories"))
         .withColumnRenamed("assignable", "is_assignable")
     )
 
 
 def latest_mapping(documents: DataFrame) -> DataFrame:
-    """Each region's categories as last delivered; one that later documents omit stays."""
-    versions = category_elements(documents).groupBy(*MAPPING_COLUMNS)
-    seen = versions.agg(F.max("ingestion_date").alias("last_seen"))
-    order = [
-        F.desc_nulls_last("last_seen"),
-        F.asc_nulls_last("category_title"),
-        F.desc_nulls_last("is_assignable"),
-    ]
-    return keep_first(seen, CATEGORY_KEY, order).drop("last_seen")
+    """Each region's categories as last delivered; one that later documents omit stays.
+
+    ``_landed_on`` and ``_source`` tell which delivery won, so that later ones can compete with it.
+    """
+    log.info("Raw JSON schema: struct<%s>", " ".join(_DOCUMENT_FIELDS.split()))
+    elements = category_elements(with_source(documents), "source")
+    return _winners(elements.withColumnsRenamed(_DELIVERY).select(*_VERSION))
 
 
 def roll_up(mapping: DataFrame) -> DataFrame:
@@ -60,8 +63,7 @@ def write_mapping(documents: DataFrame, lake: Lake) -> int:
     """Overwrite ``category_mapping``, and log its size and first rows."""
     table = lake["category_mapping"]
     count = table.overwrite(stamped(latest_mapping(documents)))
-    preview = table.read().select(*MAPPING_COLUMNS).orderBy(*CATEGORY_KEY).take(PREVIEW_ROWS)
-    log.info("Mapped %d categories:\n%s", count, "\n".join(str(tuple(row)) for row in preview))
+    _log_preview(table.read(), count)
     return count
 
 
@@ -71,7 +73,41 @@ def write_roll_up(mapping: DataFrame, lake: Lake) -> int:
 
 
 def run_category_job(documents: DataFrame, lake: Lake) -> dict[str, int]:
-    """Write both category tables."""
-    categories = write_mapping(documents, lake)
-    rolled_up = write_roll_up(lake["category_mapping"].read(), lake)
-    return {"categories": categories, "global_categories": rolled_up}
+    """Merge documents into both category tables, in whatever order and however often they come.
+
+    Only the regions in which a delivery wins are rewritten, and the roll-up only if it changes.
+    """
+    table, rolled_up = lake["category_mapping"], lake["global_categories"]
+    table.recover()
+    if table.exists():
+        delivered = latest_mapping(documents).withColumn("is_new", F.lit(True))
+        won = _winners(union_all(table.read(), delivered), "is_new").where("is_new")
+        table.upsert(materialize(stamped(won.select(*_VERSION)), "categories"), CATEGORY_KEY)
+        count = table.read().count()
+        _log_preview(table.read(), count)
+    else:
+        count = write_mapping(documents, lake)
+    if rolled_up.exists() and _holds(rolled_up.read(), roll_up(table.read())):
+        return {"categories": count, "global_categories": rolled_up.read().count()}
+    return {"categories": count, "global_categories": write_roll_up(table.read(), lake)}
+
+
+def _winners(versions: DataFrame, *then_by: str) -> DataFrame:
+    order = [
+        F.desc_nulls_last("_landed_on"),
+        F.asc_nulls_last("category_title"),
+        F.desc_nulls_last("is_assignable"),
+        F.asc_nulls_last("_source"),
+        *then_by,
+    ]
+    return keep_first(versions, CATEGORY_KEY, order)
+
+
+def _holds(stored: DataFrame, rows: DataFrame) -> bool:
+    """Whether the stored rows, stamps aside, are exactly these distinct ones."""
+    return union_all(stored, rows).groupBy(*rows.columns).count().where("count != 2").isEmpty()
+
+
+def _log_preview(mapping: DataFrame, count: int) -> None:
+    preview = mapping.select(*MAPPING_COLUMNS).orderBy(*CATEGORY_KEY).take(PREVIEW_ROWS)
+    log.info("Mapped %d categories:\n%s", count, "\n".join(str(tuple(row)) for row in preview))

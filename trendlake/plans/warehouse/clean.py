@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import parsing
 from trendlake.functions.measures import with_fact_measures
-from trendlake.operators.top import keep_first
+from trendlake.operators.top import Order, keep_first
 from trendlake.schemas import CHART_FIELDS, COUNT_FIELDS, ENTRY_KEY, FLAG_FIELDS, LANDED_FIELDS
 from trendlake.sources.table import ParquetTable
 
@@ -77,14 +77,15 @@ def best_versions(valid: DataFrame, *then_by: str) -> DataFrame:
     so the winner never depends on the order of reading; ``then_by`` orders equal deliveries.
     """
     keyed = valid.withColumns({"_day": parsed("trending_date"), "_views": parsed("views")})
-    order = [
-        F.desc_nulls_last("ingestion_date"),
-        F.desc("_views"),
-        *[F.asc_nulls_last(name) for name in [*CHART_FIELDS, *then_by]],
-    ]
+    order = precedence("ingestion_date", "_views", *CHART_FIELDS, *then_by)
     return keep_first(keyed, ["video_id", "_day", "region"], order).drop("_day", "_views")
 
 
+def precedence(ingestion_date: str, views: str, *texts: Column | str) -> Order:
+    """The order in which the deliveries of one key win."""
+    return [F.desc_nulls_last(ingestion_date), F.desc(views), *map(F.asc_nulls_last, texts)]
+
+
 def to_facts(valid: DataFrame, *kept: str) -> DataFrame:
     """Valid records as typed fact rows, followed by the ``kept`` columns."""
     typed = {
@@ -116,6 +117,7 @@ def observe_count(records: DataFrame) -> tuple[DataFrame, Callable[[int], int]]:
 
     When none survives, Spark discards the scan's stage and its count, and they are counted anew.
     """
+    log.info("Raw CSV schema: %s", records.schema.simpleString())
     seen = Observation()
     observed = records.observe(seen, F.count("*").alias("rows"))
     return observed, lambda survivors: seen.get["rows"] if survivors else records.count()

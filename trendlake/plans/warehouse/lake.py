@@ -1,6 +1,7 @@
 """The tables of the processed zone."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from trendlake.schemas import FACT_PARTITIONS, MONTH_PARTITIONS
 from trendlake.sources.catalog import Registration, register_folders
@@ -18,7 +19,7 @@ TABLES = {
 
 
 class Lake:
-    """One processed zone: tables under ``parquet/``, next to ``reports/`` and ``runs/``."""
+    """One processed zone: tables under ``parquet/``, and ``reports/``, ``runs/``, ``state/``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,6 +32,11 @@ class Lake:
     def __getitem__(self, name: str) -> ParquetTable:
         return self._tables[name]
 
+    def state(self, name: str, columns: str) -> ParquetTable:
+        """A table in which a job remembers what it has done; it is not catalogued."""
+        path = f"{self.root.path}/state/{name}"
+        return ParquetTable(self.spark, path, schema=StructType.fromDDL(columns))
+
     def register(self, database: str) -> Registration:
         """Register the tables that have been written in the catalog."""
         return register_folders(self.spark, f"{self.root.path}/parquet", database)

@@ -37,6 +37,9 @@ CATEGORY_KEY = ["region", "category_id"]
 FACT_PARTITIONS = ["year", "month", "region"]
 MONTH_PARTITIONS = ["year", "month"]
 
+# The columns of Spark's source of whole files.
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 INPUT_SCHEMAS = {
     "staged_files": "file_id bigint, run_at timestamp, file_name string, content binary",
     "file_events": """

@@ -25,11 +25,13 @@ SHORT_LIVED = {
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_process_folders: dict[str, str] = {}
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh, unused path under ``spark.checkpoint.dir``."""
-    return f"{_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A fresh path under ``spark.checkpoint.dir``; outside a scope, it lasts as long as the JVM."""
+    folder = _scope.get() or _process_folder(spark, _shared_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
@@ -55,6 +57,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def _process_folder(spark: SparkSession, shared: str) -> str:
+    if shared not in _process_folders:
+        folder = OwnFolder(Location(spark, shared))
+        folder.remove_at_exit()
+        _process_folders[shared] = folder.path
+    return _process_folders[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:

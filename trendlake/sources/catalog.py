@@ -63,7 +63,8 @@ def register_folders(spark: SparkSession, root: str, database: str) -> Registrat
 def _register(folder: Location, table: str, is_known: bool) -> None:
     spark = folder.spark
     partition_by = _partition_columns(folder)
-    schema = ParquetTable(spark, folder.path, partition_by).schema
+    stored = ParquetTable(spark, folder.path, partition_by).schema
+    schema = StructType([field for field in stored if not field.name.startswith("_")])
     if is_known:
         present = {name.lower() for name in spark.table(table).columns}
         added = StructType([field for field in schema if field.name.lower() not in present])

@@ -1,7 +1,6 @@
 """The raw zone: ``csv/{region}/{date}/``, ``json/{region}/{date}/`` and ``manifests/{date}/``."""
 
 import functools
-from datetime import date
 from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -11,17 +10,27 @@ from trendlake.functions import csv_text, parsing
 from trendlake.operators.joins import lookup
 from trendlake.operators.pieces import in_pieces
 from trendlake.operators.sizing import spread_small_scan
-from trendlake.schemas import INPUT_SCHEMAS, LANDED_FIELDS, REQUIRED_FIELDS
+from trendlake.schemas import BINARY_FILE, INPUT_SCHEMAS, LANDED_FIELDS
 from trendlake.scratch import materialize
 from trendlake.session import concurrently, session_with
 from trendlake.sources.file_stream import file_stream
 from trendlake.sources.inputs import empty_input
-from trendlake.sources.location import Location
+from trendlake.sources.location import Location, literal_pattern
 from trendlake.sources.text_files import read_first_lines, write_text_files
 
 # Landed CSV doubles its quotes and may break lines inside quoted fields. The parser's default
-# buffer takes longer to allocate than a small file takes to read.
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "inputBufferSize": "32768"}
+# buffer takes longer to allocate than a small file takes to read. If it were left to detect CRLF
+# line ends, it would turn a quoted CRLF into LF too.
+_CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "lineSep": "\n",
+    "inputBufferSize": "32768",
+}
+
+FILE_COLUMNS = "path string, length bigint, modificationTime timestamp"
 
 # Such a file cannot be split when it is read, so none is written longer than this.
 RECORDS_PER_FILE = 20_000
@@ -37,56 +46,58 @@ class LandingZone:
         self.spark = spark
         self.root = Location(spark, root)
 
-    def read_records(self, since: date | None = None) -> DataFrame:
-        """The landed CSV records as text, each file's columns matched to the schema by name.
+    def files(self, kind: str) -> DataFrame:
+        """The ``path`` below the root, the size and the age of each ``csv`` or ``json`` file."""
+        if not (self.root / kind).exists():
+            return self.spark.createDataFrame([], FILE_COLUMNS).limit(0)
+        return self._described(self._load(self._reading.read.format("binaryFile"), kind, None))
+
+    def stream_files(self, kind: str) -> DataFrame:
+        """The same as a stream, in which each newly landed file comes once."""
+        folder = self.root / kind
+        folder.make_folder()
+        options = _files_ending_in(kind)
+        files = file_stream(self.spark, folder.path, "binaryFile", BINARY_FILE, **options)
+        return self._described(files)
+
+    def read_records(self, files: DataFrame | None = None, with_path: bool = False) -> DataFrame:
+        """The records of all CSV files or just of these, as text, with columns matched by name.
 
         Spark assigns CSV columns by position. The header of every file is therefore probed first,
-        and the records of files in another order are rearranged within the same single scan. With
-        ``since``, the files of earlier landing days are not opened.
+        and the records of files in another order are rearranged within the same single scan.
         """
-        folder = self.root / "csv"
-        if not folder.exists():
-            return empty_input(self.spark, "landed_videos")
-        layouts = materialize(self._unusual_layouts(since), "layouts")
+        paths, hidden = self._paths("csv", files), [] if with_path else ["path"]
+        if paths == []:
+            return _no_rows(self.spark, "landed_videos").drop(*hidden)
+        layouts = self._unusual_layouts(self.files("csv") if files is None else files)
         [last_needed] = layouts.agg(F.max(F.array_max("positions"))).first()
-        reader = self._reading.read.format("csv").options(header="true", **_CSV_OPTIONS)
+        reader = self._reading.read.format("csv").options(**_CSV_OPTIONS)
         if last_needed is None:
-            return self._load(reader.schema(_RECORD_SCHEMA), "csv", since)
+            records = self._load(reader.schema(_RECORD_SCHEMA), "csv", paths)
+            return records.withColumn("path", path_below(self.root)).drop(*hidden)
 
         cells = [f"cell_{i}" for i in range(max(last_needed + 1, len(LANDED_FIELDS)))]
         by_position = reader.schema(", ".join(f"{cell} string" for cell in cells))
-        records = self._load(by_position, "csv", since).select(
-            _path_below(folder).alias("path"), F.array(cells).alias("cells")
-        )
-        by_name = [
-            F.get("cells", F.coalesce(F.get("positions", i), F.lit(i))).alias(name)
-            for i, name in enumerate(LANDED_FIELDS)
-        ]
-        return lookup(records, layouts, ["path"]).select(by_name)
-
-    def stream_records(self) -> DataFrame:
-        """The records of newly landed CSV files, each file once.
-
-        Ingest lands every file in the declared column order. A file from elsewhere with another
-        order stops the stream instead of being misread.
-        """
-        folder = self.root / "csv"
-        folder.make_folder()
-        options = _files_ending_in("csv") | _CSV_OPTIONS
-        lines = file_stream(self.spark, folder.path, "csv", _RECORD_SCHEMA, **options)
-        cells = F.array(LANDED_FIELDS)
-        is_header = F.forall(F.lit(REQUIRED_FIELDS), lambda name: F.array_contains(cells, name))
-        problem = F.concat(F.lit("Columns are not in the declared order in "), F.input_file_name())
-        checked = F.assert_true(cells.eqNullSafe(F.lit(LANDED_FIELDS)), problem)
-        return lines.where(F.when(is_header, checked.isNotNull()).otherwise(True))
-
-    def read_documents(self) -> DataFrame:
-        """The ``body`` of each landed category document and the ``ingestion_date`` in its path."""
-        if not (self.root / "json").exists():
-            return empty_input(self.spark, "landed_categories").select("ingestion_date", "body")
-        return self._load(self._reading.read.format("binaryFile"), "json").select(
-            _landing_day().alias("ingestion_date"), F.col("content").cast("string").alias("body")
+        is_blank_line = F.equal_null(cells[0], F.lit("\r")) & F.isnull(cells[1])
+        records = (
+            self._load(by_position, "csv", paths)
+            .where(~is_blank_line)
+            .select(path_below(self.root).alias("path"), F.array(cells).alias("cells"))
         )
+        by_name = [_rearranged(i).alias(name) for i, name in enumerate(LANDED_FIELDS)]
+        return lookup(records, layouts, ["path"]).select(*by_name, "path").drop(*hidden)
+
+    def read_documents(self, files: DataFrame | None = None, with_path: bool = False) -> DataFrame:
+        """The ``body`` of all category documents or of these, and the date in each one's path."""
+        paths, hidden = self._paths("json", files), [] if with_path else ["path"]
+        if paths == []:
+            documents = _no_rows(self.spark, "landed_categories")
+        else:
+            documents = self._load(self._reading.read.format("binaryFile"), "json", paths).select(
+                path_below(self.root).alias("path"), F.col("content").cast("string").alias("body")
+            )
+        day = landing_day(F.col("path")).alias("ingestion_date")
+        return documents.select(day, "body", "path").drop(*hidden)
 
     def restore(self, records: DataFrame, documents: DataFrame) -> None:
         """Rebuild the zone from its two archive tables, so that the jobs can be run on it again."""
@@ -99,11 +110,15 @@ class LandingZone:
     def restore_records(self, records: DataFrame, label: str = "restored") -> None:
         """Write archived ``landed_videos`` rows back as files; a large day gets several."""
         region, day = _folder_name(F.col("region")), _folder_name(F.col("ingestion_date"))
-        placed = records.withColumn("stem", F.concat_ws("/", F.lit("csv"), region, day, region))
+        stem = F.concat_ws("/", F.lit("csv"), region, day, region)
+        self.write_records(records, F.concat(stem, F.lit(f"videos-{label}-")))
+
+    def write_records(self, records: DataFrame, stem: Column) -> None:
+        """Write records to numbered CSV files whose paths begin with each record's ``stem``."""
         write_text_files(
-            in_pieces(placed, ["stem"], RECORDS_PER_FILE),
+            in_pieces(records.withColumn("stem", stem), ["stem"], RECORDS_PER_FILE),
             self.root,
-            path=F.concat("stem", F.lit(f"videos-{label}-"), "piece", F.lit(".csv")),
+            path=F.concat("stem", "piece", F.lit(".csv")),
             text=csv_text.line(*[csv_text.quoted(F.col(name)) for name in LANDED_FIELDS]),
             header=",".join(LANDED_FIELDS) + "\n",
         )
@@ -118,21 +133,44 @@ class LandingZone:
     def _reading(self) -> SparkSession:
         return session_with(self.spark, defaults=self.root.reading_defaults)
 
-    def _unusual_layouts(self, since: date | None) -> DataFrame:
-        """Where each declared column sits (-1 if absent) in files that deviate from the schema."""
-        folder, declared, names = self.root / "csv", F.lit(LANDED_FIELDS), F.col("names")
-        files = self._load(self._reading.read.format("binaryFile"), "csv", since)
-        paths = files.select(_path_below(folder).alias("path"))
-        lines = read_first_lines(paths.coalesce(self.spark.sparkContext.defaultParallelism), folder)
-        return (
-            lines.withColumn("names", csv_text.fields(csv_text.first_record("first_line")))
-            .where(F.slice(names, 1, len(LANDED_FIELDS)) != declared)
-            .select("path", column_positions(declared, names).alias("positions"))
+    def _described(self, files: DataFrame) -> DataFrame:
+        return files.select(path_below(self.root).alias("path"), "length", "modificationTime")
+
+    def _paths(self, kind: str, files: DataFrame | None) -> list[str] | None:
+        """The files to read, or None for all. Any scan holds such a list while it is planned."""
+        if files is None:
+            return None if (self.root / kind).exists() else []
+        names = files.select("path").toArrow()["path"].to_pylist()
+        return [literal_pattern(f"{self.root.path}/{name}") for name in names]
+
+    def _unusual_layouts(self, files: DataFrame) -> DataFrame:
+        """Where each declared column sits (-1 if absent) in files that deviate from the schema.
+
+        If lines end in CRLF, the parser leaves the CR in the cell at ``line_end``.
+        """
+        declared, names = F.lit(LANDED_FIELDS), F.col("names")
+        layouts = (
+            read_first_lines(files, self.root)
+            .withColumn("names", csv_text.fields(csv_text.first_record("first_line")))
+            .withColumn("line_end", F.when(F.col("first_line").endswith("\r\n"), F.size(names) - 1))
+            .where((F.slice(names, 1, len(LANDED_FIELDS)) != declared) | F.isnotnull("line_end"))
+            .select("path", column_positions(declared, names).alias("positions"), "line_end")
         )
+        return materialize(layouts, "layouts", self.spark)
+
+    def _load(self, reader: DataFrameReader, kind: str, paths: list[str] | None) -> DataFrame:
+        return reader.load(paths or (self.root / kind).path, **_files_ending_in(kind))
+
 
-    def _load(self, reader: DataFrameReader, kind: str, since: date | None = None) -> DataFrame:
-        files = reader.load((self.root / kind).path, **_files_ending_in(kind))
-        return files.where(F.coalesce(_landing_day() >= since, F.lit(True))) if since else files
+def with_source(landed: DataFrame) -> DataFrame:
+    """Records or documents with the name of their ``source``, which is null if none was given."""
+    unknown = F.lit(None).cast("string")
+    return landed if "source" in landed.columns else landed.withColumn("source", unknown)
+
+
+def landing_day(path: Column) -> Column:
+    """The date in a path like ``json/US/2024-03-12/US_category_id.json``."""
+    return F.get(F.split(path, "/"), 2).try_cast("date")
 
 
 def column_positions(wanted: Column, header: Column) -> Column:
@@ -150,12 +188,19 @@ def _files_ending_in(extension: str) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{extension}"}
 
 
-def _landing_day() -> Column:
-    """The date that names the folder of the file being read."""
-    return F.element_at(F.split("_metadata.file_path", "/"), -2).try_cast("date")
+def _no_rows(spark: SparkSession, table: str) -> DataFrame:
+    return empty_input(spark, table).withColumn("path", F.lit(""))
+
+
+def _rearranged(field: int) -> Column:
+    """The cell that holds a declared field."""
+    position = F.coalesce(F.get("positions", field), F.lit(field))
+    cell = F.get("cells", position)
+    without_line_end = F.nullif(F.regexp_replace(cell, r"\r\z", ""), F.lit(""))
+    return F.when(position == F.col("line_end"), without_line_end).otherwise(cell)
 
 
-def _path_below(folder: Location) -> Column:
+def path_below(folder: Location) -> Column:
     """The path of the file being read, relative to ``folder``."""
     depth = urlsplit(folder.arrow_uri).path.count("/")
     scheme_host_and_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/"

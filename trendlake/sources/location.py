@@ -93,3 +93,13 @@ class OwnFolder(Location):
         if marker:
             self._fs.delete((self / marker)._path, False)
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the JVM shuts down."""
+        self.make_folder()
+        self._fs.deleteOnExit(self._path)
+
+
+def literal_pattern(path: str) -> str:
+    """A path as Spark's readers need it if none of its characters is meant as a wildcard."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)

@@ -1,27 +1,30 @@
 """Partitioned Parquet tables that can be rewritten one partition at a time."""
 
 import logging
-from collections.abc import Callable, Sequence
+import random
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StringType, StructField, StructType
 
-from trendlake.operators.joins import lookup
-from trendlake.scratch import SHORT_LIVED, scratch_path
-from trendlake.sources.location import Location, OwnFolder
+from trendlake.operators.joins import distinct_keys, lookup, union_all
+from trendlake.schemas import BINARY_FILE
+from trendlake.scratch import SHORT_LIVED, materialize, scratch_path
+from trendlake.session import session_with
+from trendlake.sources.location import Location, OwnFolder, literal_pattern
 
 log = logging.getLogger(__name__)
 
 # Folder names say nothing reliable about types: these are numbers, all others are text.
-_NUMERIC_PARTITIONS = ("year", "month")
+_NUMERIC_PARTITIONS = ("year", "month", "day")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_NAMES = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
 
-# Spark files empty text under the null partition; a name of its own keeps the two apart.
-_EMPTY_TEXT = "__EMPTY__"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this many partitions are opened by name; more are picked out of the whole table by a join.
+_MAX_NAMED_PARTITIONS = 10_000
+_LISTED_WITHOUT_A_JOB = 32
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_WRITE_TASKS_PER_CORE = 4
 _READY, _PUBLISHED = "_READY", "_PUBLISHED"
 
 Layout = Callable[[DataFrame], DataFrame]
@@ -33,6 +36,10 @@ class ParquetTable:
     Every write returns its number of rows. Unless it is given a ``layout`` that deals the rows to
     tasks, it lets Spark merge small partitions into one task and split large ones over many. With a
     ``schema``, the table reads as empty until it is first written.
+
+    Columns whose names start with an underscore are bookkeeping, and the catalog leaves them out.
+    Spark files empty text under the null partition, and other readers get null for it. Such a
+    column marks these rows, so that :meth:`read` returns what was written.
     """
 
     def __init__(
@@ -46,6 +53,9 @@ class ParquetTable:
         self.location = Location(spark, path)
         self.partition_by = list(partition_by)
         self._schema = schema
+        textual = [name for name in partition_by if name not in _NUMERIC_PARTITIONS]
+        self._empty_marks = {name: f"_{name}_is_empty" for name in textual}
+        self._own_pending: dict[str, OwnFolder] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written, even without rows."""
@@ -56,32 +66,40 @@ class ParquetTable:
         """The columns of all generations of files; one that a file lacks reads as null there."""
         if self._schema is None:
             found = self.spark.read.parquet(self.location.path, mergeSchema=True).schema
-            stored = [field for field in found if field.name not in self.partition_by]
+            apart = [*self.partition_by, *self._empty_marks.values()]
+            stored = [field for field in found if field.name not in apart]
             self._schema = StructType(stored + self._partition_fields())
         return self._schema
 
+    @property
+    def partition(self) -> Column:
+        """The partition that a row is filed under."""
+        return partition_of(self.partition_by)
+
     def read(self) -> DataFrame:
         """The table as it is stored now."""
-        if not self.location.exists():
-            return self.spark.createDataFrame([], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.location.path)
-        return self._replace_in_partitions(rows, _EMPTY_TEXT, "")
+        return self._scan([self.location] if self.location.exists() else [])
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions that ``rows`` fall into; no other file is opened."""
-        name = F.to_json(F.struct(*self.partition_by))
-        touched = rows.select(*self.partition_by).distinct().select(name).collect()
-        return self.read().where(name.isin([partition for (partition,) in touched]))
+        """Only the partitions that ``rows`` fall into; no other folder is even listed."""
+        touched = rows.select(self.partition.alias("_partition")).distinct()
+        named = touched.coalesce(1).limit(_MAX_NAMED_PARTITIONS + 1).collect()
+        if len(named) <= _MAX_NAMED_PARTITIONS:
+            return self._scan(self._folders(partition for (partition,) in named))
+        everything = self.read().withColumn("_partition", self.partition)
+        touched = materialize(touched, "partitions")
+        return lookup(everything, touched, ["_partition"], "left_semi").drop("_partition")
 
     def files(self) -> DataFrame:
         """The partition, ``path`` and ``length`` of every data file, from the listing alone."""
-        schema = StructType(StructType.fromDDL(_FILE_SCHEMA).fields + self._partition_fields())
+        schema = StructType(StructType.fromDDL(BINARY_FILE).fields + self._partition_fields())
         files = self.spark.read.format("binaryFile").schema(schema).load(self.location.path)
-        return self._replace_in_partitions(files.drop("content"), _EMPTY_TEXT, "")
+        return files.drop("content")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the columns and types that the table has."""
-        return rows.to(self.schema.toNullable())
+        """``rows`` with the table's columns and types, followed by any columns that are new."""
+        added = [field for field in rows.schema if field.name not in self.schema.names]
+        return rows.to(StructType(self.schema.fields + added).toNullable())
 
     def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Make the table hold exactly ``rows``, which must come from elsewhere."""
@@ -97,6 +115,12 @@ class ParquetTable:
         self.recover()
         return self._publish(self._with_stored_types(rows) if self.exists() else rows, layout)
 
+    def replace_with_nothing(self, partitions: DataFrame) -> None:
+        """Overwrite each of these partitions with a file that has no rows."""
+        named = partitions.select(self.partition).distinct().toLocalIterator()
+        for folder in self._folders(partition for (partition,) in named):
+            self._scan([]).drop(*self.partition_by).write.mode("overwrite").parquet(folder.path)
+
     def rewrite_partitions(self, rows: DataFrame, layout: Layout | None = None) -> int:
         """Replace partitions with ``rows`` that were derived from those very partitions.
 
@@ -108,14 +132,18 @@ class ParquetTable:
         if not (self.partition_by and self.exists()):
             return self._publish(rows, layout)
         pending = OwnFolder(self.location / "_pending")
+        self._own_pending[pending.path] = pending
         rows.write.options(**SHORT_LIVED).parquet(pending.path)
         (pending / _READY).create_text()
         count = self._publish(self.spark.read.schema(rows.schema).parquet(pending.path), layout)
-        pending.remove(_READY)
+        self._own_pending.pop(pending.path).remove(_READY)
         return count
 
     def recover(self) -> None:
-        """Finish a stopped rewrite. Call it before reading rows in order to rewrite them."""
+        """Finish a stopped rewrite. Call it before reading rows in order to rewrite them.
+
+        The saved rows are removed if this run saved them; those of another run are only marked.
+        """
         folder = self.location / "_pending"
         for name in folder.names():
             pending = folder / name
@@ -123,6 +151,8 @@ class ParquetTable:
                 log.warning("Finishing the stopped rewrite in %s", pending.path)
                 self._publish(self.spark.read.parquet(pending.path), None)
                 (pending / _PUBLISHED).create_text()
+            if pending.path in self._own_pending:
+                self._own_pending.pop(pending.path).remove(_READY)
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> int:
         """Rewrite the partitions that ``incoming`` touches as ``combine(their stored rows)``.
@@ -138,12 +168,23 @@ class ParquetTable:
         """Add ``incoming`` in place of the stored rows with the same keys, null equal to null."""
 
         def replace_matches(stored: DataFrame) -> DataFrame:
-            return lookup(stored, incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+            unmatched = lookup(stored, distinct_keys(incoming, keys), keys, "left_anti")
+            return union_all(unmatched, incoming)
+
+        self.recover()
+        if not self.exists():
+            return self._publish(incoming, None)
+        return 0 if incoming.isEmpty() else self.merge(incoming, replace_matches)
 
-        return self.merge(incoming, replace_matches)
+    def read_matches(self, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows that :meth:`upsert` would replace with the scan ``incoming``."""
+        self.recover()
+        if not self.exists():
+            return incoming.limit(0)
+        stored = self.read_partitions_of(incoming)
+        return lookup(stored, distinct_keys(incoming, keys), keys, "left_semi")
 
     def _publish(self, rows: DataFrame, layout: Layout | None) -> int:
-        """A plain write is quicker, but would also commit what a killed one left in the folder."""
         if not self.partition_by:
             raise ValueError(f"{self.location.path} has no partitions to replace.")
         scope = "dynamic" if self.location.exists() else "static"
@@ -153,9 +194,11 @@ class ParquetTable:
         columns = rows.schema
         keeps_files = self.exists() and (mode == "append" or scope == "dynamic")
         rows = layout(rows) if layout else rows.hint("rebalance", *self.partition_by)
-        rows = self._replace_in_partitions(rows, "", _EMPTY_TEXT)
+        marks = {mark: F.col(name) == "" for name, mark in self._empty_marks.items()}
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write.mode(mode)
+        writer = rows.withColumns(marks).observe(written, F.count("*").alias("rows")).write
+        # Under a number of its own, a write commits nothing that a killed one left behind.
+        writer.mode(mode).option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         writer.options(partitionOverwriteMode=scope, compression="snappy", maxRecordsPerFile=0)
         writer.partitionBy(*self.partition_by).parquet(self.location.path)
 
@@ -176,7 +219,7 @@ class ParquetTable:
         """A partitioned write of no rows leaves no file from which to learn the columns."""
         if self.exists() and set(rows.columns) <= set(self.schema.names):
             return
-        partition = "/".join(f"{name}={NULL_PARTITION}" for name in self.partition_by)
+        partition = "/".join(f"{name}={_NULL_PARTITION}" for name in self.partition_by)
         empty = rows.drop(*self.partition_by).limit(0)
         empty.write.mode("append").parquet((self.location / partition).path)
 
@@ -186,9 +229,38 @@ class ParquetTable:
             for name in self.partition_by
         ]
 
-    def _replace_in_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
-        textual = [name for name in self.partition_by if name not in _NUMERIC_PARTITIONS]
-        return rows.replace(old, new, textual) if textual else rows
+    def _folders(self, partitions: Iterable[Row]) -> list[Location]:
+        """The folders of those partitions that exist, named the way Spark names them."""
+        level = getattr(self.spark._jvm, _FOLDER_NAMES).getPartitionPathString
+        paths = ("/".join(map(level, self.partition_by, values)) for values in partitions)
+        return [folder for path in paths if (folder := self.location / path).exists()]
+
+    def _scan(self, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        spark = self.spark
+        if len(folders) > _LISTED_WITHOUT_A_JOB:
+            spark = session_with(spark, defaults=self.location.reading_defaults)
+        marks = [StructField(mark, BooleanType()) for mark in self._empty_marks.values()]
+        rows = spark.read.schema(StructType(self.schema.fields + marks)).load(
+            [literal_pattern(folder.path) for folder in folders],
+            "parquet",
+            basePath=self.location.path,
+        )
+        for name, mark in self._empty_marks.items():
+            rows = rows.withColumn(name, F.coalesce(name, F.when(F.col(mark), ""))).drop(mark)
+        return rows
+
+
+def partition_of(partition_by: Sequence[str]) -> Column:
+    """The values that name a row's folder, in which empty text is null."""
+    values = [F.nullif(F.col(name).cast("string"), F.lit("")).alias(name) for name in partition_by]
+    return F.struct(*values)
+
+
+def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    """The columns of a table that the catalog shows."""
+    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
 
 
 def as_arranged(rows: DataFrame) -> DataFrame:
@@ -196,13 +268,14 @@ def as_arranged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def in_numbered_files(rows: DataFrame, partition_by: Sequence[str], number: Column) -> DataFrame:
-    """Deal rows to tasks so that each partition gets one file per distinct ``number``.
+def in_numbered_files(
+    rows: DataFrame, partition_by: Sequence[str], number: Column, tasks: int
+) -> DataFrame:
+    """Deal rows to ``tasks`` so that each partition gets one file per distinct ``number``.
 
     The files of one partition go to consecutive tasks. Hashing could send them all to the same.
     """
-    tasks = _WRITE_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    task = F.pmod(F.hash(*partition_by).cast("long") + number, tasks)
+    task = F.pmod(F.hash(partition_of(partition_by)).cast("long") + number, tasks)
     return rows.repartitionById(tasks, task.cast("int"))
 
 

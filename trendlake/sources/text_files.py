@@ -1,8 +1,9 @@
-"""File access from within tasks, for the two things Spark's own sources cannot do.
+"""File access from within tasks, for the few things Spark's own sources cannot do.
 
 The landing zone has folders like ``csv/US/2024-03-12/``, while Spark only writes ``key=value``
-folders, and Spark cannot read just the header of a file. The functions that run in the tasks are
-nested and self-contained, so executors need PyArrow but no copy of this package.
+folders. Nor can it read just the header of a file, or look up paths that come from the data. The
+functions that run in the tasks are nested and self-contained, so executors need PyArrow but no copy
+of this package.
 """
 
 import posixpath
@@ -13,7 +14,7 @@ from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 
 from trendlake.sources.location import Location
@@ -70,3 +71,20 @@ def read_first_lines(files: DataFrame, root: Location) -> DataFrame:
             yield batch.append_column("first_line", pa.array(lines, pa.string()))
 
     return files.select("path").mapInArrow(read, "path string, first_line string")
+
+
+def find_files(places: DataFrame, root: Location) -> DataFrame:
+    """The ``path`` of each file that is at, or directly in, a ``place`` below ``root``."""
+    root_uri = root.arrow_uri
+
+    def find(batches: Batches) -> Batches:
+        file_system, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            found = file_system.get_file_info([f"{base}/{name}" for name in batch[0].to_pylist()])
+            for folder in [entry for entry in found if entry.type == FileType.Directory]:
+                found += file_system.get_file_info(FileSelector(folder.path))
+            files = [entry for entry in found if entry.is_file and entry.base_name[0] not in "._"]
+            paths = [file.path.removeprefix(f"{base}/") for file in files]
+            yield pa.record_batch({"path": pa.array(paths, pa.string())})
+
+    return places.select("place").mapInArrow(find, "path string")

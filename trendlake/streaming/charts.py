@@ -1,22 +1,25 @@
 """Streams of typed chart rows into live summaries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.functions.measures import with_measures, with_month
-from trendlake.operators.joins import lookup, union_all
+from trendlake.operators.joins import union_all
+from trendlake.operators.pieces import in_pieces
 from trendlake.operators.sizing import broadcast_if_small
 from trendlake.operators.top import top_n
 from trendlake.plans.chart_rows import chart_order, latest_entries, on_a_chart
-from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY
-from trendlake.scratch import materialize, scratch_scope
-from trendlake.session import concurrently
+from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY, MONTH_PARTITIONS
+from trendlake.scratch import materialize
+from trendlake.session import concurrently, rows_per_task
+from trendlake.sources.inputs import empty_input
 from trendlake.sources.table import ParquetTable
-from trendlake.streaming.sinks import ChangeLog, to_change_log, to_table
+from trendlake.streaming.sinks import ChangeLog, each_batch, to_change_log, to_table
 
 _SHOWN = ["title", "channel_title", "views"]
 TOP_COLUMNS = [*CHART_KEY, "trending_rank", "video_id", *_SHOWN]
+_BY_CHART = [*MONTH_PARTITIONS, "region", "day"]
 
 
 def summarise_categories(
@@ -44,30 +47,32 @@ def maintain_top(
 ) -> DataStreamWriter:
     """Keep the head of every chart in the table ``top``.
 
-    A correction can lower a leader's views and let any other entry back in, so all ``versions`` are
-    kept in a narrow table, and the charts that a batch touches are ranked again from there. A
-    repeated batch only adds copies, which do not count.
+    A correction can lower a leader's views and let any other entry back in, so the latest of all
+    ``versions`` is kept for every entry, in a narrow table with a partition per chart. A batch
+    reads, ranks and rewrites only the charts that it touches, and a repeated batch changes nothing.
     """
 
-    def with_new_heads(stored: DataFrame, charts: DataFrame) -> DataFrame:
-        contenders = lookup(versions.read_partitions_of(charts), charts, CHART_KEY, "left_semi")
-        entries = latest_entries(contenders, *_SHOWN)
+    def update(batch: DataFrame, _batch_id: int) -> None:
+        arrived = materialize(_latest_versions(batch), "arrived", top.spark)
+        versions.recover()
+        entries = arrived
+        if versions.exists():
+            rivals = union_all(versions.read_partitions_of(arrived), arrived)
+            entries = materialize(_latest_versions(rivals), "entries")
         heads = top_n(entries, CHART_KEY, chart_order(), ranks, "trending_rank")
-        return union_all(lookup(stored, charts, CHART_KEY, "left_anti"), with_month(heads))
+        concurrently(
+            top.spark,
+            lambda: versions.rewrite_partitions(entries, _by_chart),
+            lambda: top.upsert(heads.select(*TOP_COLUMNS, *MONTH_PARTITIONS), CHART_KEY),
+        )
+
+    return each_batch(on_a_chart(rows).select(*ENTRY_KEY, *_SHOWN, "processed_at"), update)
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(top.spark):
-            touched = with_month(batch.select(*CHART_KEY).distinct())
-            newest = with_month(latest_entries(batch, *_SHOWN, "processed_at"))
-            charts, _ = concurrently(
-                top.spark,
-                lambda: materialize(touched, "charts", top.spark),
-                lambda: versions.append(newest),
-            )
-            top.merge(charts, lambda stored: with_new_heads(stored, charts))
 
-    narrow = on_a_chart(rows).select(*ENTRY_KEY, *_SHOWN, "processed_at")
-    return narrow.writeStream.foreachBatch(update)
+def versions_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A table for :func:`maintain_top`. Its columns are declared, so no file is opened for them."""
+    shape = _latest_versions(empty_input(spark, "chart_entries"))
+    return ParquetTable(spark, path, _BY_CHART, shape.schema)
 
 
 def track_videos(rows: DataFrame, log: ChangeLog) -> DataStreamWriter:
@@ -89,4 +94,14 @@ def track_videos(rows: DataFrame, log: ChangeLog) -> DataStreamWriter:
             F.min_by("title", newest_first).alias("latest_title"),
         )
     )
-    return to_change_log(videos, log)
+    return to_change_log(videos, log, ["video_id"])
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
+    entries = with_month(latest_entries(rows, *_SHOWN, "processed_at"))
+    return entries.withColumn("day", F.dayofmonth("trending_date"))
+
+
+def _by_chart(entries: DataFrame) -> DataFrame:
+    """Many short charts are written by all cores, and a long one by several tasks."""
+    return in_pieces(entries, _BY_CHART, rows_per_task(entries.sparkSession)).drop("piece")

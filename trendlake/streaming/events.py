@@ -6,17 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators.joins import null_safe_join
 from trendlake.plans.ingest.routing import job_requests, route_events
+from trendlake.scratch import materialize
 from trendlake.sources.table import ParquetTable
-from trendlake.streaming.sinks import ChangeLog, to_change_log
+from trendlake.streaming.sinks import ChangeLog, each_batch, to_change_log
 
-LEDGER_PARTITIONS = ["file_month"]
+LEDGER_PARTITIONS = ["file_day"]
 READINESS_KEY = ["region", "file_date"]
 WINDOW_KEY = ["window_start", "file_type"]
 BURST_GAP_SECONDS = 600
 
 _FILE_KEY = ["bucket", "object_key", "file_type", *LEDGER_PARTITIONS]
 _SLOT_KEY = ["region", "slot_start"]
-_YEAR_AND_MONTH = r"^20\d\d-(0[1-9]|1[0-2])"
+_DAY = r"^20\d\d-(0[1-9]|1[0-2])-[0-3]\d"
 
 
 def new_requests(events: DataFrame) -> DataFrame:
@@ -29,7 +30,9 @@ def route_to_ledger(
 ) -> DataStreamWriter:
     """Write the job requests of each batch, and keep one ledger row per announced file.
 
-    A ledger row notes the last batch it includes, so that a repeated batch is not added again.
+    A ledger row notes the last batch it includes, so that a repeated batch is not added again. The
+    ledger is partitioned by the day in a file's key, and only rows of announced files are
+    regrouped.
     """
 
     def record(batch: DataFrame, batch_id: int) -> None:
@@ -37,21 +40,18 @@ def route_to_ledger(
             "bucket",
             "object_key",
             "file_type",
-            F.regexp_substr("file_date", F.lit(_YEAR_AND_MONTH)).alias("file_month"),
+            F.regexp_substr("file_date", F.lit(_DAY)).alias("file_day"),
             F.lit(1).alias("notifications"),
             F.col("sent_at").alias("first_sent_at"),
             F.struct("sent_at", "message_id", "position", "size").alias("latest"),
             F.lit(batch_id).cast("long").alias("batch_id"),
         )
+        known = ledger.read_matches(news, _FILE_KEY)
+        current = known.where(F.col("batch_id") >= batch_id).select(*_FILE_KEY)
+        unseen = null_safe_join(_per_file(news), current, _FILE_KEY, "left_anti")
+        ledger.upsert(materialize(_per_file(known.unionByName(unseen)), "files"), _FILE_KEY)
 
-        def add_news(stored: DataFrame) -> DataFrame:
-            current = stored.where(F.col("batch_id") >= batch_id).select(*_FILE_KEY)
-            unseen = null_safe_join(_per_file(news), current, _FILE_KEY, "left_anti")
-            return _per_file(stored.unionByName(unseen))
-
-        ledger.merge(news, add_news)
-
-    return new_requests(events).writeStream.foreachBatch(record)
+    return each_batch(new_requests(events), record)
 
 
 def announced_files(ledger: ParquetTable) -> DataFrame:
@@ -84,7 +84,7 @@ def track_readiness(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
         .agg(first_came("csv"), first_came("json"))
         .withColumn("ready_at", F.when(both_came, F.greatest("csv_at", "json_at")))
     )
-    return to_change_log(arrivals, log)
+    return to_change_log(arrivals, log, READINESS_KEY)
 
 
 def track_arrivals(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
@@ -101,7 +101,7 @@ def track_arrivals(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
             "total_bytes",
         )
     )
-    return to_change_log(totals, log)
+    return to_change_log(totals, log, WINDOW_KEY)
 
 
 def track_slots(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
@@ -123,7 +123,7 @@ def track_slots(events: DataFrame, log: ChangeLog) -> DataStreamWriter:
         .withColumn("slot_start", F.col("window.start"))
         .drop("window")
     )
-    return to_change_log(slots, log)
+    return to_change_log(slots, log, _SLOT_KEY)
 
 
 def bursts(log: ChangeLog) -> DataFrame:

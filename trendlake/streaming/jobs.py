@@ -7,25 +7,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.plans.chart_rows import read_categories
+from trendlake.plans.warehouse.lake import Lake
 from trendlake.schemas import MONTH_PARTITIONS
 from trendlake.sources.inputs import stream_input
 from trendlake.sources.landing import LandingZone
+from trendlake.sources.objects import ObjectStore
 from trendlake.sources.table import ParquetTable
-from trendlake.streaming import charts, events, records
+from trendlake.streaming import charts, events, loader, records
 from trendlake.streaming.runner import Checkpoint
 from trendlake.streaming.sinks import ChangeLog
 
+# The input tables whose rows arrive as files in a landing zone, and the kind of those files.
+_LANDED_AS = {"landed_videos": "csv", "landed_categories": "json"}
+
 
 @dataclass(frozen=True)
 class Folders:
     """Where a job reads and writes.
 
-    ``source`` is a landing zone for the jobs on landed records, else a folder of input tables.
+    ``source`` is a landing zone for the jobs on landed files, else a folder of input tables. A job
+    that needs both finds the zone at ``raw``.
     """
 
     spark: SparkSession
     source: str
     target: str
+    raw: str | None = None
+
+    @property
+    def zone(self) -> LandingZone:
+        """The landed files."""
+        return LandingZone(self.spark, self.raw or self.source)
+
+    @property
+    def lake(self) -> Lake:
+        """The output as a processed zone."""
+        return Lake(self.spark, self.target)
 
     def path(self, name: str) -> str:
         """The folder of an output."""
@@ -42,7 +59,7 @@ class Folders:
 
 @dataclass(frozen=True)
 class Job:
-    """A job ``reads`` the rows of one input table as they arrive."""
+    """A job ``reads`` the rows of one input table as they arrive, or the files that bring them."""
 
     reads: str
     write: Callable[[DataFrame, Folders], DataStreamWriter]
@@ -50,8 +67,8 @@ class Job:
 
     def writer(self, folders: Folders, checkpoint: Checkpoint) -> DataStreamWriter:
         """The job wired to its folders, ready to be run against the checkpoint."""
-        if self.reads == "landed_videos":
-            stream = LandingZone(checkpoint.session, folders.source).stream_records()
+        if kind := _LANDED_AS.get(self.reads):
+            stream = LandingZone(checkpoint.session, folders.zone.root.path).stream_files(kind)
         else:
             stream = stream_input(checkpoint.session, folders.source, self.reads)
         return self.write(stream, folders)
@@ -61,6 +78,18 @@ def _facts(at: Folders) -> ParquetTable:
     return records.upserted_table(at.spark, at.path("upserted_videos"))
 
 
+def _appended(at: Folders) -> ParquetTable:
+    return records.appended_table(at.spark, at.path("appended_videos"))
+
+
+def _loading(at: Folders) -> tuple[ObjectStore, Lake, ChangeLog]:
+    return ObjectStore(at.zone), at.lake, at.log("loads")
+
+
+def _entry_versions(at: Folders) -> ParquetTable:
+    return charts.versions_table(at.spark, at.path("entry_versions"))
+
+
 def _ledger(at: Folders) -> ParquetTable:
     return at.table("file_ledger", events.LEDGER_PARTITIONS)
 
@@ -68,14 +97,24 @@ def _ledger(at: Folders) -> ParquetTable:
 JOBS = {
     "append-facts": Job(
         reads="landed_videos",
-        write=lambda stream, at: records.append_facts(stream, at.path("appended_videos")),
-        result=lambda at: records.landing_totals(at.spark, at.path("appended_videos")),
+        write=lambda stream, at: records.append_facts(stream, at.zone, _appended(at)),
+        result=lambda at: records.landing_totals(_appended(at)),
     ),
     "upsert-facts": Job(
         reads="landed_videos",
-        write=lambda stream, at: records.upsert_facts(stream, _facts(at)),
+        write=lambda stream, at: records.upsert_facts(stream, at.zone, _facts(at)),
         result=lambda at: records.winning_deliveries(_facts(at)),
     ),
+    "categories": Job(
+        reads="landed_categories",
+        write=lambda stream, at: records.maintain_categories(stream, at.zone, at.lake),
+        result=lambda at: records.category_tables(at.lake),
+    ),
+    "load": Job(
+        reads="file_events",
+        write=lambda stream, at: loader.load_announced(stream, *_loading(at)),
+        result=lambda at: loader.file_statuses(*_loading(at)),
+    ),
     "route": Job(
         reads="file_events",
         write=lambda stream, at: events.route_to_ledger(stream, at.log("requests"), _ledger(at)),
@@ -106,7 +145,7 @@ JOBS = {
     "daily-top": Job(
         reads="chart_entries",
         write=lambda stream, at: charts.maintain_top(
-            stream, at.table("entry_versions"), at.table("daily_top")
+            stream, _entry_versions(at), at.table("daily_top")
         ),
         result=lambda at: at.table("daily_top").read().select(*charts.TOP_COLUMNS),
     ),

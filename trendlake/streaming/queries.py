@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.streaming.jobs import JOBS
-from trendlake.streaming.replay import replay_landings, replay_table
+from trendlake.streaming.replay import replay_announcements, replay_landings, replay_table
 
 
 def stream_ingest_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -16,6 +16,16 @@ def stream_upsert_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_landings(spark, tables_dir, JOBS["upsert-facts"])
 
 
+def stream_category_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge category documents as they land, and return the dimension and its global roll-up."""
+    return replay_landings(spark, tables_dir, JOBS["categories"])
+
+
+def stream_load_announced_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each announced file, and show which files are loaded, missing or unannounced."""
+    return replay_announcements(spark, tables_dir, JOBS["load"])
+
+
 def stream_route_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request a job for each newly announced file, and return the ledger of those files."""
     return replay_table(spark, tables_dir, JOBS["route"])

@@ -1,27 +1,52 @@
-"""Streams of landed chart records into the fact table."""
+"""Streams of landed files into the fact and category tables.
+
+Each batch is a list of new files, which are then read exactly as the batch jobs read them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from trendlake.plans.warehouse import clean
-from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS, LANDED_FIELDS
-from trendlake.scratch import materialize, scratch_scope
+from trendlake.operators.joins import union_all
+from trendlake.plans.warehouse import categories, clean
+from trendlake.plans.warehouse.deliveries import delivered_facts, merge_records
+from trendlake.plans.warehouse.lake import Lake
+from trendlake.schemas import ENTRY_KEY, FACT_PARTITIONS
+from trendlake.scratch import materialize
 from trendlake.sources.inputs import empty_input
+from trendlake.sources.landing import LandingZone
 from trendlake.sources.table import ParquetTable
+from trendlake.streaming.sinks import each_batch
+
+
+def append_facts(files: DataFrame, zone: LandingZone, table: ParquetTable) -> DataStreamWriter:
+    """Append every valid record, typed, exactly once.
 
+    A batch leaves a marker before it writes. If it is repeated after a stop, it finds the marker
+    and replaces whatever rows it had stored.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        facts = _appended_rows(zone.read_records(batch), batch_id)
+        begun = table.location / "_begun" / str(batch_id)
+        if begun.exists():
+            table.upsert(materialize(facts, "batch"), ["_batch_id"])
+        else:
+            begun.create_text()
+            table.append(facts)
 
-def append_facts(records: DataFrame, path: str) -> DataStreamWriter:
-    """Append every valid record, typed, exactly once; Spark's file sink logs what is committed."""
-    facts = clean.stamped(clean.to_facts(clean.valid_records(records), "ingestion_date"))
-    writer = facts.hint("rebalance", *FACT_PARTITIONS).writeStream.format("parquet")
-    return writer.partitionBy(*FACT_PARTITIONS).option("path", path)
+    return each_batch(files, append)
 
 
-def landing_totals(spark: SparkSession, path: str) -> DataFrame:
+def appended_table(spark: SparkSession, path: str) -> ParquetTable:
+    """A table for :func:`append_facts`, which reads as empty until the first batch is stored."""
+    shape = _appended_rows(empty_input(spark, "landed_videos"), 0)
+    return ParquetTable(spark, path, FACT_PARTITIONS, shape.schema)
+
+
+def landing_totals(table: ParquetTable) -> DataFrame:
     """The rows, views and chart days that each region's landing days added to appended facts."""
-    schema = "region string, ingestion_date string, trending_date date, views bigint"
-    landings = spark.read.schema(schema).parquet(path).groupBy("region", "ingestion_date")
+    landings = table.read().groupBy("region", "ingestion_date")
     return landings.agg(
         F.count("*").alias("row_count"),
         F.sum("views").alias("total_views"),
@@ -30,48 +55,53 @@ def landing_totals(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def upsert_facts(records: DataFrame, table: ParquetTable) -> DataStreamWriter:
-    """Keep the winning version of each key, rewriting only the partitions that a batch touches.
-
-    The table keeps each winner's ``delivered`` text, so that a later record competes with it under
-    the same rule as in the clean job, and the order of arrival does not matter.
-    """
-
-    def winners(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        rivals = _delivered_text(stored).unionByName(incoming)
-        # Of two equal deliveries the stored one stays, with its stamp.
-        return _facts_with_text(clean.best_versions(rivals, "processed_at"))
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(table.spark):
-            incoming = materialize(clean.stamped(batch), "batch", table.spark)
-            table.merge(_facts_with_text(incoming), lambda stored: winners(stored, incoming))
-
-    return clean.valid_records(records).writeStream.foreachBatch(merge)
+def upsert_facts(files: DataFrame, zone: LandingZone, table: ParquetTable) -> DataStreamWriter:
+    """Keep the winning version of each key, rewriting only the partitions where a record wins."""
+    return each_batch(files, lambda batch, _: merge_records(zone.read_records(batch), table))
 
 
 def upserted_table(spark: SparkSession, path: str) -> ParquetTable:
     """A table for :func:`upsert_facts`, which reads as empty until the first batch is stored."""
-    shape = _facts_with_text(clean.stamped(empty_input(spark, "landed_videos")))
+    table = ParquetTable(spark, path, FACT_PARTITIONS)
+    if table.exists():
+        return table
+    shape = delivered_facts(empty_input(spark, "landed_videos"))
     return ParquetTable(spark, path, FACT_PARTITIONS, shape.schema)
 
 
 def winning_deliveries(table: ParquetTable) -> DataFrame:
     """Each key in such a table, with the landing day and the main values of its winning record."""
     return table.read().select(
-        *ENTRY_KEY, "delivered.ingestion_date", "title", "channel_title", "views", "likes"
+        *ENTRY_KEY, "_delivered.ingestion_date", "title", "channel_title", "views", "likes"
     )
 
 
-def _facts_with_text(stamped: DataFrame) -> DataFrame:
-    """The bulky description is kept a second time only where cleaning changes it."""
-    description = F.nullif("description", F.trim("description"))
-    delivered = F.struct(*LANDED_FIELDS).withField("description", description)
-    return clean.to_facts(stamped.withColumn("delivered", delivered), "processed_at", "delivered")
+def maintain_categories(files: DataFrame, zone: LandingZone, lake: Lake) -> DataStreamWriter:
+    """Merge each batch of category documents into the dimension and its global roll-up."""
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        categories.run_category_job(zone.read_documents(batch), lake)
+
+    return each_batch(files, merge)
+
+
+def stored_mapping(lake: Lake) -> DataFrame:
+    """The category dimension, which is empty until the first batch is stored."""
+    if lake["category_mapping"].exists():
+        return lake["category_mapping"].read()
+    return categories.latest_mapping(empty_input(lake.spark, "landed_categories"))
+
+
+def category_tables(lake: Lake) -> DataFrame:
+    """The rows of both category tables, told apart by ``table_name``."""
+    mapping, table = stored_mapping(lake), lake["global_categories"]
+    rolled_up = table.read() if table.exists() else categories.roll_up(mapping)
+    return union_all(
+        mapping.withColumn("table_name", F.lit("category_mapping")),
+        rolled_up.withColumn("table_name", F.lit("global_categories")),
+    ).select("table_name", *categories.MAPPING_COLUMNS, "available_regions", "region_count")
 
 
-def _delivered_text(stored: DataFrame) -> DataFrame:
-    """The stamped records that :func:`_facts_with_text` made the stored rows of."""
-    description = F.coalesce("delivered.description", F.nullif("description", F.lit("")))
-    whole = stored.withColumn("delivered", F.col("delivered").withField("description", description))
-    return whole.select("delivered.*", "processed_at")
+def _appended_rows(records: DataFrame, batch_id: int) -> DataFrame:
+    facts = clean.to_facts(clean.valid_records(records), "ingestion_date")
+    return clean.stamped(facts).withColumn("_batch_id", F.lit(batch_id).cast("long"))

@@ -10,36 +10,52 @@ from trendlake.operators.sizing import stored_bytes
 from trendlake.scratch import scratch_path
 from trendlake.sources.inputs import read_input
 from trendlake.sources.landing import LandingZone
+from trendlake.sources.objects import ObjectStore
 from trendlake.streaming.jobs import Folders, Job
 from trendlake.streaming.runner import Checkpoint
 
 _INPUT_BYTES_PER_STATE_PARTITION = 8 << 30
 
 
-def replay_table(spark: SparkSession, tables_dir: str, job: Job) -> DataFrame:
+def replay_table(
+    spark: SparkSession, tables_dir: str, job: Job, raw: str | None = None
+) -> DataFrame:
     """Stream the files of the job's input table from where they lie, with state sized to match."""
     size = stored_bytes(read_input(spark, tables_dir, job.reads))
     needed = math.ceil(size / _INPUT_BYTES_PER_STATE_PARTITION)
     partitions = max(needed, spark.sparkContext.defaultParallelism)
     checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"), partitions)
-    folders = Folders(spark, tables_dir, scratch_path(spark, "output"))
+    folders = Folders(spark, tables_dir, scratch_path(spark, "output"), raw)
     checkpoint.catch_up(job.writer(folders, checkpoint))
     return job.result(folders)
 
 
+def replay_announcements(spark: SparkSession, tables_dir: str, job: Job) -> DataFrame:
+    """Land all archived files under their keys again, then stream the notifications."""
+    zone = LandingZone(spark, scratch_path(spark, "raw"))
+    ObjectStore(zone).restore(
+        read_input(spark, tables_dir, "landed_videos"),
+        read_input(spark, tables_dir, "landed_categories"),
+    )
+    return replay_table(spark, tables_dir, job, zone.root.path)
+
+
 def replay_landings(
     spark: SparkSession, tables_dir: str, job: Job, deliveries: int = 3
 ) -> DataFrame:
-    """Land archived records as CSV files again, oldest first, and run the job after each delivery.
+    """Land archived rows as files again, oldest first, and run the job after each delivery.
 
     The job stops in between and resumes from its checkpoint, as it does when run on a schedule.
     """
     checkpoint = Checkpoint(spark, scratch_path(spark, "checkpoint"))
     folders = Folders(spark, scratch_path(spark, "raw"), scratch_path(spark, "output"))
-    zone, writer = LandingZone(spark, folders.source), job.writer(folders, checkpoint)
+    zone, writer = folders.zone, job.writer(folders, checkpoint)
     records = read_input(spark, tables_dir, job.reads)
     for number, delivery in enumerate(_in_landing_order(records, deliveries)):
-        zone.restore_records(delivery, label=f"delivery{number}")
+        if job.reads == "landed_videos":
+            zone.restore_records(delivery, label=f"delivery{number}")
+        else:
+            zone.restore_documents(delivery)
         checkpoint.catch_up(writer)
     return job.result(folders)
 

@@ -16,11 +16,8 @@ _STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# A mounted disk renames atomically and keeps checksums of its own.
-_ON_DISK = {
-    "spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES,
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+# A mounted disk renames atomically.
+_ON_DISK = {"spark.sql.streaming.checkpointFileManagerClass": _PLAIN_RENAMES}
 
 
 class Checkpoint:

@@ -1,6 +1,6 @@
 """Sinks for streaming aggregations that emit only the rows a batch changed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from trendlake.operators.top import keep_first
 from trendlake.scratch import materialize, scratch_scope
+from trendlake.sources.location import Location
 from trendlake.sources.table import ParquetTable
 
+BATCHES_PER_SNAPSHOT = 32
+
 
 class ChangeLog:
     """A folder with the output of each batch under ``batch_id=N``.
@@ -29,24 +32,61 @@ class ChangeLog:
 
     def read(self) -> DataFrame:
         """Everything that was emitted, with its ``batch_id``."""
-        emitted = self.spark.read.parquet(self.path)
-        return emitted.withColumn("batch_id", F.col("batch_id").cast("long"))
+        return self._scan([self.path])
 
     def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The current row of each key."""
-        return keep_first(self.read(), keys, [F.desc("batch_id")]).drop("batch_id")
+        """The current row of each key, from the last snapshot and the batches after it."""
+        return self._current(keys).drop("batch_id")
+
+    def snapshot(self, keys: Sequence[str], batch_id: int) -> None:
+        """Store the current rows as of this batch, so that no reader needs the batches up to it."""
+        folder = Location(self.spark, f"{self.path}/_snapshots/{batch_id}")
+        if not (folder / "_SUCCESS").exists():
+            self._current(keys).write.mode("overwrite").parquet(folder.path)
+
+    def _current(self, keys: Sequence[str]) -> DataFrame:
+        root = Location(self.spark, self.path)
+        snapshots = root / "_snapshots"
+        complete = [name for name in snapshots.names() if (snapshots / name / "_SUCCESS").exists()]
+        if not complete:
+            return keep_first(self.read(), keys, [F.desc("batch_id")])
+        last = max(complete, key=int)
+        rows = self.spark.read.parquet((snapshots / last).path)
+        later = [name for name in root.names() if int(name.removeprefix("batch_id=")) > int(last)]
+        if later:
+            rows = rows.unionByName(self._scan([f"{self.path}/{name}" for name in later]))
+        return keep_first(rows, keys, [F.desc("batch_id")])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        emitted = self.spark.read.option("basePath", self.path).parquet(*folders)
+        return emitted.withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """Call ``handle`` with every batch and its id, and remove the scratch tables that it makes."""
+
+    def in_own_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(stream.sparkSession):
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(in_own_scope)
+
+
+def to_change_log(aggregated: DataFrame, log: ChangeLog, keys: Sequence[str]) -> DataStreamWriter:
+    """Emit the changed rows after each batch, and now and then a snapshot of all."""
 
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        log.write(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            log.snapshot(keys, batch_id)
 
-def to_change_log(aggregated: DataFrame, log: ChangeLog) -> DataStreamWriter:
-    """Emit the changed rows after each batch."""
-    return aggregated.writeStream.outputMode("update").foreachBatch(log.write)
+    return aggregated.writeStream.outputMode("update").foreachBatch(emit)
 
 
 def to_table(aggregated: DataFrame, table: ParquetTable, keys: Sequence[str]) -> DataStreamWriter:
     """Upsert the changed rows into a table after each batch."""
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(table.spark):
-            table.upsert(materialize(batch, "batch", table.spark), keys)
+        table.upsert(materialize(batch, "batch", table.spark), keys)
 
-    return aggregated.writeStream.outputMode("update").foreachBatch(upsert)
+    return each_batch(aggregated, upsert).outputMode("update")
