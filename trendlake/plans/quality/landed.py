@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import union_all
+from trendlake.operators.joins import lookup, union_all
 from trendlake.plans.warehouse.clean import PARSERS, parsed, rejection_reason, valid_records
 from trendlake.schemas import CHART_FIELDS, ENTRY_KEY
 
@@ -71,17 +71,19 @@ def reconcile(records: DataFrame, stored: DataFrame) -> DataFrame:
 def conflicting_keys(records: DataFrame) -> DataFrame:
     """The keys delivered in several versions; a record merely sent again is no conflict.
 
-    Versions are told apart by a 128-bit hash of their text, so the text is never shuffled.
+    The repeated keys are found first, so only their records' text is shuffled and compared.
     """
-    text = [F.coalesce(field, F.lit("")) for field in CHART_FIELDS]
+    text = [F.coalesce(field, F.lit("")).alias(field) for field in CHART_FIELDS]
     deliveries = valid_records(records).select(
         "video_id",
         parsed("trending_date").alias("trending_date"),
         "region",
         parsed("views").alias("views"),
         "ingestion_date",
-        F.struct(F.xxhash64(*text), F.xxhash64(*reversed(text))).alias("content"),
+        F.struct(*text).alias("content"),
     )
+    repeated = deliveries.groupBy(*ENTRY_KEY).count().where("count > 1").drop("count")
+    deliveries = lookup(deliveries, materialize(repeated, "repeats"), ENTRY_KEY, "left_semi")
     keys = deliveries.groupBy(*ENTRY_KEY).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("content").alias("versions"),

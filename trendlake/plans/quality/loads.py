@@ -55,12 +55,13 @@ def corrections(rows: DataFrame) -> DataFrame:
 
 
 def odd_sized_charts(
-    rows: DataFrame, days: int = 14, min_charts: int = 5, factor: float = 1.5
+    rows: DataFrame, days: int = 14, min_charts: int = 5, factor: float = 1.5, margin: int = 10
 ) -> DataFrame:
     """The charts more than ``factor`` times longer or shorter than is usual for their region.
 
     Usual is the median of the ``days`` before, if those hold at least ``min_charts`` charts. A
-    short chart points to a partial delivery, a long one to a load that was appended twice.
+    short chart points to a partial delivery, a long one to a load that was appended twice. A chart
+    must also be off by ``margin`` rows, as short ones vary by more than the factor anyway.
     """
     in_time = Window.partitionBy("region").orderBy(F.unix_date("trending_date"))
     recent = in_time.rangeBetween(-days, -1)
@@ -73,5 +74,5 @@ def odd_sized_charts(
         .agg(F.count("*").alias("row_count"))
         .withColumn("usual_rows", F.when(has_history, F.percentile(size, 0.5).over(recent)))
         .withColumn("verdict", verdict)
-        .where("verdict IS NOT NULL")
+        .where(F.isnotnull("verdict") & (F.abs(size - usual) >= margin))
     )

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.plans.chart_rows import read_categories
-from trendlake.plans.quality import coverage, landed, loads
+from trendlake.functions.measures import with_measures
+from trendlake.plans.chart_rows import read_categories, read_rows
+from trendlake.plans.maintenance.facts import without_repeats
+from trendlake.plans.quality import coverage, drift, landed, loads
+from trendlake.plans.warehouse.clean import clean_records
 from trendlake.schemas import ENTRY_KEY
 from trendlake.sources.inputs import read_input
 from trendlake.sources.table import scratch_table
@@ -34,6 +37,12 @@ def duplicate_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.conflicting_keys(read_input(spark, tables_dir, "landed_videos"))
 
 
+def delivery_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure per region how far the landed records differ from the stored history."""
+    delivered = with_measures(clean_records(read_input(spark, tables_dir, "landed_videos")))
+    return drift.drift(without_repeats(read_rows(spark, tables_dir)), delivered)
+
+
 def unmatched_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find categories that stay untitled in a region, and propose the title others use."""
     return coverage.unmatched_categories(

@@ -5,4 +5,5 @@ FROM charts c
 JOIN charts earlier ON earlier.region = c.region
  AND earlier.trending_date BETWEEN c.trending_date - 14 AND c.trending_date - 1
 GROUP BY c.region, c.trending_date, c.size
-HAVING count(*) >= 5 AND (row_count > usual_rows * 1.5 OR row_count * 1.5 < usual_rows)
+HAVING count(*) >= 5 AND abs(row_count - usual_rows) >= 10
+   AND (row_count > usual_rows * 1.5 OR row_count * 1.5 < usual_rows)

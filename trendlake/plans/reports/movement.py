@@ -161,16 +161,18 @@ def rank_thresholds(rows: DataFrame, rank: int = 10) -> DataFrame:
 def retitlings(rows: DataFrame) -> DataFrame:
     """Each change of a video's title on a chart, with its daily gain in views before and after.
 
-    The step during which the title changed counts for neither side.
+    The step during which the title changed counts for neither side. Days without a title are
+    passed over.
     """
     timeline = day_by_day()
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
     days = F.datediff("trending_date", F.lag("trending_date").over(timeline))
     return (
         latest_entries(rows, "title", "views")
         .withColumn("gain", (F.col("views") - F.lag("views").over(timeline)) / days)
         .select(
             *ENTRY_KEY,
-            F.lag("title").over(timeline).alias("old_title"),
+            F.last("title", ignorenulls=True).over(before).alias("old_title"),
             F.col("title").alias("new_title"),
             F.lag("gain").over(timeline).alias("gain_before"),
             F.lead("gain").over(timeline).alias("gain_after"),

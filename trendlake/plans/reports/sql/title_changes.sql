@@ -1,4 +1,5 @@
-SELECT video_id, trending_date, region, lag(title) OVER days AS old_title, title AS new_title,
+SELECT video_id, trending_date, region,
+       lag(title IGNORE NULLS) OVER days AS old_title, title AS new_title,
        (lag(views) OVER days - lag(views, 2) OVER days)
            / (lag(trending_date) OVER days - lag(trending_date, 2) OVER days) AS gain_before,
        (lead(views) OVER days - views)
