@@ -5,16 +5,23 @@ can earn up to there, so an A* search that starts from the end and uses it as th
 whole paths in order of score (Nagata, 1994). Scores are integers, which keeps ties exact.
 """
 
+import itertools
 from collections.abc import Iterator
 from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+from trendlake.llm.batches import text_chunks, utf8_bytes
 
 NO_ALTERNATIVE = np.iinfo(np.int64).max
 _LENGTH_BITS = 8
 
+# A lattice takes some three hundred bytes for each byte of its words.
+_LATTICE_BYTES = 1 << 19
+
 
 class PieceTrie(NamedTuple):
     """A byte trie, in which a node is the position of its parent and byte in ``arcs``."""
@@ -55,14 +62,27 @@ class PieceTrie(NamedTuple):
         return np.hstack([(start, start + length, piece) for start, length, piece in found])
 
 
-class Lattice:
-    """The words between ``bounds`` in ``data``. A node is a byte offset, and an edge is a piece.
+class BestPaths(NamedTuple):
+    """The ``pieces`` of all words in turn. Per word, its regret is how much the runner-up loses."""
 
-    Per word, it knows the best path (its ``scores``, and its stretch of ``pieces`` between the
-    ``piece_bounds``) and the ``regrets``: how much worse the second-best path is.
-    """
+    pieces: np.ndarray
+    n_pieces: np.ndarray
+    scores: np.ndarray
+    regrets: np.ndarray
+
+    @classmethod
+    def of(cls, trie: PieceTrie, words: pa.Array) -> Self:
+        """Solve any number of words, in lattices of bounded size."""
+        parts = list(text_chunks(words, _LATTICE_BYTES)) or [slice(0)]
+        solved = [Lattice(trie, words[part]).best for part in parts]
+        return cls(*map(np.concatenate, zip(*solved, strict=True)))
 
-    def __init__(self, trie: PieceTrie, data: np.ndarray, bounds: np.ndarray):
+
+class Lattice:
+    """Words laid end to end, and their ``best`` paths. A node is a byte offset, an edge a piece."""
+
+    def __init__(self, trie: PieceTrie, words: pa.Array):
+        data, bounds = utf8_bytes(words)
         start, end, piece = trie.occurrences(data, bounds)
         cuts = _unavoidable_nodes(start, end, len(data))
         origin = np.append(0, np.repeat(cuts[:-1], np.diff(cuts)))
@@ -79,8 +99,8 @@ class Lattice:
         self._bounds, self._start, self._piece = bounds, start, piece
 
         score = trie.scores[piece]
-        layers = np.split(nodes, np.flatnonzero(np.diff(depth[nodes], prepend=0)))[1:]
-        since_cut, last_length = self._viterbi(layers, score, end - start, start != origin[end])
+        source = np.where(start == origin[end], 0, start)
+        since_cut, last_length = _viterbi(source, score, end - start, firsts, nodes, depth)
         at_cuts = np.cumsum(since_cut[cuts[:-1]])
         forward = since_cut + np.append(0, np.repeat(at_cuts, np.diff(cuts)))
         self._slack = forward[end] - forward[start] - score
@@ -93,12 +113,14 @@ class Lattice:
         regret = np.full(len(origin), NO_ALTERNATIVE)
         np.minimum.at(regret, end[detours], self._slack[detours])
 
-        self.pieces = best_piece[on_path]
-        self.piece_bounds = np.cumsum(on_path)[bounds]
-        self.scores = np.diff(forward[bounds])
-        self.regrets = np.minimum.reduceat(regret, bounds[:-1] + 1)
+        self.best = BestPaths(
+            pieces=best_piece[on_path],
+            n_pieces=np.diff(np.cumsum(on_path)[bounds]),
+            scores=np.diff(forward[bounds]),
+            regrets=np.minimum.reduceat(regret, bounds[:-1] + 1),
+        )
 
-    def best_paths(self, words: list[int], count: int) -> Iterator[tuple[int, list[list[int]]]]:
+    def ranked_paths(self, words: list[int], count: int) -> Iterator[tuple[int, list[list[int]]]]:
         """Backward A* through these words in a row: each path's loss and its pieces per word.
 
         The priority of a partial path is its own score plus the forward score of the node it has
@@ -127,19 +149,33 @@ class Lattice:
         for edge in range(first, first + self._n_edges.item(node)):
             yield self._start.item(edge), self._piece.item(edge), self._slack.item(edge)
 
-    def _viterbi(
-        self, layers: list[np.ndarray], score: np.ndarray, length: np.ndarray, goes_on: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best score since the last cut, and the length of that path's last piece."""
-        # The length sits in the low bits: one maximum finds both, and the longer piece wins a tie.
-        gain, source = (score << _LENGTH_BITS) + length, self._start * goes_on
-        best = np.zeros(len(self._n_edges), np.int64)
-        for nodes in layers:
-            firsts = self._first_edge[nodes]
-            edges = slice(firsts[0], firsts[-1] + self._n_edges[nodes[-1]])
-            offers = (best[source[edges]] >> _LENGTH_BITS << _LENGTH_BITS) + gain[edges]
-            best[nodes] = np.maximum.reduceat(offers, firsts - firsts[0])
-        return np.divmod(best, 1 << _LENGTH_BITS)
+
+def _viterbi(
+    source: np.ndarray,
+    score: np.ndarray,
+    length: np.ndarray,
+    firsts: np.ndarray,
+    nodes: np.ndarray,
+    depth: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best score since the last cut, and the length of that path's last piece.
+
+    The edges into ``nodes`` begin at ``firsts``, and all nodes of one ``depth`` take one step.
+    """
+    # The length sits in the low bits: one maximum finds both, and the longer piece wins a tie.
+    gain, score_bits = (score << _LENGTH_BITS) + length, np.int64(-1 << _LENGTH_BITS)
+    layers = np.flatnonzero(np.diff(depth[nodes], prepend=0, append=-1))
+    edges = np.append(firsts, len(source))[layers]
+    in_layer = firsts - np.repeat(edges[:-1], np.diff(layers))
+    best = np.zeros(len(depth), np.int64)
+    for here, arriving in zip(_slices(layers), _slices(edges), strict=True):
+        offers = (best.take(source[arriving]) & score_bits) + gain[arriving]
+        best.put(nodes[here], np.maximum.reduceat(offers, in_layer[here]))
+    return np.divmod(best, 1 << _LENGTH_BITS)
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return itertools.starmap(slice, itertools.pairwise(bounds.tolist()))
 
 
 def _unavoidable_nodes(start: np.ndarray, end: np.ndarray, last_node: int) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Encoding texts into the N best sequences of SentencePiece ids, and decoding them again."""
 
+import itertools
 import os
-import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +23,13 @@ from trendlake.llm.batches import (
     to_structs,
     utf8_bytes,
 )
-from trendlake.llm.piece_lattice import NO_ALTERNATIVE, Lattice, PieceTrie
+from trendlake.llm.piece_lattice import NO_ALTERNATIVE, BestPaths, Lattice, PieceTrie
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _UNITS_PER_NAT = 1_000_000
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 2 << 20
 
 # Text that any of the usual normalisation rules would change.
 _NORMALISATION_PROBE = " ﬁ  A\t"
@@ -44,6 +45,7 @@ class PieceModel:
     """The ``trie`` of a vocabulary's pieces, their ``spellings``, and each text's ``prefix``."""
 
     trie: PieceTrie
+    joins: np.ndarray
     spellings: pa.Array
     prefix: str
 
@@ -51,9 +53,9 @@ class PieceModel:
     def load(cls, path: str | None = None) -> "PieceModel":
         """Read a model file, by default the one in the folder ``TOKENIZER_DIR``.
 
-        The model must be lossless: with byte fallback, no normalisation and no piece across words.
-        The scores of a unigram model are log-probabilities. Those of a BPE model are merge ranks
-        and become log-probabilities by Zipf's law, so the best path can differ from greedy merging.
+        The model must be lossless, with byte fallback and no normalisation. The scores of a unigram
+        model are log-probabilities. Those of a BPE model are merge ranks and become
+        log-probabilities by Zipf's law, so the best path can differ from greedy merging.
         """
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         model = SentencePieceProcessor(model_file=path)
@@ -66,9 +68,8 @@ class PieceModel:
         }
         normalised = model.normalize(_NORMALISATION_PROBE).replace(_SPACE_MARK, " ")
         prefix = normalised.removesuffix(_NORMALISATION_PROBE)
-        spans_words = any(re.search(b"[^ ] ", piece) for piece in pieces)
-        if model.unk_id() in byte_ids or prefix not in ("", " ") or spans_words:
-            raise ValueError(f"{path} is not a lossless model with pieces inside words")
+        if model.unk_id() in byte_ids or prefix not in ("", " "):
+            raise ValueError(f"{path} is not a lossless model")
 
         ids = list(pieces.values())
         own = _log_probabilities(np.array([model.get_score(id_) for id_ in ids]))
@@ -79,6 +80,7 @@ class PieceModel:
         spelled |= dict.fromkeys([model.unk_id(), len(model)], "�".encode())
         return cls(
             PieceTrie.of(pieces, byte_ids, np.rint(scores * _UNITS_PER_NAT).astype(np.int64)),
+            _joining_pairs(pieces),
             pa.array([spelled.get(id_, b"") for id_ in range(len(model) + 1)]),
             prefix,
         )
@@ -111,30 +113,37 @@ class PieceModel:
 
     def _encode(self, texts: pa.Array, n_best: int, alternatives_type: pa.DataType) -> pa.Array:
         vocabulary, words, text_bounds = self._words(texts)
-        lattice = Lattice(self.trie, *utf8_bytes(vocabulary))
-        n_pieces = np.diff(lattice.piece_bounds)[words]
+        best = BestPaths.of(self.trie, vocabulary)
+        n_pieces = best.n_pieces[words]
         id_bounds = bounds_of(n_pieces)
-        all_ids = lattice.pieces[ranges(lattice.piece_bounds[words], n_pieces)]
+        all_ids = best.pieces[ranges(bounds_of(best.n_pieces)[words], n_pieces)]
         ids = to_lists(all_ids, np.diff(id_bounds[text_bounds]))
-        alternatives = [
-            _alternatives(lattice, words[first:stop], id_bounds[first:stop], n_best)
-            for first, stop in zip(text_bounds[:-1], text_bounds[1:], strict=True)
-        ]
+        scores = np.diff(bounds_of(best.scores[words])[text_bounds])
+
+        doubts = _closest_calls(best.regrets[words], text_bounds, n_best - 1)
+        searched = np.unique(words[np.concatenate(doubts)])
+        lattice, alternatives = Lattice(self.trie, vocabulary.take(searched)), []
+        for places, first, score in zip(doubts, text_bounds[:-1], scores.tolist(), strict=True):
+            paths = lattice.ranked_paths(np.searchsorted(searched, words[places]).tolist(), n_best)
+            starts = (id_bounds[places] - id_bounds[first]).tolist()
+            alternatives.append(_runners_up(paths, starts, score) if starts else [])
         return to_structs(
             texts.is_null(),
             ids=ids,
-            score=np.diff(bounds_of(lattice.scores[words])[text_bounds]) / _UNITS_PER_NAT,
+            score=scores / _UNITS_PER_NAT,
             alternatives=pa.array(alternatives, alternatives_type),
             round_trip=pc.equal(self._decode(ids), texts.cast(pa.large_binary())),
         )
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct words with leading spaces, each word's number, and the texts' bounds."""
+        """The distinct words, each word's number, and the texts' bounds among the words.
+
+        A word ends between any two characters whose adjoining bytes no piece has side by side.
+        """
         prefixed = pc.binary_join_element_wise(self.prefix, texts, "")
         data, bounds = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, prefixed))
-        is_space = data == ord(" ")
         opens_word = np.zeros(len(data) + 1, bool)
-        opens_word[1:-1] = is_space[1:] & ~is_space[:-1]
+        opens_word[1:-1] = ~self.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         opens_word[bounds] = True
         cuts = np.flatnonzero(opens_word)
         words = binary_array(data, cuts).dictionary_encode()
@@ -177,25 +186,37 @@ def segmentations(encoded: Column) -> Column:
     return F.concat(F.array(best), F.transform(encoded["alternatives"], spelled_out))
 
 
-def _alternatives(lattice: Lattice, words: np.ndarray, id_starts: np.ndarray, n_best: int) -> list:
-    """The runners-up of one text, as scores and edits.
+def _closest_calls(regrets: np.ndarray, text_bounds: np.ndarray, count: int) -> list[np.ndarray]:
+    """For each text, the places of the ``count`` words whose second-best path loses least.
 
-    Only the ``n_best - 1`` words with the least regret need searching: a path that strays in any
-    other word is no better than the best path and the one detour in each of those.
+    Only these need searching for ``count`` runners-up: a path that strays in any other word is no
+    better than the one detour in each of them.
     """
-    regrets = lattice.regrets[words]
-    places = np.sort(np.argsort(regrets, kind="stable")[: n_best - 1])
-    places = places[regrets[places] < NO_ALTERNATIVE]
-    if not len(places):
-        return []
-    total, starts = int(lattice.scores[words].sum()), (id_starts[places] - id_starts[0]).tolist()
-    (_, best), *others = lattice.best_paths(words[places].tolist(), n_best)
+    found = []
+    for first, stop in itertools.pairwise(text_bounds.tolist()):
+        places = first + np.flatnonzero(regrets[first:stop] < NO_ALTERNATIVE)
+        found.append(np.sort(places[np.argsort(regrets[places], kind="stable")[:count]]))
+    return found
+
+
+def _runners_up(paths: Iterator[tuple], starts: list[int], best_score: int) -> list[tuple]:
+    """All paths but the first, as scores and edits of the words whose ids begin at ``starts``."""
+    (_, best), *others = paths
 
     def edits(path: list[list[int]]) -> list[tuple]:
         changes = zip(starts, best, path, strict=True)
         return [(start, len(old), new) for start, old, new in changes if new != old]
 
-    return [((total - loss) / _UNITS_PER_NAT, edits(path)) for loss, path in others]
+    return [((best_score - loss) / _UNITS_PER_NAT, edits(path)) for loss, path in others]
+
+
+def _joining_pairs(pieces: Iterable[bytes]) -> np.ndarray:
+    """Whether two bytes can stand side by side within a piece or a character."""
+    joins = np.zeros((256, 256), bool)
+    joins[:, 0x80:0xC0] = True
+    for pair in {pair for piece in pieces for pair in itertools.pairwise(piece)}:
+        joins[pair] = True
+    return joins
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
