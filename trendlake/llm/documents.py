@@ -20,9 +20,9 @@ def on_all_cores(docs: DataFrame) -> DataFrame:
     return spread_small_scan(docs, _SPREAD_BYTES_PER_CORE)
 
 
-def fold(folds: int) -> Column:
-    """A number below ``folds`` that depends on ``doc_id`` alone, to hold documents out."""
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def in_fold(number: int, folds: int) -> Column:
+    """Whether a checksum of ``doc_id`` puts a row into this fold; a null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(number)
 
 
 def identity() -> Column:

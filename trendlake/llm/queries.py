@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm import warc
 from trendlake.llm.decontamination import contamination
-from trendlake.llm.documents import fold, on_all_cores, read_table
+from trendlake.llm.documents import in_fold, on_all_cores, read_table
 from trendlake.llm.jaccard import jaccard_join
 from trendlake.llm.language import LanguageModel
 from trendlake.llm.line_dedup import dedup_lines
@@ -29,7 +29,7 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's languages, by a model that has not seen the quarter that is ``held_out``."""
-    docs, held_out = _documents(spark, tables_dir), fold(4) == 2
+    docs, held_out = _documents(spark, tables_dir), in_fold(2, folds=4)
     found = LanguageModel.fit(docs.where(~held_out)).identify("text")
     return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score", "found.mixture"
@@ -124,7 +124,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
 
 
 def _is_toxicity_test() -> Column:
-    return fold(5) == 0
+    return in_fold(0, folds=5)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
