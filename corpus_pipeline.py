@@ -6,6 +6,8 @@ given. Rows with a null id or a null or empty text pass every filter that has no
 a repeated row leaves the near-duplicate stage once, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.llm.decontamination import drop_contaminated
@@ -14,7 +16,8 @@ from trendlake.llm.jaccard import drop_near_duplicates
 from trendlake.llm.line_dedup import drop_repeated_lines
 from trendlake.llm.piece_model import PieceModel, encode_documents
 from trendlake.llm.queries import toxicity_model
-from trendlake.scratch import materialize
+from trendlake.scratch import materialize, scratch_scope
+from trendlake.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and store the token ids."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
