@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. Its task-side functions travel with the job,
-so executors need NumPy, pandas, PyArrow and xxhash, but no copy of the library.
+so executors need the same third-party packages, but no copy of this library.
 """
 
 import sys
