@@ -1,13 +1,16 @@
 """Connected components of an undirected graph, as joins and aggregations."""
 
 import itertools
+from collections.abc import Hashable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup
 from trendlake.operators.sizing import fits_broadcast
 from trendlake.scratch import materialize
+from trendlake.session import rows_per_task
 
 
 def both_ways(edges: DataFrame, *kept: str) -> DataFrame:
@@ -20,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Boegeholz, Brand and Todor, 2020): each vertex merges into the member
     of its neighbourhood with the smallest hash, under a new hash in every step. The graph shrinks
-    by a constant factor each time, so even a long chain needs only logarithmically many steps.
+    by a constant factor each time, so even a long chain needs only logarithmically many steps. The
+    last of them would be all overhead, so a small enough remainder is finished in one.
     """
     arcs, labels = both_ways(edges), None
     for step in itertools.count():
@@ -34,8 +38,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 labels = materialize(labels, "labels")
         contracted = _relabel(_relabel(arcs, "a", leaders), "b", leaders, key_source=arcs)
         arcs = materialize(contracted.where("a != b").distinct(), "arcs")
-        if arcs.isEmpty():
+        if (remaining := arcs.count()) == 0:
             return labels
+        if remaining <= rows_per_task(edges.sparkSession):
+            return _relabel(labels, "component", _final_leaders(arcs))
+
+
+def _final_leaders(arcs: DataFrame) -> DataFrame:
+    """Union-find over a remainder that is known to fit one task."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, columns = {}, None
+
+        def leader(vertex: Hashable) -> Hashable:
+            while (parent := parents.setdefault(vertex, vertex)) != vertex:
+                parents[vertex], vertex = parents[parent], parents[parent]
+            return vertex
+
+        for batch in batches:
+            columns = batch.schema
+            for a, b in zip(*batch.to_pydict().values(), strict=True):
+                parents[leader(a)] = leader(b)
+        if parents:
+            yield pa.record_batch([list(parents), list(map(leader, parents))], schema=columns)
+
+    return materialize(arcs.coalesce(1).mapInArrow(unite, arcs.schema), "leaders")
 
 
 def _hashed(vertex: str, step: int) -> Column:
