@@ -1,5 +1,6 @@
 """Maintenance touches only what it must, and doing it twice changes nothing."""
 
+import shutil
 from datetime import date, timedelta
 
 import pytest
@@ -100,6 +101,21 @@ def test_compaction_changes_no_row(spark, table, tmp_path, gb_stays_untouched):
     assert compaction.compact(table, max_files=2, target_bytes=1) == 0
 
 
+def test_a_stopped_compaction_loses_no_row(spark, table, tmp_path, monkeypatch):
+    def stop_half_way(*_):
+        shutil.rmtree(tmp_path / MARCH_US)
+        raise OSError("stopped")
+
+    table.append(with_fact_measures(chart_rows(spark, chart_row(video_id="v3"))))
+    rows = rows_of(table.read())
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(table, "_publish", stop_half_way)
+        compaction.compact(table)
+    compaction.compact(ParquetTable(spark, str(tmp_path), FACT_PARTITIONS))
+    assert_same_rows(table.read(), rows)
+    assert files_per_partition(tmp_path)[MARCH_US] == 1
+
+
 def test_compaction_keeps_the_columns_of_every_generation(spark, table, tmp_path):
     later = with_fact_measures(chart_rows(spark, chart_row(video_id="v3")))
     table.append(later.withColumnRenamed("dislikes", "shares"))

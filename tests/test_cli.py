@@ -12,7 +12,7 @@ from trendlake.cli import main
 from trendlake.query_index import QUERIES
 
 
-def test_a_day_in_the_life(spark, tmp_path, capsys):
+def test_a_day_in_the_life(spark, tmp_path, capsys, caplog):
     staging = tmp_path / "staging"
     staging.mkdir()
     chart = [landed_record(), landed_record(video_id="v2", title="hit", views="900000")]
@@ -29,6 +29,7 @@ def test_a_day_in_the_life(spark, tmp_path, capsys):
     main(["workflow", raw, processed, database])
     counts = json.loads(capsys.readouterr().out)["clean"]
     assert counts == {"new_files": 1, "raw_rows": 2, "cleaned_rows": 2, "merged_rows": 2}
+    assert all(f"{kind} schema: struct<" in caplog.text for kind in ("CSV", "JSON", "Enriched"))
     for command in (["backfill", raw], ["repair"], ["purge"], ["compact"], ["catalog", database]):
         main([*command, processed])
     main(["reports", processed, "--as-of=2024-03-02"])

@@ -1,10 +1,20 @@
 """Scratch tables lie in the shared checkpoint folder, and sessions do not leak their settings."""
 
+import subprocess
+import sys
 from pathlib import Path
 
 from trendlake.scratch import scratch_path, scratch_scope
 from trendlake.session import concurrently, rows_per_task, session_with
 
+LEAVE_A_TABLE = """
+import pathlib, sys
+from trendlake.scratch import scratch_path
+from trendlake.session import build_session
+spark = build_session({"spark.master": "local[1]", "spark.checkpoint.dir": sys.argv[1]})
+pathlib.Path(scratch_path(spark, "table")).write_text("rows")
+"""
+
 
 def test_a_scope_removes_its_own_tables_and_no_others(spark):
     def make_table() -> Path:
@@ -21,6 +31,15 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert outside.exists() and not any(path.exists() for path in inside)
 
 
+def test_tables_outside_any_scope_go_when_the_process_ends(tmp_path):
+    (tmp_path / "trendlake").mkdir()
+    (tmp_path / "trendlake" / "of-another-run").touch()
+    command = [sys.executable, "-c", LEAVE_A_TABLE, str(tmp_path)]
+    # The JVM shares the captured pipes, so this waits for it to end too.
+    subprocess.run(command, cwd=Path(__file__).parent.parent, capture_output=True, check=True)
+    assert [path.name for path in (tmp_path / "trendlake").iterdir()] == ["of-another-run"]
+
+
 def test_a_copied_session_inherits_settings_and_keeps_its_changes(spark, as_if_large):
     copy = session_with(spark, {"spark.sql.shuffle.partitions": 3})
     assert rows_per_task(copy) == rows_per_task(spark) == 20
