@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.joins import lookup
 from trendlake.operators.sizing import group_sizes, task_count
 from trendlake.scratch import materialize
+from trendlake.session import rows_per_task
 
 
 def in_pieces(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -27,5 +28,5 @@ def in_pieces(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
             .withColumn("piece", F.pmod(F.hash("piece"), "_pieces"))
             .drop("_pieces")
         )
-    tasks = task_count(rows.sparkSession, sizes.total, limit)
+    tasks = task_count(rows.sparkSession, sizes.total, max(limit, rows_per_task(rows.sparkSession)))
     return numbered.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trendlake.functions import csv_text, parsing
 from trendlake.operators.joins import lookup
 from trendlake.operators.pieces import in_pieces
-from trendlake.operators.sizing import spread_small_scan
+from trendlake.operators.sizing import spread_small_scan, task_count
 from trendlake.schemas import BINARY_FILE, INPUT_SCHEMAS, LANDED_FIELDS
 from trendlake.scratch import materialize
 from trendlake.session import concurrently, session_with
@@ -35,6 +35,7 @@ FILE_COLUMNS = "path string, length bigint, modificationTime timestamp"
 # Such a file cannot be split when it is read, so none is written longer than this.
 RECORDS_PER_FILE = 20_000
 
+_PROBES_PER_TASK = 2000
 _RECORD_SCHEMA = INPUT_SCHEMAS["landed_videos"]
 _SAFE_FOLDER_NAME = r"\A[A-Za-z0-9][A-Za-z0-9-]{0,63}\z"
 
@@ -69,6 +70,8 @@ class LandingZone:
         paths, hidden = self._paths("csv", files), [] if with_path else ["path"]
         if paths == []:
             return _no_rows(self.spark, "landed_videos").drop(*hidden)
+        if paths and len(paths) > _PROBES_PER_TASK:
+            files = files.repartition(task_count(self.spark, len(paths), _PROBES_PER_TASK))
         layouts = self._unusual_layouts(self.files("csv") if files is None else files)
         [last_needed] = layouts.agg(F.max(F.array_max("positions"))).first()
         reader = self._reading.read.format("csv").options(**_CSV_OPTIONS)

@@ -111,7 +111,7 @@ class ParquetTable:
         return self._write(rows, "append", "static", None)
 
     def replace_partitions(self, rows: DataFrame, layout: Layout | None = None) -> int:
-        """Replace the partitions that ``rows``, which come from elsewhere, fall into."""
+        """Replace the partitions that ``rows`` fall into. A stop may lose what they held before."""
         self.recover()
         return self._publish(self._with_stored_types(rows) if self.exists() else rows, layout)
 
