@@ -5,16 +5,17 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at a time. Its working arrays are some twenty times as large.
 CHUNK_BYTES = 4 << 20
 _BYTES_PER_ROW = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def slices_within(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -45,9 +46,28 @@ def map_texts(
             for chunk in text_chunks(texts, chunk_bytes):
                 yield function(texts[chunk]).cast(arrow_type)
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(F.make_valid_utf8(text))
 
 
+def map_batches(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own choice, have it send about one chunk at a time.
+
+    By default a batch of texts reaches 64 MB, of which the JVM and the worker each hold several
+    copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES * 15 // 16)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds between the texts. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from trendlake.llm.batches import (
     Batches,
     bounds_of,
+    map_batches,
     map_texts,
     owners_of,
     ranges,
@@ -157,7 +158,7 @@ def _count_ngrams(labelled: DataFrame, languages: list[str]) -> np.ndarray:
             seen = np.flatnonzero(own[1:]) + 1
             yield pa.record_batch({"cell": seen * len(languages) + index, "n": own[seen]})
 
-    partial = labelled.mapInArrow(count, "cell long, n long")
+    partial = map_batches(labelled, count, "cell long, n long")
     summed = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(_BUCKETS * len(languages))
     counts[summed["cell"].to_numpy()] = summed["n"].to_numpy()

@@ -21,6 +21,7 @@ from trendlake.llm.batches import (
     CHUNK_BYTES,
     Batches,
     bounds_of,
+    map_batches,
     owners_of,
     ranges,
     slices_within,
@@ -80,7 +81,7 @@ class PhraseIndex:
                 for chunk in text_chunks(batch["text"], segment_bytes):
                     yield pa.record_batch(_segment(batch[chunk]), schema=columns)
 
-        texts.mapInArrow(invert, schema).write.options(**_FILE_OPTIONS).parquet(path)
+        map_batches(texts, invert, schema).write.options(**_FILE_OPTIONS).parquet(path)
         return cls(docs.sparkSession, path)
 
     def search(
@@ -125,7 +126,7 @@ class PhraseIndex:
                 spans = [found for group in windows for found in postings.find(group, slop)]
                 yield pa.record_batch(_hits(segment, spans, item_ids), schema=columns)
 
-        return self.segments.mapInArrow(search, schema)
+        return map_batches(self.segments, search, schema)
 
 
 def _segment(chunk: pa.RecordBatch) -> dict:

@@ -21,6 +21,7 @@ from trendlake.llm.batches import (
     Batches,
     bounds_of,
     from_lists,
+    map_batches,
     owners_of,
     ranges,
     text_chunks,
@@ -67,7 +68,7 @@ def shared_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame
     numbered = texts.sortWithinPartitions("id", "text").select(
         F.monotonically_increasing_id().alias("row"), "id", F.make_valid_utf8("text").alias("text")
     )
-    totalled = numbered.mapInArrow(send, parcels).groupBy("bucket").applyInArrow(_total, parcels)
+    totalled = map_batches(numbered, send, parcels).groupBy("bucket").applyInArrow(_total, parcels)
     return totalled.groupBy("chunk").applyInArrow(receive, sets)
 
 

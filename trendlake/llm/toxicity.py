@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from trendlake.llm.batches import (
     Batches,
+    map_batches,
     map_texts,
     owners_of,
     text_chunks,
@@ -209,9 +210,9 @@ def _learn_insults(labelled: DataFrame) -> dict[str, float]:
     """
     # Linear counting. A full bitmap gives null, and then all uses count.
     contexts = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS)
+    texts = labelled.select("is_toxic", F.make_valid_utf8("text").alias("text"))
     words = materialize(
-        labelled.select("is_toxic", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(_tally, "word string, toxic long, clean long, contexts long")
+        map_batches(texts, _tally, "word string, toxic long, clean long, contexts long")
         .groupBy("word")
         .agg(F.least(F.sum("toxic"), contexts), F.sum("clean"), F.sum("toxic"))
         .toDF("word", "toxic", "clean", "toxic_uses"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trendlake.llm.batches import CHUNK_BYTES, Batches
+from trendlake.llm.batches import CHUNK_BYTES, Batches, map_batches
 from trendlake.sources.location import Location
 
 FILE_BYTES = 128 << 20
@@ -71,7 +71,7 @@ def write_records(groups: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
             file_system.move(draft, posixpath.join(base, name))
         return iter(())
 
-    written = groups.select("records").mapInArrow(write, "path string")
+    written = map_batches(groups.select("records"), write, "path string")
     written.write.format("noop").mode("append").save()
 
 
