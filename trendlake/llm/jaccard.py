@@ -26,7 +26,7 @@ def jaccard_join(
     """Link the documents whose shingle sets have ``percent`` of their union in common.
 
     Words are runs without ASCII white space, with A-Z lower-cased, and a shingle is ``width``
-    consecutive words; a shorter text is one shingle. Shingles are compared by 64-bit hash. Returns
+    consecutive words; a shorter text is one shingle. Shingles are compared by hash. Returns
     a row per input row: its ``key`` as ``doc_id``, ``n_shingles``, ``component_id`` (the least key
     that links lead to) and, with ``count_links``, ``n_links``. Counting has to verify every link
     among different near copies; without it, a large group is left alone once it is connected.

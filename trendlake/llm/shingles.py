@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from trendlake.llm.batches import (
     Batches,
+    binary_array,
     bounds_of,
     from_lists,
     map_batches,
@@ -27,22 +28,25 @@ from trendlake.llm.batches import (
     text_chunks,
     to_lists,
     to_structs,
+    utf8_bytes,
 )
 from trendlake.llm.words import WHITE_SPACE, split_words
 
+# A bucket gets about a million shingles, which 48 bits tell apart at any size of the corpus.
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+_EQUALLY_COMMON = 1_000_000_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # A handle is a position in the chunk's list of holders. That list and the chunk's documents ride
 # along in one extra parcel without shingles.
 _PARCELS = """
-    bucket long, chunk long, shingles array<long>, counts array<long>, handles array<int>,
+    bucket long, chunk long, shingles binary, counts array<int>, handles array<int>,
     documents array<struct<row: long, id: {id}, size: long>>, holders array<array<int>>"""
 _SETS = "row long, id {id}, size long, shared array<long>, anchor long, digest binary"
 
 
 def shared_shingles(texts: DataFrame, width: int, min_percent: int) -> DataFrame:
-    """Describe the set of 64-bit shingle hashes of each row of ``texts`` (``id``, ``text``).
+    """Describe the set of shingle hashes of each row of ``texts`` (``id``, ``text``).
 
     The result has the ``id``, a unique ``row`` number and the set's ``size``. If at least
     ``min_percent`` of the set also occurs elsewhere, it further has those ``shared`` shingles,
@@ -114,7 +118,7 @@ def _pack(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
     return {
         "bucket": np.append(xxhash.xxh32_intdigest(b"%d" % name) % buckets, addresses),
         "chunk": np.full(len(lengths), name),
-        "shingles": to_lists(shingles[order], lengths),
+        "shingles": _encoded(shingles[order], lengths),
         "counts": to_lists(counts[order], lengths),
         "handles": to_lists(handles[order], lengths),
         "documents": to_lists(documents, is_first * n_documents),
@@ -124,16 +128,32 @@ def _pack(chunk: pa.RecordBatch, width: int, buckets: int) -> dict:
 
 def _total(parcels: pa.Table) -> pa.Table:
     """A bucket's parcels with corpus-wide counts, and without the shingles that occur once."""
-    shingles, lengths = from_lists(parcels["shingles"])
+    shingles, lengths = _decoded(parcels)
     counts, handles = from_lists(parcels["counts"])[0], from_lists(parcels["handles"])[0]
     code = pd.factorize(shingles)[0]
-    totals = np.bincount(code, weights=counts).astype(np.int64)[code]
+    totals = np.bincount(code, weights=counts).clip(max=_EQUALLY_COMMON).astype(np.int32)[code]
     shared = totals > 1
     kept = np.bincount(owners_of(lengths)[shared], minlength=len(lengths))
-    for name, values in (("shingles", shingles), ("counts", totals), ("handles", handles)):
-        index = parcels.schema.get_field_index(name)
-        parcels = parcels.set_column(index, name, to_lists(values[shared], kept))
-    return parcels
+    replies = {
+        "shingles": _encoded(shingles[shared] - parcels["bucket"][0].as_py(), kept),
+        "counts": to_lists(totals[shared], kept),
+        "handles": to_lists(handles[shared], kept),
+    }
+    return pa.table({name: replies.get(name, parcels[name]) for name in parcels.column_names})
+
+
+def _encoded(hashes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The upper six bytes of each hash. Its bucket stands in for the rest."""
+    upper = hashes.astype("<i8").view("<u2").reshape(-1, 4)[:, 1:]
+    return binary_array(upper.flatten(), 6 * bounds_of(lengths)).cast(pa.binary())
+
+
+def _decoded(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each shingle of these parcels, and how many each parcel has."""
+    data, bounds = utf8_bytes(parcels["shingles"].combine_chunks())
+    hashes = np.pad(data.view("<u2").reshape(-1, 3), ((0, 0), (1, 0))).ravel().view("<i8")
+    lengths = np.diff(bounds) // 6
+    return hashes + np.repeat(parcels["bucket"].to_numpy(), lengths), lengths
 
 
 def _unpack(parcels: pa.Table, min_percent: int) -> dict:
@@ -142,7 +162,7 @@ def _unpack(parcels: pa.Table, min_percent: int) -> dict:
     holders = parcels["holders"].combine_chunks().flatten()
     rows, sizes = documents.field("row").to_numpy(), documents.field("size").to_numpy()
     document, copies = from_lists(holders.take(from_lists(parcels["handles"])[0]))
-    shingles = np.repeat(from_lists(parcels["shingles"])[0], copies)
+    shingles = np.repeat(_decoded(parcels)[0], copies)
     totals = np.repeat(from_lists(parcels["counts"])[0], copies)
 
     n_shared = np.bincount(document, minlength=len(sizes))
