@@ -60,6 +60,13 @@ def test_reading_chosen_files_opens_no_other(spark, raw):
     assert_same_rows(records.select("title"), [("{chosen}*.csv",)])
 
 
+def test_a_file_with_a_long_name_is_found_under_its_key(spark, raw):
+    name = f"{'long ' * 40}.csv"
+    land_file(raw, [landed_record()], name=name)
+    store = ObjectStore(LandingZone(spark, str(raw)))
+    assert_same_rows(store.find(store.keys()), [(f"csv/US/2024-03-15/{name}",) * 2])
+
+
 def test_no_object_key_leads_out_of_the_zone(spark, raw):
     regions = ["US", "../..", "_hidden", "a:b", "x.csv", "é" * 300]
     records = input_frame(spark, "landed_videos", [landed_record(region=x) for x in regions])

@@ -13,8 +13,9 @@ from trendlake.session import concurrently, session_with
 from trendlake.sources.landing import LandingZone, landing_day, path_below
 from trendlake.sources.text_files import find_files, write_text_files
 
-_NAME = r"[^/:\\\x00-\x1F._][^/:\\\x00-\x1F]{0,62}"
-_PLAIN_KEY = rf"\A(?!escaped/)(?!.*\.(csv|json)/){_NAME}(/{_NAME}){{0,15}}(?<=\.csv|\.json)\z"
+_NAME = r"[^/:\\\x00-\x1F._][^/:\\\x00-\x1F]*+"
+_LONGEST_NAME_BYTES = 240
+_PLAIN = rf"\A(?!escaped/)(?!.*\.(csv|json)/){_NAME}(/{_NAME}){{0,15}}(?<=\.csv|\.json)\z"
 _PART = r"(?<=\.csv|\.json)/[^/]+\z"
 
 
@@ -72,7 +73,9 @@ def _sourced(landed: DataFrame) -> DataFrame:
 def _place(key: Column) -> Column:
     """Where an object lies below the root of the zone."""
     folders = F.regexp_replace(F.hex(key), "(.{200})(?=.)", "$1/")
-    return F.when(key.rlike(_PLAIN_KEY), key).otherwise(F.format_string("escaped/%s-key", folders))
+    escaped = F.format_string("escaped/%s-key", folders)
+    fits = F.forall(F.split(key, "/"), lambda name: F.octet_length(name) <= _LONGEST_NAME_BYTES)
+    return F.when(fits & key.rlike(_PLAIN), key).otherwise(escaped)
 
 
 def _key(path: Column) -> Column:
