@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType, StructType
 Batches = Iterator[pa.RecordBatch]
 
 # The text that a task works on at a time. Its working arrays are some twenty times as large.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 64
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 

@@ -29,7 +29,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE_MARK = "▁"
 _UNITS_PER_NAT = 1_000_000
-_CHUNK_BYTES = 2 << 20
 
 # Text that any of the usual normalisation rules would change.
 _NORMALISATION_PROBE = " ﬁ  A\t"
@@ -96,9 +95,7 @@ class PieceModel:
         if n_best < 1:
             raise ValueError("n_best must be positive")
         alternatives = to_arrow_type(DataType.fromDDL(_ALTERNATIVES))
-        return map_texts(
-            lambda texts: self._encode(texts, n_best, alternatives), text, _ENCODED, _CHUNK_BYTES
-        )
+        return map_texts(lambda texts: self._encode(texts, n_best, alternatives), text, _ENCODED)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids; null for null.

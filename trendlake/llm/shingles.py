@@ -32,8 +32,8 @@ from trendlake.llm.batches import (
 )
 from trendlake.llm.words import WHITE_SPACE, split_words
 
-# A bucket gets about a million shingles, which 48 bits tell apart at any size of the corpus.
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+# A bucket gets under a million shingles, which 48 bits tell apart at any size of the corpus.
+_TEXT_BYTES_PER_BUCKET = 4 << 20
 _EQUALLY_COMMON = 1_000_000_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
