@@ -25,6 +25,12 @@ TOXIC = [
     "No, you IDIOT",
     "She said nothing. You are stupid.",
     "Du bist ein Trottel",
+    "Vous êtes un crétin",
+    "Ich werde dich töten",
+    "Je vais te tuer",
+    "Te voy a matar",
+    "I said you are an idiot",
+    "I told you, I will hurt you",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -35,6 +41,14 @@ HARMLESS = [
     "This is stupid.",
     "I am an idiot",
     "Thank you. Stupid weather today.",
+    "Ich werde dich nicht töten",
+    "Je ne vais pas te tuer",
+    "No te voy a matar",
+    "Vamos a matar el tiempo",
+    "You will kill the process",
+    "Er sagte: ich werde dich töten",
+    "I was told you are an idiot",
+    "She claimed I said you are an idiot",
 ]
 
 

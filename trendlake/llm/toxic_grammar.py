@@ -20,19 +20,22 @@ class Word(IntEnum):
     FILLER = 1
     PAUSE = 2
     TARGET = 3
-    NO_TARGET = 4
-    NEGATION = 5
-    REPORT = 6
-    INTENT = 7
-    HARM = 8
-    INSULT = 9
-    ABUSE = 10
-    THREAT = 11
+    OBJECT = 4
+    SPEAKER = 5
+    THING = 6
+    NEGATION = 7
+    REPORT = 8
+    INTENT = 9
+    HARM = 10
+    INSULT = 11
+    ABUSE = 12
+    THREAT = 13
 
 
 MATCHES = (Word.ABUSE, Word.THREAT)
 
-# The built-in lexicon, one line each for English, German, French and Spanish.
+# The built-in lexicon, one line each for English, German, French and Spanish. An object is a target
+# that stands before its verb, which English does not have.
 LEXICON = {
     Word.FILLER: """
         a an am are be being is was were so such very really just absolute complete total utter
@@ -41,14 +44,23 @@ LEXICON = {
         eres soy sois una muy""",
     Word.TARGET: """
         you you're your yourself yourselves he he's him she she's her they they're them
-        du dich dir dein deine euch
-        tu toi vous
+        du dein deine
+        tu toi
         tú usted vosotros""",
-    Word.NO_TARGET: """
-        i i'm myself it it's this that's
-        ich
-        je c'est
-        yo esto""",
+    Word.OBJECT: """
+        dich dir euch
+        te vous
+        te os""",
+    Word.SPEAKER: """
+        i i'm i've myself we
+        ich wir
+        je j'ai
+        yo nosotros""",
+    Word.THING: """
+        it it's this that's
+        dies
+        c'est
+        esto""",
     Word.NEGATION: """
         not no never nobody ain't aren't isn't wasn't weren't don't didn't won't wouldn't
         nicht kein keine nie niemals
@@ -66,9 +78,9 @@ LEXICON = {
         voy vamos""",
     Word.HARM: """
         kill murder hurt shoot stab strangle torture punch
-        töte erschieße
-        tuer frapper
-        matar golpear""",
+        töte töten erschieße erschießen umbringen
+        tuer tuerai frapper
+        matar mataré golpear""",
     Word.INSULT: """
         idiot idiots stupid moron morons imbecile dumb loser losers jerk scum pathetic worthless
         dummkopf vollidiot trottel
@@ -111,24 +123,42 @@ def _insult(after_insult: bool, word: Word) -> Arc:
     return False, word, 1.0
 
 
-def _threat(state: tuple[float, int, int], word: Word) -> Arc:
-    """Harm done to a target is a threat, and twice as grave if it is announced."""
-    gravity, intent, harm = state
-    if word == Word.TARGET and harm:
-        return (0.0, 0, 0), Word.THREAT, gravity
+class _Menace(NamedTuple):
+    """How far each part of a threat still reaches, and the gravity of harm that lacks a target."""
+
+    intent: int = 0
+    victim: int = 0
+    harm: int = 0
+    gravity: float = 0.0
+
+
+def _threat(state: _Menace, word: Word) -> Arc:
+    """Harm is a threat with a target after it or an object before it; twice so if announced.
+
+    Later transducers get an object as an ordinary target.
+    """
+    if word in (Word.TARGET, Word.OBJECT) and state.harm:
+        return _Menace(), Word.THREAT, state.gravity
     if word == Word.HARM:
-        return (3.0 if intent else 1.5, 0, _REACH), word, 1.0
+        gravity = 3.0 if state.intent else 1.5
+        if state.victim:
+            return _Menace(), Word.THREAT, gravity
+        return _Menace(harm=_REACH, gravity=gravity), word, 1.0
+    if word == Word.OBJECT:
+        return _Menace(state.intent, victim=_REACH), Word.TARGET, 1.0
     if word == Word.INTENT:
-        return (0.0, _REACH, 0), word, 1.0
-    harm = _faded(harm, word)
-    return (gravity if harm else 0.0, _faded(intent, word), harm), word, 1.0
+        return _Menace(_REACH, state.victim), word, 1.0
+    intent, victim, harm = (_faded(reach, word) for reach in state[:-1])
+    return _Menace(intent, victim, harm, state.gravity if harm else 0.0), word, 1.0
 
 
 def _target(state: tuple[float, int], word: Word) -> Arc:
     """Abuse weighs more if it is aimed at a person, and less if at oneself or a thing."""
     aim, reach = state
-    if word in (Word.TARGET, Word.THREAT, Word.NO_TARGET):
-        return (0.6 if word == Word.NO_TARGET else 2.5, _REACH), word, 1.0
+    if word in (Word.TARGET, Word.THREAT):
+        return (2.5, _REACH), word, 1.0
+    if word in (Word.SPEAKER, Word.THING):
+        return (0.6, _REACH), word, 1.0
     reach = _faded(reach, word)
     return (aim if reach else 1.0, reach), word, aim if word == Word.ABUSE else 1.0
 
@@ -140,18 +170,20 @@ def _negation(reach: int, word: Word) -> Arc:
     return _faded(reach, word), word, 0.05 if reach and word in MATCHES else 1.0
 
 
-def _reported_speech(is_reported: bool, word: Word) -> Arc:
-    """What follows a verb of saying is somebody else's abuse, to the end of the clause."""
+def _reported_speech(state: tuple[bool, bool], word: Word) -> Arc:
+    """What follows a verb of saying is somebody else's abuse, unless the speaker says it."""
+    is_reported, after_speaker = state
     weight = 0.15 if is_reported and word in MATCHES else 1.0
-    return is_reported or word == Word.REPORT, word, weight
+    is_reported = is_reported or (word == Word.REPORT and not after_speaker)
+    return (is_reported, word == Word.SPEAKER and not is_reported), word, weight
 
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer((0.0, 0, 0), _threat),
+    Transducer(_Menace(), _threat),
     Transducer((1.0, 0), _target),
     Transducer(0, _negation),
-    Transducer(False, _reported_speech),
+    Transducer((False, False), _reported_speech),
 )
 
 
@@ -166,11 +198,13 @@ class Grammar(NamedTuple):
     def compile(cls, cascade: tuple[Transducer, ...] = CASCADE) -> "Grammar":
         """Compose the cascade, numbering the states that can be reached; the start is 0."""
         machine = functools.reduce(compose, cascade)
-        states, arcs = [machine.start], []
+        states, numbers, arcs = [machine.start], {machine.start: 0}, []
         for state in states:
             arcs.append([machine.arc(state, word) for word in Word])
-            states.extend(dict.fromkeys(to for to, _, _ in arcs[-1] if to not in states))
-        numbers = {state: number for number, state in enumerate(states)}
+            for to, _, _ in arcs[-1]:
+                if to not in numbers:
+                    numbers[to] = len(states)
+                    states.append(to)
         return cls(
             [[numbers[to] for to, _, _ in row] for row in arcs],
             np.array([[weight * (word in MATCHES) for _, word, weight in row] for row in arcs]),
