@@ -37,9 +37,11 @@ def expected_rows(rows) -> list[tuple]:
 
 
 def record(kind: str, name: str, *linked: str, block: bytes = b"") -> bytes:
+    content = "application/http" if block.startswith(b"HTTP/") else "text/plain"
     links = "".join(f"WARC-Concurrent-To: <{other}>\r\n" for other in linked)
     head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <{name}>\r\n{links}"
-    return f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head += f"Content-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def test_the_query_on_real_and_odd_pages(spark, either_size, sample_dir, tmp_path):
@@ -113,6 +115,35 @@ def test_a_cut_file_is_reported(spark, tmp_path):
         records(read_records(spark, str(tmp_path)))
 
 
+def test_damaged_files_need_not_stop_the_others(spark, tmp_path):
+    # The damage is made up for the test.
+    last = record("response", "lost", block=b"0123456789")
+    (tmp_path / "cut.warc").write_bytes(record("response", "before") + last[:-8])
+    (tmp_path / "packed.warc.gz").write_bytes(gzip.compress(last)[:-30])
+    (tmp_path / "whole.warc").write_bytes(record("response", "whole"))
+    found = read_records(spark, str(tmp_path), strict=False).coalesce(1)
+    captures = assemble_captures(found).select("capture_id")
+    assert_same_rows(captures, [("<before>",), ("<whole>",)])
+    cut, packed = sorted(row["damage"] for row in records(found) if row["damage"])
+    assert "cut.warc: a block is cut short" in cut and "packed.warc.gz" in packed
+
+
+def test_chunked_bodies_are_joined(spark, tmp_path):
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
+    chunked = b"4\r\nab\r\n\r\nA;name=value\r\n0\r\n3456789\r\n0\r\nExpires: never\r\n\r\n"
+    payloads = {
+        head + chunked: b"ab\r\n0\r\n3456789",
+        head + b"0\r\n\r\n": b"",
+        head + b"<p>joined already": b"<p>joined already",
+        head + b"ff\r\ncut short": b"ff\r\ncut short",
+        b"HTTP/1.1 200 OK\r\nX-Transfer-Encoding: chunked\r\n\r\n" + chunked: chunked,
+    }
+    responses = [record("response", str(n), block=block) for n, block in enumerate(payloads)]
+    (tmp_path / "chunked.warc").write_bytes(b"".join(responses))
+    found = [row["payload"] for row in records(read_records(spark, str(tmp_path)))]
+    assert found == list(payloads.values())
+
+
 def test_no_pages(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).isEmpty()

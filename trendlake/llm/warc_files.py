@@ -29,7 +29,7 @@ FILE_BYTES = 128 << 20
 _RECORDS = """
     record_id string, record_type string, target_uri string, date string,
     concurrent_to array<string>, refers_to string, declared_digest string, http_head string,
-    payload_bytes long, payload_digest string, payload binary"""
+    payload_bytes long, payload_digest string, payload binary, damage string"""
 
 # The columns that repeat a header of the record, and that header's name.
 _FROM_HEADERS = {
@@ -41,9 +41,15 @@ _FROM_HEADERS = {
     "declared_digest": "warc-payload-digest",
 }
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n")
+_IS_CHUNKED = re.compile(r"\ntransfer-encoding:.*chunked", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,12})[ \t]*(?:;.*)?\r?\n")
 _BYTES_PER_RECORD = 1000
 
 
+class DamagedArchive(ValueError):
+    """A file could not be read to its end."""
+
+
 def write_records(groups: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
     """Write each row's ``records``, an array of serialised records, to files in a new ``folder``.
 
@@ -75,24 +81,34 @@ def write_records(groups: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     written.write.format("noop").mode("append").save()
 
 
-def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession, folder: str, payloads: bool = True, strict: bool = True
+) -> DataFrame:
     """One row for each record of the ``.warc`` and ``.warc.gz`` files below ``folder``.
 
-    The block of an HTTP record is split into ``http_head`` and ``payload``. ``payload_bytes`` and
-    ``payload_digest`` (base32 SHA-1) are measured, not copied from headers. Without ``payloads``,
-    only metadata records keep theirs. A damaged file raises an error that names it.
+    The block of an HTTP record is split into ``http_head`` and ``payload``, which is joined up if
+    it was sent in chunks. ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are measured, not
+    copied from headers. Without ``payloads``, only metadata records keep theirs.
+
+    A damaged file raises an error that names it. Unless ``strict``, it instead gives the records
+    read until then, and one row that has nothing but that error's text as ``damage``.
     """
     columns = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def read(batches: Batches) -> Batches:
         rows, held = [], 0
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
-            for headers, block in _records_in(uri):
-                rows.append(_as_row(headers, block, payloads))
-                held += len(block) + _BYTES_PER_RECORD
-                if held >= CHUNK_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, columns)
-                    rows, held = [], 0
+            try:
+                for headers, block in _records_in(uri):
+                    rows.append(_as_row(headers, block, payloads))
+                    held += len(block) + _BYTES_PER_RECORD
+                    if held >= CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, columns)
+                        rows, held = [], 0
+            except DamagedArchive as error:
+                if strict:
+                    raise
+                rows.append({"damage": str(error)})
         yield pa.RecordBatch.from_pylist(rows, columns)
 
     files = spark.read.format("binaryFile").load(
@@ -118,7 +134,7 @@ def _records_in(uri: str) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
                 elif line.strip():
                     raise ValueError("there is data between two records")
         except (OSError, ValueError) as error:
-            raise ValueError(f"Cannot read the archive {uri}: {error}") from error
+            raise DamagedArchive(f"Cannot read the archive {uri}: {error}") from error
 
 
 def _read_headers(stream: BufferedReader) -> list[tuple[str, str]]:
@@ -134,12 +150,25 @@ def _read_headers(stream: BufferedReader) -> list[tuple[str, str]]:
     return headers
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body. One that is cut short or joined already stays as it is."""
+    chunks, end = [], 0
+    while size := _CHUNK_SIZE.match(body, end):
+        if not (length := int(size[1], 16)):
+            return b"".join(chunks)
+        end = size.end() + length
+        chunks.append(body[size.end() : end])
+    return body
+
+
 def _as_row(headers: list[tuple[str, str]], block: bytes, with_payload: bool) -> dict:
     named, head, payload = dict(headers), None, block
     if named.get("content-type", "").startswith("application/http"):
         end = _END_OF_HTTP_HEAD.search(block)
         head = block[: end.start() if end else None].decode(errors="replace")
         payload = block[end.end() :] if end else b""
+        if _IS_CHUNKED.search(head):
+            payload = _joined_chunks(payload)
     return {column: named.get(name) for column, name in _FROM_HEADERS.items()} | {
         "concurrent_to": [value for name, value in headers if name == "warc-concurrent-to"],
         "http_head": head,
