@@ -63,6 +63,15 @@ def test_a_group_split_over_many_tiles_loses_no_link(spark, as_if_large):
     assert_same_rows(joined, brute_force(texts))
 
 
+def test_shingles_that_many_families_announce_lose_no_link(spark):
+    rng = random.Random(3)
+    texts = [" ".join(prose(rng, rng.randint(6, 14), vocabulary=24)) for _ in range(250)]
+    expected = brute_force(texts, width=1, percent=50)
+    assert sum(n_links for *_, n_links in expected) > len(texts)
+    joined = jaccard_join(documents(spark, enumerate(texts)), 1, 50, tile_weight=600)
+    assert_same_rows(joined, expected)
+
+
 def test_groups_are_the_same_without_counting_links(spark):
     texts = families(2)
     joined = jaccard_join(documents(spark, enumerate(texts)), count_links=False, tile_weight=1500)

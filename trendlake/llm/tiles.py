@@ -95,11 +95,7 @@ class Tiles:
                 F.max("piece").alias("last"),
             )
         )
-        may_link = F.expr("""
-            guest.shingle = host.shingle AND host.site < guest.site
-            AND guest.size <= host.reach AND host.size <= guest.reach""")
-        pairs = announced.alias("guest").join(announced.alias("host"), may_link)
-        abroad = pairs.select("guest.family", "guest.load", "host.site", "host.first", "host.last")
+        abroad = self._sites_to_visit(materialize(announced, "announced"))
         split = self._families.where("pieces > 1 AND NOT is_connected")
         pieces = F.explode(F.sequence("first", "last")).alias("host_piece")
         before = Window.partitionBy(*_HOST).orderBy("family")
@@ -110,6 +106,29 @@ class Tiles:
             .withColumn("arrived", F.sum("load").over(before) - F.col("load"))
         )
 
+    def _sites_to_visit(self, announced: DataFrame) -> DataFrame:
+        """Each family with the lower sites, and their pieces, that announce a shingle as it does.
+
+        A site speaks once for all its families. Where many announce one shingle, families and sites
+        are cut into blocks, and each two blocks meet under a key of their own.
+        """
+        blocks = F.ceil(F.count("*") * GROUPS / self._tile_weight).alias("blocks")
+        is_scattered = (F.min("site") < F.max("site")).alias("is_scattered")
+        crowds = announced.groupBy("shingle").agg(blocks, is_scattered).where("is_scattered")
+        scattered = lookup(announced, materialize(crowds, "crowds"), ["shingle"], "inner")
+        sites = scattered.groupBy("shingle", "blocks", "site").agg(
+            *(F.min(name).alias(name) for name in ("size", "first")),
+            *(F.max(name).alias(name) for name in ("reach", "last")),
+        )
+        guests = _in_blocks(scattered, "family", "guest_block", "host_block").alias("guest")
+        hosts = _in_blocks(sites, "site", "host_block", "guest_block").alias("host")
+        return (
+            guests.join(hosts.hint("merge"), ["shingle", "guest_block", "host_block"])
+            .where("host.site < guest.site")
+            .where("guest.size <= host.reach AND host.size <= guest.reach")
+            .select("guest.family", "guest.load", "host.site", "host.first", "host.last")
+        )
+
     def _search(self, residents: DataFrame, guests: DataFrame) -> DataFrame:
         percent, carried = self._percent, [*_HOST, "shift", "vertex", "copies", "size", "shared"]
 
@@ -130,6 +149,12 @@ class Tiles:
         return points.withColumns({"host_site": F.col("site"), "host_piece": F.col("piece")})
 
 
+def _in_blocks(rows: DataFrame, member: str, own: str, other: str) -> DataFrame:
+    """Put each ``member`` into one of its ``blocks``, once for every block of the other side."""
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    return rows.withColumn(own, F.pmod(F.xxhash64(member), "blocks")).withColumn(other, every_block)
+
+
 def _search_tile(meeting: pa.Table, percent: int) -> pa.Table:
     """Each linked vertex with the documents it links to here, and the ``root`` of its tree."""
     n_residents = len(meeting) - pc.sum(meeting["is_guest"]).as_py()
