@@ -105,12 +105,11 @@ class PhraseIndex:
         blocks = math.ceil((text_bytes or 1) / block_bytes)
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
         hits = [self._search_block(items.where(block == n), width, slop) for n in range(blocks)]
-        return (
-            union_all(*hits)
-            .groupBy("row", "doc_id", "n_words")
-            .agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
-            .drop("row")
-        )
+        found = union_all(*hits)
+        if blocks > 1:
+            of_all_blocks = F.flatten(F.collect_list("matches")).alias("matches")
+            found = found.groupBy("row", "doc_id", "n_words").agg(of_all_blocks)
+        return found.select("doc_id", "n_words", F.sort_array("matches").alias("matches"))
 
     def _search_block(self, items: DataFrame, width: int, slop: int) -> DataFrame:
         id_type = self.segments.schema["ids"].dataType.elementType.simpleString()
