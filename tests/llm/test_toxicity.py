@@ -5,6 +5,7 @@ The abusive sentences in this file are made up for the test.
 
 import random
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from tests.support.compare import assert_same_rows
 from tests.support.frames import evaluate, frame
 from trendlake.llm.queries import document_toxicity
 from trendlake.llm.toxic_grammar import CASCADE, MATCHES, Grammar, Word
-from trendlake.llm.toxicity import ToxicityModel
+from trendlake.llm.toxicity import ToxicityModel, _count_contexts
 
 LABELS = "doc_id long, toxic int"
 
@@ -56,6 +57,16 @@ def scores(spark, model: ToxicityModel, texts) -> list[float]:
     return evaluate(spark, model.score(model.analyse("text")), texts)
 
 
+def learned(spark, toxic: list[list[str]], clean: list[list[str]]) -> dict[str, float]:
+    docs = documents(spark, enumerate(map(" ".join, toxic + clean))).repartition(4)
+    labels = [(n, int(n < len(toxic))) for n in range(len(toxic + clean))]
+    return ToxicityModel.fit(docs, frame(spark, LABELS, labels)).insults
+
+
+def amid_prose(rng: random.Random, word: str, n_texts: int) -> list[list[str]]:
+    return [[*prose(rng, 3, 300), word, *prose(rng, 3, 300)] for _ in range(n_texts)]
+
+
 def test_the_grammar_decides_what_the_same_words_mean(spark):
     found = scores(spark, ToxicityModel(), TOXIC + HARMLESS)
     rejected = [text for text, score in zip(TOXIC + HARMLESS, found, strict=True) if score >= 0.5]
@@ -110,6 +121,33 @@ def test_copies_of_a_toxic_text_do_not_make_its_other_words_insults(spark):
     assert aimed >= 0.5 > negated
 
 
+def test_copies_count_once_for_a_word_with_many_toxic_contexts(spark):
+    rng = random.Random(2)
+    toxic = amid_prose(rng, "tree", 700) + amid_prose(rng, "zorg", 30) + [["zorg", "tree"]]
+    clean = amid_prose(rng, "tree", 4500)
+    with_copies = learned(spark, toxic + [toxic[-1]] * 20_000, clean)
+    assert set(with_copies) == {"zorg"}
+    assert with_copies == learned(spark, toxic, clean)
+
+
+def test_copies_of_a_clean_text_do_not_clear_an_insult(spark):
+    rng = random.Random(3)
+    clean = amid_prose(rng, "tree", 500) + [["planet", "zorg"]] * 500
+    assert set(learned(spark, amid_prose(rng, "zorg", 30), clean)) == {"zorg"}
+
+
+def test_contexts_are_counted_exactly_across_partitions(spark):
+    rng, seen = random.Random(5), defaultdict(lambda: (set(), set()))
+    texts = [(n % 3 == 0, prose(rng, n % 40, vocabulary=50)) for n in range(3000)]
+    for is_toxic, words in texts:
+        for before, word, after in zip([None, *words], words, [*words[1:], None], strict=False):
+            seen[word][is_toxic].add((before, after))
+    rows = [(is_toxic, " ".join(words)) for is_toxic, words in texts] + [(True, "'"), (True, None)]
+    labelled = frame(spark, "is_toxic boolean, text string", rows * 2).repartition(5)
+    expected = [(word, len(toxic), len(clean)) for word, (clean, toxic) in seen.items()]
+    assert_same_rows(_count_contexts(labelled), [*expected, ("", 1, 0)])
+
+
 def test_rare_forms_of_an_insult_are_learned_by_their_stem(spark):
     clean = [prose(random.Random(seed), 30, vocabulary=300) for seed in range(200)]
     toxic = [[f"grumb{number}", *words] for number, words in enumerate(clean[:20])]

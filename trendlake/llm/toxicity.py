@@ -38,9 +38,14 @@ _PAUSES = b",:()"
 # A learned insult is mostly used in toxic texts, and more so than chance would explain.
 _MIN_TOXIC_SHARE = 0.6
 _MIN_CONFIDENCE = 0.2
-_CONTEXT_BITS = 64
 _STEM_LETTERS = 5
 
+# Contexts are shuffled in parcels, by bucket. A word has several, so that tasks share a common one.
+_BUCKETS = 4096
+_BUCKETS_PER_WORD = 8
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_PARCELS = "bucket long, is_toxic boolean, words string, contexts array<long>"
+
 _ANALYSIS = """
     struct<n_words: long, weight: double,
            clauses: array<struct<start: int, end: int, is_threat: boolean, weight: double>>>"""
@@ -176,49 +181,63 @@ def _analyse(texts: pa.Array, lexicon: _Lexicon, grammar: Grammar) -> pa.Array:
     )
 
 
-def _tally(batches: Batches) -> Batches:
-    """Per chunk and word: its uses in toxic and in clean texts, and a bitmap of toxic contexts."""
+def _parcels(batches: Batches) -> Batches:
+    """Per chunk, bucket and label: the distinct pairs of a word and a hash of its two neighbours.
+
+    The ``words`` are joined by spaces, one for each of the ``contexts``.
+    """
     for batch in batches:
         for chunk in text_chunks(batch["text"]):
             words = _words(_plain(batch["text"][chunk]))
             labels = batch["is_toxic"][chunk].to_numpy(zero_copy_only=False)
-            toxic = np.flatnonzero(np.repeat(labels, words.per_text))
             # A gap between texts keeps a context from reaching into the neighbouring row.
             place = np.arange(len(words.codes)) + owners_of(words.per_text) + 1
             spaced = np.zeros(len(words.codes) + len(labels) + 1, np.uint64)
-            spaced[place[toxic]] = words.hashes(toxic)
-            context = spaced[place[toxic] - 1] + (spaced[place[toxic] + 1] >> 8)
-            contexts = np.zeros(len(words.vocabulary), np.uint64)
-            np.bitwise_or.at(contexts, words.codes[toxic], 1 << context % _CONTEXT_BITS)
-            n_toxic = np.bincount(words.codes[toxic], minlength=len(contexts))
+            spaced[place] = words.hashes()
+            context = (spaced[place - 1] * _ODD_MULTIPLIER + spaced[place + 1]).view(np.int64)
+            bucket = (spaced[place].view(np.int64) + context % _BUCKETS_PER_WORD) % _BUCKETS
+            parcel = 2 * bucket + np.repeat(labels, words.per_text)
+
+            key = parcel * len(words.vocabulary) + words.codes
+            order = np.lexsort((context, key))
+            changes = np.diff(key[order], prepend=-1) | np.diff(context[order], prepend=0)
+            distinct = order[changes != 0]
+            parcels, lengths = np.unique(parcel[distinct], return_counts=True)
+            spellings = to_lists(words.vocabulary.take(words.codes[distinct]), lengths)
             yield pa.record_batch(
                 {
-                    "word": words.vocabulary,
-                    "toxic": n_toxic,
-                    "clean": np.bincount(words.codes) - n_toxic,
-                    "contexts": contexts.view(np.int64),
+                    "bucket": parcels // 2,
+                    "is_toxic": parcels % 2 == 1,
+                    "words": pc.binary_join(spellings, " "),
+                    "contexts": to_lists(context[distinct], lengths),
                 }
             )
 
 
+def _count_contexts(labelled: DataFrame) -> DataFrame:
+    """Each ``word`` with its number of distinct contexts in ``toxic`` and in ``clean`` texts."""
+    texts = labelled.select("is_toxic", F.make_valid_utf8("text").alias("text"))
+    pairs, is_toxic = F.inline(F.arrays_zip(F.split("words", " "), "contexts")), F.col("is_toxic")
+    # Equal pairs share a bucket, so they meet without a second shuffle.
+    return (
+        map_batches(texts, _parcels, _PARCELS)
+        .repartition("bucket")
+        .select("bucket", "is_toxic", pairs.alias("word", "context"))
+        .distinct()
+        .groupBy("word")
+        .agg(F.count_if(is_toxic).alias("toxic"), F.count_if(~is_toxic).alias("clean"))
+    )
+
+
 def _learn_insults(labelled: DataFrame) -> dict[str, float]:
     """The words and stems that mark toxic texts, each with the confidence that this is no accident.
 
-    A word's toxic uses count once for each distinct pair of neighbours, so that the copies of one
-    toxic text do not turn all its rare words into insults. Words that are too rare to prove
-    anything alone pool their uses by stem.
+    A word's uses, toxic or clean, count once for each distinct pair of neighbours, so that the
+    copies of one text neither turn its words into insults nor clear them. Words that are too rare
+    to prove anything alone pool their uses by stem.
     """
-    # Linear counting. A full bitmap gives null, and then all uses count.
-    contexts = -_CONTEXT_BITS * F.log(1 - F.bit_count(F.bit_or("contexts")) / _CONTEXT_BITS)
-    texts = labelled.select("is_toxic", F.make_valid_utf8("text").alias("text"))
-    words = materialize(
-        map_batches(texts, _tally, "word string, toxic long, clean long, contexts long")
-        .groupBy("word")
-        .agg(F.least(F.sum("toxic"), contexts), F.sum("clean"), F.sum("toxic"))
-        .toDF("word", "toxic", "clean", "toxic_uses"),
-        "word-tallies",
-    )
-    n_words, n_toxic, n_clean = words.agg(F.count("*"), F.sum("toxic_uses"), F.sum("clean")).first()
+    words = materialize(_count_contexts(labelled), "word-tallies")
+    n_words, n_toxic, n_clean = words.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
     if not n_toxic or not n_clean:
         return {}
     confidence = _confidence(n_toxic / (n_toxic + n_clean), n_words).alias("confidence")
