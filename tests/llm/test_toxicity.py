@@ -32,6 +32,11 @@ TOXIC = [
     "Te voy a matar",
     "I said you are an idiot",
     "I told you, I will hurt you",
+    "I will kill all of you",
+    "I will kill every one of you",
+    "I will kill each and every one of you",
+    "Voy a matar a cada uno de vosotros",
+    "Vamos a matar el tiempo y luego te voy a matar",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -50,6 +55,8 @@ HARMLESS = [
     "Er sagte: ich werde dich töten",
     "I was told you are an idiot",
     "She claimed I said you are an idiot",
+    "I will never hurt any one of you",
+    "I will kill the process for you",
 ]
 
 
@@ -83,6 +90,18 @@ def test_matched_clauses_are_reported(spark):
     ]
 
 
+def test_harm_reaches_its_target_up_to_the_next_pause(spark):
+    weights = {
+        "I will hurt little you": 3.0,
+        "I will hurt poor little you": 1.5,
+        f"I will hurt {'poor ' * 50} you": 0.375,
+        f"I will never hurt {'poor ' * 50} you": 0.375 * 0.05,
+        "I will kill the process, you know": 0.0,
+    }
+    found = evaluate(spark, ToxicityModel().analyse("text")["weight"], weights)
+    assert found == pytest.approx(list(weights.values()))
+
+
 def test_the_composed_machine_equals_its_transducers_in_turn():
     words = random.Random(0).choices(list(Word)[: Word.ABUSE], k=3000)
     opens, expected = np.arange(len(words)) % 10 == 0, []

@@ -35,13 +35,18 @@ class Word(IntEnum):
 MATCHES = (Word.ABUSE, Word.THREAT)
 
 # The built-in lexicon, one line each for English, German, French and Spanish. An object is a target
-# that stands before its verb, which English does not have.
+# that stands before its verb, which English does not have. Fillers have four more lines, for
+# quantifiers and partitives.
 LEXICON = {
     Word.FILLER: """
         a an am are be being is was were so such very really just absolute complete total utter
         bin bist ist seid ein eine sehr
         es est suis êtes un une très
-        eres soy sois una muy""",
+        eres soy sois una muy
+        all any both each every one some most rest of
+        alle beide jeden jede von
+        tous toutes chacun chacune de d'entre
+        todos todas ambos cada uno de""",
     Word.TARGET: """
         you you're your yourself yourselves he he's him she she's her they they're them
         du dein deine
@@ -91,6 +96,10 @@ LEXICON = {
 # A word's influence passes over fillers, and ends at a pause or at the second word of no class.
 _REACH = 2
 
+# Harm alone reaches further: its weight by the words of no class before its target. The last weight
+# holds for any greater distance.
+_HARM_FADING = (1.0, 1.0, 0.5, 0.25, 0.125)
+
 Arc = tuple[Hashable, Word, float]
 
 
@@ -124,32 +133,39 @@ def _insult(after_insult: bool, word: Word) -> Arc:
 
 
 class _Menace(NamedTuple):
-    """How far each part of a threat still reaches, and the gravity of harm that lacks a target."""
+    """How far intent and victim still reach, and the distance and gravity of harm without aim."""
 
     intent: int = 0
     victim: int = 0
-    harm: int = 0
+    distance: int = 0
     gravity: float = 0.0
 
 
 def _threat(state: _Menace, word: Word) -> Arc:
     """Harm is a threat with a target after it or an object before it; twice so if announced.
 
+    The target may come anywhere before the next pause or announcement, and counts less from afar.
     Later transducers get an object as an ordinary target.
     """
-    if word in (Word.TARGET, Word.OBJECT) and state.harm:
-        return _Menace(), Word.THREAT, state.gravity
+    if word in (Word.TARGET, Word.OBJECT) and state.gravity:
+        # A distant object may just as well belong to the next verb.
+        victim = _REACH if word == Word.OBJECT and state.distance >= _REACH else 0
+        return _Menace(victim=victim), Word.THREAT, state.gravity * _HARM_FADING[state.distance]
     if word == Word.HARM:
         gravity = 3.0 if state.intent else 1.5
         if state.victim:
             return _Menace(), Word.THREAT, gravity
-        return _Menace(harm=_REACH, gravity=gravity), word, 1.0
+        return _Menace(gravity=gravity), word, 1.0
     if word == Word.OBJECT:
         return _Menace(state.intent, victim=_REACH), Word.TARGET, 1.0
     if word == Word.INTENT:
         return _Menace(_REACH, state.victim), word, 1.0
-    intent, victim, harm = (_faded(reach, word) for reach in state[:-1])
-    return _Menace(intent, victim, harm, state.gravity if harm else 0.0), word, 1.0
+    if word == Word.PAUSE:
+        return _Menace(), word, 1.0
+    if state.gravity:
+        distance = min(state.distance + (word == Word.OTHER), len(_HARM_FADING) - 1)
+        return state._replace(distance=distance), word, 1.0
+    return _Menace(_faded(state.intent, word), _faded(state.victim, word)), word, 1.0
 
 
 def _target(state: tuple[float, int], word: Word) -> Arc:
@@ -163,11 +179,14 @@ def _target(state: tuple[float, int], word: Word) -> Arc:
     return (aim if reach else 1.0, reach), word, aim if word == Word.ABUSE else 1.0
 
 
-def _negation(reach: int, word: Word) -> Arc:
-    """A negated match hardly counts."""
-    if word == Word.NEGATION:
-        return _REACH, word, 1.0
-    return _faded(reach, word), word, 0.05 if reach and word in MATCHES else 1.0
+def _negation(state: tuple[int, bool], word: Word) -> Arc:
+    """A negated match hardly counts, and negated harm stays so however far away its target is."""
+    reach, harm_is_negated = state
+    is_negated = (reach and word in MATCHES) or (harm_is_negated and word == Word.THREAT)
+    if word in (Word.HARM, Word.THREAT, Word.INTENT, Word.PAUSE):
+        harm_is_negated = word == Word.HARM and reach > 0
+    reach = _REACH if word == Word.NEGATION else _faded(reach, word)
+    return (reach, harm_is_negated), word, 0.05 if is_negated else 1.0
 
 
 def _reported_speech(state: tuple[bool, bool], word: Word) -> Arc:
@@ -182,7 +201,7 @@ CASCADE = (
     Transducer(False, _insult),
     Transducer(_Menace(), _threat),
     Transducer((1.0, 0), _target),
-    Transducer(0, _negation),
+    Transducer((0, False), _negation),
     Transducer((False, False), _reported_speech),
 )
 
