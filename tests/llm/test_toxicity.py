@@ -177,6 +177,13 @@ def test_rare_forms_of_an_insult_are_learned_by_their_stem(spark):
     assert unseen_form >= 0.5 > other_word
 
 
+def test_every_insult_of_a_large_vocabulary_is_kept(spark):
+    rng, insults = random.Random(4), [f"z{number}" for number in range(51_000)]
+    toxic = [rng.sample(insults, len(insults)) for _ in range(9)]
+    clean = [prose(rng, 51_000, vocabulary=1000) for _ in range(10)]
+    assert len(learned(spark, toxic, clean).keys() & insults) == len(insults)
+
+
 def test_odd_rows_stay_and_long_texts_are_read_to_the_end(spark):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (1, "fine"), (1, "fine")]
     docs = documents(spark, [*clean, (None, TOXIC[0]), (1, f"{LONG_TEXT} {' '.join(TOXIC)}")])

@@ -29,7 +29,6 @@ from trendlake.llm.words import NOT_ALPHANUMERIC, Words, is_among, split_words
 from trendlake.scratch import materialize
 
 MAX_LABELLED = 200_000
-MAX_LEARNED_WORDS = 50_000
 
 _SEPARATORS = NOT_ALPHANUMERIC.replace(b"'", b"")
 _CLAUSE_ENDS = b".!?;\n"
@@ -71,6 +70,7 @@ class ToxicityModel:
 
         At most ``max_labelled`` labels are used, chosen by a hash of the id, which bounds their
         broadcast. Null ids and labels are skipped, and an id labelled both ways counts as toxic.
+        Every word and stem that these texts show to be an insult is kept, however many there are.
         """
         sample = (
             labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
@@ -247,8 +247,7 @@ def _learn_insults(labelled: DataFrame) -> dict[str, float]:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
     learned = words.select("word", confidence).union(stems.select("word", confidence))
-    best = learned.where(F.col("confidence") >= _MIN_CONFIDENCE).sort(F.desc("confidence"), "word")
-    return dict(best.limit(MAX_LEARNED_WORDS).collect())
+    return dict(sorted(learned.where(F.col("confidence") >= _MIN_CONFIDENCE).collect()))
 
 
 def _confidence(base_rate: float, n_words: int) -> Column:
