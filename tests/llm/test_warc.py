@@ -11,7 +11,13 @@ from tests.llm.corpus import ODD_TEXTS, by_id, records, stored
 from tests.support.compare import assert_same_rows
 from tests.support.frames import frame
 from trendlake.llm.queries import archived_pages
-from trendlake.llm.warc import assemble_captures, resolve_revisits, write_pages
+from trendlake.llm.warc import (
+    assemble_captures,
+    resolve_revisits,
+    with_bodies,
+    without_bodies,
+    write_pages,
+)
 from trendlake.llm.warc_files import read_records
 
 PAGES = "page_id long, url string, html string, payload string, name string"
@@ -53,6 +59,30 @@ def test_the_query_on_real_and_odd_pages(spark, either_size, sample_dir, tmp_pat
     assert_same_rows(archived_pages(spark, str(tmp_path)).drop("capture"), expected_rows(rows))
 
 
+def test_the_query_returns_the_body_of_every_page(spark, tmp_path):
+    texts = [*ODD_TEXTS, "large " * 500_000, FORGED_PAGE, "word"]
+    rows = [(number, "u", html) for number, html in enumerate(texts)]
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = by_id(archived_pages(spark, str(tmp_path)), "page_id")
+    for number, html in enumerate(texts):
+        holder = found.get(found[number]["refers_to"], found[number])
+        assert holder["capture"]["response"]["payload"] == (html or "").encode()
+        assert found[number]["capture"]["request"]["payload"] == b""
+
+
+def test_bodies_can_be_fetched_after_the_assembly(spark, tmp_path):
+    twice = record("response", "r1", block=b"HTTP/1.1 200 OK\r\n\r\none")
+    others = [record("request", "lost"), record("resource", "r2", block=b"two"), twice]
+    (tmp_path / "first.warc").write_bytes(record("request", "q1", "r1", block=b"form") + twice)
+    (tmp_path / "odd name %41.warc.gz").write_bytes(gzip.compress(b"".join(others)))
+    captures = assemble_captures(without_bodies(read_records(spark, str(tmp_path))))
+    texts = ["string(response.payload) AS body", "string(request.payload) AS sent"]
+    assert_same_rows(
+        with_bodies(captures).selectExpr("capture_id", *texts),
+        [("<r1>", "one", "form"), ("<r2>", "two", None), ("<lost>", None, "")],
+    )
+
+
 def test_payloads_and_requests_come_back_from_many_files(spark, tmp_path):
     texts = [*ODD_TEXTS[1:], FORGED_PAGE, "word"]
     rows = [(number, f"http://a.example/{number}?q#top", html) for number, html in enumerate(texts)]

@@ -60,16 +60,18 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pages written to WARC files and read back, each with its assembled ``capture``."""
     folder = scratch_path(spark, "archives")
     warc.write_pages(read_table(spark, tables_dir, "pages"), folder, datetime.now(UTC))
-    captures = warc.assemble_captures(read_records(spark, folder, payloads=False))
+    captures = warc.assemble_captures(warc.without_bodies(read_records(spark, folder)))
     holder = F.coalesce("original.response", "response")
-    return warc.resolve_revisits(captures).select(
+    parts = ["request", "response", "metadata"]
+    pages = warc.resolve_revisits(captures).select(
         warc.metadata_value("metadata", "page-id").cast("long").alias("page_id"),
         holder["payload_bytes"].alias("payload_bytes"),
         holder["payload_digest"].alias("payload_digest"),
         "response.record_type",
         warc.metadata_value("original.metadata", "page-id").cast("long").alias("refers_to"),
-        F.struct("request", "response", "metadata").alias("capture"),
+        *parts,
     )
+    return warc.with_bodies(pages).withColumn("capture", F.struct(*parts)).drop(*parts)
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.warc_files import FILE_BYTES, write_records
+from trendlake.llm.warc_files import FILE_BYTES, fetch_payloads, write_records
 from trendlake.operators.components import both_ways
 from trendlake.operators.joins import lookup, union_all
 from trendlake.scratch import materialize
@@ -80,6 +80,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     about = ["record_type", "target_uri", "date", "refers_to", "http_head"]
     content = ["declared_digest", "payload_digest", "payload_bytes", "payload"]
+    content += ["place"] if "place" in records.columns else []
     blocks = F.array_distinct(F.sort_array(F.collect_set(part(("metadata",), "text"))))["text"]
     return (
         records.join(_memberships(records), "record_id", "left")
@@ -108,6 +109,24 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     return union_all(referring.where("target IS NULL"), resolved).drop("target")
 
 
+def without_bodies(records: DataFrame) -> DataFrame:
+    """Leave out the payloads of responses, which an assembly would only store and shuffle."""
+    is_answer = F.col("record_type").isin(*_ANSWERS)
+    return records.withColumns(
+        {
+            "payload": F.when(~is_answer, F.col("payload")),
+            "place": F.when(is_answer, F.col("place")),
+        }
+    )
+
+
+def with_bodies(captures: DataFrame) -> DataFrame:
+    """Give each ``response`` its payload from the archives, in exchange for its ``place``."""
+    response = F.col("response").withField("payload", F.col("payload")).dropFields("place")
+    fetched = fetch_payloads(captures, F.col("response.place"))
+    return fetched.withColumn("response", response).drop("payload")
+
+
 def metadata_value(metadata: Column | str, name: str) -> Column:
     """The first value of the field ``name`` in a capture's metadata, or null."""
     return F.get(F.filter(metadata, lambda field: field["name"] == name), 0)["value"]

@@ -16,7 +16,7 @@ from io import BufferedReader
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,7 +29,8 @@ FILE_BYTES = 128 << 20
 _RECORDS = """
     record_id string, record_type string, target_uri string, date string,
     concurrent_to array<string>, refers_to string, declared_digest string, http_head string,
-    payload_bytes long, payload_digest string, payload binary, damage string"""
+    payload_bytes long, payload_digest string, payload binary, damage string,
+    place struct<file: string, number: long>"""
 
 # The columns that repeat a header of the record, and that header's name.
 _FROM_HEADERS = {
@@ -88,7 +89,8 @@ def read_records(
 
     The block of an HTTP record is split into ``http_head`` and ``payload``, which is joined up if
     it was sent in chunks. ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) are measured, not
-    copied from headers. Without ``payloads``, only metadata records keep theirs.
+    copied from headers. Without ``payloads``, only metadata records keep theirs. ``place`` is the
+    record's ``file`` and its ``number`` there, by which ``fetch_payloads`` finds it again.
 
     A damaged file raises an error that names it. Unless ``strict``, it instead gives the records
     read until then, and one row that has nothing but that error's text as ``damage``.
@@ -99,8 +101,9 @@ def read_records(
         rows, held = [], 0
         for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
             try:
-                for headers, block in _records_in(uri):
-                    rows.append(_as_row(headers, block, payloads))
+                for number, (headers, block) in enumerate(_records_in(uri)):
+                    place = {"file": uri, "number": number}
+                    rows.append(_as_row(headers, block, payloads) | {"place": place})
                     held += len(block) + _BYTES_PER_RECORD
                     if held >= CHUNK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, columns)
@@ -118,6 +121,45 @@ def read_records(
     return files.select(uri.alias("uri")).mapInArrow(read, _RECORDS)
 
 
+def fetch_payloads(rows: DataFrame, place: Column) -> DataFrame:
+    """Add the ``payload`` of the record at each row's ``place``; it is null if the place is.
+
+    The rows travel to their files, each of which is read once more, so no payload is shuffled.
+    """
+
+    def fetch(batches: Batches) -> Batches:
+        cursor = _Cursor()
+        for batch in batches:
+            payloads, held = [], 0
+            for end, wanted in enumerate(batch["_place"].to_pylist(), 1):
+                payloads.append(cursor.payload_at(**wanted) if wanted else None)
+                held += len(payloads[-1] or b"")
+                if held >= CHUNK_BYTES or end == len(batch):
+                    served = batch[end - len(payloads) : end].drop_columns("_place")
+                    yield served.append_column("payload", pa.array(payloads, pa.binary()))
+                    payloads, held = [], 0
+
+    by_file = rows.withColumn("_place", place).repartition("_place.file")
+    in_order = by_file.sortWithinPartitions("_place.file", "_place.number")
+    return map_batches(in_order, fetch, StructType(list(rows.schema)).add("payload", "binary"))
+
+
+class _Cursor:
+    """Reads forward through one file after another."""
+
+    file = None
+
+    def payload_at(self, file: str, number: int) -> bytes:
+        if file != self.file:
+            self.file, self.records, self.number = file, enumerate(_records_in(file)), -1
+        while self.number < number:
+            self.number, self.record = next(self.records, (number, None))
+        if self.record is None:
+            raise DamagedArchive(f"The archive {file} has lost records since it was first read")
+        headers, block = self.record
+        return _split_block(dict(headers), block)[1]
+
+
 def _records_in(uri: str) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
     """The headers and the block of each record of a file."""
     file_system, path = FileSystem.from_uri(uri)
@@ -161,14 +203,21 @@ def _joined_chunks(body: bytes) -> bytes:
     return body
 
 
-def _as_row(headers: list[tuple[str, str]], block: bytes, with_payload: bool) -> dict:
-    named, head, payload = dict(headers), None, block
+def _split_block(named: dict[str, str], block: bytes) -> tuple[str | None, bytes]:
+    """The HTTP head, if the record's headers announce one, and the payload."""
+    head, payload = None, block
     if named.get("content-type", "").startswith("application/http"):
         end = _END_OF_HTTP_HEAD.search(block)
         head = block[: end.start() if end else None].decode(errors="replace")
         payload = block[end.end() :] if end else b""
         if _IS_CHUNKED.search(head):
             payload = _joined_chunks(payload)
+    return head, payload
+
+
+def _as_row(headers: list[tuple[str, str]], block: bytes, with_payload: bool) -> dict:
+    named = dict(headers)
+    head, payload = _split_block(named, block)
     return {column: named.get(name) for column, name in _FROM_HEADERS.items()} | {
         "concurrent_to": [value for name, value in headers if name == "warc-concurrent-to"],
         "http_head": head,
