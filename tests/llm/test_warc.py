@@ -139,6 +139,33 @@ def test_links_count_in_any_direction_and_across_files(spark, tmp_path):
     assert by_id(captures, "capture_id")["<r3>"]["request"] is None
 
 
+def test_chains_of_links_are_followed_to_the_nearest_response(spark, tmp_path):
+    def chain(*names: str) -> list[bytes]:
+        return [
+            record("metadata", name, before, after, block=f"name: {name}".encode())
+            for before, name, after in zip(names, names[1:], names[2:], strict=False)
+        ]
+
+    between = chain("r2", *"abcdefg", "r1")
+    into_a_ring = chain("r3", *"vwxyz", "x")
+    responses = [record("response", name) for name in ("r1", "r2", "r3")]
+    adrift = [record("request", "q1", "q2"), record("request", "q2", "q1")]
+    (tmp_path / "chains.warc").write_bytes(b"".join(between + into_a_ring + responses + adrift))
+    captures = assemble_captures(read_records(spark, str(tmp_path)))
+    assert_same_rows(
+        captures.selectExpr("capture_id", "array_join(metadata.value, '') AS names"),
+        [("<r1>", "defg"), ("<r2>", "abc"), ("<r3>", "vwxyz"), ("<q1>", ""), ("<q2>", "")],
+    )
+
+
+def test_all_requests_of_a_capture_are_kept(spark, tmp_path):
+    requests = [record("request", name, "r", block=name.encode()) for name in ("q3", "q1", "q2")]
+    (tmp_path / "retried.warc").write_bytes(b"".join([record("response", "r"), *requests * 2]))
+    [capture] = records(assemble_captures(read_records(spark, str(tmp_path))))
+    kept = [capture["request"], *capture["other_requests"]]
+    assert [request["payload"] for request in kept] == [b"q1", b"q2", b"q3"]
+
+
 def test_a_cut_file_is_reported(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "r", block=b"0123456789")[:-8])
     with pytest.raises(Exception, match="cut.warc: a block is cut short"):

@@ -62,7 +62,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     warc.write_pages(read_table(spark, tables_dir, "pages"), folder, datetime.now(UTC))
     captures = warc.assemble_captures(warc.without_bodies(read_records(spark, folder)))
     holder = F.coalesce("original.response", "response")
-    parts = ["request", "response", "metadata"]
+    parts = ["request", "response", "metadata", "other_requests"]
     pages = warc.resolve_revisits(captures).select(
         warc.metadata_value("metadata", "page-id").cast("long").alias("page_id"),
         holder["payload_bytes"].alias("payload_bytes"),

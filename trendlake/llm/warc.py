@@ -17,9 +17,6 @@ from trendlake.scratch import materialize
 _ANSWERS = ("response", "revisit", "resource")
 _COMPANIONS = ("request", "metadata")
 
-# Metadata may name the request instead of the response, so a record can be two links away.
-_FURTHEST_LINK = 2
-
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -65,11 +62,12 @@ def write_pages(
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One nested row per capture: ``capture_id``, ``response``, ``request`` and ``metadata``.
 
-    Links count in either direction, and a record that reaches several responses joins the nearest,
-    then that with the least id. A missing part is null, and a request or metadata record that
-    reaches no response is a capture of its own. ``metadata`` lists the ``name`` and ``value`` of
-    each field. Records stored twice count once; those without an id, or of other types, are
-    ignored.
+    Links count in either direction and over any number of records, and a record that reaches
+    several responses joins the nearest, then that with the least id. Of several requests, that with
+    the least id is the ``request`` and the rest are listed in ``other_requests``. A missing part is
+    null, and a request or metadata record that reaches no response is a capture of its own.
+    ``metadata`` lists the ``name`` and ``value`` of each field. Records stored twice count once;
+    those without an id, or of other types, are ignored.
     """
     kind = F.col("record_type")
     wanted = records.where(kind.isin(*_ANSWERS, *_COMPANIONS) & F.isnotnull("record_id"))
@@ -82,13 +80,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     content = ["declared_digest", "payload_digest", "payload_bytes", "payload"]
     content += ["place"] if "place" in records.columns else []
     blocks = F.array_distinct(F.sort_array(F.collect_set(part(("metadata",), "text"))))["text"]
+    requests = F.sort_array(F.collect_set(part(("request",), "target_uri", "http_head", "payload")))
     return (
         records.join(_memberships(records), "record_id", "left")
         .withColumn("text", F.make_valid_utf8(F.col("payload").cast("string")))
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
         .agg(
             F.min(part(_ANSWERS, *about, *content)).alias("response"),
-            F.min(part(("request",), "target_uri", "http_head", "payload")).alias("request"),
+            F.get(requests, 0).alias("request"),
+            F.array_except(requests, F.slice(requests, 1, 1)).alias("other_requests"),
             _fields(F.array_join(blocks, "\n")).alias("metadata"),
         )
     )
@@ -136,13 +136,23 @@ def _memberships(records: DataFrame) -> DataFrame:
     """The ``capture_id`` of each request and metadata record that links lead to from a response."""
     links = both_ways(records.select("record_id", F.explode("concurrent_to")).toDF("a", "b"))
     answers = records.where(F.col("record_type").isin(*_ANSWERS)).select("record_id").distinct()
-    onward = links.distinct().join(answers.toDF("b"), "b", "left_anti")
-    frontier, reached = answers.selectExpr("record_id AS capture_id", "record_id AS a"), []
-    for distance in range(_FURTHEST_LINK):
-        frontier = frontier.join(onward, "a").select("capture_id", F.col("b").alias("a"))
-        reached.append(frontier.withColumn("distance", F.lit(distance)))
-    nearest = F.min(F.struct("distance", "capture_id"))["capture_id"].alias("capture_id")
-    return union_all(*reached).groupBy(F.col("a").alias("record_id")).agg(nearest)
+    onward = links.join(answers.toDF("b"), "b", "left_anti")
+    starts = answers.selectExpr("record_id AS a", "true AS from_answer")
+    onward = materialize(onward.join(starts, "a", "left"), "warc-links")
+
+    def least_capture(offers: DataFrame) -> DataFrame:
+        return offers.groupBy("b").agg(F.min("capture_id")).toDF("record_id", "capture_id")
+
+    frontier = least_capture(onward.where("from_answer").withColumnRenamed("a", "capture_id"))
+    pending, reached = onward.where("from_answer IS NULL").select("a", "b"), [frontier]
+    while not (pending.isEmpty() or frontier.isEmpty()):
+        # Links into the records reached so far go, so that each keeps its nearest response.
+        pending = pending.join(frontier.selectExpr("record_id AS b"), "b", "left_anti")
+        pending = materialize(pending, "warc-links")
+        offers = frontier.withColumnRenamed("record_id", "a").join(pending, "a")
+        frontier = materialize(least_capture(offers), "warc-members")
+        reached.append(frontier)
+    return union_all(*reached)
 
 
 def _fields(text: Column) -> Column:
