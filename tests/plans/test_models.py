@@ -1,5 +1,6 @@
 """Models return every row they should, beat their baselines on held-out rows, and do not peek."""
 
+import itertools
 import math
 from collections import Counter, defaultdict
 from datetime import date
@@ -10,10 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, rows_of, select
+from tests.support.frames import frame, input_frame
 from tests.support.tables import chart_row, write_tables
 from trendlake.functions.measures import with_measures
 from trendlake.plans.chart_rows import debuts, on_a_chart
 from trendlake.plans.models import HOLDOUT_FROM, first_day, outlook, queries, text
+from trendlake.plans.models.themes import discover
 from trendlake.sources.inputs import read_input
 
 RATED_DEBUTS = "debuts WHERE views > 0 AND engagement_rate IS NOT NULL"
@@ -247,3 +250,29 @@ def test_themes_need_no_help_from_categories_and_use_later_titles(spark, tmp_pat
             for month, videos in zip((january, february), counts, strict=True)
         ],
     )
+
+
+def tagged_videos(spark, tags: list[str]):
+    rows = [
+        chart_row(video_id=f"v{number}", title=None, description=None, tags_array=words.split())
+        for number, words in enumerate(tags)
+    ]
+    return input_frame(spark, "chart_entries", rows)
+
+
+def test_themes_go_on_while_each_move_sets_off_another(spark, caplog):
+    # One video moves in each of the first three passes.
+    rows = tagged_videos(spark, ["alto bass", "alto cello", "bass", "bass cello", "cello"])
+    members, _ = discover(rows, min_videos=2)
+    assert_same_rows(members, [(f"v{number}", "tag:alto") for number in range(5)])
+    assert "do not settle" not in caplog.text
+
+
+def test_themes_end_with_a_warning_when_an_assignment_returns(spark, caplog, monkeypatch):
+    tags, schema = ["alto", "bass", "cello"], "video_id string, theme string"
+    ring = [frame(spark, schema, [("v0", f"tag:{tag}"), ("v1", f"tag:{tag}")]) for tag in tags]
+    passes = itertools.islice(itertools.cycle(ring), 4)
+    monkeypatch.setattr("trendlake.plans.models.themes._best_supported", lambda *_: next(passes))
+    members, _ = discover(tagged_videos(spark, tags * 2), min_videos=2)
+    assert_same_rows(members, ring[0])
+    assert "2 of 6 videos swing to and fro" in caplog.text

@@ -1,12 +1,13 @@
 """Themes: groups of videos that share telling tags and words, finer than the categories."""
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.aggregates import percent
-from trendlake.operators.joins import lookup, union_all
+from trendlake.operators.joins import lookup, null_safe_join, union_all
 from trendlake.operators.sizing import broadcast_if_small
 from trendlake.operators.top import keep_first, top_n
 from trendlake.plans.chart_rows import on_a_chart
@@ -14,6 +15,8 @@ from trendlake.plans.models import text
 from trendlake.scratch import materialize
 from trendlake.session import concurrently
 
+log = logging.getLogger(__name__)
+
 # Tags are chosen to say what a video is about; titles less so, and descriptions are mostly filler.
 _FIELD_WEIGHTS = {"tag": 1.0, "title": 0.3, "text": 0.1}
 
@@ -72,21 +75,25 @@ def discover(rows: DataFrame, min_videos: int) -> tuple[DataFrame, DataFrame]:
 
     Label propagation between videos and terms: a video starts under its weightiest term; then every
     term adopts the theme most of its videos have, and every video the theme its terms support most,
-    until hardly a video moves or the same few only swing to and fro. The number of themes follows
-    from the data, and categories play no part but to describe them.
+    until at most 2% of the videos move. The only other end, which is logged, is an assignment that
+    an earlier pass had too, since the passes would then repeat for ever. The number of themes
+    follows from the data, and categories play no part but to describe them.
     """
     [n_videos] = rows.agg(F.count_distinct("video_id")).first()
     uses = _weighted_uses(rows, n_videos, min_videos)
     members = keep_first(uses, ["video_id"], [text.highest(F.col("weight")), "term"])
     members = materialize(members.select("video_id", F.col("term").alias("theme")), "theme-members")
-    leanings, moved, moved_before = _term_leanings(uses, members), n_videos + 1, math.inf
-    while _STABLE * n_videos < moved < moved_before:
-        options = lookup(uses.select("video_id", "term"), leanings, ["term"], "inner")
-        options = options.groupBy("video_id", "theme").agg(F.sum("support").alias("support"))
-        chosen = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme"])
-        previous, members = members, materialize(chosen.drop("support"), "theme-members")
-        movers = members.join(broadcast_if_small(previous), members.columns, "left_anti")
-        leanings, moved, moved_before = _term_leanings(uses, members), movers.count(), moved
+    leanings, seen = _term_leanings(uses, members), set()
+    while True:
+        previous, members = members, _best_supported(uses, leanings)
+        leanings = _term_leanings(uses, members)
+        movers = null_safe_join(members, broadcast_if_small(previous), members.columns, "left_anti")
+        if (moved := movers.count()) <= _STABLE * n_videos:
+            break
+        if (checksum := _checksum(members)) in seen:
+            log.warning("Themes do not settle: %d of %d videos swing to and fro", moved, n_videos)
+            break
+        seen.add(checksum)
 
     large = _sizes(rows, members).where(F.col("theme_videos") >= min_videos)
     sizes, keywords = concurrently(
@@ -135,6 +142,19 @@ def _term_leanings(uses: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(leanings.select("term", "theme", support), "term-themes")
 
 
+def _best_supported(uses: DataFrame, leanings: DataFrame) -> DataFrame:
+    """Each video under the ``theme`` that its terms support most."""
+    options = lookup(uses.select("video_id", "term"), leanings, ["term"], "inner")
+    options = options.groupBy("video_id", "theme").agg(F.sum("support").alias("support"))
+    chosen = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme"])
+    return materialize(chosen.drop("support"), "theme-members")
+
+
+def _checksum(members: DataFrame) -> int:
+    """A sum of 64-bit hashes that tells assignments apart, whatever the order of their rows."""
+    return int(members.agg(F.sum(F.xxhash64("video_id", "theme").cast("decimal(38)"))).first()[0])
+
+
 def _sizes(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Each theme's videos and their commonest category; a video counts under its lowest id."""
     videos = rows.groupBy("video_id").agg(F.min("category_id").alias("category_id"))
