@@ -63,3 +63,11 @@ def test_a_rewrite_is_published_without_another_shuffle(spark, table, writes):
     table.upsert(recount, ["video_id"])
     assert_same_rows(table.read().select("views"), [(n,) for n in (0, 9, 2, 3, 4, 5)])
     assert shuffles(writes, "description", "trending_videos") == [1, 0]
+
+
+def test_theme_passes_leave_the_uses_of_terms_in_their_tasks(spark, writes):
+    rows = [row | {"title": f"subject{row['views'] % 2}"} for row in ROWS]
+    members, _ = discover(scan(spark, "chart_entries", rows), min_videos=2)
+    assert_same_rows(members, [(row["video_id"], f"title:{row['title']}") for row in rows])
+    passes = [plan for path, plan in writes if "term-themes" in path]
+    assert passes and all("InMemoryTableScan" in plan for plan in passes)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.aggregates import percent
 from trendlake.operators.joins import lookup, null_safe_join, union_all
-from trendlake.operators.sizing import broadcast_if_small
+from trendlake.operators.ranking import OrderedGroups
+from trendlake.operators.sizing import broadcast_if_small, fits_broadcast, task_count
 from trendlake.operators.top import keep_first, top_n
 from trendlake.plans.chart_rows import on_a_chart
 from trendlake.plans.models import text
 from trendlake.scratch import materialize
-from trendlake.session import concurrently
+from trendlake.session import concurrently, rows_per_task
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,9 @@ _FIELD_WEIGHTS = {"tag": 1.0, "title": 0.3, "text": 0.1}
 # The themes are stable once no more than this share of the videos moves in a pass.
 _STABLE = 0.02
 
+# The terms of one video take about as much room as this many chart rows.
+_ROWS_PER_VIDEO = 5
+
 _KEYWORDS = 5
 _REGION_MONTH = ["region", "month_start"]
 
@@ -79,25 +83,22 @@ def discover(rows: DataFrame, min_videos: int) -> tuple[DataFrame, DataFrame]:
     an earlier pass had too, since the passes would then repeat for ever. The number of themes
     follows from the data, and categories play no part but to describe them.
     """
+    spark = rows.sparkSession
     [n_videos] = rows.agg(F.count_distinct("video_id")).first()
-    uses = _weighted_uses(rows, n_videos, min_videos)
-    members = keep_first(uses, ["video_id"], [text.highest(F.col("weight")), "term"])
-    members = materialize(members.select("video_id", F.col("term").alias("theme")), "theme-members")
-    leanings, seen = _term_leanings(uses, members), set()
-    while True:
-        previous, members = members, _best_supported(uses, leanings)
-        leanings = _term_leanings(uses, members)
-        movers = null_safe_join(members, broadcast_if_small(previous), members.columns, "left_anti")
-        if (moved := movers.count()) <= _STABLE * n_videos:
-            break
-        if (checksum := _checksum(members)) in seen:
-            log.warning("Themes do not settle: %d of %d videos swing to and fro", moved, n_videos)
-            break
-        seen.add(checksum)
+    tasks = task_count(spark, n_videos * _ROWS_PER_VIDEO, rows_per_task(spark))
+    spelled = _term_uses(rows, tasks)
+    terms = _weighted_terms(spelled, n_videos, min_videos)
+    # Kept in their tasks, the uses stay put while each pass brings the themes to them.
+    uses = _numbered_uses(spelled, terms, tasks).persist()
+    try:
+        uses.count()
+        members, leanings = _propagate(uses, terms, n_videos)
+    finally:
+        uses.unpersist()
 
     large = _sizes(rows, members).where(F.col("theme_videos") >= min_videos)
     sizes, keywords = concurrently(
-        rows.sparkSession,
+        spark,
         lambda: materialize(large, "themes"),
         lambda: materialize(_keywords(leanings), "keywords"),
     )
@@ -108,22 +109,67 @@ def discover(rows: DataFrame, min_videos: int) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _weighted_uses(rows: DataFrame, n_videos: int, min_videos: int) -> DataFrame:
-    """Each video's terms, with the number of ``videos`` that have the term and its ``weight``.
+def _propagate(uses: DataFrame, terms: DataFrame, n_videos: int) -> tuple[DataFrame, DataFrame]:
+    """The themes of the videos and of the terms after the last pass."""
+    weighted = lookup(uses, terms.select("term_id", "weight"), ["term_id"], "inner")
+    first = keep_first(weighted, ["video_id"], [text.highest(F.col("weight")), "term_id"])
+    members = _named(first.select("video_id", F.col("term_id").alias("theme_id")), terms)
+    leanings, seen = _term_leanings(uses, members, terms), set()
+    while True:
+        previous, members = members, _best_supported(uses, leanings, terms)
+        leanings = _term_leanings(uses, members, terms)
+        movers = null_safe_join(members, broadcast_if_small(previous), members.columns, "left_anti")
+        if (moved := movers.count()) <= _STABLE * n_videos:
+            break
+        if (checksum := _checksum(members)) in seen:
+            log.warning("Themes do not settle: %d of %d videos swing to and fro", moved, n_videos)
+            break
+        seen.add(checksum)
+    spelled = lookup(leanings, terms.select("term_id", "term"), ["term_id"], "inner")
+    return members, _named(spelled, terms)
+
+
+def _term_uses(rows: DataFrame, tasks: int) -> DataFrame:
+    """Each video's distinct terms, all in the same one of the ``tasks``."""
+    texts = rows.select("video_id", "title", "tags_array", "description").distinct()
+    texts = materialize(texts.select("video_id", text.marked_terms().alias("terms")), "text-terms")
+    by_video = texts.repartition(tasks, "video_id")
+    return by_video.select("video_id", F.explode("terms").alias("term")).distinct()
+
+
+def _weighted_terms(uses: DataFrame, n_videos: int, min_videos: int) -> DataFrame:
+    """Each term's number of ``videos``, its ``weight``, and a ``term_id`` that sorts as it does.
 
     A term weighs most if the square root of all videos have it. A rarer one ties few videos
     together, a commoner one is filler, and one that all have says nothing.
     """
-    texts = rows.select("video_id", "title", "tags_array", "description").distinct()
-    uses = texts.select("video_id", F.explode(text.marked_terms()).alias("term")).distinct()
-    uses = materialize(uses, "term-uses")
     videos, fields = F.col("videos"), F.lit(list(_FIELD_WEIGHTS))
     reach = videos / math.sqrt(n_videos or 1)
     by_field = F.map_from_arrays(fields, F.lit(list(_FIELD_WEIGHTS.values())))
     weight = by_field[F.substring_index("term", ":", 1)] * F.least(F.sqrt(reach), 1 / reach)
     terms = uses.groupBy("term").agg(F.count("*").alias("videos"))
     terms = terms.where(videos.between(max(min_videos, 2), n_videos - 1))
-    return lookup(uses, materialize(terms.withColumn("weight", weight), "terms"), ["term"], "inner")
+    weighted = materialize(terms.withColumns({"weight": weight, "all": F.lit(0)}), "term-weights")
+    numbered = OrderedGroups(weighted, ["all"], ["term"]).row_number("term_id").result()
+    return materialize(numbered.drop("all"), "terms")
+
+
+def _numbered_uses(uses: DataFrame, terms: DataFrame, tasks: int) -> DataFrame:
+    """The uses of these terms by ``term_id``, with those of a video still in one task."""
+    numbered = lookup(uses, terms, ["term"], "inner").select("video_id", "term_id")
+    return numbered if fits_broadcast(terms) else numbered.repartition(tasks, "video_id")
+
+
+def _theme_names(terms: DataFrame) -> DataFrame:
+    return terms.select(F.col("term_id").alias("theme_id"), F.col("term").alias("theme"))
+
+
+def _named(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Store rows with the name of their ``theme`` in place of its id."""
+    if not fits_broadcast(terms):
+        rows = materialize(rows, "theme-ids")
+    named = lookup(rows, _theme_names(terms), ["theme_id"], "inner")
+    return materialize(named.drop("theme_id"), "theme-members")
 
 
 def _month_before(value: str, series: list[str]) -> Column:
@@ -132,22 +178,24 @@ def _month_before(value: str, series: list[str]) -> Column:
     return F.max(value).over(Window.partitionBy(*series).orderBy(month).rangeBetween(-1, -1))
 
 
-def _term_leanings(uses: DataFrame, members: DataFrame) -> DataFrame:
+def _term_leanings(uses: DataFrame, members: DataFrame, terms: DataFrame) -> DataFrame:
     """The theme of most of a term's videos, with a ``support`` that grows as they agree."""
-    themed = uses.join(broadcast_if_small(members), "video_id")
-    counts = themed.groupBy("term", "videos", "weight", "theme").count()
+    numbered = lookup(members, _theme_names(terms), ["theme"], "inner").drop("theme")
+    strategy = "broadcast" if fits_broadcast(members) else "shuffle_hash"
+    counts = uses.join(numbered.hint(strategy), "video_id").groupBy("term_id", "theme_id").count()
+    leanings = keep_first(counts, ["term_id"], [F.desc("count"), "theme_id"])
     agreement = (F.col("count") - 1) / (F.col("videos") - 1)
-    leanings = keep_first(counts, ["term"], [F.desc("count"), "theme"])
     support = (F.col("weight") * agreement**2).alias("support")
-    return materialize(leanings.select("term", "theme", support), "term-themes")
+    weighted = leanings.join(broadcast_if_small(terms), "term_id")
+    return materialize(weighted.select("term_id", "theme_id", support), "term-themes")
 
 
-def _best_supported(uses: DataFrame, leanings: DataFrame) -> DataFrame:
+def _best_supported(uses: DataFrame, leanings: DataFrame, terms: DataFrame) -> DataFrame:
     """Each video under the ``theme`` that its terms support most."""
-    options = lookup(uses.select("video_id", "term"), leanings, ["term"], "inner")
-    options = options.groupBy("video_id", "theme").agg(F.sum("support").alias("support"))
-    chosen = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme"])
-    return materialize(chosen.drop("support"), "theme-members")
+    options = lookup(uses, leanings, ["term_id"], "inner")
+    options = options.groupBy("video_id", "theme_id").agg(F.sum("support").alias("support"))
+    chosen = keep_first(options, ["video_id"], [text.highest(F.col("support")), "theme_id"])
+    return _named(chosen.drop("support"), terms)
 
 
 def _checksum(members: DataFrame) -> int:
