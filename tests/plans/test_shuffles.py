@@ -71,3 +71,10 @@ def test_theme_passes_leave_the_uses_of_terms_in_their_tasks(spark, writes):
     assert_same_rows(members, [(row["video_id"], f"title:{row['title']}") for row in rows])
     passes = [plan for path, plan in writes if "term-themes" in path]
     assert passes and all("InMemoryTableScan" in plan for plan in passes)
+
+
+def test_a_purge_stores_and_republishes_the_facts_without_a_shuffle(spark, tmp_path, writes):
+    rows = [*ROWS, chart_row(video_id="gone", video_error_or_removed=True)]
+    left = queries.purge_removed_videos(spark, write_tables(tmp_path, chart_entries=rows))
+    assert_same_rows(left.select("views", "trending_rank"), [(n, 6 - n) for n in range(6)])
+    assert shuffles(writes, "description", "trending_videos") == [0, 0]
