@@ -78,3 +78,11 @@ def test_a_purge_stores_and_republishes_the_facts_without_a_shuffle(spark, tmp_p
     left = queries.purge_removed_videos(spark, write_tables(tmp_path, chart_entries=rows))
     assert_same_rows(left.select("views", "trending_rank"), [(n, 6 - n) for n in range(6)])
     assert shuffles(writes, "description", "trending_videos") == [0, 0]
+
+
+def test_a_first_delivery_is_cleaned_and_written_in_one_shuffle(spark, table, writes):
+    records = [landed_record(views="1"), landed_record(views="2"), landed_record(video_id=None)]
+    counts = deliveries.merge_records(scan(spark, "landed_videos", records), table)
+    assert counts == {"raw_rows": 3, "cleaned_rows": 1, "merged_rows": 1}
+    assert_same_rows(table.read().select("views"), [(2,)])
+    assert shuffles(writes, "description", "trending_videos") == [1]
