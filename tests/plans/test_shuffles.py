@@ -86,3 +86,11 @@ def test_a_first_delivery_is_cleaned_and_written_in_one_shuffle(spark, table, wr
     assert counts == {"raw_rows": 3, "cleaned_rows": 1, "merged_rows": 1}
     assert_same_rows(table.read().select("views"), [(2,)])
     assert shuffles(writes, "description", "trending_videos") == [1]
+
+
+def test_a_refresh_is_published_without_another_shuffle(spark, tmp_path, writes):
+    early = chart_row(video_id="early", processed_at=queries.REFRESH_CUTOFF.replace(month=2))
+    folder = write_tables(tmp_path, chart_entries=[early, chart_row(views=10**9)])
+    moves = queries.refresh_enriched_ranks(spark, folder).select("trending_rank", "previous_rank")
+    assert_same_rows(moves, [(1, None), (2, 1)])
+    assert shuffles(writes, "description", "enriched_trending")[-1] == 0
