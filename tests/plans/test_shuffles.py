@@ -94,3 +94,12 @@ def test_a_refresh_is_published_without_another_shuffle(spark, tmp_path, writes)
     moves = queries.refresh_enriched_ranks(spark, folder).select("trending_rank", "previous_rank")
     assert_same_rows(moves, [(1, None), (2, 1)])
     assert shuffles(writes, "description", "enriched_trending")[-1] == 0
+
+
+def test_only_records_with_a_stored_rival_compete(spark, table, writes):
+    for records in ([landed_record(views="1")], [landed_record(), landed_record(video_id="new")]):
+        counts = deliveries.merge_records(scan(spark, "landed_videos", records), table)
+    [winners] = (spark.read.parquet(path) for path, _ in writes if "/winners-" in path)
+    assert_same_rows(winners.select("video_id"), [("v1",)])
+    assert counts["merged_rows"] == 2
+    assert_same_rows(table.read().select("views"), [(100_000,)] * 2)
