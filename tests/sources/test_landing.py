@@ -77,3 +77,10 @@ def test_no_object_key_leads_out_of_the_zone(spark, raw):
         store.read_records(store.find(store.keys())).select("region", "source"),
         [(region, f"csv/{region}/2024-03-15/{region}videos.csv") for region in regions],
     )
+
+
+def test_streamed_documents_are_not_listed_again(spark, raw):
+    zone = LandingZone(spark, str(raw))
+    file = ("json/US/2024-03-12/not on disk.json", 2, None, b"{}")
+    batch = spark.createDataFrame([file], zone.stream_files("json").schema.toNullable())
+    assert_same_rows(zone.read_documents(batch).select("body"), [("{}",)])

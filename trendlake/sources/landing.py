@@ -54,12 +54,15 @@ class LandingZone:
         return self._described(self._load(self._reading.read.format("binaryFile"), kind, None))
 
     def stream_files(self, kind: str) -> DataFrame:
-        """The same as a stream, in which each newly landed file comes once."""
+        """The same as a stream, in which each newly landed file comes once.
+
+        Documents come with their ``content``, so a batch of them need not be listed again.
+        """
         folder = self.root / kind
         folder.make_folder()
         options = _files_ending_in(kind)
         files = file_stream(self.spark, folder.path, "binaryFile", BINARY_FILE, **options)
-        return self._described(files)
+        return self._described(files, "content") if kind == "json" else self._described(files)
 
     def read_records(self, files: DataFrame | None = None, with_path: bool = False) -> DataFrame:
         """The records of all CSV files or just of these, as text, with columns matched by name.
@@ -92,15 +95,16 @@ class LandingZone:
 
     def read_documents(self, files: DataFrame | None = None, with_path: bool = False) -> DataFrame:
         """The ``body`` of all category documents or of these, and the date in each one's path."""
-        paths, hidden = self._paths("json", files), [] if with_path else ["path"]
-        if paths == []:
+        if files is not None and "content" in files.columns:
+            documents = files.withColumnRenamed("content", "body")
+        elif (paths := self._paths("json", files)) == []:
             documents = _no_rows(self.spark, "landed_categories")
         else:
             documents = self._load(self._reading.read.format("binaryFile"), "json", paths).select(
-                path_below(self.root).alias("path"), F.col("content").cast("string").alias("body")
+                path_below(self.root).alias("path"), F.col("content").alias("body")
             )
         day = landing_day(F.col("path")).alias("ingestion_date")
-        return documents.select(day, "body", "path").drop(*hidden)
+        return documents.select(day, F.col("body").cast("string"), *(["path"] if with_path else []))
 
     def restore(self, records: DataFrame, documents: DataFrame) -> None:
         """Rebuild the zone from its two archive tables, so that the jobs can be run on it again."""
@@ -136,8 +140,9 @@ class LandingZone:
     def _reading(self) -> SparkSession:
         return session_with(self.spark, defaults=self.root.reading_defaults)
 
-    def _described(self, files: DataFrame) -> DataFrame:
-        return files.select(path_below(self.root).alias("path"), "length", "modificationTime")
+    def _described(self, files: DataFrame, *kept: str) -> DataFrame:
+        path = path_below(self.root).alias("path")
+        return files.select(path, "length", "modificationTime", *kept)
 
     def _paths(self, kind: str, files: DataFrame | None) -> list[str] | None:
         """The files to read, or None for all. Any scan holds such a list while it is planned."""

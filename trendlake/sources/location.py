@@ -8,9 +8,10 @@ from pyspark.sql import SparkSession
 # Spark's defaults suit remote stores. A disk lists folders faster than a job starts, and opens
 # files so cheaply that one task can take thousands of small ones.
 _READING_FROM_DISK = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": str(2**31 - 1),
     "spark.sql.files.openCostInBytes": "64k",
 }
+_LISTING_TASKS_PER_CORE = 4
 
 
 class Location:
@@ -44,7 +45,11 @@ class Location:
     @property
     def reading_defaults(self) -> dict[str, str]:
         """The session settings that suit reading many small files from here."""
-        return _READING_FROM_DISK if self.is_on_disk else {}
+        if self.is_on_disk:
+            return _READING_FROM_DISK
+        # By default a listing takes a task per path, up to 10,000, and each one reports back.
+        tasks = _LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
