@@ -103,3 +103,14 @@ def test_only_records_with_a_stored_rival_compete(spark, table, writes):
     assert_same_rows(winners.select("video_id"), [("v1",)])
     assert counts["merged_rows"] == 2
     assert_same_rows(table.read().select("views"), [(100_000,)] * 2)
+
+
+def test_compaction_shuffles_no_row(spark, table, writes):
+    rows = with_fact_measures(scan(spark, "chart_entries", [*ROWS, chart_row(region="")]))
+    for _ in range(2):
+        table.append(rows)
+    writes.clear()
+    assert compaction.compact(table) == 14
+    assert not any(shuffles(writes, "description"))
+    assert table.files().count() == 2
+    assert_same_rows(table.read().select(rows.columns), rows.union(rows))

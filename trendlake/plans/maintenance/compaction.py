@@ -1,20 +1,27 @@
 """Merge the small files that daily appends leave behind."""
 
+import itertools
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.operators.joins import lookup, null_safe_join
-from trendlake.operators.sizing import task_count
+from trendlake.operators.joins import lookup, null_safe_join, union_all
+from trendlake.operators.sizing import stored_bytes, task_count
 from trendlake.plans.warehouse.enrich import MAX_FILES_PER_PARTITION
 from trendlake.scratch import materialize
-from trendlake.sources.table import ParquetTable, in_numbered_files
+from trendlake.session import broadcast_bytes, session_with
+from trendlake.sources.table import ParquetTable, as_arranged, in_numbered_files
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 << 20
 
+_PARTITIONS_AT_ONCE = 128
+
+# Spark would otherwise run a union of single-task scans as one task.
+_SEPARATE_TASKS = {"spark.sql.unionOutputPartitioning": False}
+
 
 def compact(
     table: ParquetTable,
@@ -44,7 +51,12 @@ def compact(
         dealt = in_numbered_files(numbered, keys, file, task_count(table.spark, n_files, 1))
         return dealt.drop(*marks, "_files")
 
-    count = table.rewrite_partitions(table.read_partitions_of(plan), layout)
+    fragments, cores = table.read_partitions_of(plan), table.spark.sparkContext.defaultParallelism
+    # A few rows are shuffled sooner than a scan of each partition is planned.
+    if stored_bytes(fragments) <= cores * broadcast_bytes(table.spark):
+        count = table.rewrite_partitions(fragments, layout)
+    else:
+        count = _merge_without_shuffle(table, plan)
     log.info("Compacted %d rows", count)
     return count
 
@@ -59,3 +71,14 @@ def partition_profile(table: ParquetTable) -> DataFrame:
     )
     files = table.files().groupBy(*keys).agg(F.count("*").cast("int").alias("file_count"))
     return null_safe_join(contents, files, keys)
+
+
+def _merge_without_shuffle(table: ParquetTable, plan: DataFrame) -> int:
+    """Have each new file written by one task, which reads its share of the old ones itself."""
+    session = session_with(table.spark, _SEPARATE_TASKS, table.location.reading_defaults)
+    source = ParquetTable(session, table.location.path, table.partition_by, table.schema)
+    quotas, count = plan.select(table.partition, "_files").toLocalIterator(), 0
+    while some := list(itertools.islice(quotas, _PARTITIONS_AT_ONCE)):
+        merged = [source.read_partition(partition).coalesce(files) for partition, files in some]
+        count += table.rewrite_partitions(union_all(*merged), as_arranged)
+    return count
