@@ -114,3 +114,10 @@ def test_compaction_shuffles_no_row(spark, table, writes):
     assert not any(shuffles(writes, "description"))
     assert table.files().count() == 2
     assert_same_rows(table.read().select(rows.columns), rows.union(rows))
+
+
+def test_a_backfill_shuffles_only_the_delivery_and_only_once(spark, tmp_path, writes):
+    folder = write_tables(tmp_path, chart_entries=ROWS, landed_videos=[landed_record()])
+    partitions = queries.replace_month_partitions(spark, folder)
+    assert_same_rows(partitions.select("row_count", "state"), [(1, "replaced")])
+    assert sum(shuffles(writes, "description")) == 1
