@@ -121,3 +121,16 @@ def test_a_backfill_shuffles_only_the_delivery_and_only_once(spark, tmp_path, wr
     partitions = queries.replace_month_partitions(spark, folder)
     assert_same_rows(partitions.select("row_count", "state"), [(1, "replaced")])
     assert sum(shuffles(writes, "description")) == 1
+
+
+def test_a_repair_compares_only_the_repeated_rows(spark, tmp_path, as_if_large, monkeypatch):
+    def noting(rows):
+        compared.append(rows.count())
+        return choose(rows)
+
+    compared, choose = [], queries.facts.without_repeats
+    monkeypatch.setattr(queries.facts, "without_repeats", noting)
+    folder = write_tables(tmp_path, chart_entries=[*ROWS, ROWS[0]])
+    repaired = queries.repair_appended_repeats(spark, folder).select("views", "stored_rows")
+    assert_same_rows(repaired, [(0, 2), *((n, 1) for n in range(1, 6))])
+    assert compared == [2]
