@@ -134,3 +134,11 @@ def test_a_repair_compares_only_the_repeated_rows(spark, tmp_path, as_if_large,
     repaired = queries.repair_appended_repeats(spark, folder).select("views", "stored_rows")
     assert_same_rows(repaired, [(0, 2), *((n, 1) for n in range(1, 6))])
     assert compared == [2]
+
+
+def test_a_video_with_very_many_records_is_thinned_out_before_its_shuffle(spark, tmp_path, writes):
+    for copies in (2, 50):
+        facts = ParquetTable(spark, str(tmp_path / f"{copies}-copies"), FACT_PARTITIONS)
+        deliveries.merge_records(scan(spark, "landed_videos", [landed_record()] * copies), facts)
+        assert facts.read().count() == 1
+    assert shuffles(writes, "description", "-copies") == [1, 2]
