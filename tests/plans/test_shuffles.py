@@ -142,3 +142,17 @@ def test_a_video_with_very_many_records_is_thinned_out_before_its_shuffle(spark,
         deliveries.merge_records(scan(spark, "landed_videos", [landed_record()] * copies), facts)
         assert facts.read().count() == 1
     assert shuffles(writes, "description", "-copies") == [1, 2]
+
+
+def test_a_stopped_rewrite_is_finished_without_a_shuffle(spark, table, writes, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    table.overwrite(with_fact_measures(scan(spark, "chart_entries", ROWS)))
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="stopped"):
+        broken.setattr(table, "_publish", stop)
+        table.rewrite_partitions(table.read().where("views > 3"))
+    writes.clear()
+    table.recover()
+    assert_same_rows(table.read().select("views"), [(4,), (5,)])
+    assert shuffles(writes, "description") == [0]
