@@ -156,3 +156,10 @@ def test_a_stopped_rewrite_is_finished_without_a_shuffle(spark, table, writes, m
     table.recover()
     assert_same_rows(table.read().select("views"), [(4,), (5,)])
     assert shuffles(writes, "description") == [0]
+
+
+def test_enriched_files_keep_the_rows_of_a_video_together(spark, either_size, table, tmp_path):
+    enrich.run_enrich_job(scan(spark, "chart_entries", ROWS * 2), None, table, max_files=1)
+    [file] = tmp_path.rglob("*.parquet")
+    stored = pq.ParquetFile(file).read()["video_id"].to_pylist()
+    assert stored == sorted(row["video_id"] for row in ROWS * 2)
