@@ -163,3 +163,8 @@ def test_enriched_files_keep_the_rows_of_a_video_together(spark, either_size, ta
     [file] = tmp_path.rglob("*.parquet")
     stored = pq.ParquetFile(file).read()["video_id"].to_pylist()
     assert stored == sorted(row["video_id"] for row in ROWS * 2)
+
+
+def test_a_batch_of_entries_is_merged_and_stored_in_one_shuffle(spark, tmp_path, writes):
+    assert stream_daily_top(spark, write_tables(tmp_path, chart_entries=ROWS)).count() == 6
+    assert shuffles(writes, "title", "entry_versions") == [0]

@@ -7,14 +7,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from trendlake.functions.measures import with_measures, with_month
 from trendlake.operators.joins import union_all
 from trendlake.operators.pieces import in_pieces
-from trendlake.operators.sizing import broadcast_if_small
+from trendlake.operators.sizing import broadcast_if_small, group_sizes, task_count
 from trendlake.operators.top import top_n
 from trendlake.plans.chart_rows import chart_order, latest_entries, on_a_chart
 from trendlake.schemas import CATEGORY_KEY, CHART_KEY, ENTRY_KEY, MONTH_PARTITIONS
 from trendlake.scratch import materialize
 from trendlake.session import concurrently, rows_per_task
 from trendlake.sources.inputs import empty_input
-from trendlake.sources.table import ParquetTable
+from trendlake.sources.table import ParquetTable, as_arranged
 from trendlake.streaming.sinks import ChangeLog, each_batch, to_change_log, to_table
 
 _SHOWN = ["title", "channel_title", "views"]
@@ -53,16 +53,22 @@ def maintain_top(
     """
 
     def update(batch: DataFrame, _batch_id: int) -> None:
-        arrived = materialize(_latest_versions(batch), "arrived", top.spark)
         versions.recover()
-        entries = arrived
+        rivals = _with_chart_day(batch)
         if versions.exists():
-            rivals = union_all(versions.read_partitions_of(arrived), arrived)
-            entries = materialize(_latest_versions(rivals), "entries")
+            rivals = union_all(versions.read_partitions_of(rivals), rivals)
+        sizes, limit = group_sizes(rivals, CHART_KEY), rows_per_task(top.spark)
+        layout = _by_chart
+        if sizes.largest <= limit:
+            # With whole charts in each task, one shuffle serves both merging and writing.
+            rivals = rivals.repartition(task_count(top.spark, sizes.total, limit), *CHART_KEY)
+            layout = as_arranged
+        latest = _latest_versions(rivals).sortWithinPartitions(*CHART_KEY)
+        entries = materialize(latest, "entries", top.spark)
         heads = top_n(entries, CHART_KEY, chart_order(), ranks, "trending_rank")
         concurrently(
             top.spark,
-            lambda: versions.rewrite_partitions(entries, _by_chart),
+            lambda: versions.rewrite_partitions(entries, layout),
             lambda: top.upsert(heads.select(*TOP_COLUMNS, *MONTH_PARTITIONS), CHART_KEY),
         )
 
@@ -98,8 +104,11 @@ def track_videos(rows: DataFrame, log: ChangeLog) -> DataStreamWriter:
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
-    entries = with_month(latest_entries(rows, *_SHOWN, "processed_at"))
-    return entries.withColumn("day", F.dayofmonth("trending_date"))
+    return _with_chart_day(latest_entries(rows, *_SHOWN, "processed_at"))
+
+
+def _with_chart_day(rows: DataFrame) -> DataFrame:
+    return with_month(rows).withColumn("day", F.dayofmonth("trending_date"))
 
 
 def _by_chart(entries: DataFrame) -> DataFrame:
