@@ -168,3 +168,34 @@ def test_enriched_files_keep_the_rows_of_a_video_together(spark, either_size, ta
 def test_a_batch_of_entries_is_merged_and_stored_in_one_shuffle(spark, tmp_path, writes):
     assert stream_daily_top(spark, write_tables(tmp_path, chart_entries=ROWS)).count() == 6
     assert shuffles(writes, "title", "entry_versions") == [0]
+
+
+def test_new_keys_of_a_later_delivery_are_shuffled_once(spark, table, as_if_large, monkeypatch):
+    def noting(rows):
+        shuffled.update(video for (video,) in rows.select("video_id").collect())
+        return rebalance(rows)
+
+    stored = [landed_record(views="1"), landed_record(video_id="old", views="2")]
+    deliveries.merge_records(scan(spark, "landed_videos", stored), table)
+    shuffled, rebalance = set(), table._rebalanced
+    monkeypatch.setattr(table, "_rebalanced", noting)
+    later = [landed_record(views="3"), landed_record(video_id="new", views="4")]
+    deliveries.merge_records(scan(spark, "landed_videos", later), table)
+    assert_same_rows(table.read().select("video_id", "views"), [("old", 2), ("v1", 3), ("new", 4)])
+    assert shuffled == {"v1"}
+
+
+def test_a_rewrite_is_saved_tightly_and_published_as_snappy(spark, table, tmp_path, monkeypatch):
+    def codecs(pattern: str) -> set[str]:
+        files = (pq.read_metadata(file) for file in tmp_path.rglob(pattern))
+        return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+    def noting(rows):
+        saved.update(codecs("_pending/*/*.parquet"))
+        return publish(rows)
+
+    table.overwrite(with_fact_measures(scan(spark, "chart_entries", ROWS)))
+    saved, publish = set(), table._publish
+    monkeypatch.setattr(table, "_publish", noting)
+    assert table.rewrite_partitions(table.read()) == 6
+    assert (saved, codecs("*.parquet")) == ({"ZSTD"}, {"SNAPPY"})
