@@ -199,3 +199,16 @@ def test_a_rewrite_is_saved_tightly_and_published_as_snappy(spark, table, tmp_pa
     monkeypatch.setattr(table, "_publish", noting)
     assert table.rewrite_partitions(table.read()) == 6
     assert (saved, codecs("*.parquet")) == ({"ZSTD"}, {"SNAPPY"})
+
+
+def test_a_backfill_writes_the_delivery_only_into_the_table(spark, tmp_path, writes):
+    records = [landed_record(region="GB"), landed_record(region=""), landed_record(views="n/a")]
+    rows = [*ROWS, chart_row(region=None)]
+    folder = write_tables(tmp_path, chart_entries=rows, landed_videos=records * 2)
+    partitions = queries.replace_month_partitions(spark, folder)
+    assert_same_rows(
+        partitions.select("region", "row_count", "state"),
+        [("US", 6, "untouched"), ("GB", 1, "added"), (None, 1, "replaced")],
+    )
+    scratch = [path for path, _ in writes if not path.endswith("trending_videos")]
+    assert not any("description" in spark.read.parquet(path).columns for path in scratch)
