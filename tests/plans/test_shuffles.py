@@ -212,3 +212,23 @@ def test_a_backfill_writes_the_delivery_only_into_the_table(spark, tmp_path, wri
     )
     scratch = [path for path, _ in writes if not path.endswith("trending_videos")]
     assert not any("description" in spark.read.parquet(path).columns for path in scratch)
+
+
+def test_a_repair_joins_its_counts_only_to_the_repeated_keys(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    def noting(rows, *others):
+        joined.append(rows.count())
+        return join(rows, *others)
+
+    joined, join = [], queries.facts.null_safe_join
+    monkeypatch.setattr(queries.facts, "null_safe_join", noting)
+    latest = chart_row(region=None, trending_date=None, views=9)
+    earlier = latest | {"views": 8, "processed_at": latest["processed_at"].replace(year=2020)}
+    folder = write_tables(tmp_path, chart_entries=[*ROWS, latest, earlier])
+    repaired = queries.repair_appended_repeats(spark, folder)
+    assert_same_rows(
+        repaired.selectExpr("views", "stored_rows", "first_processed_at < processed_at"),
+        [(9, 2, True), *((n, 1, False) for n in range(6))],
+    )
+    assert joined == [1]
