@@ -10,12 +10,14 @@ from tests.support.compare import assert_same_rows
 from tests.support.frames import frame, input_frame, plan_of
 from tests.support.tables import chart_row, landed_record, write_tables
 from trendlake.functions.measures import with_fact_measures
+from trendlake.operators.pieces import in_pieces_where_read
 from trendlake.operators.sieve import sift
 from trendlake.plans.maintenance import compaction, queries
 from trendlake.plans.models.themes import discover
 from trendlake.plans.warehouse import deliveries, enrich
 from trendlake.schemas import FACT_PARTITIONS
 from trendlake.scratch import materialize
+from trendlake.sources import landing
 from trendlake.sources.table import ParquetTable
 from trendlake.streaming.queries import stream_daily_top
 
@@ -232,3 +234,30 @@ def test_a_repair_joins_its_counts_only_to_the_repeated_keys(
         [(9, 2, True), *((n, 1, False) for n in range(6))],
     )
     assert joined == [1]
+
+
+def test_records_are_landed_in_bounded_files_without_a_shuffle(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    def noting(rows, *args, **options) -> None:
+        plans.append(plan_of(rows))
+        write(rows, *args, **options)
+
+    plans, write = [], landing.write_text_files
+    monkeypatch.setattr(landing, "write_text_files", noting)
+    monkeypatch.setattr(landing, "RECORDS_PER_FILE", 4)
+    regions = ("US", "GB", None)
+    rows = [landed_record(views=str(n), region=regions[n % 3], description="") for n in range(30)]
+    records = materialize(input_frame(spark, "landed_videos", rows * 2).repartition(3), "records")
+    zone = landing.LandingZone(spark, str(tmp_path))
+    zone.restore_records(records)
+    landed = zone.read_records(with_path=True)
+    assert_same_rows(landed.select("views", "region"), records.select("views", "region"))
+    assert max(count for _, count in landed.groupBy("path").count().collect()) == 4
+    assert ["Exchange" in plan for plan in plans] == [False]
+
+
+def test_thinly_scattered_groups_are_gathered_into_whole_pieces(spark, as_if_large):
+    rows = spark.range(0, 40, numPartitions=8).selectExpr("id % 2 AS key")
+    pieces = in_pieces_where_read(rows, ["key"], limit=1000)
+    assert_same_rows(pieces.groupBy("key", "piece").count(), [(0, 0, 20), (1, 0, 20)])

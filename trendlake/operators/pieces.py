@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.operators.joins import lookup
-from trendlake.operators.sizing import group_sizes, task_count
+from trendlake.operators.sizing import fits_broadcast, group_sizes, task_count
 from trendlake.scratch import materialize
 from trendlake.session import rows_per_task
 
+# Pieces that would on average hold less than this share of their limit are worth a shuffle.
+_LEAST_FILL = 0.01
+
 
 def in_pieces(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """Number each group's ``piece`` of about ``limit`` rows, and bring each piece's rows together.
@@ -30,3 +33,20 @@ def in_pieces(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
         )
     tasks = task_count(rows.sparkSession, sizes.total, max(limit, rows_per_task(rows.sparkSession)))
     return numbered.repartition(tasks, *keys, "piece").sortWithinPartitions(*keys, "piece")
+
+
+def in_pieces_where_read(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """Like :func:`in_pieces`, but each task of a large scan cuts up the rows that it reads.
+
+    Pieces are then not numbered consecutively. Rows are only shuffled if the groups are scattered
+    so thinly over the tasks that the pieces would be tiny.
+    """
+    if fits_broadcast(rows):
+        return in_pieces(rows, keys, limit)
+    local = group_sizes(rows.withColumn("_origin", F.spark_partition_id()), [*keys, "_origin"])
+    if local.total < local.groups * limit * _LEAST_FILL:
+        return in_pieces(rows, keys, limit)
+    # An order without ties makes a retried task cut the same pieces.
+    position = F.monotonically_increasing_id()
+    ordered = rows.withColumn("piece", position).sortWithinPartitions(*keys, "piece")
+    return ordered.withColumn("piece", F.call_function("div", position, F.lit(limit)))

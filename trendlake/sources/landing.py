@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import csv_text, parsing
 from trendlake.operators.joins import lookup
-from trendlake.operators.pieces import in_pieces
+from trendlake.operators.pieces import in_pieces_where_read
 from trendlake.operators.sizing import spread_small_scan, task_count
 from trendlake.schemas import BINARY_FILE, INPUT_SCHEMAS, LANDED_FIELDS
 from trendlake.scratch import materialize
@@ -121,9 +121,12 @@ class LandingZone:
         self.write_records(records, F.concat(stem, F.lit(f"videos-{label}-")))
 
     def write_records(self, records: DataFrame, stem: Column) -> None:
-        """Write records to numbered CSV files whose paths begin with each record's ``stem``."""
+        """Write records to numbered CSV files whose paths begin with each record's ``stem``.
+
+        The numbers depend on how the scan is split, so a stem should be written only once.
+        """
         write_text_files(
-            in_pieces(records.withColumn("stem", stem), ["stem"], RECORDS_PER_FILE),
+            in_pieces_where_read(records.withColumn("stem", stem), ["stem"], RECORDS_PER_FILE),
             self.root,
             path=F.concat("stem", "piece", F.lit(".csv")),
             text=csv_text.line(*[csv_text.quoted(F.col(name)) for name in LANDED_FIELDS]),
