@@ -17,6 +17,7 @@ from trendlake.plans.models.themes import discover
 from trendlake.plans.warehouse import deliveries, enrich
 from trendlake.schemas import FACT_PARTITIONS
 from trendlake.scratch import materialize
+from trendlake.session import ROWS_PER_TASK, session_with
 from trendlake.sources import landing
 from trendlake.sources.table import ParquetTable
 from trendlake.streaming.queries import stream_daily_top
@@ -261,3 +262,17 @@ def test_thinly_scattered_groups_are_gathered_into_whole_pieces(spark, as_if_lar
     rows = spark.range(0, 40, numPartitions=8).selectExpr("id % 2 AS key")
     pieces = in_pieces_where_read(rows, ["key"], limit=1000)
     assert_same_rows(pieces.groupBy("key", "piece").count(), [(0, 0, 20), (1, 0, 20)])
+
+
+def test_channel_counts_beyond_a_broadcast_add_no_shuffle_of_the_rows(spark, tmp_path, writes):
+    session = session_with(spark, {ROWS_PER_TASK: 1000})
+    channels = ["big", "big", "big", None, None, ""]
+    rows = [row | {"channel_title": name} for row, name in zip(ROWS, channels, strict=True)]
+    rows += [rows[0] | {"trending_date": None, "views": 6}, rows[0] | {"region": None, "views": 7}]
+    table = ParquetTable(session, str(tmp_path / "enriched"), FACT_PARTITIONS)
+    enrich.run_enrich_job(scan(session, "chart_entries", rows), None, table)
+    assert_same_rows(
+        table.read().select("views", "trending_rank", "channel_trending_count"),
+        [(0, 6, 4), (1, 5, 4), (2, 4, 4), (3, 3, 2), (4, 2, 2), (5, 1, 1), (6, 1, 4), (7, 1, 1)],
+    )
+    assert shuffles(writes, "views", "enriched") == [1]
