@@ -1,6 +1,7 @@
 """On large tables, jobs shuffle whole rows only where they have to."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -276,3 +277,27 @@ def test_channel_counts_beyond_a_broadcast_add_no_shuffle_of_the_rows(spark, tmp
         [(0, 6, 4), (1, 5, 4), (2, 4, 4), (3, 3, 2), (4, 2, 2), (5, 1, 1), (6, 1, 4), (7, 1, 1)],
     )
     assert shuffles(writes, "views", "enriched") == [1]
+
+
+def test_long_charts_are_filed_by_video_in_one_shuffle(spark, table, tmp_path, writes):
+    rows = [
+        chart_row(video_id=f"v{number}", views=number, trending_date=date(2024, 3, day))
+        for day in (1, 2, 3)
+        for number in range(30)
+    ]
+    facts = scan(spark, "chart_entries", rows)
+    enrich.run_enrich_job(facts, None, table, max_files=3)
+    files = [pq.ParquetFile(file).read() for file in tmp_path.rglob("*.parquet")]
+    assert len(files) == 3 and sum(len(file["video_id"].unique()) for file in files) == 30
+    ranks = table.read().select("views", "trending_rank")
+    assert_same_rows(ranks, [(number, 30 - number) for number in range(30)] * 3)
+    assert shuffles(writes, "description", "trending_videos") == [1]
+    assert shuffles(writes, "engagement_rate", "trending_videos") == [0]
+
+
+def test_very_many_copies_of_a_row_are_enriched_into_several_files(
+    spark, table, tmp_path, as_if_large
+):
+    enrich.run_enrich_job(scan(spark, "chart_entries", [chart_row()] * 400), None, table, 2)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+    assert_same_rows(table.read().select("trending_rank"), [(n + 1,) for n in range(400)])
